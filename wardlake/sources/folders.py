@@ -1,0 +1,35 @@
+"""Looking at folders on any file system that Spark can reach."""
+
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def uri(self) -> str:
+        """The path with its scheme, so that two spellings of one folder compare equal."""
+        return self._files.makeQualified(self._path).toString()
+
+    def total_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """What lies directly in the folder; nothing if it does not exist."""
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the `column=value` folders directly in this one."""
+        prefix = f"{column}="
+        return [unquote(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix)]

@@ -1,0 +1,146 @@
+"""The stored tables: one folder per layer, and in it one folder per table.
+
+Jobs read and write the folders, so any of them can start in a new session with an empty catalog.
+Every table written is also entered in the catalog as `<layer>.<table>`, for SQL.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from wardlake.sources.feeds import schema_text
+from wardlake.sources.folders import Folder
+from wardlake.sources.scratch import scratch_path
+
+LAYERS = ("bronze", "silver", "gold", "analytics")
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table. `columns` maps each name to its type, partition columns included."""
+
+    layer: str
+    name: str
+    columns: Mapping[str, str] = field(compare=False, repr=False)
+    partition_by: tuple[str, ...] = ()
+
+    def partitioned(self, **columns: str) -> "Table":
+        """The same table, stored in partitions by these further columns."""
+        return replace(self, columns={**self.columns, **columns}, partition_by=tuple(columns))
+
+
+class Lakehouse:
+    """The four layers under `root`. `namespace_prefix` lets several lakehouses share a catalog."""
+
+    def __init__(self, spark: SparkSession, root: str, *, namespace_prefix: str = "", file_format: str = "parquet"):
+        self.spark = spark
+        self.root = Folder(spark, root).uri()
+        self.namespace_prefix = namespace_prefix
+        self.file_format = file_format
+        self._namespaces: set[str] = set()
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+        """An empty lakehouse in the shared scratch folder, for a run whose tables need not last."""
+        return cls(spark, scratch_path(spark, "lakehouse"), namespace_prefix=f"run_{uuid4().hex[:12]}_")
+
+    @classmethod
+    def at(cls, spark: SparkSession, target: "Target") -> "Lakehouse":
+        if target is None:
+            return cls.scratch(spark)
+        return target if isinstance(target, Lakehouse) else cls(spark, target)
+
+    def path(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
+
+    def catalog_name(self, table: Table) -> str:
+        return f"`{self.namespace_prefix}{table.layer}`.`{table.name}`"
+
+    def exists(self, table: Table) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
+    def read(self, table: Table) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(schema_text(table.columns))
+        return reader.load(self.path(table)).selectExpr(*[f"`{name}`" for name in table.columns])
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read(table) if self.exists(table) else self.empty(table)
+
+    def empty(self, table: Table) -> DataFrame:
+        nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in table.columns.items()]
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
+
+    def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Create or replace the table, and return it as stored."""
+        self._writer(table, rows).option("partitionOverwriteMode", "static").save(self.path(table), mode="overwrite")
+        self.register(table)
+        return self.read(table)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self._writer(table, rows).save(self.path(table), mode="append")
+        self.register(table)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall in, and leave the others as they are."""
+        self._writer(table, rows).option("partitionOverwriteMode", "dynamic").save(self.path(table), mode="overwrite")
+        self.register(table)
+
+    def replace_partition(self, table: Table, value: int | str, rows: DataFrame) -> None:
+        """Make `rows`, even if there are none, the content of one value of the first partition column."""
+        first, *others = table.partition_by
+        columns = {name: data_type for name, data_type in table.columns.items() if name != first}
+        writer = self._writer(replace(table, columns=columns, partition_by=tuple(others)), rows)
+        writer.option("partitionOverwriteMode", "static").save(self.partition_path(table, value), mode="overwrite")
+        self.register(table)
+
+    def partition_path(self, table: Table, value: int | str) -> str:
+        return f"{self.path(table)}/{table.partition_by[0]}={value}"
+
+    def claim(self, table: Table, writer: str) -> None:
+        """Record which kind of job keeps the table, and refuse any other.
+
+        Rebuilds, increments and streams lay a table out differently and keep different state
+        beside it, so taking turns on one table would damage it.
+        """
+        claims = f"{self.root}/_writers/{table.name}"
+        others = [name for name in Folder(self.spark, claims).names() if name != writer]
+        if others:
+            raise ValueError(f"{table.name} in {self.root} is kept by '{others[0]}', so '{writer}' may not write it")
+        Folder(self.spark, f"{claims}/{writer}").create()
+
+    def create_namespaces(self, *layers: str) -> None:
+        """Create the namespaces of the given layers, or of all, where they are missing."""
+        for layer in layers or LAYERS:
+            if layer in self._namespaces:
+                continue
+            namespace, location = f"`{self.namespace_prefix}{layer}`", f"{self.root}/{layer}"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
+            found = self.spark.catalog.getDatabase(namespace).locationUri
+            if Folder(self.spark, found).uri() != location:
+                raise ValueError(f"The namespace {namespace} belongs to {found}; choose another namespace prefix")
+            self._namespaces.add(layer)
+
+    def register(self, table: Table) -> None:
+        """Enter the table in the catalog, or bring its entry up to date with the folder."""
+        self.create_namespaces(table.layer)
+        name = self.catalog_name(table)
+        partitions = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema_text(table.columns)}) "
+            f"USING {self.file_format} {partitions} LOCATION {_quoted(self.path(table))}"
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {name}" if table.partition_by else f"REFRESH TABLE {name}")
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        typed = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()])
+        return typed.write.format(self.file_format).partitionBy(*table.partition_by)
+
+
+# Where a job writes: a lakehouse, the root folder of one, or None for a new one in the scratch folder.
+Target = Lakehouse | str | None
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

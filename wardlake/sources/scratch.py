@@ -1,0 +1,38 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from functools import cache
+from tempfile import TemporaryDirectory
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet, under `spark.checkpoint.dir`."""
+    return f"{_shared_folder(spark).rstrip('/')}/wardlake/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Store the rows and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors, and gives Spark the real
+    size of the rows for planning later joins.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write")
+    return f"file://{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """For local mode only. The cache keeps the folder until the process ends."""
+    return TemporaryDirectory(prefix="wardlake-", ignore_cleanup_errors=True)
