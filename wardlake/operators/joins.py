@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.01
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+from wardlake.operators.skew import find_hot_keys, salt, salt_count
+from wardlake.storage.scratch import materialize
 
 
 def lookup(
@@ -41,33 +40,27 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def with_match_flag(
+    rows: DataFrame, keys: DataFrame, on: str, flag: str, *, sample: DataFrame | None = None
+) -> DataFrame:
+    """All rows, with `flag` telling whether their `on` is among the distinct values in `keys`."""
+    flagged = lookup(rows, keys.toDF(on).withColumn(flag, F.lit(True)), on, "left", sample=sample)
+    return flagged.withColumn(flag, F.isnotnull(flag))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the most frequent keys, or None if no key is hot.
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large, wide table whose `key` is among the distinct `wanted` ones, as few are.
 
-    Only the hashes of at most `MAX_HOT_KEYS` keys are collected. Any other key holds less than a
-    thousandth of the rows and is shuffled as usual. Null counts as a key.
+    If the wanted keys are too many to broadcast, they are first narrowed to those that occur,
+    which shuffles only the table's key column. Spark then plans by the real size of what is left.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.select(key_hash.alias("key_hash")).sample(SAMPLE_FRACTION, seed=0).groupBy("key_hash").count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    hot = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
-
-
-def salt_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_broadcast(wanted):
+        return table.join(F.broadcast(wanted), key, "left_semi")
+    occurring = materialize(wanted.join(table.select(key), key, "left_semi"), "keys")
+    return table.join(occurring, key, "left_semi")
 
 
-def salt(is_hot: Column, salts: int) -> Column:
-    """0 for ordinary keys; for hot keys, a number taken from the row's input partition.
-
-    Unlike a random number it is the same when a lost task runs again, and unlike a hash of the
-    row it also separates exact copies.
-    """
-    return F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

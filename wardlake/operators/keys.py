@@ -1,11 +1,12 @@
 """Dense surrogate keys without sorting a whole table in one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.sources.scratch import materialize
+from wardlake.storage.scratch import materialize
 
 LARGEST_KEY = 2**31 - 1
 
@@ -13,14 +14,14 @@ LARGEST_KEY = 2**31 - 1
 _POSITION_MASK = 2**33 - 1
 
 
-def with_dense_keys(rows: DataFrame, order_by: str, name: str, first: int = 1) -> DataFrame:
+def with_dense_keys(rows: DataFrame, order_by: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Number the rows from `first` without gaps, by ascending `order_by`, which must be unique.
 
     The rows are sorted into ranges and numbered within each; a key is that position plus the
     size of all lower ranges. Spark draws the range bounds by sampling, so the ranges are stored
     before they are counted. Only one count per range is collected.
     """
-    in_ranges = rows.repartitionByRange(order_by).sortWithinPartitions(order_by)
+    in_ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     numbered = materialize(
         in_ranges.withColumns(
             {

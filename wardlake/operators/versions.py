@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import find_hot_keys, salt, salt_count
+from wardlake.operators.skew import find_hot_keys, salt, salt_count
 
 
 def latest(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import utc_date
 from wardlake.functions.hashing import record_hash
 from wardlake.operators.summaries import row_counts
-from wardlake.session import run_concurrently
-from wardlake.sources.feeds import FEEDS, PATIENTS, Feed, FeedSource
-from wardlake.sources.lakehouse import Lakehouse, Table
+from wardlake.session import run_for_each
+from wardlake.sources.feeds import FEEDS, Feed, FeedSource
+from wardlake.storage.change_log import current_rows
+from wardlake.storage.lakehouse import Lakehouse
+from wardlake.storage.tables import Table
 
 AUDIT_COLUMNS = {
     "_ingest_timestamp": "timestamp",
@@ -41,7 +43,6 @@ def load_feed(lake: Lakehouse, feed: Feed, delivered: DataFrame, *, add_to_deliv
     it instead, for files that come after the rest of their delivery.
     """
     table = BRONZE[feed]
-    lake.claim(table, "batch loads")
     write = lake.append if add_to_delivery else lake.replace_partitions
     write(table, with_audit_columns(feed, delivered))
     return lake.read(table)
@@ -52,10 +53,20 @@ def load_bronze(
 ) -> DataFrame:
     """Load one delivery of each feed, or all that the source holds. Returns the stored row counts."""
     lake.create_namespaces("bronze")
-    tables = run_concurrently(lake.spark, lambda feed: load_feed(lake, feed, source.read(feed, batch_id)), feeds)
+    tables = run_for_each(lake.spark, lambda feed: load_feed(lake, feed, source.read(feed, batch_id)), feeds)
     return row_counts({feed.name: rows for feed, rows in zip(feeds, tables)}, "record_count")
 
 
+def read_bronze(lake: Lakehouse, feed: Feed, batch_id: str | None = None) -> DataFrame:
+    """The stored rows of one delivery, or of all, whether loads or a stream brought them."""
+    table = BRONZE[feed]
+    if batch_id is None:
+        return current_rows(lake, table)
+    if lake.exists(table):
+        return lake.read_partition(table, batch_id)
+    return current_rows(lake, table).where(F.col("_batch_id") == batch_id)
+
+
 def records_per_file(bronze: DataFrame) -> DataFrame:
     """How many rows each batch, day of ingestion and source file brought."""
     return bronze.groupBy("_batch_id", "_ingest_date", "_source_file").agg(F.count("*").alias("records"))
@@ -66,6 +77,6 @@ def records_per_delivery(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("_batch_id").agg(F.count("*").alias("records"), F.count_distinct("patient").alias("patients"))
 
 
-def audit_preview(lake: Lakehouse, rows: int = 10) -> DataFrame:
-    """A few stored patients with their audit columns, to verify a load by eye."""
-    return lake.read(BRONZE[PATIENTS]).select("id", "first_name", "last_name", *AUDIT_COLUMNS).limit(rows)
+def audit_preview(patients: DataFrame, rows: int = 10) -> DataFrame:
+    """A few bronze patients with their audit columns, to verify a load by eye."""
+    return patients.select("id", "first_name", "last_name", *AUDIT_COLUMNS).limit(rows)

@@ -18,16 +18,16 @@ def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("record_count") > 1)
 
 
-def count_orphans(references: Mapping[str, DataFrame], patient_ids: DataFrame) -> DataFrame:
+def count_orphans(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> DataFrame:
     """Per table: its `records`, the `orphans` among them, and the `null_patients` among those.
 
     Each table has the one column `patient_id`. Rows are counted per patient before the join, so a
     hot patient costs one row, and all tables share one join.
     """
     nothing = patient_ids.sparkSession.range(1).select(F.lit(0).alias("rows"))
-    per_patient = labelled(references).groupBy("table_name", "patient_id").agg(F.count("*").alias("rows"))
+    per_patient = labelled(tables).groupBy("table_name", "patient_id").agg(F.count("*").alias("rows"))
     matched = per_patient.join(patient_ids.withColumn("known", F.lit(True)), "patient_id", "left")
-    with_empty_tables = matched.unionByName(labelled(dict.fromkeys(references, nothing)), allowMissingColumns=True)
+    with_empty_tables = matched.unionByName(labelled(dict.fromkeys(tables, nothing)), allowMissingColumns=True)
     return with_empty_tables.groupBy("table_name").agg(
         F.sum("rows").alias("records"),
         F.sum(F.when(F.isnull("known"), F.col("rows")).otherwise(0)).alias("orphans"),

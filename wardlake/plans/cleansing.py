@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import is_filled, lower_trimmed, upper_trimmed
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import lookup, with_match_flag
 from wardlake.operators.versions import latest, mark_latest
 from wardlake.plans.bronze import BRONZE
 from wardlake.sources.feeds import (
@@ -29,7 +29,7 @@ from wardlake.sources.feeds import (
     PROCEDURES,
     Feed,
 )
-from wardlake.sources.lakehouse import Table
+from wardlake.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -218,11 +218,12 @@ PROCESSED_AT = "silver_processed_timestamp"
 
 
 def _silver_table(feed: Feed) -> Table:
-    columns = {name: BRONZE[feed].columns[origin] for name, origin in RULES[feed].columns.items()}
+    rules = RULES[feed]
+    columns = {name: BRONZE[feed].columns[origin] for name, origin in rules.columns.items()}
     if feed == PATIENTS:
         lineage = {name: columns.pop(name) for name in LINEAGE}
         columns |= {PROCESSED_AT: "timestamp", **lineage}
-    return Table("silver", f"slv_{feed.name}", columns)
+    return Table("silver", f"slv_{feed.name}", columns, key=(rules.identifier,) if rules.versioned else ())
 
 
 SILVER = {feed: _silver_table(feed) for feed in RULES}
@@ -261,12 +262,6 @@ def of_known_patients(rows: DataFrame, patient_ids: DataFrame, sample: DataFrame
     return lookup(rows, patient_ids.toDF("patient"), "patient", "left_semi", sample=sample)
 
 
-def with_patient_known(rows: DataFrame, patient_ids: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-    """All bronze rows, with `_known` telling whether their `patient` is one of `patient_ids`."""
-    known = patient_ids.toDF("patient").withColumn("_known", F.lit(True))
-    return lookup(rows, known, "patient", "left", sample=sample).withColumn("_known", F.col("_known").isNotNull())
-
-
 def standardized(feed: Feed, columns: Sequence[str] = ()) -> list[Column]:
     """Silver columns as expressions over bronze columns."""
     rules = RULES[feed]
@@ -289,7 +284,7 @@ def rejected_rows(feed: Feed, bronze: DataFrame, patient_ids: DataFrame) -> Data
         rows = mark_latest(rows, ["id"], version_order(feed), "_is_latest")
         reasons.append(F.when(~F.col("_is_latest"), "superseded"))
     if feed != PATIENTS:
-        rows = with_patient_known(rows, patient_ids, sample=complete)
+        rows = with_match_flag(rows, patient_ids, "patient", "_known", sample=complete)
         reasons.append(F.when(~F.col("_known"), "unknown_patient"))
     judged = rows.select(*bronze.columns, F.coalesce(*reasons).alias("reason"))
     return incomplete.unionByName(judged).where(F.col("reason").isNotNull())

@@ -1,8 +1,9 @@
 """The whole flow from one entry point: deliveries to bronze, silver, gold and the marts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlake.operators.summaries import labelled, row_counts
+from wardlake.operators.summaries import union_all
 from wardlake.plans.bronze import BRONZE, load_bronze
 from wardlake.plans.cleansing import SILVER
 from wardlake.plans.gold import GOLD_TABLES, build_gold
@@ -10,7 +11,8 @@ from wardlake.plans.marts import MARTS, build_marts
 from wardlake.plans.silver import QUALITY_SUMMARY, build_silver
 from wardlake.plans.star import Calendar
 from wardlake.sources.deliveries import Source, open_source
-from wardlake.sources.lakehouse import LAYERS, Lakehouse, Target
+from wardlake.storage.change_log import current_rows, is_built
+from wardlake.storage.lakehouse import Lakehouse, Target
 
 TABLES = (*BRONZE.values(), *SILVER.values(), QUALITY_SUMMARY, *GOLD_TABLES, *MARTS)
 
@@ -38,8 +40,12 @@ def run_full(
 
 def table_counts(lake: Lakehouse) -> DataFrame:
     """`layer`, `table_name` and `records` of every table that has been built."""
-    stored = [table for table in TABLES if lake.exists(table)]
+    stored = [table for table in TABLES if is_built(lake, table)]
     if not stored:
         raise FileNotFoundError(f"{lake.root} holds no tables")
-    layers = {layer: {table.name: lake.read(table) for table in stored if table.layer == layer} for layer in LAYERS}
-    return labelled({layer: row_counts(tables) for layer, tables in layers.items() if tables}, "layer")
+    return union_all(
+        current_rows(lake, table).agg(
+            F.lit(table.layer).alias("layer"), F.lit(table.name).alias("table_name"), F.count("*").alias("records")
+        )
+        for table in stored
+    )

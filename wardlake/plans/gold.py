@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_date
 from wardlake.operators.summaries import row_counts
-from wardlake.plans.records import Readable, Records, StoredRecords, open_records
-from wardlake.plans.silver import REBUILDS, store_silver_tables
+from wardlake.plans.records import Readable, Records, StoredRecords, open_silver
+from wardlake.plans.silver import store_silver_tables
 from wardlake.plans.star import (
     DIM_DATE,
     DIM_PATIENT,
@@ -26,7 +26,7 @@ from wardlake.plans.star import (
     patient_dimension,
     with_patient_key,
 )
-from wardlake.session import run_concurrently
+from wardlake.session import run_for_each, run_together
 from wardlake.sources.feeds import (
     CONDITIONS,
     ENCOUNTERS,
@@ -37,7 +37,7 @@ from wardlake.sources.feeds import (
     PROCEDURES,
     Feed,
 )
-from wardlake.sources.lakehouse import Lakehouse, Target
+from wardlake.storage.lakehouse import Lakehouse, Target
 
 GOLD_TABLES = (DIM_PATIENT, DIM_DATE, *FACTS.values())
 
@@ -50,15 +50,12 @@ def build_gold(lake: Lakehouse, calendar: Calendar = Calendar()) -> DataFrame:
 
 def store_gold_tables(lake: Lakehouse, silver: Records, feeds: Iterable[Feed], calendar: Calendar = Calendar()) -> None:
     lake.create_namespaces("gold")
-    dim_patient, _ = run_concurrently(
+    dimension, _ = run_together(
         lake.spark,
-        lambda step: step(),
-        [
-            lambda: _store_dim_patient(lake, silver),
-            lambda: lake.overwrite(DIM_DATE, date_dimension(lake.spark, calendar)),
-        ],
+        lambda: _store_dim_patient(lake, silver),
+        lambda: lake.overwrite(DIM_DATE, date_dimension(lake.spark, calendar)),
     )
-    run_concurrently(lake.spark, lambda feed: _store_fact(lake, silver, feed, dim_patient), feeds)
+    run_for_each(lake.spark, lambda feed: _store_fact(lake, silver, feed, dimension), feeds)
 
 
 def calendar_for(records: Records) -> Calendar:
@@ -71,18 +68,18 @@ def calendar_for(records: Records) -> Calendar:
 def gold_layer(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Build the silver tables that gold needs, then gold. Returns the row count of each gold table."""
     lake = Lakehouse.at(spark, target)
-    store_silver_tables(lake, open_records(spark, source), list(FACTS))
+    store_silver_tables(lake, open_silver(spark, source), list(FACTS))
     return build_gold(lake)
 
 
 def dim_patient(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """One row per patient, with keys from 1 to N in the order of the ids."""
-    return _store_dim_patient(Lakehouse.at(spark, target), open_records(spark, source))
+    return _store_dim_patient(Lakehouse.at(spark, target), open_silver(spark, source))
 
 
 def dim_date_for_encounters(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """A date dimension that spans the years of all encounters instead of a fixed range."""
-    calendar = calendar_for(open_records(spark, source))
+    calendar = calendar_for(open_silver(spark, source))
     return Lakehouse.at(spark, target).overwrite(DIM_DATE, date_dimension(spark, calendar))
 
 
@@ -117,15 +114,14 @@ def fact_immunization(spark: SparkSession, source: Readable, target: Target = No
 
 
 def _fact(spark: SparkSession, source: Readable, target: Target, feed: Feed) -> DataFrame:
-    silver, lake = open_records(spark, source), Lakehouse.at(spark, target)
+    silver, lake = open_silver(spark, source), Lakehouse.at(spark, target)
     return _store_fact(lake, silver, feed, _store_dim_patient(lake, silver))
 
 
 def _store_dim_patient(lake: Lakehouse, silver: Records) -> DataFrame:
-    lake.claim(DIM_PATIENT, REBUILDS)
     return lake.overwrite(DIM_PATIENT, patient_dimension(silver.clean(PATIENTS, *PATIENT_ATTRIBUTES)))
 
 
 def _store_fact(lake: Lakehouse, silver: Records, feed: Feed, dimension: DataFrame) -> DataFrame:
-    rows = silver.clean(feed, check_patient=False).drop("patient_key")
-    return lake.overwrite(FACTS[feed], with_patient_key(rows, dimension, sample=silver.patient_references(feed)))
+    rows = silver.clean(feed, check_patient=False)
+    return lake.overwrite(FACTS[feed], with_patient_key(rows, dimension, sample=silver.patient_mentions(feed)))

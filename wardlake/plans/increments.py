@@ -1,0 +1,142 @@
+"""Taking deliveries through the tables one at a time.
+
+A lakehouse numbers its deliveries in the order in which it first sees them, and that number is the
+step of every table's `ChangeLog`. Each table knows which steps it has finished, so after a stop it
+continues with the first delivery that it lacks.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlake.plans import merging
+from wardlake.plans.bronze import load_feed
+from wardlake.plans.cleansing import RULES
+from wardlake.plans.marts import HEALTHCARE_KPIS, KPI_FEEDS, ROLLUPS, Rollup
+from wardlake.plans.records import Records
+from wardlake.plans.restating import KPI_HISTORY, restate_kpis, restate_rollup, restated_table
+from wardlake.plans.star import FACTS, with_patient_key
+from wardlake.session import run_for_each
+from wardlake.sources.feeds import FEEDS, PATIENTS, Feed, FeedSource
+from wardlake.storage.change_log import STEP, ChangeLog
+from wardlake.storage.folders import Folder
+from wardlake.storage.lakehouse import Lakehouse
+
+
+class Delivery(NamedTuple):
+    step: int
+    batch_id: str
+
+
+# Updates that can run side by side for one delivery.
+Stage = Sequence[Callable[[Delivery], None]]
+
+
+class Increments:
+    """The change logs of a lakehouse, and how a delivery updates each of them.
+
+    `offered` are the batch ids that the source holds now, and `bronze` is where their rows are read.
+    """
+
+    def __init__(self, lake: Lakehouse, bronze: Records, offered: Sequence[str]):
+        self._lake = lake
+        self._bronze = bronze
+        self._offered = offered
+        self.deliveries = _number_deliveries(lake, offered)
+        self.silver = {feed: ChangeLog(lake, merging.merged_table(feed)) for feed in FEEDS}
+        self.gold = {feed: ChangeLog(lake, table) for feed, table in FACTS.items()}
+        self.gold[PATIENTS] = ChangeLog(lake, merging.STABLE_DIM_PATIENT)
+        self.marts = {mart: ChangeLog(lake, restated_table(mart)) for mart in ROLLUPS}
+        self.kpis = ChangeLog(lake, KPI_HISTORY)
+
+    def run(self, *stages: Stage) -> None:
+        """Take every delivery through the stages, both in order.
+
+        An update reads its inputs as they stood after its own delivery. So with several deliveries
+        to catch up on, a stage starts on the next one while later stages are busy with earlier ones.
+        """
+        for turn in range(len(self.deliveries) + len(stages) - 1):
+            due = [
+                (update, self.deliveries[turn - lag])
+                for lag, stage in enumerate(stages)
+                if 0 <= turn - lag < len(self.deliveries)
+                for update in stage
+            ]
+            run_for_each(self._lake.spark, lambda work: work[0](work[1]), due)
+
+    def load_bronze(self, source: FeedSource, feed: Feed, delivery: Delivery) -> None:
+        """Once silver has the delivery, its files are no longer needed."""
+        if delivery.step >= self.silver[feed].steps:
+            load_feed(self._lake, feed, source.read(feed, self._on_offer(delivery)))
+
+    def update_silver(self, feed: Feed, delivery: Delivery) -> None:
+        """A child feed needs the patients to be updated first."""
+        log = self.silver[feed]
+
+        def changes() -> DataFrame:
+            rows = self._bronze.raw(feed, self._on_offer(delivery))
+            if feed == PATIENTS:
+                return merging.merge_patients(log, rows)
+            arrivals = merging.patient_arrivals(self.silver[PATIENTS], delivery.step)
+            if RULES[feed].versioned:
+                return merging.merge_versions(feed, log, rows, arrivals.select("patient_id"))
+            return merging.merge_rows(feed, log, rows, arrivals)
+
+        log.apply(delivery.step, changes)
+
+    def update_dimension(self, delivery: Delivery) -> None:
+        log = self.gold[PATIENTS]
+
+        def changes() -> DataFrame:
+            return merging.merge_dimension(log, self._bronze.raw(PATIENTS, self._on_offer(delivery)))
+
+        log.apply(delivery.step, changes)
+
+    def update_fact(self, feed: Feed, delivery: Delivery) -> None:
+        """Needs the feed's silver table and the dimension to be updated first."""
+
+        def changes() -> DataFrame:
+            keys = merging.patient_keys(self.gold[PATIENTS], delivery.step)
+            return with_patient_key(self.silver[feed].changes(delivery.step), keys)
+
+        self.gold[feed].apply(delivery.step, changes)
+
+    def update_mart(self, mart: Rollup, facts: ChangeLog, delivery: Delivery) -> None:
+        log = self.marts[mart]
+        log.apply(delivery.step, lambda: restate_rollup(mart, log, facts.changes(delivery.step), self._bronze))
+
+    def update_kpis(self, delivery: Delivery) -> None:
+        """Needs gold to be updated first. Adds to the history of the figures and replaces the mart."""
+
+        def figures() -> DataFrame:
+            changes = {feed: self.gold[feed].changes(delivery.step) for feed in KPI_FEEDS}
+            return restate_kpis(self.kpis, changes, delivery.batch_id)
+
+        self.kpis.apply(delivery.step, figures)
+        if delivery.step == self.kpis.steps - 1:
+            self._lake.overwrite(HEALTHCARE_KPIS, self.kpis.changes(delivery.step))
+
+    def by_delivery(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The columns of rows that have a `_step`, after the `batch_id` of that step."""
+        batch_ids = F.lit([delivery.batch_id for delivery in self.deliveries]).cast("array<string>")
+        return rows.select(F.get(batch_ids, F.col(STEP)).alias("batch_id"), *columns)
+
+    def _on_offer(self, delivery: Delivery) -> str:
+        """Reading a delivery that the source no longer holds would record it as empty."""
+        if delivery.batch_id not in self._offered:
+            raise ValueError(f"The delivery {delivery.batch_id} was not finished; run it again before later ones")
+        return delivery.batch_id
+
+
+def _number_deliveries(lake: Lakehouse, batch_ids: Sequence[str]) -> list[Delivery]:
+    """All deliveries of the lakehouse, after giving the next steps to new batch ids in ascending order."""
+    folder = f"{lake.root}/_deliveries"
+    names = [name.partition("-") for name in Folder(lake.spark, folder).names()]
+    deliveries = sorted(Delivery(int(step), unquote(batch_id)) for step, _, batch_id in names)
+    for batch_id in sorted(set(batch_ids) - {delivery.batch_id for delivery in deliveries}):
+        Folder(lake.spark, f"{folder}/{len(deliveries)}-{quote(batch_id, safe='')}").create()
+        deliveries.append(Delivery(len(deliveries), batch_id))
+    return deliveries

@@ -4,50 +4,87 @@
 store one mart from a lakehouse or a folder of deliveries, and return it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import money
-from wardlake.functions.dates import utc_date
 from wardlake.operators.summaries import row_counts
 from wardlake.plans.gold import store_gold_tables
-from wardlake.plans.records import Readable, Records, StoredRecords, open_records
-from wardlake.session import run_concurrently
-from wardlake.sources.feeds import CONDITIONS, ENCOUNTERS, IMMUNIZATIONS, MEDICATIONS, PATIENTS, PROCEDURES
-from wardlake.sources.lakehouse import Lakehouse, Table, Target
+from wardlake.plans.records import Readable, Records, StoredRecords, open_records, open_silver
+from wardlake.plans.star import DIM_DATE, FACTS, on_start_day
+from wardlake.session import run_for_each
+from wardlake.sources.feeds import CONDITIONS, ENCOUNTERS, IMMUNIZATIONS, MEDICATIONS, PATIENTS, PROCEDURES, Feed
+from wardlake.storage.lakehouse import Lakehouse, Target
+from wardlake.storage.tables import Table
 
-HEALTHCARE_KPIS = Table("analytics", "healthcare_kpis", {"kpi_name": "string", "kpi_value": "double"})
 
-MONTHLY_ENCOUNTERS = Table(
-    "analytics",
+@dataclass(frozen=True)
+class Rollup:
+    """A mart that counts a fact's rows per group, and may give the total and average of an `amount`.
+
+    `count`, `total` and `average` name its columns. Encounters can also be grouped by columns of
+    the date dimension. Rebuilds, increments and streams all work from this one definition.
+    """
+
+    name: str
+    feed: Feed
+    groups: tuple[str, ...]
+    count: str
+    amount: str | None = None
+    total: str | None = None
+    average: str | None = None
+
+    @property
+    def table(self) -> Table:
+        types = {**DIM_DATE.columns, **FACTS[self.feed].columns}
+        measures = {self.count: "bigint"} | {name: "double" for name in (self.total, self.average) if name}
+        return Table("analytics", self.name, {name: types[name] for name in self.groups} | measures, key=self.groups)
+
+    def grouped(self, facts: DataFrame, records: Records) -> GroupedData:
+        periods = [name for name in self.groups if name in DIM_DATE.columns]
+        if periods:
+            facts = on_start_day(facts, records.dim_date().select("full_date", *periods))
+        return facts.groupBy(*self.groups)
+
+    def build(self, gold: Records) -> DataFrame:
+        inputs = ["start_datetime" if name in DIM_DATE.columns else name for name in (*self.groups, self.amount)]
+        measures = [F.count("*").alias(self.count)]
+        if self.total:
+            measures.append(money.total(self.amount).alias(self.total))
+        if self.average:
+            measures.append(money.average(self.amount).alias(self.average))
+        return self.grouped(gold.clean(self.feed, *filter(None, dict.fromkeys(inputs))), gold).agg(*measures)
+
+
+MONTHLY_ENCOUNTERS = Rollup(
     "monthly_encounters",
-    {
-        "year": "int",
-        "month": "int",
-        "month_name": "string",
-        "total_encounters": "bigint",
-        "total_cost": "double",
-        "average_cost": "double",
-    },
+    ENCOUNTERS,
+    groups=("year", "month", "month_name"),
+    count="total_encounters",
+    amount="total_claim_cost",
+    total="total_cost",
+    average="average_cost",
 )
 
-TOP_CONDITIONS = Table(
-    "analytics",
-    "top_conditions",
-    {"condition_code": "string", "condition_description": "string", "condition_count": "bigint"},
+TOP_CONDITIONS = Rollup(
+    "top_conditions", CONDITIONS, groups=("condition_code", "condition_description"), count="condition_count"
 )
 
-TOP_MEDICATIONS = Table(
-    "analytics",
+TOP_MEDICATIONS = Rollup(
     "top_medications",
-    {
-        "medication_code": "string",
-        "medication_description": "string",
-        "medication_count": "bigint",
-        "total_medication_cost": "double",
-    },
+    MEDICATIONS,
+    groups=("medication_code", "medication_description"),
+    count="medication_count",
+    amount="total_cost",
+    total="total_medication_cost",
 )
 
+ROLLUPS = (MONTHLY_ENCOUNTERS, TOP_CONDITIONS, TOP_MEDICATIONS)
+
+HEALTHCARE_KPIS = Table("analytics", "healthcare_kpis", {"kpi_name": "string", "kpi_value": "double"})
+
 # The names of the headline figures. All but the cost are the row count of a feed.
 COUNT_KPIS = {
     "Total Patients": PATIENTS,
@@ -69,62 +106,21 @@ def healthcare_kpis(gold: Records) -> DataFrame:
     return counts.union(cost).toDF(*HEALTHCARE_KPIS.columns)
 
 
-def on_start_day(encounters: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Encounters with the calendar columns of their UTC start day; those outside the calendar drop out.
-
-    The dimension has one row per day of a fixed range, so its size does not grow with the data.
-    """
-    return encounters.join(F.broadcast(dim_date), utc_date("start_datetime") == F.col("full_date"))
-
-
-def encounters_per_month(encounters: DataFrame, dim_date: DataFrame) -> DataFrame:
-    return (
-        on_start_day(encounters, dim_date)
-        .groupBy("year", "month", "month_name")
-        .agg(
-            F.count("*").alias("total_encounters"),
-            money.total("total_claim_cost").alias("total_cost"),
-            money.average("total_claim_cost").alias("average_cost"),
-        )
-    )
-
-
-def _monthly_encounters(gold: Records) -> DataFrame:
-    return encounters_per_month(gold.clean(ENCOUNTERS, "start_datetime", "total_claim_cost"), gold.dim_date())
-
-
-def _top_conditions(gold: Records) -> DataFrame:
-    return gold.clean(CONDITIONS).groupBy("condition_code", "condition_description").agg(
-        F.count("*").alias("condition_count")
-    )
-
-
-def _top_medications(gold: Records) -> DataFrame:
-    return gold.clean(MEDICATIONS).groupBy("medication_code", "medication_description").agg(
-        F.count("*").alias("medication_count"), money.total("total_cost").alias("total_medication_cost")
-    )
-
-
-MARTS = {
-    HEALTHCARE_KPIS: healthcare_kpis,
-    MONTHLY_ENCOUNTERS: _monthly_encounters,
-    TOP_CONDITIONS: _top_conditions,
-    TOP_MEDICATIONS: _top_medications,
-}
+MARTS = {HEALTHCARE_KPIS: healthcare_kpis, **{rollup.table: rollup.build for rollup in ROLLUPS}}
 
 
 def build_marts(lake: Lakehouse) -> DataFrame:
     """Create or replace all four marts from the stored gold tables. Returns the headline figures."""
     lake.create_namespaces("analytics")
     gold = StoredRecords.gold(lake)
-    run_concurrently(lake.spark, lambda mart: lake.overwrite(mart, MARTS[mart](gold)), MARTS)
+    run_for_each(lake.spark, lambda mart: lake.overwrite(mart, MARTS[mart](gold)), MARTS)
     return lake.read(HEALTHCARE_KPIS)
 
 
 def analytics_layer(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Build the gold tables that the marts need, then the marts. Returns the headline figures."""
     lake = Lakehouse.at(spark, target)
-    store_gold_tables(lake, open_records(spark, source), [feed for feed in KPI_FEEDS if feed != PATIENTS])
+    store_gold_tables(lake, open_silver(spark, source), [feed for feed in KPI_FEEDS if feed != PATIENTS])
     return build_marts(lake)
 
 
@@ -135,15 +131,13 @@ def monthly_encounters_mart(spark: SparkSession, source: Readable, target: Targe
 
 def top_conditions_mart(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """How often each condition code and description was recorded, most frequent first."""
-    stored = _store(spark, source, target, TOP_CONDITIONS)
-    return stored.orderBy(F.desc("condition_count"), "condition_code", "condition_description")
+    return _store(spark, source, target, TOP_CONDITIONS).orderBy(F.desc("condition_count"), *TOP_CONDITIONS.groups)
 
 
 def top_medications_mart(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Prescriptions and their cost per medication code and description, most frequent first."""
-    stored = _store(spark, source, target, TOP_MEDICATIONS)
-    return stored.orderBy(F.desc("medication_count"), "medication_code", "medication_description")
+    return _store(spark, source, target, TOP_MEDICATIONS).orderBy(F.desc("medication_count"), *TOP_MEDICATIONS.groups)
 
 
-def _store(spark: SparkSession, source: Readable, target: Target, mart: Table) -> DataFrame:
-    return Lakehouse.at(spark, target).overwrite(mart, MARTS[mart](open_records(spark, source)))
+def _store(spark: SparkSession, source: Readable, target: Target, mart: Rollup) -> DataFrame:
+    return Lakehouse.at(spark, target).overwrite(mart.table, mart.build(open_records(spark, source)))

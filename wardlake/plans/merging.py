@@ -1,0 +1,134 @@
+"""What newly arrived bronze rows change in silver and in the patient dimension.
+
+Each function returns the entries for the next step of a `ChangeLog`. Only the new rows and the
+stored versions of their ids are shuffled whole. A row whose patient is unknown is held in the log,
+and enters the table in the step in which the patient arrives.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardlake.operators.joins import lookup, rows_with_keys, with_match_flag
+from wardlake.operators.keys import with_dense_keys
+from wardlake.plans.cleansing import (
+    LINEAGE,
+    PROCESSED_AT,
+    RULES,
+    SILVER,
+    cleanse,
+    complete_rows,
+    standardized,
+    version_order,
+)
+from wardlake.plans.star import DIM_PATIENT, PATIENT_ATTRIBUTES
+from wardlake.sources.feeds import PATIENTS, Feed
+from wardlake.storage.change_log import ADDED, CHANGE, HELD, STEP, ChangeLog, replacements
+from wardlake.storage.tables import Table
+
+# What a step did to an id. It is noted on one of the id's entries, and on none if no value changed.
+EFFECT = "_effect"
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+
+STABLE_DIM_PATIENT = DIM_PATIENT.extended({"first_batch_id": "string", "last_batch_id": "string"})
+
+
+def merged_table(feed: Feed) -> Table:
+    """The silver table, with what is needed to compare a stored version with one that comes later."""
+    notes = ["_batch_id", *_raw_copies(feed).values(), EFFECT] if RULES[feed].versioned else ["_batch_id"]
+    return SILVER[feed].extended(dict.fromkeys(notes, "string"))
+
+
+def merge_patients(log: ChangeLog, bronze: DataFrame) -> DataFrame:
+    """Insert new patients and update known ones. `bronze` holds whole deliveries."""
+    arrived = cleanse(PATIENTS, bronze).withColumn(PROCESSED_AT, F.current_timestamp())
+    return _version_changes(PATIENTS, _pair_versions(log, arrived, ["_batch_id"]), F.lit(ADDED))
+
+
+def patient_arrivals(log: ChangeLog, step: int) -> DataFrame:
+    """Each `patient_id` known after the step, once, with the step `_known_since`."""
+    first_entries = log.entries(ADDED, steps=range(step + 1)).where(F.col(EFFECT) == INSERTED)
+    return first_entries.selectExpr("patient_id", f"{STEP} AS _known_since")
+
+
+def merge_versions(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """Keep the latest version of each id, in whatever order and portions the rows arrive.
+
+    A latest version with an unknown patient takes the id out of the table.
+    """
+    copies = _raw_copies(feed)
+    raw = [F.col(origin).alias(copy) for origin, copy in copies.items()]
+    arrived = complete_rows(feed, bronze).select(*standardized(feed), "_batch_id", *raw)
+    stored_as = {origin: name for name, origin in RULES[feed].columns.items()} | copies
+    pairs = _pair_versions(log, arrived, [stored_as.get(name, name) for name in version_order(feed)])
+
+    mentions = arrived.select("patient_id").union(log.entries(HELD).select("patient_id"))
+    pairs = pairs.withColumn("patient_id", F.col("new.patient_id"))
+    judged = with_match_flag(pairs, patient_ids, "patient_id", "known", sample=mentions)
+    return _version_changes(feed, judged, F.when(F.col("known"), ADDED).otherwise(HELD))
+
+
+def merge_rows(feed: Feed, log: ChangeLog, bronze: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add the rows of a feed without versions, and release held rows whose patient has just arrived."""
+    arrived = complete_rows(feed, bronze).select(*standardized(feed), "_batch_id")
+    rows = lookup(arrived.unionByName(log.entries(HELD), allowMissingColumns=True), arrivals, "patient_id", "left")
+    of_new_row = F.when(F.isnull("_known_since"), HELD).otherwise(ADDED)
+    change = F.when(F.isnull(STEP), of_new_row).when(F.col("_known_since") == log.steps, ADDED)
+    return rows.withColumn(CHANGE, change).where(F.isnotnull(CHANGE))
+
+
+def merge_dimension(log: ChangeLog, bronze: DataFrame) -> DataFrame:
+    """New patients get the next free keys, in the order of their ids; known ones keep theirs."""
+    arrived = cleanse(PATIENTS, bronze, columns=[*PATIENT_ATTRIBUTES, "_batch_id"]).selectExpr(
+        *PATIENT_ATTRIBUTES, "int(NULL) AS patient_key", "_batch_id AS first_batch_id", "_batch_id AS last_batch_id"
+    )
+    changed = _pair_versions(log, arrived, ["last_batch_id"]).where("NOT old <=> new")
+    last_key = log.entries(ADDED).agg(F.max("patient_key")).first()[0] or 0
+
+    # New ids sort first. The numbers that known ids get after them are not used.
+    numbered = with_dense_keys(
+        changed.withColumn("known", F.isnotnull("old")), ["known", "patient_id"], "next_key", first=last_key + 1
+    )
+    new = F.col("new").withField("patient_key", F.coalesce("old.patient_key", "next_key"))
+    new = new.withField("first_batch_id", F.coalesce("old.first_batch_id", "new.first_batch_id"))
+    return replacements(numbered, F.col("old"), new)
+
+
+def patient_keys(log: ChangeLog, step: int) -> DataFrame:
+    """Each patient of the dimension after the step. Keys never change, so their first entries do."""
+    return log.entries(ADDED, steps=range(step + 1)).where("first_batch_id = last_batch_id")
+
+
+def _raw_copies(feed: Feed) -> dict[str, str]:
+    """Versions within a delivery are compared by raw values, so standardized ones are kept raw too."""
+    rules = RULES[feed]
+    return {} if feed == PATIENTS else {rules.columns[name]: f"_raw_{name}" for name in rules.text}
+
+
+def _pair_versions(log: ChangeLog, arrived: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For each arrived or held id: its last entry (`old`, `old_change`) and its greatest version (`new`)."""
+    (key,) = log.table.key
+    touched = arrived.select(key).union(log.entries(HELD).select(key)).distinct()
+    stored = rows_with_keys(log.entries(ADDED, HELD), touched, key)
+    version = f"struct({', '.join(dict.fromkeys([*order, *arrived.columns]))})"
+    return (
+        arrived.unionByName(stored, allowMissingColumns=True)
+        .groupBy(key)
+        .agg(
+            F.max_by(F.expr(version), STEP).alias("old"),
+            F.max_by(CHANGE, STEP).alias("old_change"),
+            F.max(F.expr(version)).alias("new"),
+        )
+    )
+
+
+def _version_changes(feed: Feed, pairs: DataFrame, change: Column) -> DataFrame:
+    """Entries for the pairs in which something changed. `change` says where the new version goes."""
+    values = [name for name in RULES[feed].columns if name not in LINEAGE]
+    same_values = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in values))
+    was_in, is_in = F.col("old_change").eqNullSafe(ADDED), change == ADDED
+    old = F.when(was_in, F.col("old").withField(EFFECT, F.when(~is_in, DELETED)))
+    new = F.col("new").withField(EFFECT, F.when(is_in & ~was_in, INSERTED).when(is_in & ~same_values, UPDATED))
+    changed = pairs.where(~F.expr("old <=> new") | (was_in != is_in))
+    return replacements(changed, old, new, change)

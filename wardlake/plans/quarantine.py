@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.summaries import labelled, row_counts
-from wardlake.plans.bronze import BRONZE
+from wardlake.plans.bronze import AUDIT_COLUMNS
 from wardlake.plans.checks import IntegrityError
-from wardlake.plans.cleansing import RULES, rejected_rows
-from wardlake.plans.records import Readable, Records, open_records
-from wardlake.session import run_concurrently
+from wardlake.plans.cleansing import LINEAGE, RULES, rejected_rows
+from wardlake.plans.records import Readable, Records, open_silver
+from wardlake.session import run_for_each
 from wardlake.sources.feeds import FEEDS, Feed
-from wardlake.sources.lakehouse import Lakehouse, Table, Target
+from wardlake.storage.lakehouse import Lakehouse, Target
+from wardlake.storage.tables import Table
+
+_NOTES = {**{name: AUDIT_COLUMNS[name] for name in LINEAGE}, "reason": "string"}
 
 # Rejected rows are whole, document numbers included, so they stay in the bronze layer.
-QUARANTINE = {
-    feed: Table("bronze", f"rejected_{feed.name}", {**BRONZE[feed].columns, "reason": "string"}) for feed in FEEDS
-}
+QUARANTINE = {feed: Table("bronze", f"rejected_{feed.name}", {**feed.columns, **_NOTES}) for feed in FEEDS}
 
 
 def quarantine_rejected_rows(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
@@ -23,8 +24,8 @@ def quarantine_rejected_rows(spark: SparkSession, source: Readable, target: Targ
 
     Fails unless kept and rejected rows add up to the bronze rows of every feed.
     """
-    records, lake = open_records(spark, source), Lakehouse.at(spark, target)
-    patient_ids = records.patient_ids()
+    records, lake = open_silver(spark, source), Lakehouse.at(spark, target)
+    patient_ids = records.patient_ids
 
     def quarantine(feed: Feed) -> DataFrame:
         rejected = lake.overwrite(QUARANTINE[feed], rejected_rows(feed, records.raw(feed), patient_ids))
@@ -32,7 +33,7 @@ def quarantine_rejected_rows(spark: SparkSession, source: Readable, target: Targ
         return rejected
 
     lake.create_namespaces("bronze")
-    stored = run_concurrently(spark, quarantine, FEEDS)
+    stored = run_for_each(spark, quarantine, FEEDS)
     return labelled({feed.name: _in_short(feed, rejected) for feed, rejected in zip(FEEDS, stored)})
 
 

@@ -2,26 +2,29 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
-from wardlake.plans.bronze import BRONZE, with_audit_columns
+from wardlake.plans.bronze import read_bronze
 from wardlake.plans.cleansing import SILVER, cleanse
 from wardlake.plans.star import DIM_DATE, GOLD, Calendar, date_dimension
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import PATIENTS, Feed, FeedSource
-from wardlake.sources.folders import Folder
-from wardlake.sources.lakehouse import LAYERS, Lakehouse, Table
+from wardlake.storage.change_log import current_rows
+from wardlake.storage.folders import Folder
+from wardlake.storage.lakehouse import Lakehouse
+from wardlake.storage.tables import LAYERS, Table
 
 
 class Records(ABC):
     spark: SparkSession
 
     @abstractmethod
-    def raw(self, feed: Feed) -> DataFrame:
-        """The feed's bronze rows."""
+    def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
+        """The bronze rows of one delivery, or of all, with their lineage."""
 
     @abstractmethod
     def clean(self, feed: Feed, *columns: str, check_patient: bool = True) -> DataFrame:
@@ -32,8 +35,8 @@ class Records(ABC):
         """
 
     @abstractmethod
-    def patient_references(self, feed: Feed) -> DataFrame:
-        """About the `patient_id` values of `clean`, but cheap to read: a sample for `lookup`."""
+    def patient_mentions(self, feed: Feed) -> DataFrame:
+        """About the `patient_id` values of `clean`, but cheap to read: a sample for finding hot patients."""
 
     @abstractmethod
     def calendar(self) -> Calendar:
@@ -43,6 +46,7 @@ class Records(ABC):
     def dim_date(self) -> DataFrame:
         """The date dimension."""
 
+    @cached_property
     def patient_ids(self) -> DataFrame:
         return self.clean(PATIENTS, "patient_id")
 
@@ -50,7 +54,7 @@ class Records(ABC):
         """Cleansed rows of a child feed with `patient_id`, `columns` and the patient's `attributes`."""
         rows = self.clean(feed, "patient_id", *columns, check_patient=False)
         patients = self.clean(PATIENTS, "patient_id", *attributes)
-        return lookup(rows, patients, "patient_id", sample=self.patient_references(feed))
+        return lookup(rows, patients, "patient_id", sample=self.patient_mentions(feed))
 
 
 class DerivedRecords(Records):
@@ -61,15 +65,15 @@ class DerivedRecords(Records):
         self._source = source
         self._calendar = calendar
 
-    def raw(self, feed: Feed) -> DataFrame:
-        return with_audit_columns(feed, self._source.read(feed))
+    def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
+        return self._source.read(feed, batch_id).withColumn("_ingest_timestamp", F.current_timestamp())
 
     def clean(self, feed: Feed, *columns: str, check_patient: bool = True) -> DataFrame:
-        patient_ids = self.patient_ids() if check_patient and feed != PATIENTS else None
+        patient_ids = self.patient_ids if check_patient and feed != PATIENTS else None
         return cleanse(feed, self.raw(feed), patient_ids, columns)
 
-    def patient_references(self, feed: Feed) -> DataFrame:
-        return self._source.read(feed).select(F.col("patient").alias("patient_id"))
+    def patient_mentions(self, feed: Feed) -> DataFrame:
+        return self._source.read(feed).selectExpr("patient AS patient_id")
 
     def calendar(self) -> Calendar:
         return self._calendar
@@ -95,14 +99,14 @@ class StoredRecords(Records):
         """Gold, and silver for the feeds that end there."""
         return cls(lake, {**SILVER, **GOLD})
 
-    def raw(self, feed: Feed) -> DataFrame:
-        return self._lake.read(BRONZE[feed])
+    def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
+        return read_bronze(self._lake, feed, batch_id)
 
     def clean(self, feed: Feed, *columns: str, check_patient: bool = True) -> DataFrame:
-        rows = self._lake.read(self._tables[feed])
+        rows = current_rows(self._lake, self._tables[feed])
         return rows.select(*columns) if columns else rows
 
-    def patient_references(self, feed: Feed) -> DataFrame:
+    def patient_mentions(self, feed: Feed) -> DataFrame:
         return self.clean(feed, "patient_id")
 
     def calendar(self) -> Calendar:
@@ -117,10 +121,20 @@ Readable = Records | Lakehouse | Source
 
 
 def open_records(spark: SparkSession, source: Readable) -> Records:
-    if isinstance(source, Records):
+    """The gold tables of a lakehouse, or deliveries cleansed on the fly."""
+    opened = _open(spark, source)
+    return StoredRecords.gold(opened) if isinstance(opened, Lakehouse) else opened
+
+
+def open_silver(spark: SparkSession, source: Readable) -> Records:
+    """The silver tables of a lakehouse, or deliveries cleansed on the fly."""
+    opened = _open(spark, source)
+    return StoredRecords.silver(opened) if isinstance(opened, Lakehouse) else opened
+
+
+def _open(spark: SparkSession, source: Readable) -> Records | Lakehouse:
+    if isinstance(source, Records | Lakehouse):
         return source
     if isinstance(source, str) and set(LAYERS) & set(Folder(spark, source).names()):
-        source = Lakehouse(spark, source)
-    if isinstance(source, Lakehouse):
-        return StoredRecords.gold(source)
+        return Lakehouse(spark, source)
     return DerivedRecords(open_source(spark, source))

@@ -5,7 +5,6 @@ run one part of it on a folder of deliveries that stands for bronze, and return
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from wardlake.operators.joins import lookup
 from wardlake.operators.summaries import labelled
 from wardlake.plans.checks import IntegrityError, completeness, count_orphans, repeated_ids
 from wardlake.plans.cleansing import PROCESSED_AT, RULES, SILVER, cleanse, of_known_patients, standardized
-from wardlake.plans.records import Readable, Records, StoredRecords, open_records
-from wardlake.session import run_concurrently
+from wardlake.plans.records import Readable, Records, StoredRecords, open_silver
+from wardlake.session import run_for_each, run_together
 from wardlake.sources.feeds import (
     ALLERGIES,
     CAREPLANS,
@@ -31,10 +30,9 @@ from wardlake.sources.feeds import (
     PROCEDURES,
     Feed,
 )
-from wardlake.sources.lakehouse import Lakehouse, Table, Target
-from wardlake.sources.scratch import materialize
-
-REBUILDS = "full rebuilds"
+from wardlake.storage.lakehouse import Lakehouse, Target
+from wardlake.storage.scratch import materialize
+from wardlake.storage.tables import Table
 
 QUALITY_SUMMARY = Table(
     "silver",
@@ -50,10 +48,8 @@ def build_silver(lake: Lakehouse, bronze: Records | None = None) -> DataFrame:
     """
     store_silver_tables(lake, bronze or StoredRecords.silver(lake), CHILD_FEEDS)
     silver = StoredRecords.silver(lake)
-    _, summary = run_concurrently(
-        lake.spark,
-        lambda step: step(),
-        [lambda: verify_integrity(silver), lambda: lake.overwrite(QUALITY_SUMMARY, quality_summary(silver))],
+    _, summary = run_together(
+        lake.spark, lambda: verify_integrity(silver), lambda: lake.overwrite(QUALITY_SUMMARY, quality_summary(silver))
     )
     return summary
 
@@ -62,7 +58,7 @@ def store_silver_tables(lake: Lakehouse, bronze: Records, children: Sequence[Fee
     """Overwrite the patients, and then the child tables, which are validated against them."""
     lake.create_namespaces("silver")
     patient_ids = _store(lake, PATIENTS, bronze.raw(PATIENTS)).select("patient_id")
-    run_concurrently(lake.spark, lambda feed: _store(lake, feed, bronze.raw(feed), patient_ids), children)
+    run_for_each(lake.spark, lambda feed: _store(lake, feed, bronze.raw(feed), patient_ids), children)
 
 
 def integrity_checks(silver: Records) -> DataFrame:
@@ -72,7 +68,7 @@ def integrity_checks(silver: Records) -> DataFrame:
         feed.name: repeated_ids(silver.clean(feed, key), key).agg(F.count("*").alias("violations"))
         for feed, key in keys.items()
     }
-    orphans = count_orphans({feed.name: silver.clean(feed, "patient_id") for feed in CHILD_FEEDS}, silver.patient_ids())
+    orphans = count_orphans({feed.name: silver.clean(feed, "patient_id") for feed in CHILD_FEEDS}, silver.patient_ids)
     checks = {
         "repeated_ids": labelled(repeated),
         "orphans": orphans.select("table_name", F.col("orphans").alias("violations")),
@@ -107,19 +103,19 @@ def first_deliveries(feed: Feed, bronze: DataFrame) -> DataFrame:
 
 def silver_layer(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Build and check all nine tables. Returns the quality summary."""
-    return build_silver(Lakehouse.at(spark, target), open_records(spark, source))
+    return build_silver(Lakehouse.at(spark, target), open_silver(spark, source))
 
 
 def silver_integrity(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Build all nine tables and list every integrity check with its number of violations."""
     lake = Lakehouse.at(spark, target)
-    store_silver_tables(lake, open_records(spark, source), CHILD_FEEDS)
+    store_silver_tables(lake, open_silver(spark, source), CHILD_FEEDS)
     return integrity_checks(StoredRecords.silver(lake))
 
 
 def silver_patients(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """One standardized row per non-blank id. The clock and file columns are stored but not returned."""
-    stored = _store(Lakehouse.at(spark, target), PATIENTS, open_records(spark, source).raw(PATIENTS))
+    stored = _store(Lakehouse.at(spark, target), PATIENTS, open_silver(spark, source).raw(PATIENTS))
     return stored.drop(PROCESSED_AT, "_source_file", "_ingest_timestamp")
 
 
@@ -165,20 +161,18 @@ def silver_careplans(spark: SparkSession, source: Readable, target: Target = Non
 
 def reload_safe_observations(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Silver observations in which a row sent again later counts once, with the delivery of each."""
-    records, lake = open_records(spark, source), Lakehouse.at(spark, target)
+    records, lake = open_silver(spark, source), Lakehouse.at(spark, target)
     bronze = records.raw(OBSERVATIONS)
-    rows = of_known_patients(first_deliveries(OBSERVATIONS, bronze), records.patient_ids(), sample=bronze)
-    table = replace(SILVER[OBSERVATIONS], columns={**SILVER[OBSERVATIONS].columns, "_batch_id": "string"})
-    lake.claim(table, REBUILDS)
+    rows = of_known_patients(first_deliveries(OBSERVATIONS, bronze), records.patient_ids, sample=bronze)
+    table = SILVER[OBSERVATIONS].extended({"_batch_id": "string"})
     return lake.overwrite(table, rows.select(*standardized(OBSERVATIONS), "_batch_id"))
 
 
 def _child_table(spark: SparkSession, source: Readable, target: Target, feed: Feed) -> DataFrame:
-    records = open_records(spark, source)
-    return _store(Lakehouse.at(spark, target), feed, records.raw(feed), records.patient_ids())
+    records = open_silver(spark, source)
+    return _store(Lakehouse.at(spark, target), feed, records.raw(feed), records.patient_ids)
 
 
 def _store(lake: Lakehouse, feed: Feed, bronze: DataFrame, patient_ids: DataFrame | None = None) -> DataFrame:
-    lake.claim(SILVER[feed], REBUILDS)
     rows = cleanse(feed, bronze, patient_ids)
     return lake.overwrite(SILVER[feed], rows.withColumn(PROCESSED_AT, F.current_timestamp()))

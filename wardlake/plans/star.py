@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import utc_date
 from wardlake.operators.joins import lookup
 from wardlake.operators.keys import with_dense_keys
 from wardlake.plans.cleansing import SILVER
@@ -19,14 +20,14 @@ from wardlake.sources.feeds import (
     PROCEDURES,
     Feed,
 )
-from wardlake.sources.lakehouse import Table
+from wardlake.storage.tables import Table
 
 
 def _gold_table(name: str, feed: Feed, *leading: str) -> Table:
     """The silver columns and the patient key, with the `leading` ones first and without lineage."""
     types = {"patient_key": "int", **SILVER[feed].columns}
     attributes = [column for column in types if not column.startswith(("_", "silver_"))]
-    return Table("gold", name, {column: types[column] for column in [*leading, *attributes]})
+    return Table("gold", name, {column: types[column] for column in [*leading, *attributes]}, key=SILVER[feed].key)
 
 
 DIM_PATIENT = _gold_table(
@@ -100,9 +101,14 @@ def date_dimension(spark: SparkSession, calendar: Calendar = Calendar()) -> Data
     )
 
 
+def on_start_day(encounters: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Encounters with the calendar columns of their UTC start day; those outside the calendar drop out."""
+    return lookup(encounters.withColumn("full_date", utc_date("start_datetime")), dim_date, "full_date")
+
+
 def patient_dimension(patients: DataFrame) -> DataFrame:
     """Silver patients, numbered from 1 by id. A new patient can shift the keys of the others."""
-    return with_dense_keys(patients.select(*PATIENT_ATTRIBUTES), "patient_id", "patient_key")
+    return with_dense_keys(patients.select(*PATIENT_ATTRIBUTES), ["patient_id"], "patient_key")
 
 
 def with_patient_key(rows: DataFrame, dim_patient: DataFrame, sample: DataFrame | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import money
 from wardlake.operators.summaries import count_by, union_all
-from wardlake.plans.marts import on_start_day
 from wardlake.plans.records import Readable, open_records
+from wardlake.plans.star import on_start_day
 from wardlake.sources.feeds import CONDITIONS, ENCOUNTERS, MEDICATIONS, PATIENTS, PROCEDURES
 
 DEMOGRAPHICS = ("gender", "race", "ethnicity")
@@ -15,7 +15,7 @@ DEMOGRAPHICS = ("gender", "race", "ethnicity")
 def headline_totals(spark: SparkSession, source: Readable) -> DataFrame:
     """One row: patients, encounters, and the total and average claim cost."""
     records = open_records(spark, source)
-    patients = records.patient_ids().select(F.lit(True).alias("patient"))
+    patients = records.patient_ids.select(F.lit(True).alias("patient"))
     encounters = records.clean(ENCOUNTERS, "total_claim_cost").withColumn("encounter", F.lit(True))
     return union_all([patients, encounters]).agg(
         F.count("patient").alias("total_patients"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-CONCURRENT_JOBS = 9
+CONCURRENT_JOBS = 12
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,8 +24,8 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
-    """Call `job` for every item, side by side, and return the results in order.
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run the jobs side by side, and return their results in order.
 
     The tables of a layer differ a hundredfold in size. Submitted together, the small ones use
     the cores that the large ones leave idle. A failure is raised only after all jobs have ended,
@@ -32,5 +33,10 @@ def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> lis
     """
     with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(with_job_properties(job), item) for item in items]
+        futures = [pool.submit(with_job_properties(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def run_for_each(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """`run_together`, with one call of `job` for every item."""
+    return run_together(spark, *[partial(job, item) for item in items])

@@ -1 +1 @@
-"""Where rows come from and where tables are stored."""
+"""Where rows come from: the declared feeds, as CSV files, Parquet extracts or unparsed lines."""

@@ -8,11 +8,12 @@ A source folder holds each feed in one of two ways:
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.sources.feeds import Feed, schema_text
-from wardlake.sources.folders import Folder
+from wardlake.sources.feeds import Feed
+from wardlake.storage.folders import Folder
+from wardlake.storage.tables import schema_text
 
 # Quotes inside a quoted field are doubled, as in RFC 4180. A time without a zone is in UTC.
 DIALECT = {"escape": '"', "timeZone": "UTC"}
@@ -22,38 +23,41 @@ DIALECT = {"escape": '"', "timeZone": "UTC"}
 class CsvFiles:
     """Reads fields by position into the declared types; an empty or unparsable field is null.
 
-    With `check_header`, a file whose header differs from the declared one fails the load instead
-    of filling the wrong columns. A file of more than `split_bytes` is read by several tasks,
-    unless one of its values holds a line break.
+    check_header: a file whose header differs from the declared one fails the load, instead of
+                  filling the wrong columns
+    line_breaks:  whether values may hold line breaks, in which case a file cannot be shared among
+                  tasks. If None, a batch read finds out whenever a file exceeds `split_bytes`,
+                  and a stream assumes that they may.
     """
 
     spark: SparkSession
     folder: str
     check_header: bool = True
+    line_breaks: bool | None = None
     split_bytes: int = 256 * 2**20
-    bytes_per_trigger: int = 16 * 2**30
+    bytes_per_trigger: int = 64 * 2**30
 
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         path = f"{self.folder}/{feed.name}"
         if Folder(self.spark, path).exists():
             rows = self._scan(feed, path, batch_id, partitioned=True)
-            return _with_origin(feed, rows, F.col("batch_id"))
-        if not Folder(self.spark, f"{path}.csv").exists():
+        elif not Folder(self.spark, f"{path}.csv").exists():
             raise FileNotFoundError(f"Neither {path} nor {path}.csv exists")
-        if batch_id is None:
+        elif batch_id is None:
             raise ValueError(f"{path}.csv is a single delivery, so it needs a batch id")
-        return _with_origin(feed, self._scan(feed, f"{path}.csv", None, partitioned=False), F.lit(batch_id))
+        else:
+            rows = self._scan(feed, f"{path}.csv", None, partitioned=False)
+        return _with_origin(feed, rows, F.col("batch_id") if batch_id is None else F.lit(batch_id))
 
     def stream(self, feed: Feed) -> DataFrame:
-        reader = self.spark.readStream.schema(_schema(feed, partitioned=True)).options(**self._options())
-        rows = reader.option("maxBytesPerTrigger", self.bytes_per_trigger).csv(
-            f"{self.folder}/{feed.name}", multiLine=True
-        )
+        reader = self.spark.readStream.schema(_schema(feed, partitioned=True))
+        reader = reader.options(**self._options(), maxBytesPerTrigger=self.bytes_per_trigger)
+        rows = reader.csv(f"{self.folder}/{feed.name}", multiLine=self.line_breaks is not False)
         return _with_origin(feed, rows, F.col("batch_id"))
 
     def deliveries(self, *feeds: Feed) -> list[str]:
         folders = [Folder(self.spark, f"{self.folder}/{feed.name}") for feed in feeds]
-        return sorted({batch_id for folder in folders for batch_id in folder.partition_values("batch_id")})
+        return sorted({batch_id for folder in folders for batch_id in folder.partitions("batch_id")})
 
     def _options(self) -> dict:
         return {**DIALECT, "header": True, "enforceSchema": not self.check_header}
@@ -62,8 +66,8 @@ class CsvFiles:
         def delivered(rows: DataFrame) -> DataFrame:
             return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
 
-        multi_line = True
-        if Folder(self.spark, path).total_bytes() > self.split_bytes:
+        multi_line = self.line_breaks is not False
+        if self.line_breaks is None and Folder(self.spark, path).total_bytes() > self.split_bytes:
             line_columns = "value string, batch_id string" if partitioned else "value string"
             multi_line = not self._worth_splitting(delivered(self.spark.read.schema(line_columns).text(path)))
         reader = self.spark.read.schema(_schema(feed, partitioned)).options(**self._options())
@@ -85,6 +89,6 @@ def _schema(feed: Feed, partitioned: bool) -> str:
     return schema_text({**fields, "batch_id": "string"} if partitioned else fields)
 
 
-def _with_origin(feed: Feed, rows: DataFrame, batch_id) -> DataFrame:
-    fields = [F.col(field).alias(name) for field, name in zip(feed.header, feed.columns)]
-    return rows.select(*fields, batch_id.alias("_batch_id"), F.col("_metadata.file_path").alias("_source_file"))
+def _with_origin(feed: Feed, rows: DataFrame, batch_id: Column) -> DataFrame:
+    origin = rows.withColumns({"_batch_id": batch_id, "_source_file": F.col("_metadata.file_path")})
+    return origin.drop("batch_id").toDF(*feed.columns, "_batch_id", "_source_file")

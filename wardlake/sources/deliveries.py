@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from wardlake.sources.csv_files import CsvFiles
 from wardlake.sources.extracts import Extract
 from wardlake.sources.feeds import FeedSource
-from wardlake.sources.folders import Folder
+from wardlake.storage.folders import Folder
 
 # What a job reads: a folder of CSV files or of Parquet extracts, or a source with settings of its own.
 Source = FeedSource | str

@@ -10,35 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.summaries import union_all
-from wardlake.sources.feeds import Feed, schema_text
+from wardlake.sources.feeds import Feed
+from wardlake.storage.tables import schema_text
 
 
 @dataclass(frozen=True)
 class Extract:
     spark: SparkSession
     folder: str
-    bytes_per_trigger: int = 16 * 2**30
+    bytes_per_trigger: int = 64 * 2**30
 
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
-        rows = _with_origin(feed, self.spark.read.schema(_schema(feed)).parquet(self._path(feed)))
-        return rows if batch_id is None else rows.where(F.col("_batch_id") == batch_id)
+        rows = self._scan(feed)
+        return _with_origin(rows if batch_id is None else rows.where(F.col("batch_id") == batch_id))
 
     def stream(self, feed: Feed) -> DataFrame:
         reader = self.spark.readStream.schema(_schema(feed)).option("maxBytesPerTrigger", self.bytes_per_trigger)
         # A stream accepts a pattern, but not the path of a single file.
-        return _with_origin(feed, reader.parquet(f"{self.folder}/raw_{feed.name}.{{parquet}}"))
+        return _with_origin(reader.parquet(f"{self.folder}/raw_{feed.name}.{{parquet}}"))
 
     def deliveries(self, *feeds: Feed) -> list[str]:
-        batch_ids = union_all(self.read(feed).select("_batch_id") for feed in feeds).distinct()
+        batch_ids = union_all(self._scan(feed).select("batch_id") for feed in feeds).distinct()
         return sorted(batch_id for (batch_id,) in batch_ids.collect())
 
-    def _path(self, feed: Feed) -> str:
-        return f"{self.folder}/raw_{feed.name}.parquet"
+    def _scan(self, feed: Feed) -> DataFrame:
+        return self.spark.read.schema(_schema(feed)).parquet(f"{self.folder}/raw_{feed.name}.parquet")
 
 
 def _schema(feed: Feed) -> str:
     return schema_text({**feed.columns, "batch_id": "string"})
 
 
-def _with_origin(feed: Feed, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*feed.columns, "batch_id AS _batch_id", "_metadata.file_path AS _source_file")
+def _with_origin(rows: DataFrame) -> DataFrame:
+    # Unlike the `_metadata` column, this function leaves no trace in a scan that does not need it.
+    return rows.withColumnRenamed("batch_id", "_batch_id").withColumn("_source_file", F.input_file_name())

@@ -40,10 +40,6 @@ class FeedSource(Protocol):
         """The batch ids that occur in any of the feeds, in ascending order."""
 
 
-def schema_text(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-
-
 PATIENTS = Feed(
     "patients",
     {

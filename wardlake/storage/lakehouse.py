@@ -4,42 +4,34 @@ Jobs read and write the folders, so any of them can start in a new session with
 Every table written is also entered in the catalog as `<layer>.<table>`, for SQL.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from wardlake.sources.feeds import schema_text
-from wardlake.sources.folders import Folder
-from wardlake.sources.scratch import scratch_path
+from wardlake.storage.folders import Folder
+from wardlake.storage.scratch import scratch_path
+from wardlake.storage.tables import LAYERS, Table, schema_text
 
-LAYERS = ("bronze", "silver", "gold", "analytics")
+FILE_FORMATS = ("parquet", "orc")
 
-
-@dataclass(frozen=True)
-class Table:
-    """A stored table. `columns` maps each name to its type, partition columns included."""
-
-    layer: str
-    name: str
-    columns: Mapping[str, str] = field(compare=False, repr=False)
-    partition_by: tuple[str, ...] = ()
-
-    def partitioned(self, **columns: str) -> "Table":
-        """The same table, stored in partitions by these further columns."""
-        return replace(self, columns={**self.columns, **columns}, partition_by=tuple(columns))
+# Whatever the session says, an overwrite replaces the whole folder and marks it when it has finished.
+_WHOLE_FOLDER = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class Lakehouse:
     """The four layers under `root`. `namespace_prefix` lets several lakehouses share a catalog."""
 
     def __init__(self, spark: SparkSession, root: str, *, namespace_prefix: str = "", file_format: str = "parquet"):
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"Tables are stored as {' or '.join(FILE_FORMATS)}, not as {file_format}")
         self.spark = spark
         self.root = Folder(spark, root).uri()
         self.namespace_prefix = namespace_prefix
         self.file_format = file_format
         self._namespaces: set[str] = set()
+        self._claims: set[tuple[str, str]] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
@@ -59,56 +51,70 @@ class Lakehouse:
         return f"`{self.namespace_prefix}{table.layer}`.`{table.name}`"
 
     def exists(self, table: Table) -> bool:
-        return Folder(self.spark, self.path(table)).exists()
+        """False also for a table whose last overwrite stopped halfway."""
+        return Folder(self.spark, self.path(table) if table.partition_by else f"{self.path(table)}/_SUCCESS").exists()
 
     def read(self, table: Table) -> DataFrame:
+        if not self.exists(table):
+            raise FileNotFoundError(f"{self.path(table)} has not been built, or its last build did not finish")
+        return self.read_folders(table, [self.path(table)])
+
+    def read_partition(self, table: Table, value: str) -> DataFrame:
+        """The rows, if any, with this value in the first partition column."""
+        folders = Folder(self.spark, self.path(table)).partitions(table.partition_by[0])
+        return self.read_folders(table, [folders[value]] if value in folders else [])
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's partition folders. No others are listed."""
+        if not folders:
+            nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in table.columns.items()]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.format(self.file_format).schema(schema_text(table.columns))
-        return reader.load(self.path(table)).selectExpr(*[f"`{name}`" for name in table.columns])
-
-    def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.exists(table) else self.empty(table)
-
-    def empty(self, table: Table) -> DataFrame:
-        nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in table.columns.items()]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        rows = reader.option("basePath", self.path(table)).load(list(folders))
+        return rows.selectExpr(*table.columns) if table.partition_by else rows
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace the table, and return it as stored."""
-        self._writer(table, rows).option("partitionOverwriteMode", "static").save(self.path(table), mode="overwrite")
+        self.claim(table, "rebuilds")
+        self._writer(table, rows).save(self.path(table), mode="overwrite", **_WHOLE_FOLDER)
         self.register(table)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        self.claim(table, "loads")
         self._writer(table, rows).save(self.path(table), mode="append")
         self.register(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, and leave the others as they are."""
-        self._writer(table, rows).option("partitionOverwriteMode", "dynamic").save(self.path(table), mode="overwrite")
+        """Add or replace the partitions that `rows` fall in, and leave the others as they are."""
+        self.claim(table, "loads")
+        self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
         self.register(table)
 
-    def replace_partition(self, table: Table, value: int | str, rows: DataFrame) -> None:
+    def write_partition(self, table: Table, value: int, rows: DataFrame) -> None:
         """Make `rows`, even if there are none, the content of one value of the first partition column."""
         first, *others = table.partition_by
         columns = {name: data_type for name, data_type in table.columns.items() if name != first}
         writer = self._writer(replace(table, columns=columns, partition_by=tuple(others)), rows)
-        writer.option("partitionOverwriteMode", "static").save(self.partition_path(table, value), mode="overwrite")
-        self.register(table)
-
-    def partition_path(self, table: Table, value: int | str) -> str:
-        return f"{self.path(table)}/{table.partition_by[0]}={value}"
+        writer.save(f"{self.path(table)}/{first}={value}", mode="overwrite", **_WHOLE_FOLDER)
 
     def claim(self, table: Table, writer: str) -> None:
         """Record which kind of job keeps the table, and refuse any other.
 
-        Rebuilds, increments and streams lay a table out differently and keep different state
-        beside it, so taking turns on one table would damage it.
+        Rebuilds, increments and streams lay a table out differently, so taking turns on one table
+        would damage it. A folder that was there before any job claimed it is never written.
         """
+        if (table.name, writer) in self._claims:
+            return
         claims = f"{self.root}/_writers/{table.name}"
-        others = [name for name in Folder(self.spark, claims).names() if name != writer]
-        if others:
-            raise ValueError(f"{table.name} in {self.root} is kept by '{others[0]}', so '{writer}' may not write it")
-        Folder(self.spark, f"{claims}/{writer}").create()
+        writers = Folder(self.spark, claims).names()
+        if not writers:
+            if Folder(self.spark, self.path(table)).names():
+                raise FileExistsError(f"{self.path(table)} holds files that no job of this lakehouse wrote")
+            Folder(self.spark, f"{claims}/{writer}").create()
+        elif writers != [writer]:
+            raise ValueError(f"{table.name} in {self.root} is kept by {writers[0]}, so {writer} may not write it")
+        self._claims.add((table.name, writer))
 
     def create_namespaces(self, *layers: str) -> None:
         """Create the namespaces of the given layers, or of all, where they are missing."""
@@ -117,7 +123,7 @@ class Lakehouse:
                 continue
             namespace, location = f"`{self.namespace_prefix}{layer}`", f"{self.root}/{layer}"
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
-            found = self.spark.catalog.getDatabase(namespace).locationUri
+            found = dict(self.spark.sql(f"DESCRIBE SCHEMA {namespace}").collect())["Location"]
             if Folder(self.spark, found).uri() != location:
                 raise ValueError(f"The namespace {namespace} belongs to {found}; choose another namespace prefix")
             self._namespaces.add(layer)

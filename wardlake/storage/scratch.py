@@ -1,15 +1,24 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share. They last until the application ends."""
 
-from functools import cache
-from tempfile import TemporaryDirectory
+from pathlib import Path
+from tempfile import gettempdir
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.storage.folders import Folder
+
+# The folder that each application made for itself, by its id and the shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/wardlake/{label}-{uuid4().hex}"
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).create_temporary("wardlake")
+    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -23,16 +32,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only in local mode may it be left unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write")
-    return f"file://{_local_folder().name}"
-
-
-@cache
-def _local_folder() -> TemporaryDirectory:
-    """For local mode only. The cache keeps the folder until the process ends."""
-    return TemporaryDirectory(prefix="wardlake-", ignore_cleanup_errors=True)
+    return Path(gettempdir()).as_uri()
