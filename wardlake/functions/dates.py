@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROSECONDS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -14,8 +15,9 @@ def utc_year(instant: Column | str) -> Column:
     return F.year(utc_date(instant))
 
 
-def utc_month(instant: Column | str) -> Column:
-    return F.month(utc_date(instant))
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which the day begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
 def utc_clock(instant: Column | str) -> Column:

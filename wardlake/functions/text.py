@@ -1,8 +1,17 @@
 """Text standardization. Trimming removes outer spaces only; tabs and no-break spaces are data."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each accented Latin, Greek or Cyrillic letter, and the letter under its accents.
+_BARE_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, [*range(0x00C0, 0x0500), *range(0x1E00, 0x1F00)])
+    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def is_filled(text: Column | str) -> Column:
     """False for null, empty text and text of spaces only."""
@@ -15,3 +24,9 @@ def upper_trimmed(text: Column | str) -> Column:
 
 def lower_trimmed(text: Column | str) -> Column:
     return F.lower(F.trim(text))
+
+
+def folded(text: Column | str) -> Column:
+    """Only the letters and digits, in lower case and without accents: for comparing spellings, not for storing."""
+    bare = F.translate(F.lower(text), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
+    return F.regexp_replace(bare, r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}", "")

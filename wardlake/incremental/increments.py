@@ -12,12 +12,12 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.plans import merging
+from wardlake.incremental import merging
 from wardlake.plans.bronze import load_feed
 from wardlake.plans.cleansing import RULES
 from wardlake.plans.marts import HEALTHCARE_KPIS, KPI_FEEDS, ROLLUPS, Rollup
 from wardlake.plans.records import Records
-from wardlake.plans.restating import KPI_HISTORY, restate_kpis, restate_rollup, restated_table
+from wardlake.incremental.restating import KPI_HISTORY, restate_kpis, restate_rollup, restated_table
 from wardlake.plans.star import FACTS, with_patient_key
 from wardlake.session import run_for_each
 from wardlake.sources.feeds import FEEDS, PATIENTS, Feed, FeedSource

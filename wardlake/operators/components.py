@@ -1,4 +1,6 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Linking rows that share a key, and finding what is connected through any number of links."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +9,24 @@ from wardlake.operators.joins import lookup
 from wardlake.storage.scratch import materialize
 
 
+def link_to_smallest(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
+    """Link every `node` to the `smallest` one that has the same keys.
+
+    That connects a group of n nodes with n - 1 links instead of all their pairs.
+    """
+    groups = rows.groupBy(*keys).agg(F.min(node).alias("smallest"), F.max(node).alias("greatest"))
+    shared = materialize(groups.where(F.col("smallest") < F.col("greatest")).drop("greatest"), "shared")
+    return lookup(rows, shared, keys).where(F.col(node) != F.col("smallest")).select(node, "smallest")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component` for each node that is linked to another. `links` has two node columns.
 
-    A component is named after one of its nodes. In each pass every node merges into whichever of
-    itself and its neighbours has the smallest hash. That shrinks the graph by a constant share
-    whatever its shape, so even a long chain takes only logarithmically many passes. Each smaller
-    graph is stored, and no component is ever gathered in one task.
+    A component is named after one of its nodes. This is randomized contraction (Bögeholz, Brand
+    and Todor, ICDE 2020): in each pass every node merges into whichever of itself and its
+    neighbours has the smallest hash. That shrinks the graph by a constant share whatever its shape,
+    so even a long chain takes only logarithmically many passes. Each smaller graph is stored, and
+    no component is ever gathered in one task.
     """
     merges = []
     edges = _stored_edges(links.toDF("one", "other"))

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import MICROSECONDS_PER_DAY
 from wardlake.operators.joins import lookup
 
-MICROSECONDS_PER_DAY = 86_400_000_000
 NEVER = 2**63 - 1
 
 

@@ -10,7 +10,6 @@ from wardlake.functions.hashing import record_hash
 from wardlake.operators.summaries import row_counts
 from wardlake.session import run_for_each
 from wardlake.sources.feeds import FEEDS, Feed, FeedSource
-from wardlake.storage.change_log import current_rows
 from wardlake.storage.lakehouse import Lakehouse
 from wardlake.storage.tables import Table
 
@@ -57,16 +56,6 @@ def load_bronze(
     return row_counts({feed.name: rows for feed, rows in zip(feeds, tables)}, "record_count")
 
 
-def read_bronze(lake: Lakehouse, feed: Feed, batch_id: str | None = None) -> DataFrame:
-    """The stored rows of one delivery, or of all, whether loads or a stream brought them."""
-    table = BRONZE[feed]
-    if batch_id is None:
-        return current_rows(lake, table)
-    if lake.exists(table):
-        return lake.read_partition(table, batch_id)
-    return current_rows(lake, table).where(F.col("_batch_id") == batch_id)
-
-
 def records_per_file(bronze: DataFrame) -> DataFrame:
     """How many rows each batch, day of ingestion and source file brought."""
     return bronze.groupBy("_batch_id", "_ingest_date", "_source_file").agg(F.count("*").alias("records"))

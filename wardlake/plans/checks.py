@@ -1,21 +1,50 @@
-"""Integrity checks that apply to bronze and silver alike."""
+"""Integrity checks of the silver tables. Each gives `check`, `table_name` and the number of `violations`."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.summaries import labelled
+from wardlake.operators.summaries import labelled, row_counts
+from wardlake.plans.cleansing import RULES, VERSIONED_FEEDS
+from wardlake.plans.records import Records
+from wardlake.sources.feeds import CHILD_FEEDS, Feed
 
 
 class IntegrityError(RuntimeError):
     """Stored tables break a rule that later layers rely on."""
 
 
-def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that occur more than once: `record_id`, `record_count`."""
-    counts = rows.groupBy(F.col(key).alias("record_id")).agg(F.count("*").alias("record_count"))
-    return counts.where(F.col("record_count") > 1)
+def integrity_checks(silver: Records) -> DataFrame:
+    return repeated_id_check(silver).unionByName(orphan_check(silver))
+
+
+def repeated_id_check(silver: Records) -> DataFrame:
+    """Ids that occur more than once. A repeated patient would multiply every fact of theirs."""
+
+    def repeated(feed: Feed) -> DataFrame:
+        key = RULES[feed].identifier
+        return silver.clean(feed, key).groupBy(key).count().where(F.col("count") > 1)
+
+    counts = row_counts({feed.name: repeated(feed) for feed in VERSIONED_FEEDS}, "violations")
+    return labelled({"repeated_ids": counts}, "check")
+
+
+def orphan_check(silver: Records) -> DataFrame:
+    """Child rows whose patient is not among the silver patients."""
+    counts = count_orphans({feed.name: silver.clean(feed, "patient_id") for feed in CHILD_FEEDS}, silver.patient_ids)
+    return labelled({"orphans": counts.select("table_name", F.col("orphans").alias("violations"))}, "check")
+
+
+def findings(checks: DataFrame) -> list[str]:
+    """Run the checks, and describe those that found something."""
+    failed = checks.where(F.col("violations") > 0).collect()
+    return sorted(f"{row.violations} {row.check} in {row.table_name}" for row in failed)
+
+
+def verify(checks: DataFrame) -> None:
+    if found := findings(checks):
+        raise IntegrityError("; ".join(found))
 
 
 def count_orphans(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> DataFrame:
@@ -24,21 +53,12 @@ def count_orphans(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> Da
     Each table has the one column `patient_id`. Rows are counted per patient before the join, so a
     hot patient costs one row, and all tables share one join.
     """
-    nothing = patient_ids.sparkSession.range(1).select(F.lit(0).alias("rows"))
+    names = patient_ids.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     per_patient = labelled(tables).groupBy("table_name", "patient_id").agg(F.count("*").alias("rows"))
     matched = per_patient.join(patient_ids.withColumn("known", F.lit(True)), "patient_id", "left")
-    with_empty_tables = matched.unionByName(labelled(dict.fromkeys(tables, nothing)), allowMissingColumns=True)
+    with_empty_tables = matched.unionByName(names.withColumn("rows", F.lit(0)), allowMissingColumns=True)
     return with_empty_tables.groupBy("table_name").agg(
         F.sum("rows").alias("records"),
         F.sum(F.when(F.isnull("known"), F.col("rows")).otherwise(0)).alias("orphans"),
         F.sum(F.when(F.isnull("patient_id"), F.col("rows")).otherwise(0)).alias("null_patients"),
     )
-
-
-def completeness(rows: DataFrame, column: str) -> DataFrame:
-    """One row: all records, those with a value in `column`, and those without."""
-    return rows.agg(
-        F.count("*").alias("total_records"),
-        F.count(column).alias("valid_records"),
-        (F.count("*") - F.count(column)).alias("null_records"),
-    )

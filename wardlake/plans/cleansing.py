@@ -214,6 +214,8 @@ RULES = {
     ),
 }
 
+VERSIONED_FEEDS = tuple(feed for feed, rules in RULES.items() if rules.versioned)
+
 PROCESSED_AT = "silver_processed_timestamp"
 
 

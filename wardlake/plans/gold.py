@@ -1,7 +1,7 @@
 """Gold: the star schema, rebuilt from silver.
 
 A rebuild numbers the patients anew, so facts are always written after the dimension and from its
-stored keys. For keys that never change, see `wardlake.plans.incremental`.
+stored keys. For keys that never change, see `wardlake.incremental`.
 
 `build_gold` builds the layer of a lakehouse. The functions that take `(spark, source, target)` run
 one part of it on a folder of deliveries, and return what they stored.
@@ -123,5 +123,5 @@ def _store_dim_patient(lake: Lakehouse, silver: Records) -> DataFrame:
 
 
 def _store_fact(lake: Lakehouse, silver: Records, feed: Feed, dimension: DataFrame) -> DataFrame:
-    rows = silver.clean(feed, check_patient=False)
-    return lake.overwrite(FACTS[feed], with_patient_key(rows, dimension, sample=silver.patient_mentions(feed)))
+    facts = with_patient_key(silver.unchecked(feed), dimension, sample=silver.patient_mentions(feed))
+    return lake.overwrite(FACTS[feed], facts)

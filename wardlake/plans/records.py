@@ -1,14 +1,18 @@
-"""One view of the data for jobs and reports, whether its layers are stored or not."""
+"""One view of the data for jobs and reports, whether its layers are stored or not.
+
+A report is written once against `Records`. Given a lakehouse it reads the stored tables; given a
+folder of deliveries it cleanses just the feeds and columns that it needs, by the same rules.
+"""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
-from wardlake.plans.bronze import read_bronze
+from wardlake.plans.bronze import BRONZE
 from wardlake.plans.cleansing import SILVER, cleanse
 from wardlake.plans.star import DIM_DATE, GOLD, Calendar, date_dimension
 from wardlake.sources.deliveries import Source, open_source
@@ -27,13 +31,21 @@ class Records(ABC):
         """The bronze rows of one delivery, or of all, with their lineage."""
 
     @abstractmethod
-    def clean(self, feed: Feed, *columns: str, check_patient: bool = True) -> DataFrame:
-        """The feed's cleansed rows, with the given silver columns or all of them.
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
+        """The feed's cleansed rows, with the given silver columns or all of them."""
+
+    @abstractmethod
+    def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
+        """Like `clean`, but rows of unknown patients may still be among them.
 
-        Without `check_patient`, rows of unknown patients may be among them. That saves a join
-        for callers that match the rows with the patients anyway.
+        Aggregate or narrow these rows, and pass what is left to `of_known_patients` or
+        `with_attributes`. That makes the join with the patients much smaller.
         """
 
+    @abstractmethod
+    def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        """Those of `rows`, which come from the `unchecked` feed, whose `patient_id` is known."""
+
     @abstractmethod
     def patient_mentions(self, feed: Feed) -> DataFrame:
         """About the `patient_id` values of `clean`, but cheap to read: a sample for finding hot patients."""
@@ -50,9 +62,8 @@ class Records(ABC):
     def patient_ids(self) -> DataFrame:
         return self.clean(PATIENTS, "patient_id")
 
-    def with_patients(self, feed: Feed, columns: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-        """Cleansed rows of a child feed with `patient_id`, `columns` and the patient's `attributes`."""
-        rows = self.clean(feed, "patient_id", *columns, check_patient=False)
+    def with_attributes(self, feed: Feed, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Like `of_known_patients`, and each row gets the given columns of its patient."""
         patients = self.clean(PATIENTS, "patient_id", *attributes)
         return lookup(rows, patients, "patient_id", sample=self.patient_mentions(feed))
 
@@ -68,9 +79,14 @@ class DerivedRecords(Records):
     def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         return self._source.read(feed, batch_id).withColumn("_ingest_timestamp", F.current_timestamp())
 
-    def clean(self, feed: Feed, *columns: str, check_patient: bool = True) -> DataFrame:
-        patient_ids = self.patient_ids if check_patient and feed != PATIENTS else None
-        return cleanse(feed, self.raw(feed), patient_ids, columns)
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
+        return cleanse(feed, self.raw(feed), None if feed == PATIENTS else self.patient_ids, columns)
+
+    def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
+        return cleanse(feed, self.raw(feed), None, columns)
+
+    def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.patient_ids, "patient_id", "left_semi", sample=self.patient_mentions(feed))
 
     def patient_mentions(self, feed: Feed) -> DataFrame:
         return self._source.read(feed).selectExpr("patient AS patient_id")
@@ -100,12 +116,19 @@ class StoredRecords(Records):
         return cls(lake, {**SILVER, **GOLD})
 
     def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
-        return read_bronze(self._lake, feed, batch_id)
+        table = BRONZE[feed]
+        return self._lake.read(table) if batch_id is None else self._lake.read_partition(table, batch_id)
 
-    def clean(self, feed: Feed, *columns: str, check_patient: bool = True) -> DataFrame:
+    def clean(self, feed: Feed, *columns: str) -> DataFrame:
         rows = current_rows(self._lake, self._tables[feed])
         return rows.select(*columns) if columns else rows
 
+    def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
+        return self.clean(feed, *columns)
+
+    def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        return rows
+
     def patient_mentions(self, feed: Feed) -> DataFrame:
         return self.clean(feed, "patient_id")
 

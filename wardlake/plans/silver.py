@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.hashing import fingerprint
 from wardlake.operators.joins import lookup
 from wardlake.operators.summaries import labelled
-from wardlake.plans.checks import IntegrityError, completeness, count_orphans, repeated_ids
+from wardlake.plans.checks import integrity_checks, verify
 from wardlake.plans.cleansing import PROCESSED_AT, RULES, SILVER, cleanse, of_known_patients, standardized
 from wardlake.plans.records import Readable, Records, StoredRecords, open_silver
 from wardlake.session import run_for_each, run_together
@@ -49,7 +49,9 @@ def build_silver(lake: Lakehouse, bronze: Records | None = None) -> DataFrame:
     store_silver_tables(lake, bronze or StoredRecords.silver(lake), CHILD_FEEDS)
     silver = StoredRecords.silver(lake)
     _, summary = run_together(
-        lake.spark, lambda: verify_integrity(silver), lambda: lake.overwrite(QUALITY_SUMMARY, quality_summary(silver))
+        lake.spark,
+        lambda: verify(integrity_checks(silver)),
+        lambda: lake.overwrite(QUALITY_SUMMARY, quality_summary(silver)),
     )
     return summary
 
@@ -61,31 +63,16 @@ def store_silver_tables(lake: Lakehouse, bronze: Records, children: Sequence[Fee
     run_for_each(lake.spark, lambda feed: _store(lake, feed, bronze.raw(feed), patient_ids), children)
 
 
-def integrity_checks(silver: Records) -> DataFrame:
-    """`violations` per `check` and table: ids that repeat, and rows whose patient is unknown."""
-    keys = {feed: RULES[feed].identifier for feed in FEEDS if RULES[feed].versioned}
-    repeated = {
-        feed.name: repeated_ids(silver.clean(feed, key), key).agg(F.count("*").alias("violations"))
-        for feed, key in keys.items()
-    }
-    orphans = count_orphans({feed.name: silver.clean(feed, "patient_id") for feed in CHILD_FEEDS}, silver.patient_ids)
-    checks = {
-        "repeated_ids": labelled(repeated),
-        "orphans": orphans.select("table_name", F.col("orphans").alias("violations")),
-    }
-    return labelled(checks, "check")
-
-
-def verify_integrity(silver: Records) -> None:
-    """Stop before gold is built on repeated ids, which would multiply facts, or on orphans."""
-    findings = integrity_checks(silver).where(F.col("violations") > 0).collect()
-    if findings:
-        raise IntegrityError("; ".join(f"{row.violations} {row.check} in {row.table_name}" for row in findings))
+def quality_summary(silver: Records) -> DataFrame:
+    """Per table, how many rows have the id or code that says what they are about, and how many lack it."""
 
+    def completeness(feed: Feed) -> DataFrame:
+        total, valid = F.count("*"), F.count(RULES[feed].identifier)
+        return silver.clean(feed).agg(
+            total.alias("total_records"), valid.alias("valid_records"), (total - valid).alias("null_records")
+        )
 
-def quality_summary(silver: Records) -> DataFrame:
-    """Per table, how many rows have the id or code that says what they are about."""
-    return labelled({feed.name: completeness(silver.clean(feed), RULES[feed].identifier) for feed in FEEDS})
+    return labelled({feed.name: completeness(feed) for feed in FEEDS})
 
 
 def first_deliveries(feed: Feed, bronze: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import utc_date
+from wardlake.functions.dates import utc_date, utc_midnight
 from wardlake.operators.joins import lookup
 from wardlake.operators.keys import with_dense_keys
 from wardlake.plans.cleansing import SILVER
@@ -79,8 +79,10 @@ class Calendar:
         if self.last_day < self.first_day:
             raise ValueError(f"The calendar ends on {self.last_day}, before it starts on {self.first_day}")
 
-    def covers(self, day: Column) -> Column:
-        return day.between(self.first_day, self.last_day)
+    def covers(self, instant: str) -> Column:
+        """Compares the bare column with two constants, so that the condition reaches the file scan."""
+        begin, end = utc_midnight(F.lit(self.first_day)), utc_midnight(F.date_add(F.lit(self.last_day), 1))
+        return (F.col(instant) >= begin) & (F.col(instant) < end)
 
 
 def date_dimension(spark: SparkSession, calendar: Calendar = Calendar()) -> DataFrame:
@@ -102,8 +104,11 @@ def date_dimension(spark: SparkSession, calendar: Calendar = Calendar()) -> Data
 
 
 def on_start_day(encounters: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Encounters with the calendar columns of their UTC start day; those outside the calendar drop out."""
-    return lookup(encounters.withColumn("full_date", utc_date("start_datetime")), dim_date, "full_date")
+    """Encounters with the calendar columns of their UTC start day; those outside the calendar drop out.
+
+    The dimension has one row per day however many encounters there are, so it is safe to broadcast.
+    """
+    return encounters.withColumn("full_date", utc_date("start_datetime")).join(F.broadcast(dim_date), "full_date")
 
 
 def patient_dimension(patients: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.storage.folders import Folder
 from wardlake.storage.scratch import scratch_path
@@ -98,6 +99,12 @@ class Lakehouse:
         writer = self._writer(replace(table, columns=columns, partition_by=tuple(others)), rows)
         writer.save(f"{self.path(table)}/{first}={value}", mode="overwrite", **_WHOLE_FOLDER)
 
+    def stream_writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
+        """A writer that appends a stream to the table."""
+        self.claim(table, "streams")
+        writer = _conformed(table, rows).writeStream.format(self.file_format)
+        return writer.partitionBy(*table.partition_by).option("path", self.path(table))
+
     def claim(self, table: Table, writer: str) -> None:
         """Record which kind of job keeps the table, and refuse any other.
 
@@ -140,13 +147,17 @@ class Lakehouse:
         self.spark.sql(f"MSCK REPAIR TABLE {name}" if table.partition_by else f"REFRESH TABLE {name}")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        typed = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()])
-        return typed.write.format(self.file_format).partitionBy(*table.partition_by)
+        return _conformed(table, rows).write.format(self.file_format).partitionBy(*table.partition_by)
 
 
 # Where a job writes: a lakehouse, the root folder of one, or None for a new one in the scratch folder.
 Target = Lakehouse | str | None
 
 
+def _conformed(table: Table, rows: DataFrame) -> DataFrame:
+    """Exactly the table's columns, in its order and its types."""
+    return rows.selectExpr(*[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in table.columns.items()])
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.plans.cleansing import SILVER
 from wardlake.plans.marts import Rollup
-from wardlake.plans.merging import merge_versions, merged_table
+from wardlake.incremental.merging import merge_versions, merged_table
 from wardlake.plans.records import Readable, open_records, open_silver
-from wardlake.plans.restating import restate_rollup, restated_table
+from wardlake.incremental.restating import restate_rollup, restated_table
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import ENCOUNTERS
 from wardlake.storage.change_log import ChangeLog

@@ -1,24 +1,26 @@
 """Loading a feed into bronze as its files land."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlake.plans.bronze import BRONZE, with_audit_columns
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import OBSERVATIONS, Feed
-from wardlake.storage.change_log import ADDED, CHANGE
 from wardlake.storage.lakehouse import Lakehouse, Target
-from wardlake.streaming.micro_batches import follow, streamed_log
+from wardlake.streaming.micro_batches import run_stream
 
 
 def ingest_feed(
     spark: SparkSession, source: Source, target: Target = None, every: str | None = None, feed: Feed = OBSERVATIONS
 ) -> DataFrame:
-    """Append each new file to the feed's bronze table, exactly once, with the audit columns."""
-    log = streamed_log(Lakehouse.at(spark, target), BRONZE[feed])
-
-    def append(rows: DataFrame, step: int) -> None:
-        log.apply(step, lambda: with_audit_columns(feed, rows).withColumn(CHANGE, F.lit(ADDED)))
+    """Append each new file to the feed's bronze table, exactly once, with the audit columns.
 
-    follow(open_source(spark, source).stream(feed), log, append, every)
-    return log.rows()
+    Spark's file sink records the files of every finished micro-batch, and readers see only those.
+    That record also names the partitions, so the catalog need not.
+    """
+    lake, table = Lakehouse.at(spark, target), BRONZE[feed]
+    rows = with_audit_columns(feed, open_source(spark, source).stream(feed))
+    run_stream(lake.stream_writer(table, rows), lake, table, every, has_rows=lake.exists(table))
+    lake.register(replace(table, partition_by=()))
+    return lake.read(table)

@@ -1,8 +1,9 @@
-"""Running a stream whose micro-batches are the steps of a change log."""
+"""Running a stream that keeps one table of a lakehouse."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.storage.change_log import ChangeLog
 from wardlake.storage.folders import Folder
@@ -15,17 +16,26 @@ def streamed_log(lake: Lakehouse, table: Table) -> ChangeLog:
 
 
 def follow(rows: DataFrame, log: ChangeLog, on_batch: Callable[[DataFrame, int], None], every: str | None) -> None:
-    """Call `on_batch` with each micro-batch and its number.
+    """Call `on_batch` with each micro-batch and its number, which is the step of the log.
 
     After a stop Spark repeats the last micro-batch under the same number, and the log skips a step
-    that it has finished, so every row counts exactly once. That ties the checkpoint to the table,
-    which is why it is kept in the lakehouse.
+    that it has finished, so every row counts exactly once.
     """
-    checkpoint = f"{log.lake.root}/_checkpoints/{log.table.name}"
-    if log.steps and not Folder(log.lake.spark, checkpoint).exists():
-        raise FileNotFoundError(f"{log.table.name} has rows, but no stream can continue it without {checkpoint}")
-    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+    run_stream(writer, log.lake, log.table, every, has_rows=log.steps > 0)
+
+
+def run_stream(writer: DataStreamWriter, lake: Lakehouse, table: Table, every: str | None, has_rows: bool) -> None:
+    """Process the files that are there and stop, or with `every`, keep looking for more.
+
+    The checkpoint belongs to the table and is kept in the lakehouse. A stream without it would
+    number its micro-batches from 0 again, and the table would skip them as already finished.
+    """
+    checkpoint = f"{lake.root}/_checkpoints/{table.name}"
+    if has_rows and not Folder(lake.spark, checkpoint).exists():
+        raise FileNotFoundError(f"{table.name} has rows, but no stream can continue it without {checkpoint}")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import utc_date
 from wardlake.operators.joins import with_match_flag
 from wardlake.plans.records import Readable, open_silver
-from wardlake.plans.restating import with_stored_row
+from wardlake.incremental.restating import with_stored_row
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import OBSERVATIONS
 from wardlake.storage.change_log import replacements
