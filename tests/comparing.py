@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardlake.sources.feeds import FEEDS
+from wardlake.specifications import specification
 
 # An average that falls on half a cent may be rounded either way.
 AVERAGES = ("average_cost", "avg_encounter_cost")
@@ -29,6 +30,10 @@ def rows_of(table: DataFrame | pa.Table, *, ordered: bool = False) -> list[tuple
     return rows if ordered else sorted(rows, key=_sort_key)
 
 
+def assert_as_specified(actual: DataFrame, name: str, folder: str, *, ordered: bool = False) -> None:
+    assert_same_table(actual, run_sql(specification(name), folder), ordered=ordered)
+
+
 def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table, *, ordered: bool = False) -> None:
     """The same column names, types and rows."""
     found = actual.toArrow()

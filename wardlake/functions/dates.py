@@ -20,12 +20,6 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
-def utc_clock(instant: Column | str) -> Column:
-    """The instant as a timestamp without time zone, as a clock in UTC shows it."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def hours_between(start: Column | str, stop: Column | str) -> Column:
     return (F.unix_seconds(stop) - F.unix_seconds(start)) / 3600
 

@@ -1,44 +1,42 @@
-"""Hashes of whole records. Both take the columns as a mapping from name to type."""
+"""Hashes of whole records."""
 
-import sys
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import utc_clock
-
 FIELD_SEPARATOR = "||"
 
+FINGERPRINT = ("_fingerprint_1", "_fingerprint_2")
+
 
 def record_hash(columns: Mapping[str, str]) -> Column:
-    """Hex SHA-256 of the non-null values, joined by '||'.
+    """Hex SHA-256 of the non-null values, joined by '||'. `columns` maps each name to its type.
 
     Nulls leave no trace, so a value that moves to a neighbouring null column keeps the hash.
     Use `fingerprint` where equal hashes must mean equal records.
     """
-    values = [_as_text(F.col(name), data_type) for name, data_type in columns.items()]
-    return F.sha2(F.concat_ws(FIELD_SEPARATOR, *values), 256)
+    values = ", ".join(_as_text(name, data_type) for name, data_type in columns.items())
+    return F.expr(f"sha2(concat_ws('{FIELD_SEPARATOR}', {values}), 256)")
 
 
-def fingerprint(columns: Mapping[str, str]) -> Column:
-    """Binary SHA-256 of an unambiguous encoding: every value follows its length, a null is '-'."""
-    values = [_as_text(F.col(name), data_type) for name, data_type in columns.items()]
-    fields = [F.coalesce(F.concat(F.octet_length(value), F.lit(":"), value), F.lit("-")) for value in values]
-    return F.unhex(F.sha2(F.concat(*fields), 256))
+def fingerprint(columns: Iterable[str]) -> dict[str, Column]:
+    """The two `FINGERPRINT` columns: 128 bits that stand for a record in a shuffle, nulls included."""
+    fields = ", ".join(f"isnull({name}), {name}" for name in columns)
+    return {half: F.expr(f"xxhash64({seed}, {fields})") for seed, half in enumerate(FINGERPRINT)}
 
 
-def _as_text(value: Column, data_type: str) -> Column:
+def _as_text(name: str, data_type: str) -> str:
+    """A stored hash must depend neither on the time zone of the session nor on the version of Java."""
     if data_type == "timestamp":
-        return utc_clock(value).cast("string")
+        return f"string(timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
     if data_type == "double":
-        return _shortest_text(value)
-    return value.cast("string")
+        return f"if(abs({name}) >= 1e15 AND abs({name}) < double('inf'), {_shortest_digits(name)}, string({name}))"
+    return f"string({name})"
 
 
-def _shortest_text(number: Column) -> Column:
-    """Java before 19 prints some large doubles with surplus digits; a hash must outlive an upgrade."""
-    spellings = [F.format_string(f"%.{decimals}E", number) for decimals in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(text.try_cast("double") == number, text) for text in spellings])
-    is_large = F.abs(number).between(1e15, sys.float_info.max)
-    return F.when(is_large, F.regexp_replace(shortest, r"(\.\d+?)0*E\+", "$1E")).otherwise(number.cast("string"))
+def _shortest_digits(name: str) -> str:
+    """Java before 19 prints some large doubles with surplus digits. Take the first spelling that reads back."""
+    spellings = [f"format_string('%.{decimals}E', {name})" for decimals in (14, 15, 16)]
+    cases = " ".join(f"WHEN double({spelling}) = {name} THEN {spelling}" for spelling in spellings)
+    return f"regexp_replace(CASE {cases} END, '([.][0-9]+?)0*E[+]', '$1E')"

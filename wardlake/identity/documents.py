@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import is_filled
-from wardlake.operators.components import connected_components, link_to_smallest
+from wardlake.operators.components import connected_components, with_smallest_peer
 from wardlake.operators.joins import lookup
 from wardlake.plans.cleansing import complete_rows
 from wardlake.plans.records import Readable, Records, open_silver
@@ -36,5 +36,5 @@ def document_numbers(records: Records) -> DataFrame:
 
 def linked_ids(numbers: DataFrame) -> DataFrame:
     """Each `patient_id` that shares a number with another, and the `component` that they form."""
-    links = link_to_smallest(numbers, ["document", "number"], "patient_id")
+    links = with_smallest_peer(numbers, ["document", "number"], "patient_id").select("patient_id", "smallest")
     return connected_components(links).toDF("patient_id", "component")

@@ -1,9 +1,11 @@
 """Ids that probably are one person, because name, birth date and birthplace nearly agree.
 
-The three are folded into one text, the profile. Each profile gets a signature for every slip that
-it could have: itself without any one character, with the names in alphabetical order, and with day
-and month in ascending order. Profiles that differ by one slip share a signature, so grouping by
-signature finds every one of them, and no two records are ever compared on suspicion.
+Two records are similar if two of the three parts are the same and the third differs by one slip: a
+character dropped, added, replaced or moved, first and last name swapped, or day and month swapped.
+Case, accents and punctuation do not count.
+
+Records are never compared pair by pair. Each gets a signature for every slip that it could have,
+similar records share one, and grouping by signature finds all of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.text import folded
 from wardlake.identity.documents import document_numbers, linked_ids
-from wardlake.operators.components import link_to_smallest
+from wardlake.operators.components import with_smallest_peer
 from wardlake.operators.joins import lookup
 from wardlake.plans.cleansing import complete_rows
 from wardlake.plans.records import Readable, open_silver
@@ -35,9 +37,10 @@ def propose_matches(spark: SparkSession, source: Readable) -> DataFrame:
         spark, lambda: materialize(similar_ids(records.raw(PATIENTS)), "pairs"), lambda: linked_ids(numbers)
     )
 
-    offered = pairs.select(*PAIR).join(numbers.distinct(), "patient_id")
+    offered = lookup(numbers, pairs.select(*PAIR), "patient_id")
     held = numbers.distinct().withColumnRenamed("patient_id", "matched_id")
-    proposals = pairs.join(lookup(offered, held, held.columns, "left_semi"), PAIR, "left_anti")
+    documented = lookup(offered, held, held.columns, "left_semi").select(*PAIR).distinct()
+    proposals = pairs.join(documented, PAIR, "left_anti")
 
     with_own = proposals.join(members, "patient_id", "left")
     with_both = lookup(with_own, members.toDF("matched_id", "matched_component"), "matched_id", "left", sample=pairs)
@@ -48,53 +51,64 @@ def propose_matches(spark: SparkSession, source: Readable) -> DataFrame:
 def similar_ids(bronze: DataFrame) -> DataFrame:
     """Pair each `patient_id` with the smallest id that shares a signature, its `matched_id`.
 
-    Ten registrations of one person give nine pairs, not forty-five. Each pair comes with the two
-    closest profiles and their `similarity`, which is 1 if they are the same.
+    Ten registrations of one person give nine pairs, not forty-five. Each pair comes with its two
+    closest records as they were compared, and their `similarity`, which is 1 if they are the same.
     """
-    links = link_to_smallest(_signatures(bronze), ["signature"], "record")
-    profile, matched_profile = F.col("record.profile"), F.col("smallest.profile")
-    distance = F.levenshtein(profile, matched_profile) / F.greatest(F.length(profile), F.length(matched_profile))
-    evidence = F.struct((1 - distance).alias("similarity"), profile, matched_profile.alias("matched_profile"))
+    # Few records agree with another id in two parts, and only those need signatures.
+    agreeing = with_smallest_peer(_split_into_parts(bronze), ["agreed"], "id")
+    candidates = materialize(agreeing.drop("smallest").distinct(), "candidates")
+    signatures = candidates.select(F.struct("id", "profile").alias("record"), F.explode(_signatures()).alias("signature"))
+    links = with_smallest_peer(signatures, ["signature"], "record").selectExpr(
+        "record.id AS patient_id", "smallest.id AS matched_id", "record.profile", "smallest.profile AS matched_profile"
+    )
+
+    longer = F.greatest(F.length("profile"), F.length("matched_profile"))
+    similarity = (1 - F.levenshtein("profile", "matched_profile") / longer).alias("similarity")
     return (
-        links.where(F.col("record.id") != F.col("smallest.id"))
+        links.where(F.col("patient_id") != F.col("matched_id"))
         .distinct()
-        .groupBy(F.col("record.id").alias("patient_id"), F.col("smallest.id").alias("matched_id"))
-        .agg(F.max(evidence).alias("best"))
-        .select(*PAIR, "best.*")
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct(similarity, "profile", "matched_profile")).alias("closest"))
+        .select(*PAIR, "closest.*")
     )
 
 
-def _signatures(bronze: DataFrame) -> DataFrame:
-    """Each `signature` of each `record`, which is an id and a profile. It takes a name and a birth date."""
-
-    def part(text: Column | str) -> Column:
-        return F.coalesce(folded(text), F.lit(""))
-
-    def profile(*names_month_day: Column | str) -> Column:
-        first, last, month, day = names_month_day
-        return F.format_string("%s %s|%04d-%02d-%02d|%s", first, last, "year", month, day, "place")
+def _split_into_parts(bronze: DataFrame) -> DataFrame:
+    """Three rows for each record that has a name and a birth date, one per `part` that may hold the slip.
 
-    people = complete_rows(PATIENTS, bronze).select(
-        "id",
-        part("first_name").alias("first"),
-        # Some senders put a lone family name in the column before its own.
-        part(F.coalesce("last_name", "middle_name")).alias("last"),
-        F.year("birthdate").alias("year"),
-        F.month("birthdate").alias("month"),
-        F.dayofmonth("birthdate").alias("day"),
-        part("birthplace").alias("place"),
+    `agreed` is the `profile` without that part, and `in_order` the part with any swap undone.
+    """
+    # Some senders put a lone family name in the column before its own.
+    texts = {"first": "first_name", "last": F.coalesce("last_name", "middle_name"), "place": "birthplace"}
+    people = (
+        complete_rows(PATIENTS, bronze)
+        .select("id", "birthdate", *[F.coalesce(folded(text), F.lit("")).alias(name) for name, text in texts.items()])
+        .where(F.isnotnull("birthdate") & (F.concat("first", "last") != ""))
     )
-    described = people.where(F.isnotnull("year") & (F.concat("first", "last") != "")).distinct()
-    profiles = described.select(
-        F.struct("id", profile("first", "last", "month", "day").alias("profile")).alias("record"),
-        profile(F.least("first", "last"), F.greatest("first", "last"), "month", "day").alias("names_in_order"),
-        profile("first", "last", F.least("month", "day"), F.greatest("month", "day")).alias("date_in_order"),
+    year, month, day = F.year("birthdate"), F.month("birthdate"), F.dayofmonth("birthdate")
+    parts = [F.concat_ws(" ", "first", "last"), _date_text(year, month, day), F.col("place")]
+    in_order = [
+        F.concat_ws(" ", F.least("first", "last"), F.greatest("first", "last")),
+        _date_text(year, F.least(month, day), F.greatest(month, day)),
+        F.col("place"),
+    ]
+    profiles = people.select("id", F.array(*parts).alias("parts"), F.posexplode(F.array(*in_order)).alias("at", "in_order"))
+    return profiles.selectExpr(
+        "id",
+        "array_join(parts, '|') AS profile",
+        "array_join(transform(parts, (part, index) -> if(index = at, '?', part)), '|') AS agreed",
+        "parts[at] AS part",
+        "in_order",
     )
-    whole = F.col("record.profile")
-    one_short = F.transform(F.sequence(F.lit(1), F.length(whole)), lambda at: _digest(F.overlay(whole, F.lit(""), at, 1)))
-    complete = F.array(_digest(whole), _digest("names_in_order"), _digest("date_in_order"))
-    return profiles.select("record", F.explode(F.concat(complete, one_short)).alias("signature"))
 
 
-def _digest(text: Column | str) -> Column:
-    return F.unhex(F.md5(text))
+def _signatures() -> Column:
+    """Digests of what is `agreed` with the `part` as it is, in order, and without each of its characters."""
+    positions = F.sequence(F.lit(1), F.length("part") + 1)
+    shortened = F.transform(positions, lambda position: F.overlay("part", F.lit(""), position, 1))
+    spellings = F.array_union(shortened, F.array("in_order"))
+    return F.transform(spellings, lambda spelling: F.unhex(F.md5(F.concat_ws("=", "agreed", spelling))))
+
+
+def _date_text(year: Column, month: Column, day: Column) -> Column:
+    return F.make_date(year, month, day).cast("string")

@@ -17,8 +17,8 @@ from wardlake.plans.bronze import load_feed
 from wardlake.plans.cleansing import RULES
 from wardlake.plans.marts import HEALTHCARE_KPIS, KPI_FEEDS, ROLLUPS, Rollup
 from wardlake.plans.records import Records
-from wardlake.incremental.restating import KPI_HISTORY, restate_kpis, restate_rollup, restated_table
-from wardlake.plans.star import FACTS, with_patient_key
+from wardlake.incremental.restating import KPI_HISTORY, mart_log, restate_kpis, restate_rollup
+from wardlake.plans.star import GOLD, with_patient_key
 from wardlake.session import run_for_each
 from wardlake.sources.feeds import FEEDS, PATIENTS, Feed, FeedSource
 from wardlake.storage.change_log import STEP, ChangeLog
@@ -46,11 +46,10 @@ class Increments:
         self._bronze = bronze
         self._offered = offered
         self.deliveries = _number_deliveries(lake, offered)
-        self.silver = {feed: ChangeLog(lake, merging.merged_table(feed)) for feed in FEEDS}
-        self.gold = {feed: ChangeLog(lake, table) for feed, table in FACTS.items()}
-        self.gold[PATIENTS] = ChangeLog(lake, merging.STABLE_DIM_PATIENT)
-        self.marts = {mart: ChangeLog(lake, restated_table(mart)) for mart in ROLLUPS}
-        self.kpis = ChangeLog(lake, KPI_HISTORY)
+        self.silver = {feed: merging.silver_log(lake, feed) for feed in FEEDS}
+        self.gold = {feed: merging.gold_log(lake, feed) for feed in GOLD}
+        self.marts = {mart: mart_log(lake, mart.table) for mart in ROLLUPS}
+        self.kpis = mart_log(lake, KPI_HISTORY)
 
     def run(self, *stages: Stage) -> None:
         """Take every delivery through the stages, both in order.
@@ -80,20 +79,18 @@ class Increments:
             rows = self._bronze.raw(feed, self._on_offer(delivery))
             if feed == PATIENTS:
                 return merging.merge_patients(log, rows)
-            arrivals = merging.patient_arrivals(self.silver[PATIENTS], delivery.step)
+            known = merging.new_patients(self.silver[PATIENTS], range(delivery.step + 1))
             if RULES[feed].versioned:
-                return merging.merge_versions(feed, log, rows, arrivals.select("patient_id"))
-            return merging.merge_rows(feed, log, rows, arrivals)
+                return merging.merge_versions(feed, log, rows, known)
+            newcomers = merging.new_patients(self.silver[PATIENTS], [delivery.step])
+            return merging.merge_rows(feed, log, rows, known, newcomers)
 
         log.apply(delivery.step, changes)
 
     def update_dimension(self, delivery: Delivery) -> None:
+        """Needs the silver patients to be updated first."""
         log = self.gold[PATIENTS]
-
-        def changes() -> DataFrame:
-            return merging.merge_dimension(log, self._bronze.raw(PATIENTS, self._on_offer(delivery)))
-
-        log.apply(delivery.step, changes)
+        log.apply(delivery.step, lambda: merging.merge_dimension(log, self.silver[PATIENTS].changes(delivery.step)))
 
     def update_fact(self, feed: Feed, delivery: Delivery) -> None:
         """Needs the feed's silver table and the dimension to be updated first."""

@@ -5,13 +5,14 @@ stored versions of their ids are shuffled whole. A row whose patient is unknown
 and enters the table in the step in which the patient arrives.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup, rows_with_keys, with_match_flag
 from wardlake.operators.keys import with_dense_keys
+from wardlake.operators.summaries import union_all
 from wardlake.plans.cleansing import (
     LINEAGE,
     PROCESSED_AT,
@@ -22,10 +23,10 @@ from wardlake.plans.cleansing import (
     standardized,
     version_order,
 )
-from wardlake.plans.star import DIM_PATIENT, PATIENT_ATTRIBUTES
+from wardlake.plans.star import DIM_PATIENT, FACTS
 from wardlake.sources.feeds import PATIENTS, Feed
 from wardlake.storage.change_log import ADDED, CHANGE, HELD, STEP, ChangeLog, replacements
-from wardlake.storage.tables import Table
+from wardlake.storage.lakehouse import Keeper, Lakehouse
 
 # What a step did to an id. It is noted on one of the id's entries, and on none if no value changed.
 EFFECT = "_effect"
@@ -34,10 +35,14 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 STABLE_DIM_PATIENT = DIM_PATIENT.extended({"first_batch_id": "string", "last_batch_id": "string"})
 
 
-def merged_table(feed: Feed) -> Table:
+def silver_log(lake: Lakehouse, feed: Feed, keeper: Keeper = Keeper.INCREMENTS) -> ChangeLog:
     """The silver table, with what is needed to compare a stored version with one that comes later."""
     notes = ["_batch_id", *_raw_copies(feed).values(), EFFECT] if RULES[feed].versioned else ["_batch_id"]
-    return SILVER[feed].extended(dict.fromkeys(notes, "string"))
+    return ChangeLog(lake, SILVER[feed], keeper, dict.fromkeys(notes, "string"))
+
+
+def gold_log(lake: Lakehouse, feed: Feed) -> ChangeLog:
+    return ChangeLog(lake, STABLE_DIM_PATIENT if feed == PATIENTS else FACTS[feed], Keeper.INCREMENTS)
 
 
 def merge_patients(log: ChangeLog, bronze: DataFrame) -> DataFrame:
@@ -46,10 +51,9 @@ def merge_patients(log: ChangeLog, bronze: DataFrame) -> DataFrame:
     return _version_changes(PATIENTS, _pair_versions(log, arrived, ["_batch_id"]), F.lit(ADDED))
 
 
-def patient_arrivals(log: ChangeLog, step: int) -> DataFrame:
-    """Each `patient_id` known after the step, once, with the step `_known_since`."""
-    first_entries = log.entries(ADDED, steps=range(step + 1)).where(F.col(EFFECT) == INSERTED)
-    return first_entries.selectExpr("patient_id", f"{STEP} AS _known_since")
+def new_patients(log: ChangeLog, steps: Iterable[int]) -> DataFrame:
+    """Each `patient_id` that first came in one of the steps."""
+    return log.entries(ADDED, steps=steps).where(F.col(EFFECT) == INSERTED).select("patient_id")
 
 
 def merge_versions(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:
@@ -69,35 +73,29 @@ def merge_versions(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: D
     return _version_changes(feed, judged, F.when(F.col("known"), ADDED).otherwise(HELD))
 
 
-def merge_rows(feed: Feed, log: ChangeLog, bronze: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add the rows of a feed without versions, and release held rows whose patient has just arrived."""
-    arrived = complete_rows(feed, bronze).select(*standardized(feed), "_batch_id")
-    rows = lookup(arrived.unionByName(log.entries(HELD), allowMissingColumns=True), arrivals, "patient_id", "left")
-    of_new_row = F.when(F.isnull("_known_since"), HELD).otherwise(ADDED)
-    change = F.when(F.isnull(STEP), of_new_row).when(F.col("_known_since") == log.steps, ADDED)
-    return rows.withColumn(CHANGE, change).where(F.isnotnull(CHANGE))
+def merge_rows(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Add the rows of a feed without versions, and release the held rows of the `newcomers` among the patients."""
+    rows = complete_rows(feed, bronze).select(*standardized(feed), "_batch_id")
+    arrived = with_match_flag(rows, patient_ids, "patient_id", "known")
+    released = lookup(log.entries(HELD), newcomers.withColumn("known", F.lit(True)), "patient_id")
+    return union_all([arrived, released]).withColumn(CHANGE, F.when(F.col("known"), ADDED).otherwise(HELD))
 
 
-def merge_dimension(log: ChangeLog, bronze: DataFrame) -> DataFrame:
-    """New patients get the next free keys, in the order of their ids; known ones keep theirs."""
-    arrived = cleanse(PATIENTS, bronze, columns=[*PATIENT_ATTRIBUTES, "_batch_id"]).selectExpr(
-        *PATIENT_ATTRIBUTES, "int(NULL) AS patient_key", "_batch_id AS first_batch_id", "_batch_id AS last_batch_id"
-    )
-    changed = _pair_versions(log, arrived, ["last_batch_id"]).where("NOT old <=> new")
-    last_key = log.entries(ADDED).agg(F.max("patient_key")).first()[0] or 0
+def merge_dimension(log: ChangeLog, changes: DataFrame) -> DataFrame:
+    """Give keys to the `changes` of the silver patients.
 
-    # New ids sort first. The numbers that known ids get after them are not used.
-    numbered = with_dense_keys(
-        changed.withColumn("known", F.isnotnull("old")), ["known", "patient_id"], "next_key", first=last_key + 1
-    )
-    new = F.col("new").withField("patient_key", F.coalesce("old.patient_key", "next_key"))
-    new = new.withField("first_batch_id", F.coalesce("old.first_batch_id", "new.first_batch_id"))
-    return replacements(numbered, F.col("old"), new)
+    New patients get the next free keys, in the order of their ids; known ones keep theirs.
+    """
+    known = patient_keys(log, log.steps - 1)
+    new_ids = changes.where(F.col(EFFECT) == INSERTED).selectExpr("patient_id", "_batch_id AS first_batch_id")
+    numbered = with_dense_keys(new_ids, ["patient_id"], "patient_key", first=known.count() + 1)
+    return changes.withColumnRenamed("_batch_id", "last_batch_id").join(known.unionByName(numbered), "patient_id")
 
 
 def patient_keys(log: ChangeLog, step: int) -> DataFrame:
-    """Each patient of the dimension after the step. Keys never change, so their first entries do."""
-    return log.entries(ADDED, steps=range(step + 1)).where("first_batch_id = last_batch_id")
+    """Each patient of the dimension after the step, once. Keys never change, so their first entries do."""
+    first_entries = log.entries(ADDED, steps=range(step + 1)).where("first_batch_id = last_batch_id")
+    return first_entries.select("patient_id", "patient_key", "first_batch_id")
 
 
 def _raw_copies(feed: Feed) -> dict[str, str]:

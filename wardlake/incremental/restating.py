@@ -9,27 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.money import cents
-from wardlake.operators.summaries import labelled
+from wardlake.operators.summaries import labelled, listed, union_all
 from wardlake.plans.marts import COST_KPI, COUNT_KPIS, HEALTHCARE_KPIS, Rollup
 from wardlake.plans.records import Records
 from wardlake.sources.feeds import ENCOUNTERS, Feed
 from wardlake.storage.change_log import ADDED, CHANGE, ChangeLog, replacements
+from wardlake.storage.lakehouse import Keeper, Lakehouse
 from wardlake.storage.tables import Table
 
 RUNNING_SUMS = {"_rows": "bigint", "_amounts": "bigint", "_exact_amounts": "bigint", "_exact_sum": "decimal(38,10)"}
 
-KPI_HISTORY = Table(
-    "analytics", "healthcare_kpis_history", {"batch_id": "string", **HEALTHCARE_KPIS.columns, **RUNNING_SUMS}
-)
+KPI_HISTORY = Table("analytics", "healthcare_kpis_history", {"batch_id": "string", **HEALTHCARE_KPIS.columns})
 
 
-def restated_table(mart: Rollup) -> Table:
-    return mart.table.extended(RUNNING_SUMS)
+def mart_log(lake: Lakehouse, table: Table, keeper: Keeper = Keeper.INCREMENTS) -> ChangeLog:
+    return ChangeLog(lake, table, keeper, RUNNING_SUMS)
 
 
 def restate_rollup(mart: Rollup, log: ChangeLog, changes: DataFrame, records: Records) -> DataFrame:
     """Replace the groups that the fact's `changes` touch. A group left without rows disappears."""
-    pairs = with_stored_row(mart.grouped(changes, records).agg(*_signed_sums(mart.amount)), log)
+    terms = changes.selectExpr("*", *_signed_terms(mart.amount))
+    pairs = with_stored_row(mart.grouped(terms, records).agg(*_sums()), log)
     sums = pairs.withColumns({name: F.expr(f"coalesce({name}, 0) + coalesce(old.{name}, 0)") for name in RUNNING_SUMS})
     figures = {
         mart.count: F.col("_rows"),
@@ -37,28 +37,28 @@ def restate_rollup(mart: Rollup, log: ChangeLog, changes: DataFrame, records: Re
         mart.average: cents(F.try_divide(_running_total(), "_amounts")),
     }
     restated = sums.withColumns({name: figure for name, figure in figures.items() if name})
-    new = F.struct(*[F.col(name).cast(data_type).alias(name) for name, data_type in log.table.columns.items()])
+    new = F.struct(*[F.col(name).cast(data_type).alias(name) for name, data_type in log.columns.items()])
     return replacements(restated.where(~new.eqNullSafe(F.col("old"))), F.col("old"), F.when(F.col("_rows") > 0, new))
 
 
 def restate_kpis(log: ChangeLog, changes: dict[Feed, DataFrame], batch_id: str) -> DataFrame:
     """The seven headline figures after a delivery, from those before it and the changes of gold."""
-    differences = {name: changes[feed].agg(*_signed_sums(None)) for name, feed in COUNT_KPIS.items()}
-    differences[COST_KPI] = changes[ENCOUNTERS].agg(*_signed_sums("total_claim_cost"))
-    before = log.entries(ADDED, steps=range(log.steps)[-1:]).select("kpi_name", *RUNNING_SUMS)
-    both = before.unionByName(labelled(differences, "kpi_name"))
-    sums = both.groupBy("kpi_name").agg(*[F.sum(name).alias(name) for name in RUNNING_SUMS])
+    terms = {name: changes[feed].selectExpr(*_signed_terms(None)) for name, feed in COUNT_KPIS.items()}
+    terms[COST_KPI] = changes[ENCOUNTERS].selectExpr(*_signed_terms("total_claim_cost"))
+    before = log.changes(log.steps - 1) if log.steps else listed(log.lake.spark, terms, "kpi_name")
+    sums = union_all([before, labelled(terms, "kpi_name")]).groupBy("kpi_name").agg(*_sums())
     value = F.when(F.col("kpi_name") == COST_KPI, cents(_running_total())).otherwise(F.col("_rows"))
     return sums.withColumns({"batch_id": F.lit(batch_id), "kpi_value": F.zeroifnull(value), CHANGE: F.lit(ADDED)})
 
 
 def with_stored_row(rows: DataFrame, log: ChangeLog) -> DataFrame:
     """Rows that have the table's key once each, with the stored row of that key, or null, as `old`."""
-    stored = log.rows().select(F.struct(*log.table.columns).alias("old"))
+    stored = log.rows_with_notes().select(F.struct(*log.columns).alias("old"))
     return rows.join(stored, F.expr(" AND ".join(f"{name} <=> old.{name}" for name in log.table.key)), "left")
 
 
-def _signed_sums(amount: str | None) -> list[Column]:
+def _signed_terms(amount: str | None) -> list[str]:
+    """What a changed fact adds to each running sum."""
     amount = amount or "double(NULL)"
     exact = f"try_cast({amount} AS decimal(28,10))"
     terms = {
@@ -67,7 +67,11 @@ def _signed_sums(amount: str | None) -> list[Column]:
         "_exact_amounts": f"int({exact} IS NOT NULL)",
         "_exact_sum": exact,
     }
-    return [F.expr(f"sum(if({CHANGE} = '{ADDED}', {term}, -{term})) AS {name}") for name, term in terms.items()]
+    return [f"if({CHANGE} = '{ADDED}', {term}, -{term}) AS {name}" for name, term in terms.items()]
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in RUNNING_SUMS]
 
 
 def _running_total() -> Column:

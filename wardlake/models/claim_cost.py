@@ -1,5 +1,6 @@
 """The claim cost to expect of an encounter, so that unusual claims stand out."""
 
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -14,7 +15,7 @@ from wardlake.plans.records import Readable, Records, open_records
 from wardlake.sources.feeds import ENCOUNTERS
 from wardlake.storage.scratch import materialize
 
-CLASS_SLOTS = 64
+CLASS_SLOTS = 128
 CODE_SLOTS = 256
 
 
@@ -25,7 +26,8 @@ def expected_costs(spark: SparkSession, source: Readable, score_from: date = dat
     nothing to learn from, and otherwise lies within the range of the costs that were seen.
     """
     examples = materialize(_examples(open_records(spark, source)), "examples")
-    training, recent = examples.where(F.col("day") < score_from), examples.where(F.col("day") >= score_from)
+    training = examples.where((F.col("day") < score_from) & (F.col("log_cost") < math.inf))
+    recent = examples.where(F.col("day") >= score_from)
 
     lowest, highest = training.agg(F.min("log_cost"), F.max("log_cost")).first()
     if lowest == highest:

@@ -51,10 +51,10 @@ def _examples(records: Records) -> DataFrame:
         (F.col("encounter_class") == "inpatient").cast("int").alias("admissions"),
         (F.col("encounter_class") == "emergency").cast("int").alias("emergencies"),
     )
-    stays = materialize(with_readmission(encounters.where(is_stay())), "stays")
-    is_hot = find_hot_keys(encounters, ["patient_id"])
-    with_history = with_events(stays, events, ["patient_id"], "end_datetime", dict.fromkeys(HISTORY, SUM), is_hot)
-    return records.with_attributes(ENCOUNTERS, with_history, "birth_date").select(
+    stays, is_hot = encounters.where(is_stay()), find_hot_keys(encounters, ["patient_id"])
+    histories = with_events(stays, events, ["patient_id"], "end_datetime", dict.fromkeys(HISTORY, SUM), is_hot)
+    outcomes = with_readmission(stays, is_hot).select("encounter_id", "readmitted")
+    return records.with_attributes(ENCOUNTERS, histories.join(outcomes, "encounter_id"), "birth_date").select(
         "encounter_id",
         "readmitted",
         utc_date("end_datetime").alias("day"),

@@ -4,7 +4,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.models.features import cached
 from wardlake.plans.records import Readable, open_records
 from wardlake.reports.patients import rows_per_patient
 from wardlake.sources.feeds import CONDITIONS, ENCOUNTERS, MEDICATIONS, PROCEDURES
@@ -21,15 +20,19 @@ def usage_segments(spark: SparkSession, source: Readable, segments: int = 5) ->
     There are fewer of them if patients differ in fewer ways.
     """
     usage = materialize(rows_per_patient(open_records(spark, source), USAGE_FEEDS), "usage")
-    if usage.isEmpty():
-        return usage.withColumn("segment", F.lit(0))
+    return usage.withColumn("segment", _nearest(sorted(_centres(usage, segments), key=sum)))
 
-    # Patients with the same counts are one weighted point, so the iterations hardly grow with the data.
+
+def _centres(usage: DataFrame, segments: int) -> list[list[float]]:
+    """Patients with the same counts are one weighted point, so the iterations hardly grow with the data."""
     points = usage.groupBy(*USAGE).count().withColumn("features", F.array(*_coordinates()))
-    with cached(points):
-        model = KMeans(k=segments, weightCol="count", seed=1, maxIter=50, tol=0.01).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    return usage.withColumn("segment", _nearest(centres))
+    distinct = points.count()
+    if min(distinct, segments) < 2:
+        return [[0.0] * len(USAGE)]
+    # Among very few points the usual start can find fewer centres than asked for, and then fails.
+    start = "k-means||" if distinct > 10 * segments else "random"
+    k_means = KMeans(k=min(distinct, segments), weightCol="count", initMode=start, seed=1, maxIter=50, tol=0.01)
+    return [centre.tolist() for centre in k_means.fit(points).clusterCenters()]
 
 
 def _coordinates() -> list[Column]:

@@ -9,14 +9,14 @@ from wardlake.operators.joins import lookup
 from wardlake.storage.scratch import materialize
 
 
-def link_to_smallest(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
-    """Link every `node` to the `smallest` one that has the same keys.
+def with_smallest_peer(rows: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
+    """The rows whose keys occur with more than one `node`, each with the `smallest` of those nodes.
 
-    That connects a group of n nodes with n - 1 links instead of all their pairs.
+    Linking every node to the smallest connects a group of n with n - 1 links instead of all pairs.
     """
     groups = rows.groupBy(*keys).agg(F.min(node).alias("smallest"), F.max(node).alias("greatest"))
     shared = materialize(groups.where(F.col("smallest") < F.col("greatest")).drop("greatest"), "shared")
-    return lookup(rows, shared, keys).where(F.col(node) != F.col("smallest")).select(node, "smallest")
+    return lookup(rows, shared, keys)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,11 @@ def labelled(parts: Mapping[str, DataFrame], label: str = "table_name") -> DataF
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def listed(spark: SparkSession, names: Iterable[str], label: str = "table_name") -> DataFrame:
+    """One row per name. Stacked under `labelled` tables, it keeps the groups of empty ones in a result."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
+
+
 def row_counts(tables: Mapping[str, DataFrame], name: str = "records") -> DataFrame:
     """One row per table, also for an empty one."""
     return labelled({table: rows.agg(F.count("*").alias(name)) for table, rows in tables.items()})

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.summaries import labelled, row_counts
+from wardlake.operators.summaries import labelled, listed, row_counts, union_all
 from wardlake.plans.cleansing import RULES, VERSIONED_FEEDS
 from wardlake.plans.records import Records
 from wardlake.sources.feeds import CHILD_FEEDS, Feed
@@ -53,10 +53,9 @@ def count_orphans(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> Da
     Each table has the one column `patient_id`. Rows are counted per patient before the join, so a
     hot patient costs one row, and all tables share one join.
     """
-    names = patient_ids.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     per_patient = labelled(tables).groupBy("table_name", "patient_id").agg(F.count("*").alias("rows"))
     matched = per_patient.join(patient_ids.withColumn("known", F.lit(True)), "patient_id", "left")
-    with_empty_tables = matched.unionByName(names.withColumn("rows", F.lit(0)), allowMissingColumns=True)
+    with_empty_tables = union_all([matched, listed(matched.sparkSession, tables).withColumn("rows", F.lit(0))])
     return with_empty_tables.groupBy("table_name").agg(
         F.sum("rows").alias("records"),
         F.sum(F.when(F.isnull("known"), F.col("rows")).otherwise(0)).alias("orphans"),

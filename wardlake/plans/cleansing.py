@@ -278,18 +278,14 @@ def standardized(feed: Feed, columns: Sequence[str] = ()) -> list[Column]:
 def rejected_rows(feed: Feed, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:
     """The whole bronze rows that `cleanse` drops, each with the first `reason` that applies."""
     defect = F.coalesce(*[F.when(~met, reason) for reason, met in _requirements(feed).items()])
-    incomplete = bronze.withColumn("reason", defect)
-
-    rows = complete = complete_rows(feed, bronze)
-    reasons = []
+    rows, reasons = bronze.withColumn("_defect", defect), [F.col("_defect")]
     if RULES[feed].versioned:
-        rows = mark_latest(rows, ["id"], version_order(feed), "_is_latest")
+        rows = mark_latest(rows, ["id", "_defect"], version_order(feed), "_is_latest")
         reasons.append(F.when(~F.col("_is_latest"), "superseded"))
     if feed != PATIENTS:
-        rows = with_match_flag(rows, patient_ids, "patient", "_known", sample=complete)
+        rows = with_match_flag(rows, patient_ids, "patient", "_known", sample=bronze)
         reasons.append(F.when(~F.col("_known"), "unknown_patient"))
-    judged = rows.select(*bronze.columns, F.coalesce(*reasons).alias("reason"))
-    return incomplete.unionByName(judged).where(F.col("reason").isNotNull())
+    return rows.select(*bronze.columns, F.coalesce(*reasons).alias("reason")).where(F.isnotnull("reason"))
 
 
 def _requirements(feed: Feed) -> dict[str, Column]:

@@ -23,6 +23,7 @@ def run_full(
     target: Target = None,
     batch_id: str | None = None,
     calendar: Calendar = Calendar(),
+    drop_resent: bool = False,
 ) -> DataFrame:
     """Load one delivery, or all in `source`, and rebuild every later layer. Returns `table_counts`.
 
@@ -32,7 +33,7 @@ def run_full(
     lake = Lakehouse.at(spark, target)
     lake.create_namespaces()
     load_bronze(lake, open_source(spark, source), batch_id)
-    build_silver(lake)
+    build_silver(lake, drop_resent=drop_resent)
     build_gold(lake, calendar)
     build_marts(lake)
     return table_counts(lake)

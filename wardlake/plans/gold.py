@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_date
-from wardlake.operators.summaries import row_counts
+from wardlake.operators.summaries import labelled, row_counts, union_all
 from wardlake.plans.records import Readable, Records, StoredRecords, open_silver
 from wardlake.plans.silver import store_silver_tables
 from wardlake.plans.star import (
@@ -65,6 +65,25 @@ def calendar_for(records: Records) -> Calendar:
     return Calendar(first.replace(month=1, day=1), last.replace(month=12, day=31)) if first else Calendar()
 
 
+def reconcile_facts(lake: Lakehouse) -> DataFrame:
+    """Per fact: its `records`, the `silver_records` it should have, and the rows with `wrong_keys`.
+
+    A key is wrong if the dimension gives the patient another one. That happens when a rebuild
+    stops between the dimension and the facts, and no row count shows it.
+    """
+    silver, gold = StoredRecords.silver(lake), StoredRecords.gold(lake)
+    key = ["patient_id", "patient_key"]
+    facts = labelled({table.name: gold.clean(feed, *key) for feed, table in FACTS.items()})
+    dimension = gold.clean(PATIENTS, *key).withColumn("right", F.lit(True))
+    judged = facts.groupBy("table_name", *key).agg(F.count("*").alias("records")).join(dimension, key, "left")
+    counts = [
+        judged.withColumn("wrong_keys", F.when(F.isnull("right"), F.col("records"))),
+        row_counts({table.name: silver.clean(feed) for feed, table in FACTS.items()}, "silver_records"),
+    ]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "silver_records", "wrong_keys")]
+    return union_all(counts).groupBy("table_name").agg(*sums)
+
+
 def gold_layer(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Build the silver tables that gold needs, then gold. Returns the row count of each gold table."""
     lake = Lakehouse.at(spark, target)
@@ -72,6 +91,13 @@ def gold_layer(spark: SparkSession, source: Readable, target: Target = None) ->
     return build_gold(lake)
 
 
+def gold_integrity(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
+    """Build silver and gold as `gold_layer` does, and reconcile the facts with silver and the dimension."""
+    lake = Lakehouse.at(spark, target)
+    gold_layer(spark, source, lake)
+    return reconcile_facts(lake)
+
+
 def dim_patient(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """One row per patient, with keys from 1 to N in the order of the ids."""
     return _store_dim_patient(Lakehouse.at(spark, target), open_silver(spark, source))

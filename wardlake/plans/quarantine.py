@@ -1,16 +1,19 @@
 """Keeping the rows that cleansing drops, so that every bronze row is accounted for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.summaries import labelled, row_counts
+from wardlake.operators.summaries import labelled, union_all
 from wardlake.plans.bronze import AUDIT_COLUMNS
-from wardlake.plans.checks import IntegrityError
+from wardlake.plans.checks import verify
 from wardlake.plans.cleansing import LINEAGE, RULES, rejected_rows
 from wardlake.plans.records import Readable, Records, open_silver
 from wardlake.session import run_for_each
 from wardlake.sources.feeds import FEEDS, Feed
 from wardlake.storage.lakehouse import Lakehouse, Target
+from wardlake.storage.scratch import materialize
 from wardlake.storage.tables import Table
 
 _NOTES = {**{name: AUDIT_COLUMNS[name] for name in LINEAGE}, "reason": "string"}
@@ -25,27 +28,30 @@ def quarantine_rejected_rows(spark: SparkSession, source: Readable, target: Targ
     Fails unless kept and rejected rows add up to the bronze rows of every feed.
     """
     records, lake = open_silver(spark, source), Lakehouse.at(spark, target)
-    patient_ids = records.patient_ids
+    patient_ids = materialize(records.patient_ids, "patients")
 
     def quarantine(feed: Feed) -> DataFrame:
-        rejected = lake.overwrite(QUARANTINE[feed], rejected_rows(feed, records.raw(feed), patient_ids))
-        _verify_balance(feed, records, rejected)
-        return rejected
+        return lake.overwrite(QUARANTINE[feed], rejected_rows(feed, records.raw(feed), patient_ids))
 
     lake.create_namespaces("bronze")
-    stored = run_for_each(spark, quarantine, FEEDS)
-    return labelled({feed.name: _in_short(feed, rejected) for feed, rejected in zip(FEEDS, stored)})
+    stored = dict(zip(FEEDS, run_for_each(spark, quarantine, FEEDS)))
+    verify(balance_check(records, stored))
+    return labelled({feed.name: _in_short(feed, rejected) for feed, rejected in stored.items()})
+
+
+def balance_check(records: Records, rejected: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed, by how many rows the kept and the rejected ones together differ from bronze."""
 
+    def signed(feed: Feed) -> DataFrame:
+        accounted_for = [records.clean(feed, RULES[feed].identifier), rejected[feed]]
+        return union_all([records.raw(feed).selectExpr("1 AS sign"), *[rows.selectExpr("-1 AS sign") for rows in accounted_for]])
 
-def _verify_balance(feed: Feed, records: Records, rejected: DataFrame) -> None:
-    tables = {"bronze": records.raw(feed), "kept": records.clean(feed, RULES[feed].identifier), "rejected": rejected}
-    counts = dict(row_counts(tables).collect())
-    if counts["kept"] + counts["rejected"] != counts["bronze"]:
-        raise IntegrityError(f"The rows of {feed.name} do not add up: {counts}")
+    rows = labelled({feed.name: signed(feed) for feed in rejected})
+    return labelled({"unaccounted_rows": rows.groupBy("table_name").agg(F.abs(F.sum("sign")).alias("violations"))}, "check")
 
 
 def _in_short(feed: Feed, rejected: DataFrame) -> DataFrame:
-    def own(name: str):
+    def own(name: str) -> Column:
         return F.col(name) if name in feed.columns else F.lit(None).cast("string")
 
     return rejected.select(

@@ -18,9 +18,8 @@ from wardlake.plans.star import DIM_DATE, GOLD, Calendar, date_dimension
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import PATIENTS, Feed, FeedSource
 from wardlake.storage.change_log import current_rows
-from wardlake.storage.folders import Folder
 from wardlake.storage.lakehouse import Lakehouse
-from wardlake.storage.tables import LAYERS, Table
+from wardlake.storage.tables import Table
 
 
 class Records(ABC):
@@ -158,6 +157,6 @@ def open_silver(spark: SparkSession, source: Readable) -> Records:
 def _open(spark: SparkSession, source: Readable) -> Records | Lakehouse:
     if isinstance(source, Records | Lakehouse):
         return source
-    if isinstance(source, str) and set(LAYERS) & set(Folder(spark, source).names()):
-        return Lakehouse(spark, source)
+    if isinstance(source, str) and (lake := Lakehouse(spark, source)).has_layers():
+        return lake
     return DerivedRecords(open_source(spark, source))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.hashing import fingerprint
+from wardlake.functions.hashing import FINGERPRINT, fingerprint
 from wardlake.operators.joins import lookup
 from wardlake.operators.summaries import labelled
 from wardlake.plans.checks import integrity_checks, verify
@@ -41,12 +41,14 @@ QUALITY_SUMMARY = Table(
 )
 
 
-def build_silver(lake: Lakehouse, bronze: Records | None = None) -> DataFrame:
+def build_silver(lake: Lakehouse, bronze: Records | None = None, *, drop_resent: bool = False) -> DataFrame:
     """Rebuild the nine tables, check them, and store and return the quality summary.
 
-    Reads the lakehouse's own bronze layer unless another is given.
+    Reads the lakehouse's own bronze layer unless another is given. With `drop_resent`, the feeds
+    that have no id keep only their `first_deliveries`. Repeated ids or orphans in the stored tables
+    raise an `IntegrityError`, so that gold is never built on them.
     """
-    store_silver_tables(lake, bronze or StoredRecords.silver(lake), CHILD_FEEDS)
+    store_silver_tables(lake, bronze or StoredRecords.silver(lake), CHILD_FEEDS, drop_resent=drop_resent)
     silver = StoredRecords.silver(lake)
     _, summary = run_together(
         lake.spark,
@@ -56,11 +58,20 @@ def build_silver(lake: Lakehouse, bronze: Records | None = None) -> DataFrame:
     return summary
 
 
-def store_silver_tables(lake: Lakehouse, bronze: Records, children: Sequence[Feed]) -> None:
+def store_silver_tables(
+    lake: Lakehouse, bronze: Records, children: Sequence[Feed], *, drop_resent: bool = False
+) -> None:
     """Overwrite the patients, and then the child tables, which are validated against them."""
     lake.create_namespaces("silver")
     patient_ids = _store(lake, PATIENTS, bronze.raw(PATIENTS)).select("patient_id")
-    run_for_each(lake.spark, lambda feed: _store(lake, feed, bronze.raw(feed), patient_ids), children)
+
+    def store_child(feed: Feed) -> None:
+        rows = bronze.raw(feed)
+        if drop_resent and not RULES[feed].versioned:
+            rows = first_deliveries(feed, rows)
+        _store(lake, feed, rows, patient_ids)
+
+    run_for_each(lake.spark, store_child, children)
 
 
 def quality_summary(silver: Records) -> DataFrame:
@@ -81,10 +92,10 @@ def first_deliveries(feed: Feed, bronze: DataFrame) -> DataFrame:
     Finding the records that were sent again shuffles fingerprints only. They are few, so their
     stored list is usually small enough to broadcast.
     """
-    rows = bronze.withColumn("_fingerprint", fingerprint(feed.columns))
-    spans = rows.groupBy("_fingerprint").agg(F.min("_batch_id").alias("_first"), F.max("_batch_id").alias("_last"))
+    rows = bronze.withColumns(fingerprint(feed.columns))
+    spans = rows.groupBy(*FINGERPRINT).agg(F.min("_batch_id").alias("_first"), F.max("_batch_id").alias("_last"))
     resent = materialize(spans.where(F.col("_first") < F.col("_last")).drop("_last"), "resent")
-    marked = lookup(rows, resent, "_fingerprint", "left")
+    marked = lookup(rows, resent, FINGERPRINT, "left")
     return marked.where(F.isnull("_first") | (F.col("_batch_id") == F.col("_first"))).select(*bronze.columns)
 
 

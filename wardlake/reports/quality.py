@@ -2,16 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import money
 from wardlake.functions.dates import utc_date
-from wardlake.functions.hashing import fingerprint
+from wardlake.functions.hashing import FINGERPRINT, fingerprint
 from wardlake.operators.joins import lookup
-from wardlake.operators.summaries import labelled, union_all
+from wardlake.operators.summaries import labelled
 from wardlake.plans.checks import count_orphans, findings, orphan_check, repeated_id_check
-from wardlake.plans.cleansing import VERSIONED_FEEDS
+from wardlake.plans.cleansing import VERSIONED_FEEDS, complete_rows
 from wardlake.plans.records import Readable, open_records, open_silver
 from wardlake.plans.star import FACTS
 from wardlake.sources.feeds import CHILD_FEEDS, ENCOUNTERS, FEEDS, PATIENTS, Feed
@@ -29,11 +29,11 @@ def duplicate_ids(spark: SparkSession, source: Readable) -> DataFrame:
     _warn_about(repeated_id_check(records))
 
     def contents(feed: Feed) -> DataFrame:
-        return records.raw(feed).select(F.col("id").alias("record_id"), fingerprint(feed.columns).alias("content"))
+        return records.raw(feed).withColumns(fingerprint(feed.columns)).selectExpr("id AS record_id", *FINGERPRINT)
 
     rows = labelled({feed.name: contents(feed) for feed in VERSIONED_FEEDS})
     return (
-        rows.groupBy("table_name", "record_id", "content")
+        rows.groupBy("table_name", "record_id", *FINGERPRINT)
         .agg(F.count("*").alias("copies"))
         .groupBy("table_name", "record_id")
         .agg(F.sum("copies").alias("record_count"), F.count("*").alias("versions"))
@@ -52,6 +52,33 @@ def orphan_counts(spark: SparkSession, source: Readable) -> DataFrame:
     return count_orphans(patients, records.patient_ids)
 
 
+def early_rows(spark: SparkSession, source: Readable) -> DataFrame:
+    """Per child feed and delivery: its bronze `records`, and those that came `before_patient` or `without_patient`.
+
+    Both kinds look like orphans on the day of the load. The first kind heals when the patient is
+    delivered, so it points to senders that are out of step; the second has not healed yet.
+    """
+    records = open_silver(spark, source)
+    rows = labelled({feed.name: records.raw(feed).selectExpr("patient", "_batch_id AS batch_id") for feed in CHILD_FEEDS})
+    patients = complete_rows(PATIENTS, records.raw(PATIENTS))
+    arrivals = patients.groupBy(F.col("id").alias("patient")).agg(F.min("_batch_id").alias("arrival"))
+
+    def counted(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .join(arrivals, "patient", "left")
+        .groupBy("table_name", "batch_id")
+        .agg(
+            F.sum("count").alias("records"),
+            counted(F.col("batch_id") < F.col("arrival")).alias("before_patient"),
+            counted(F.isnull("arrival")).alias("without_patient"),
+        )
+    )
+
+
 def column_completeness(spark: SparkSession, source: Readable) -> DataFrame:
     """Total, non-null, null and blank values of every column of every feed, in one pass per feed.
 
@@ -59,16 +86,13 @@ def column_completeness(spark: SparkSession, source: Readable) -> DataFrame:
     """
     records = open_silver(spark, source)
 
+    def counts(name: str, data_type: str) -> str:
+        blank = f"count_if(trim({name}) = '')" if data_type == "string" else "0L"
+        return f"struct('{name}' AS column_name, count({name}) AS valid_records, {blank} AS blank_records)"
+
     def profile(feed: Feed) -> DataFrame:
-        counts = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("valid_records"),
-                F.count_if(F.trim(name) == "" if data_type == "string" else F.lit(False)).alias("blank_records"),
-            )
-            for name, data_type in feed.columns.items()
-        ]
-        return records.raw(feed).agg(F.count("*").alias("total_records"), F.array(*counts).alias("columns"))
+        per_column = ", ".join(counts(name, data_type) for name, data_type in feed.columns.items())
+        return records.raw(feed).selectExpr("count(*) AS total_records", f"array({per_column}) AS columns")
 
     columns = labelled({feed.name: profile(feed) for feed in FEEDS}).select("*", F.inline("columns"))
     null_records = (F.col("total_records") - F.col("valid_records")).alias("null_records")
@@ -82,23 +106,24 @@ def encounter_links(spark: SparkSession, source: Readable) -> DataFrame:
     'other_patient' if that encounter is someone else's, and otherwise 'linked'.
     """
     records = open_records(spark, source)
-    children = [feed for feed in FACTS if feed != ENCOUNTERS]
-
-    def per_encounter(feed: Feed) -> DataFrame:
-        counts = records.unchecked(feed).groupBy("patient_id", "encounter_id").agg(F.count("*").alias("records"))
-        return records.of_known_patients(feed, counts)
-
-    links = labelled({feed.name: per_encounter(feed) for feed in children})
+    children = labelled(
+        {feed.name: records.unchecked(feed, "patient_id", "encounter_id") for feed in FACTS if feed != ENCOUNTERS}
+    )
+    links = children.groupBy(*children.columns).agg(F.count("*").alias("records"))
     owners = records.clean(ENCOUNTERS, "encounter_id", "patient_id").toDF("encounter_id", "owner")
-    mentions = union_all(records.unchecked(feed, "encounter_id") for feed in children)
     status = (
         F.when(F.isnull("encounter_id"), "no_encounter")
         .when(F.isnull("owner"), "unknown_encounter")
         .when(F.col("owner") != F.col("patient_id"), "other_patient")
         .otherwise("linked")
     )
-    resolved = lookup(links, owners, "encounter_id", "left", sample=mentions)
-    return resolved.groupBy("table_name", status.alias("status")).agg(F.sum("records").alias("records"))
+    per_patient = (
+        lookup(links, owners, "encounter_id", "left", sample=children)
+        .groupBy("table_name", status.alias("status"), "patient_id")
+        .agg(F.sum("records").alias("records"))
+    )
+    known = per_patient.join(records.patient_ids, "patient_id")
+    return known.groupBy("table_name", "status").agg(F.sum("records").alias("records"))
 
 
 def date_coverage(spark: SparkSession, source: Readable) -> DataFrame:

@@ -1,18 +1,9 @@
 -- Bronze rows per child feed, those without a valid patient, and those without any.
-WITH children AS (
-    SELECT 'encounters' AS table_name, patient FROM raw_encounters
-    UNION ALL SELECT 'conditions', patient FROM raw_conditions
-    UNION ALL SELECT 'medications', patient FROM raw_medications
-    UNION ALL SELECT 'observations', patient FROM raw_observations
-    UNION ALL SELECT 'procedures', patient FROM raw_procedures
-    UNION ALL SELECT 'allergies', patient FROM raw_allergies
-    UNION ALL SELECT 'immunizations', patient FROM raw_immunizations
-    UNION ALL SELECT 'careplans', patient FROM raw_careplans
-), feeds AS (
+WITH feeds AS (
     SELECT unnest(['encounters', 'conditions', 'medications', 'observations', 'procedures', 'allergies',
                    'immunizations', 'careplans']) AS table_name
 )
 SELECT f.table_name, count(c.table_name) AS records, records - count(patient_id) AS orphans,
        records - count(patient) AS null_patients
-FROM feeds f LEFT JOIN children c ON c.table_name = f.table_name LEFT JOIN slv_patients ON patient = patient_id
+FROM feeds f LEFT JOIN child_rows c ON c.table_name = f.table_name LEFT JOIN slv_patients ON patient = patient_id
 GROUP BY f.table_name

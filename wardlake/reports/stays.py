@@ -18,8 +18,8 @@ STAY_COLUMNS = ("encounter_id", "patient_id", "start_datetime", "end_datetime")
 def readmissions(spark: SparkSession, source: Readable) -> DataFrame:
     """Every stay with the patient's next admission, and whether that came within 30 days of the discharge."""
     stays = materialize(_stays(open_records(spark, source)), "stays")
-    discharged = F.col("end_datetime").alias("discharged")
-    return with_readmission(stays).select("encounter_id", "patient_id", discharged, "next_admission", "readmitted")
+    followed = with_readmission(stays, find_hot_keys(stays, ["patient_id"]))
+    return followed.selectExpr("encounter_id", "patient_id", "end_datetime AS discharged", "next_admission", "readmitted")
 
 
 def daily_census(spark: SparkSession, source: Readable) -> DataFrame:
@@ -58,15 +58,14 @@ def is_stay() -> Column:
     return (F.col("encounter_class") == "inpatient") & (F.col("end_datetime") >= F.col("start_datetime"))
 
 
-def with_readmission(stays: DataFrame) -> DataFrame:
-    """Add `next_admission` and `readmitted` to stored stays.
+def with_readmission(stays: DataFrame, is_hot: Column | None) -> DataFrame:
+    """Add `next_admission` and `readmitted` to stored stays. `is_hot` tells the hot patients.
 
     The next admission is the patient's first one strictly after the discharge, so a transfer that
     overlaps the stay is not a readmission.
     """
     start = F.col("start_datetime")
     admissions = stays.select("patient_id", start.alias("end_datetime"), start.alias("next_admission"))
-    is_hot = find_hot_keys(stays, ["patient_id"])
     followed = with_events(
         stays, admissions, ["patient_id"], "end_datetime", {"next_admission": LEAST}, is_hot, later=True
     )

@@ -25,8 +25,6 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-ROWS_PER_FILE = 500_000
-
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -68,14 +66,14 @@ class CsvFiles:
         folders = [Folder(self.spark, f"{self.folder}/{feed.name}") for feed in feeds]
         return sorted({batch_id for folder in folders for batch_id in folder.partitions("batch_id")})
 
-    def write(self, feed: Feed, rows: DataFrame) -> None:
+    def write(self, feed: Feed, rows: DataFrame, rows_per_file: int = 1_000_000) -> None:
         """Add rows that have a `_batch_id` as new files, in a form that reads back unchanged.
 
         This exports deliveries from bronze, or sends repaired rows from quarantine in again.
         """
         named = rows.select(*feed.columns, "_batch_id").toDF(*feed.header, "batch_id")
         writer = named.write.mode("append").partitionBy("batch_id").options(**DIALECT, **_LOSSLESS)
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(f"{self.folder}/{feed.name}", header=True)
+        writer.option("maxRecordsPerFile", rows_per_file).csv(f"{self.folder}/{feed.name}", header=True)
 
     def _options(self) -> dict:
         return {**DIALECT, "header": True, "enforceSchema": not self.check_header}

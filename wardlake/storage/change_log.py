@@ -8,15 +8,14 @@ A step counts only once it is marked as finished. Until then readers ignore its
 running it again replaces whatever a stopped attempt left there.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.storage.folders import Folder
-from wardlake.storage.lakehouse import Lakehouse
+from wardlake.storage.lakehouse import Keeper, Lakehouse
 from wardlake.storage.tables import Table
 
 STEP, CHANGE = "_step", "_change"
@@ -24,14 +23,18 @@ ADDED, REMOVED, HELD = "added", "removed", "held"
 
 
 class ChangeLog:
-    """The changes of `table`, in steps numbered from 0. Rows can be removed only if it has a key."""
+    """The changes of `table`, in steps numbered from 0. Rows can be removed only if it has a key.
 
-    def __init__(self, lake: Lakehouse, table: Table, writer: str = "increments"):
+    `notes` are further columns that the keeping job stores for itself, and readers do not see.
+    """
+
+    def __init__(self, lake: Lakehouse, table: Table, keeper: Keeper, notes: Mapping[str, str] | None = None):
         self.lake = lake
         self.table = table
-        self._writer = writer
-        entries = table.extended({STEP: "int", CHANGE: "string"})
-        self._stored = replace(entries, name=f"{table.name}_changes", key=(), partition_by=(STEP, CHANGE))
+        self.columns = {**table.columns, **(notes or {})}
+        self._keeper = keeper
+        entry = {**self.columns, STEP: "int", CHANGE: "string"}
+        self._stored = Table(table.layer, f"{table.name}_changes", entry, partition_by=(STEP, CHANGE))
         self._finished = f"{lake.path(self._stored)}/_finished"
 
     @cached_property
@@ -43,7 +46,7 @@ class ChangeLog:
         """Store the changes of a step, unless it is already finished."""
         if step > self.steps:
             raise ValueError(f"{self.table.name} needs step {self.steps} before step {step}")
-        self.lake.claim(self.table, self._writer)
+        self.lake.claim(self.table, self._keeper)
         if step == self.steps:
             self.lake.write_partition(self._stored, step, changes())
             Folder(self.lake.spark, f"{self._finished}/{step}").create()
@@ -63,6 +66,9 @@ class ChangeLog:
 
     def rows(self) -> DataFrame:
         """The table as it stands."""
+        return self.rows_with_notes().selectExpr(*self.table.columns)
+
+    def rows_with_notes(self) -> DataFrame:
         rows = self.entries(ADDED).alias(ADDED)
         if self.table.key:
             rows = rows.join(self.entries(REMOVED).alias(REMOVED), F.expr(self._removed_later()), "left_anti")
@@ -103,9 +109,9 @@ def replacements(pairs: DataFrame, old: Column, new: Column, change: Column | st
 
 def current_rows(lake: Lakehouse, table: Table) -> DataFrame:
     """The rows of a table, whether it is stored whole or as changes."""
-    log = ChangeLog(lake, table)
+    log = ChangeLog(lake, table, Keeper.INCREMENTS)
     return log.rows() if log.steps else lake.read(table)
 
 
 def is_built(lake: Lakehouse, table: Table) -> bool:
-    return lake.exists(table) or ChangeLog(lake, table).steps > 0
+    return lake.exists(table) or ChangeLog(lake, table, Keeper.INCREMENTS).steps > 0

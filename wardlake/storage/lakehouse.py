@@ -6,6 +6,8 @@ Every table written is also entered in the catalog as `<layer>.<table>`, for SQL
 
 from collections.abc import Sequence
 from dataclasses import replace
+from enum import StrEnum
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -21,6 +23,15 @@ FILE_FORMATS = ("parquet", "orc")
 _WHOLE_FOLDER = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class Keeper(StrEnum):
+    """The kinds of job that keep a table. They lay it out differently, so they may not take turns on one."""
+
+    LOADS = "loads"
+    REBUILDS = "rebuilds"
+    INCREMENTS = "increments"
+    STREAMS = "streams"
+
+
 class Lakehouse:
     """The four layers under `root`. `namespace_prefix` lets several lakehouses share a catalog."""
 
@@ -45,6 +56,9 @@ class Lakehouse:
             return cls.scratch(spark)
         return target if isinstance(target, Lakehouse) else cls(spark, target)
 
+    def has_layers(self) -> bool:
+        return not set(LAYERS).isdisjoint(Folder(self.spark, self.root).names())
+
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
@@ -76,19 +90,19 @@ class Lakehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Create or replace the table, and return it as stored."""
-        self.claim(table, "rebuilds")
+        self.claim(table, Keeper.REBUILDS)
         self._writer(table, rows).save(self.path(table), mode="overwrite", **_WHOLE_FOLDER)
         self.register(table)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.claim(table, "loads")
+        self.claim(table, Keeper.LOADS)
         self._writer(table, rows).save(self.path(table), mode="append")
         self.register(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Add or replace the partitions that `rows` fall in, and leave the others as they are."""
-        self.claim(table, "loads")
+        self.claim(table, Keeper.LOADS)
         self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
         self.register(table)
 
@@ -101,27 +115,27 @@ class Lakehouse:
 
     def stream_writer(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the table."""
-        self.claim(table, "streams")
+        self.claim(table, Keeper.STREAMS)
         writer = _conformed(table, rows).writeStream.format(self.file_format)
         return writer.partitionBy(*table.partition_by).option("path", self.path(table))
 
-    def claim(self, table: Table, writer: str) -> None:
+    def claim(self, table: Table, keeper: Keeper) -> None:
         """Record which kind of job keeps the table, and refuse any other.
 
-        Rebuilds, increments and streams lay a table out differently, so taking turns on one table
-        would damage it. A folder that was there before any job claimed it is never written.
+        A folder that held files before any job claimed it is never written, so a mistyped root
+        cannot overwrite someone else's data.
         """
-        if (table.name, writer) in self._claims:
+        if (table.name, keeper) in self._claims:
             return
-        claims = f"{self.root}/_writers/{table.name}"
-        writers = Folder(self.spark, claims).names()
-        if not writers:
+        claims = f"{self.root}/_keepers/{table.name}"
+        keepers = Folder(self.spark, claims).names()
+        if not keepers:
             if Folder(self.spark, self.path(table)).names():
                 raise FileExistsError(f"{self.path(table)} holds files that no job of this lakehouse wrote")
-            Folder(self.spark, f"{claims}/{writer}").create()
-        elif writers != [writer]:
-            raise ValueError(f"{table.name} in {self.root} is kept by {writers[0]}, so {writer} may not write it")
-        self._claims.add((table.name, writer))
+            Folder(self.spark, f"{claims}/{keeper}").create()
+        elif keepers != [keeper]:
+            raise ValueError(f"{table.name} in {self.root} is kept by {keepers[0]}, so {keeper} may not write it")
+        self._claims.add((table.name, keeper))
 
     def create_namespaces(self, *layers: str) -> None:
         """Create the namespaces of the given layers, or of all, where they are missing."""
@@ -130,7 +144,7 @@ class Lakehouse:
                 continue
             namespace, location = f"`{self.namespace_prefix}{layer}`", f"{self.root}/{layer}"
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
-            found = dict(self.spark.sql(f"DESCRIBE SCHEMA {namespace}").collect())["Location"]
+            found = unquote(dict(self.spark.sql(f"DESCRIBE SCHEMA {namespace}").collect())["Location"])
             if Folder(self.spark, found).uri() != location:
                 raise ValueError(f"The namespace {namespace} belongs to {found}; choose another namespace prefix")
             self._namespaces.add(layer)
@@ -138,13 +152,15 @@ class Lakehouse:
     def register(self, table: Table) -> None:
         """Enter the table in the catalog, or bring its entry up to date with the folder."""
         self.create_namespaces(table.layer)
-        name = self.catalog_name(table)
-        partitions = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        name, path = self.catalog_name(table), self.path(table)
+        # A stream's own record of its files names the partitions too.
+        partitioned = table.partition_by and not Folder(self.spark, f"{path}/_spark_metadata").exists()
+        partitions = f"PARTITIONED BY ({', '.join(table.partition_by)})" if partitioned else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema_text(table.columns)}) "
-            f"USING {self.file_format} {partitions} LOCATION {_quoted(self.path(table))}"
+            f"USING {self.file_format} {partitions} LOCATION {_quoted(path)}"
         )
-        self.spark.sql(f"MSCK REPAIR TABLE {name}" if table.partition_by else f"REFRESH TABLE {name}")
+        self.spark.sql(f"MSCK REPAIR TABLE {name}" if partitioned else f"REFRESH TABLE {name}")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         return _conformed(table, rows).write.format(self.file_format).partitionBy(*table.partition_by)

@@ -33,10 +33,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only in local mode may it be left unset."""
+    """The session's checkpoint folder. Only where all of Spark runs on one machine may it be left unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write")
     return Path(gettempdir()).as_uri()

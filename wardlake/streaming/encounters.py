@@ -11,17 +11,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.plans.cleansing import SILVER
 from wardlake.plans.marts import Rollup
-from wardlake.incremental.merging import merge_versions, merged_table
+from wardlake.incremental.merging import merge_versions, silver_log
 from wardlake.plans.records import Readable, open_records, open_silver
-from wardlake.incremental.restating import restate_rollup, restated_table
+from wardlake.incremental.restating import mart_log, restate_rollup
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import ENCOUNTERS
 from wardlake.storage.change_log import ChangeLog
-from wardlake.storage.lakehouse import Lakehouse, Target
+from wardlake.storage.lakehouse import Keeper, Lakehouse, Target
 from wardlake.storage.scratch import materialize
-from wardlake.streaming.micro_batches import follow, streamed_log
+from wardlake.streaming.micro_batches import follow
 
 MONTHLY_COST_BY_TYPE = Rollup(
     "monthly_cost_by_type",
@@ -41,9 +40,9 @@ def keep_silver_encounters(
     patients: Readable | None = None,
 ) -> DataFrame:
     """Upsert arriving rows into the silver encounters. A version older than the stored one changes nothing."""
-    silver = streamed_log(Lakehouse.at(spark, target), merged_table(ENCOUNTERS))
+    silver = silver_log(Lakehouse.at(spark, target), ENCOUNTERS, Keeper.STREAMS)
     _merge_stream(silver, source, patients, every, after_batch=lambda: None)
-    return silver.rows().select(*SILVER[ENCOUNTERS].columns)
+    return silver.rows()
 
 
 def keep_monthly_cost(
@@ -55,8 +54,8 @@ def keep_monthly_cost(
 ) -> DataFrame:
     """Keep the silver encounters, and from their changes the count and cost per month and class."""
     lake, records = Lakehouse.at(spark, target), open_records(spark, source)
-    silver = streamed_log(lake, merged_table(ENCOUNTERS))
-    mart = streamed_log(lake, restated_table(MONTHLY_COST_BY_TYPE))
+    silver = silver_log(lake, ENCOUNTERS, Keeper.STREAMS)
+    mart = mart_log(lake, MONTHLY_COST_BY_TYPE.table, Keeper.STREAMS)
 
     def restated() -> DataFrame:
         return restate_rollup(MONTHLY_COST_BY_TYPE, mart, silver.changes(mart.steps), records)
@@ -67,7 +66,7 @@ def keep_monthly_cost(
 
     catch_up()
     _merge_stream(silver, source, patients, every, after_batch=catch_up)
-    return mart.rows().select(*MONTHLY_COST_BY_TYPE.table.columns)
+    return mart.rows()
 
 
 def _merge_stream(

@@ -1,7 +1,5 @@
 """Loading a feed into bronze as its files land."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.plans.bronze import BRONZE, with_audit_columns
@@ -17,10 +15,9 @@ def ingest_feed(
     """Append each new file to the feed's bronze table, exactly once, with the audit columns.
 
     Spark's file sink records the files of every finished micro-batch, and readers see only those.
-    That record also names the partitions, so the catalog need not.
     """
     lake, table = Lakehouse.at(spark, target), BRONZE[feed]
     rows = with_audit_columns(feed, open_source(spark, source).stream(feed))
     run_stream(lake.stream_writer(table, rows), lake, table, every, has_rows=lake.exists(table))
-    lake.register(replace(table, partition_by=()))
+    lake.register(table)
     return lake.read(table)

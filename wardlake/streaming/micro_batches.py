@@ -11,10 +11,6 @@ from wardlake.storage.lakehouse import Lakehouse
 from wardlake.storage.tables import Table
 
 
-def streamed_log(lake: Lakehouse, table: Table) -> ChangeLog:
-    return ChangeLog(lake, table, writer="streams")
-
-
 def follow(rows: DataFrame, log: ChangeLog, on_batch: Callable[[DataFrame, int], None], every: str | None) -> None:
     """Call `on_batch` with each micro-batch and its number, which is the step of the log.
 

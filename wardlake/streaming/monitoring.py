@@ -9,11 +9,11 @@ from wardlake.plans.records import Readable, open_silver
 from wardlake.incremental.restating import with_stored_row
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import OBSERVATIONS
-from wardlake.storage.change_log import replacements
-from wardlake.storage.lakehouse import Lakehouse, Target
+from wardlake.storage.change_log import ChangeLog, replacements
+from wardlake.storage.lakehouse import Keeper, Lakehouse, Target
 from wardlake.storage.scratch import materialize
 from wardlake.storage.tables import Table
-from wardlake.streaming.micro_batches import follow, streamed_log
+from wardlake.streaming.micro_batches import follow
 
 DAILY_OBSERVATION_COUNTS = Table(
     "analytics",
@@ -42,7 +42,7 @@ def keep_daily_observation_counts(
     where the patients are, if not in `source`; a row is judged by those known when the job starts.
     """
     source = open_source(spark, source)
-    log = streamed_log(Lakehouse.at(spark, target), DAILY_OBSERVATION_COUNTS)
+    log = ChangeLog(Lakehouse.at(spark, target), DAILY_OBSERVATION_COUNTS, Keeper.STREAMS)
     patient_ids = materialize(open_silver(spark, patients or source).patient_ids, "patients")
 
     dated = source.stream(OBSERVATIONS).where(F.isnotnull("date_ts"))
