@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wardlake.sources.feeds import ENCOUNTERS, FEEDS, PATIENTS, Feed
+from wardlake.sources.feeds import ENCOUNTERS, FEEDS, PATIENTS
 from wardlake.sources.landed_lines import LINE_COLUMNS
 
 ARROW_TYPES = {
@@ -58,7 +58,7 @@ _INSTANTS = [
         *("2023-11-20 08:00:00.120", "2024-01-01", "2024-03-31 01:30", "2030-12-31 23:59:59", "2031-01-01"),
     )
 ]
-_PAUSES = [timedelta(0)] * 3 + [timedelta(microseconds=1), timedelta(hours=5), timedelta(hours=720), timedelta(days=400)]
+_PAUSES = [timedelta(hours=hours) for hours in (0, 0, 0, 5, 720, 9600)] + [timedelta(microseconds=1)]
 
 _PATIENT_IDS = [f"p{number}" for number in range(24)] + ["P1", " p1", "p1 ", "\t", "é", "\uffee", "😀", "", "  "]
 _ENCOUNTER_IDS = [f"e{number}" for number in range(150)] + ["", " ", "E1"]
@@ -130,7 +130,8 @@ def odd_lines(seed: int = 0) -> list[dict]:
     for feed in (PATIENTS, ENCOUNTERS):
         header = ",".join(feed.header)
         swapped = ",".join([feed.header[1], feed.header[0], *feed.header[2:]])
-        for number, start in enumerate([[header], ["", "  ", header.lower()], [swapped], [f"{header},X"], [f" {header}"]]):
+        starts = [[header], ["", "  ", header.lower()], [swapped], [f"{header},X"], [f" {header}"]]
+        for number, start in enumerate(starts):
             lines = ["", " ", "\t", header, "," * (len(feed.columns) - 1)]
             for _ in range(25):
                 fields = [chance.choice(_FIELDS[data_type]) for data_type in feed.columns.values()]

@@ -19,7 +19,8 @@ RECORDS = {
 def files(tmp_path) -> str:
     (tmp_path / "files").mkdir()
     for feed in FEEDS:
-        (tmp_path / f"files/{feed.name}.csv").write_text("\n".join([",".join(feed.header), *RECORDS.get(feed.name, [])]))
+        lines = [",".join(feed.header), *RECORDS.get(feed.name, [])]
+        (tmp_path / f"files/{feed.name}.csv").write_text("\n".join(lines))
     return str(tmp_path / "files")
 
 
@@ -38,7 +39,8 @@ def test_a_full_run_and_what_can_be_asked_of_it(command, files, lake):
     assert {("bronze", "brz_patients", 3), ("gold", "dim_patient", 2), ("gold", "fact_condition", 1)} < set(counts)
     assert command("tables", lake.root) == counts
     assert command("report", "cost-by-type", lake.root) == [("home", 2, 20.0, 10.0)]
-    assert command("sql", lake.root, f"SELECT * FROM {lake.namespace_prefix}analytics.top_conditions") == [("c1", "Flu", 1)]
+    statement = f"SELECT * FROM {lake.namespace_prefix}analytics.top_conditions"
+    assert command("sql", lake.root, statement) == [("c1", "Flu", 1)]
     assert [(batch_id, records) for batch_id, *_, records in command("loads", "patients", lake.root)] == [("first", 3)]
     assert [row[-1] for row in command("quarantine", lake.root)] == ["unknown_patient", "missing_id"]
     assert [row[:2] for row in command("history", lake.root)] == [("p1", 1), ("p2", 1)]
@@ -50,7 +52,8 @@ def test_layer_by_layer_with_the_same_files_sent_twice(command, files, lake):
     command("bronze", files, lake.root, "--batch-id", "first", *orc)
     assert ("conditions", 4) in command("bronze", files, lake.root, "--batch-id", "second", *orc)
     assert ("conditions", 1, 1, 0) in command("silver", lake.root, "--drop-resent", *orc)
-    assert ("dim_date", 365) in command("gold", lake.root, "--first-day", "2009-01-01", "--last-day", "2009-12-31", *orc)
+    one_year = ("--first-day", "2009-01-01", "--last-day", "2009-12-31")
+    assert ("dim_date", 365) in command("gold", lake.root, *one_year, *orc)
     assert ("Total Healthcare Cost", 20.0) in command("marts", lake.root, *orc)
     assert command("report", "yearly-encounters", lake.root, *orc) == [(2009, 1)]
 

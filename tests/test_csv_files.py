@@ -33,7 +33,8 @@ def test_odd_rows_read_back_as_written_except_that_empty_text_is_null(spark, con
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_bad_field_is_null_and_its_row_stays(spark, tmp_path, line_end):
-    lines = [HEADER.lower(), '1980-02-30,2020-01-02, p1 ,,c1,"a, ""b"""', "", "pending,,p2", ",,p3,e,c,d,surplus", ",,,,,"]
+    quoted = '1980-02-30,2020-01-02, p1 ,,c1,"a, ""b"""'
+    lines = [HEADER.lower(), quoted, "", "pending,,p2", ",,p3,e,c,d,surplus", ",,,,,"]
     assert rows_of(allergies(spark, tmp_path, *lines, line_end=line_end), ordered=True) == [
         (None, date(2020, 1, 2), " p1 ", None, "c1", 'a, "b"'),
         (None, None, "p2", None, None, None),
@@ -61,7 +62,8 @@ def test_swapped_columns_fail_the_load_unless_headers_are_ignored(spark, tmp_pat
 @pytest.mark.parametrize(("description", "shared"), [("one line", True), ("two\nlines", False)])
 def test_a_large_file_is_shared_among_tasks_if_no_value_spans_lines(spark, configure, tmp_path, description, shared):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    rows = allergies(spark, tmp_path, HEADER, *[f',,p{number},,c1,"{description}"' for number in range(500)], split_bytes=2000)
+    lines = [f',,p{number},,c1,"{description}"' for number in range(500)]
+    rows = allergies(spark, tmp_path, HEADER, *lines, split_bytes=2000)
     assert rows_of(rows.groupBy("description").agg(F.count_distinct("patient"))) == [(description, 500)]
     assert (rows.rdd.getNumPartitions() > 1) == shared
 

@@ -30,7 +30,9 @@ def built(spark, odd_rows) -> Lakehouse:
     return lake
 
 
-@pytest.mark.parametrize("table", [*SILVER.values(), QUALITY_SUMMARY, *GOLD.values(), *MARTS], ids=lambda table: table.name)
+@pytest.mark.parametrize(
+    "table", [*SILVER.values(), QUALITY_SUMMARY, *GOLD.values(), *MARTS], ids=lambda table: table.name
+)
 def test_each_stored_table_is_as_specified(spark, built, odd_rows, table):
     assert_as_specified(spark.table(built.catalog_name(table)).drop(*CHANGING), table.name, odd_rows)
 

@@ -54,11 +54,13 @@ def test_record_hash_joins_the_values_that_are_there(spark, configure):
 def test_record_hash_spells_doubles_in_their_shortest_form(spark):
     spellings = {12.0: "12.0", 0.001: "0.001", 0.0002: "2.0E-4", 9999999.5: "9999999.5", 1.25e7: "1.25E7"}
     spellings |= {2e23: "2.0E23", -2.82879384806159e17: "-2.82879384806159E17", float("inf"): "Infinity"}
-    assert applied(spark, record_hash({"value": "double"}), spellings, "double") == list(map(sha256, spellings.values()))
+    hashes = applied(spark, record_hash({"value": "double"}), spellings, "double")
+    assert hashes == [sha256(text) for text in spellings.values()]
 
 
 def test_fingerprint_tells_apart_what_the_record_hash_cannot(spark):
-    rows = spark.createDataFrame([("x", None), (None, "x"), ("x||y", None), ("x", "y"), ("x", "y")], "a string, b string")
+    records = [("x", None), (None, "x"), ("x||y", None), ("x", "y"), ("x", "y")]
+    rows = spark.createDataFrame(records, "a string, b string")
     assert rows.select(record_hash({"a": "string", "b": "string"})).distinct().count() == 2
     assert rows.withColumns(fingerprint(["a", "b"])).select(*FINGERPRINT).distinct().count() == 4
 

@@ -55,7 +55,8 @@ def test_one_slip_is_a_match_and_more_are_not(spark, tmp_path, at_any_size):
     proposed = propose_matches(spark, write_extract(tmp_path, patients=patients * 2))
 
     assert rows_of(proposed.select("patient_id", "matched_id")) == [(name, "0") for name in sorted(slips)]
-    assert rows_of(proposed.where("similarity = 1").select("patient_id")) == [("accents",), ("name shifted",), ("same",)]
+    identical = proposed.where("similarity = 1").select("patient_id")
+    assert rows_of(identical) == [("accents",), ("name shifted",), ("same",)]
 
 
 def test_ids_that_share_a_number_need_no_proposal(spark, tmp_path, at_any_size):
@@ -87,7 +88,7 @@ def test_signatures_connect_exactly_what_comparing_all_pairs_would(spark, tmp_pa
 
 def test_people_known_by_their_numbers_are_found_again_without_them(spark, large_sample):
     master = {key: master_id for key, master_id, _ in rows_of(run_sql(specification("identity_groups"), large_sample))}
-    hidden = Extract(spark, large_sample).read(PATIENTS).withColumns(dict.fromkeys(["ssn", "drivers", "passport"], F.lit(None)))
+    hidden = Extract(spark, large_sample).read(PATIENTS).drop("ssn", "drivers", "passport")
     pairs = rows_of(similar_ids(hidden).select("patient_id", "matched_id"))
 
     right = [(one, other) for one, other in pairs if master[one] == master[other]]

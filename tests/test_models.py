@@ -23,7 +23,8 @@ def as_pandas(rows, index: str) -> pd.DataFrame:
 
 
 def with_other_encounters(folder: str, copy: Path, change) -> str:
-    patients, encounters = (pq.read_table(f"{folder}/raw_{name}.parquet").to_pylist() for name in ("patients", "encounters"))
+    patients = pq.read_table(f"{folder}/raw_patients.parquet").to_pylist()
+    encounters = pq.read_table(f"{folder}/raw_encounters.parquet").to_pylist()
     return write_extract(copy, patients=patients, encounters=change(encounters))
 
 
@@ -43,7 +44,9 @@ def test_amounts_of_scored_encounters_do_not_move_the_predictions(spark, small_s
     def inflated(encounters):
         amounts = ("base_encounter_cost", "total_claim_cost", "payer_coverage")
         return [
-            row | {name: 7 * row[name] for name in amounts if row[name] and row["start_ts"] and row["start_ts"] >= RECENT}
+            row | {name: 7 * row[name] for name in amounts if row[name]}
+            if row["start_ts"] and row["start_ts"] >= RECENT
+            else row
             for row in encounters
         ]
 
@@ -80,7 +83,8 @@ def test_risks_do_not_depend_on_what_happens_after_the_discharge(spark, sample,
 
     def with_everyone_admitted(encounters):
         stay = {"encounterclass": "inpatient", "start_ts": day, "stop_ts": day}
-        return encounters + [{**stay, "id": f"new {key}", "patient": key} for key in {row["patient"] for row in encounters}]
+        patients = {row["patient"] for row in encounters}
+        return encounters + [{**stay, "id": f"new {key}", "patient": key} for key in patients]
 
     stays = run_sql(specification("inpatient_stays"), sample).to_pandas()
     ended = stays.encounter_id[stays.discharged.between(RECENT, day)]
@@ -103,14 +107,16 @@ def test_risk_with_next_to_nothing_to_learn_from(spark, tmp_path, days):
         {"id": day, "patient": "p1", "encounterclass": "inpatient", "start_ts": at(day), "stop_ts": at(day)}
         for day in [*days, "2024-06-01"]
     ]
-    [(_, readmitted, risk)] = rows_of(readmission_risks(spark, write_extract(tmp_path, patients=[{"id": "p1"}], encounters=stays)))
+    folder = write_extract(tmp_path, patients=[{"id": "p1"}], encounters=stays)
+    [(_, readmitted, risk)] = rows_of(readmission_risks(spark, folder))
     assert not readmitted
     assert 0 < risk < 1
 
 
 def test_segments_are_tight_and_numbered_by_use_of_care(spark, sample):
     segmented = usage_segments(spark, sample)
-    assert_same_table(segmented.drop("segment"), run_sql(specification("patient_summary"), sample).select(["patient_id", *USAGE]))
+    counts = run_sql(specification("patient_summary"), sample).select(["patient_id", *USAGE])
+    assert_same_table(segmented.drop("segment"), counts)
 
     patients = as_pandas(segmented, "patient_id")
     points = np.log1p(patients[list(USAGE)].to_numpy())

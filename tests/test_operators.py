@@ -73,7 +73,7 @@ def test_the_latest_version_is_the_greatest_with_nulls_lowest(spark, at_any_size
     rows = spark.createDataFrame(versions, "key string, first int, second string")
 
     assert rows_of(latest(rows, ["key"], ["first", "second"])) == winners
-    assert rows_of(latest(rows, ["key"], ["first", "second"], ["second"])) == [(key, second) for key, _, second in winners]
+    assert rows_of(latest(rows, ["key"], ["first", "second"], keep=["second"])) == [row[::2] for row in winners]
     marked = mark_latest(rows, ["key"], ["first", "second"], "wins")
     assert rows_of(marked.where("wins").drop("wins")) == winners
     assert_same_table(marked.drop("wins"), rows)
@@ -95,7 +95,8 @@ def test_dense_keys_refuse_to_overflow(spark):
 @pytest.mark.parametrize("later", [False, True])
 def test_events_strictly_before_or_after_each_row(spark, at_any_size, chance, later):
     def timed(count: int) -> list[tuple]:
-        return [(key, at("1969-12-25") + timedelta(hours=6 * chance.randrange(60))) for key in skewed_keys(chance, count)]
+        keys = skewed_keys(chance, count)
+        return [(key, at("1969-12-25") + timedelta(hours=6 * chance.randrange(60))) for key in keys]
 
     marks, events = timed(120), [(*event, size := chance.randrange(9), size) for event in timed(120)]
     expected = []
@@ -124,7 +125,7 @@ def test_periods_merge_where_they_overlap_or_touch(spark, at_any_size, chance):
 
     rows = spark.createDataFrame(periods, "key string, start timestamp, stop timestamp").withColumn("parts", F.lit(1))
     found = merge_periods(rows, ["key"], "start", "stop", ["parts"], find_hot_keys(rows, ["key"]))
-    assert rows_of(found) == [(key, start, None if stop == never else stop, parts) for key, start, stop, parts in merged]
+    assert rows_of(found) == [(*begun, None if stop == never else stop, parts) for *begun, stop, parts in merged]
 
 
 def test_a_group_is_linked_through_its_smallest_node(spark, at_any_size):

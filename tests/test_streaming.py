@@ -62,7 +62,8 @@ def test_daily_counts_survive_stops(spark, lake, odd_rows, file_by_file, at_any_
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(keep_silver_encounters, "slv_encounters"), (keep_daily_observation_counts, "daily_observation_counts")]
+    ("job", "name"),
+    [(keep_silver_encounters, "slv_encounters"), (keep_daily_observation_counts, "daily_observation_counts")],
 )
 def test_a_micro_batch_that_was_stored_but_not_acknowledged_counts_once(
     spark, lake, odd_rows, file_by_file, monkeypatch, job, name

@@ -57,7 +57,8 @@ def similar_ids(bronze: DataFrame) -> DataFrame:
     # Few records agree with another id in two parts, and only those need signatures.
     agreeing = with_smallest_peer(_split_into_parts(bronze), ["agreed"], "id")
     candidates = materialize(agreeing.drop("smallest").distinct(), "candidates")
-    signatures = candidates.select(F.struct("id", "profile").alias("record"), F.explode(_signatures()).alias("signature"))
+    record = F.struct("id", "profile").alias("record")
+    signatures = candidates.select(record, F.explode(_signatures()).alias("signature"))
     links = with_smallest_peer(signatures, ["signature"], "record").selectExpr(
         "record.id AS patient_id", "smallest.id AS matched_id", "record.profile", "smallest.profile AS matched_profile"
     )
@@ -92,7 +93,9 @@ def _split_into_parts(bronze: DataFrame) -> DataFrame:
         _date_text(year, F.least(month, day), F.greatest(month, day)),
         F.col("place"),
     ]
-    profiles = people.select("id", F.array(*parts).alias("parts"), F.posexplode(F.array(*in_order)).alias("at", "in_order"))
+    profiles = people.select(
+        "id", F.array(*parts).alias("parts"), F.posexplode(F.array(*in_order)).alias("at", "in_order")
+    )
     return profiles.selectExpr(
         "id",
         "array_join(parts, '|') AS profile",

@@ -73,7 +73,9 @@ def merge_versions(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: D
     return _version_changes(feed, judged, F.when(F.col("known"), ADDED).otherwise(HELD))
 
 
-def merge_rows(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame, newcomers: DataFrame) -> DataFrame:
+def merge_rows(
+    feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame, newcomers: DataFrame
+) -> DataFrame:
     """Add the rows of a feed without versions, and release the held rows of the `newcomers` among the patients."""
     rows = complete_rows(feed, bronze).select(*standardized(feed), "_batch_id")
     arrived = with_match_flag(rows, patient_ids, "patient_id", "known")

@@ -88,7 +88,7 @@ def _over_earlier_rows(
 
     day = [*keys, "_day"]
     in_days = rows.withColumn("_day", F.when(is_hot, F.floor(position / MICROSECONDS_PER_DAY)).otherwise(0))
-    per_day = in_days.where(is_hot).groupBy(*day).agg(*[how.aggregate(name).alias(name) for name, how in values.items()])
+    per_day = in_days.where(is_hot).groupBy(*day).agg(*_aggregates(values))
     carried = per_day.select(*day, *[value.alias(f"_carried_{name}") for name, value in earlier(keys, "_day").items()])
     completed = {name: running.merge(F.col(name), F.col(f"_carried_{name}")) for name, running in values.items()}
     within_days = in_days.withColumns(earlier(day, position))

@@ -43,11 +43,12 @@ def balance_check(records: Records, rejected: Mapping[Feed, DataFrame]) -> DataF
     """Per feed, by how many rows the kept and the rejected ones together differ from bronze."""
 
     def signed(feed: Feed) -> DataFrame:
-        accounted_for = [records.clean(feed, RULES[feed].identifier), rejected[feed]]
-        return union_all([records.raw(feed).selectExpr("1 AS sign"), *[rows.selectExpr("-1 AS sign") for rows in accounted_for]])
+        kept = records.clean(feed, RULES[feed].identifier)
+        signs = [(records.raw(feed), 1), (kept, -1), (rejected[feed], -1)]
+        return union_all(rows.select(F.lit(sign).alias("sign")) for rows, sign in signs)
 
-    rows = labelled({feed.name: signed(feed) for feed in rejected})
-    return labelled({"unaccounted_rows": rows.groupBy("table_name").agg(F.abs(F.sum("sign")).alias("violations"))}, "check")
+    per_feed = labelled({feed.name: signed(feed) for feed in rejected}).groupBy("table_name")
+    return labelled({"unaccounted_rows": per_feed.agg(F.abs(F.sum("sign")).alias("violations"))}, "check")
 
 
 def _in_short(feed: Feed, rejected: DataFrame) -> DataFrame:

@@ -31,9 +31,11 @@ def cost_breakdown(spark: SparkSession, source: Readable) -> DataFrame:
     items = union_all(
         records.unchecked(feed, *key, price).toDF(*key, part) for part, (feed, price) in ITEM_COSTS.items()
     )
-    totals = items.groupBy(*key).agg(*[money.total(part).alias(part) for part in ITEM_COSTS], F.count("*").alias("items"))
+    costs = [money.total(part).alias(part) for part in ITEM_COSTS]
+    totals = items.groupBy(*key).agg(*costs, F.count("*").alias("items"))
     encounters = records.clean(ENCOUNTERS, *key, "total_claim_cost")
-    return encounters.join(totals, key, "left").withColumns({name: F.zeroifnull(name) for name in [*ITEM_COSTS, "items"]})
+    zeros = {name: F.zeroifnull(name) for name in [*ITEM_COSTS, "items"]}
+    return encounters.join(totals, key, "left").withColumns(zeros)
 
 
 def cost_cube(spark: SparkSession, source: Readable) -> DataFrame:

@@ -59,7 +59,8 @@ def early_rows(spark: SparkSession, source: Readable) -> DataFrame:
     delivered, so it points to senders that are out of step; the second has not healed yet.
     """
     records = open_silver(spark, source)
-    rows = labelled({feed.name: records.raw(feed).selectExpr("patient", "_batch_id AS batch_id") for feed in CHILD_FEEDS})
+    columns = ("patient", "_batch_id AS batch_id")
+    rows = labelled({feed.name: records.raw(feed).selectExpr(*columns) for feed in CHILD_FEEDS})
     patients = complete_rows(PATIENTS, records.raw(PATIENTS))
     arrivals = patients.groupBy(F.col("id").alias("patient")).agg(F.min("_batch_id").alias("arrival"))
 

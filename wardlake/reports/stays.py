@@ -19,7 +19,8 @@ def readmissions(spark: SparkSession, source: Readable) -> DataFrame:
     """Every stay with the patient's next admission, and whether that came within 30 days of the discharge."""
     stays = materialize(_stays(open_records(spark, source)), "stays")
     followed = with_readmission(stays, find_hot_keys(stays, ["patient_id"]))
-    return followed.selectExpr("encounter_id", "patient_id", "end_datetime AS discharged", "next_admission", "readmitted")
+    discharged = F.col("end_datetime").alias("discharged")
+    return followed.select("encounter_id", "patient_id", discharged, "next_admission", "readmitted")
 
 
 def daily_census(spark: SparkSession, source: Readable) -> DataFrame:
@@ -46,7 +47,8 @@ def daily_census(spark: SparkSession, source: Readable) -> DataFrame:
         F.when(F.year(discharged) == F.col("year"), discharged).alias("discharges"),
     )
     events = ["entering", "admissions", "discharges"]
-    per_day = days.unpivot("stays", events, "event", "full_date").groupBy("full_date").pivot("event", events).sum("stays")
+    dated_events = days.unpivot("stays", events, "event", "full_date")
+    per_day = dated_events.groupBy("full_date").pivot("event", events).sum("stays")
 
     so_far = Window.partitionBy("year").orderBy("full_date")
     census = F.sum(F.col("entering") - F.col("discharges")).over(so_far) + F.col("discharges")
