@@ -75,6 +75,16 @@ def test_a_missing_feed_or_batch_id_is_an_error(spark, tmp_path):
     (tmp_path / "allergies.csv").write_text(HEADER)
     with pytest.raises(ValueError, match="needs a batch id"):
         files.read(ALLERGIES)
+    with pytest.raises(ValueError, match="needs a batch id"):
+        files.deliveries(ALLERGIES)
+
+
+def test_one_delivery_may_be_a_folder_of_files(spark, tmp_path):
+    (tmp_path / "allergies").mkdir()
+    for patient in ("p1", "p2"):
+        (tmp_path / f"allergies/{patient}.csv").write_text(f"{HEADER}\n,,{patient},,c1,")
+    rows = CsvFiles(spark, str(tmp_path)).read(ALLERGIES, "b1")
+    assert rows_of(rows.select("patient", "_batch_id")) == [("p1", "b1"), ("p2", "b1")]
 
 
 def test_a_folder_is_opened_by_what_it_holds(spark, odd_rows, tmp_path):

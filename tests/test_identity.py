@@ -4,8 +4,6 @@ import random
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import functions as F
-
 from tests.comparing import rows_of, run_sql
 from tests.made_up import write_extract
 from wardlake.identity.documents import identity_groups

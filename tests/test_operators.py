@@ -12,7 +12,7 @@ from tests.comparing import assert_same_table, rows_of
 from tests.made_up import at
 from wardlake.operators.components import connected_components, with_smallest_peer
 from wardlake.operators.cooccurrence import count_together
-from wardlake.operators.joins import fits_broadcast, lookup, rows_with_keys
+from wardlake.operators.joins import fits_broadcast, keep_few, keep_most, lookup
 from wardlake.operators.keys import LARGEST_KEY, with_dense_keys
 from wardlake.operators.skew import find_hot_keys
 from wardlake.operators.timelines import LEAST, SUM, merge_periods, with_events
@@ -62,9 +62,19 @@ def test_no_key_is_hot_in_an_even_table(spark):
     assert find_hot_keys(spark.range(100_000), ["id"]) is None
 
 
-def test_rows_with_keys(spark, at_any_size):
-    table = spark.range(20).selectExpr("id % 10 AS key", "id")
-    assert rows_of(rows_with_keys(table, spark.range(9, 30).toDF("key"), "key")) == [(9, 9), (9, 19)]
+def test_keeping_the_rows_of_some_keys(spark, at_any_size):
+    rows, wanted = spark.range(20).selectExpr("nullif(id % 10, 0) AS key", "id"), spark.range(9, 30).toDF("key")
+    assert rows_of(keep_few(rows, wanted, "key")) == rows_of(keep_most(rows, wanted, "key", rows)) == [(9, 9), (9, 19)]
+
+
+@pytest.mark.parametrize(("first_wanted", "shuffled"), [(3, False), (40_000, True)])
+def test_rows_stay_in_place_while_the_unwanted_keys_are_few(spark, configure, capsys, first_wanted, shuffled):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    rows, wanted = spark.range(50_000).selectExpr("nullif(id, 0) AS key"), spark.range(first_wanted, 60_000).toDF("key")
+    kept = keep_most(rows, wanted, "key", rows)
+    kept.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
+    assert rows_of(kept) == [(key,) for key in range(first_wanted, 50_000)]
 
 
 def test_the_latest_version_is_the_greatest_with_nulls_lowest(spark, at_any_size, chance):

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup, rows_with_keys, with_match_flag
+from wardlake.operators.joins import keep_few, lookup, with_match_flag
 from wardlake.operators.keys import with_dense_keys
 from wardlake.operators.summaries import union_all
 from wardlake.plans.cleansing import (
@@ -20,7 +20,7 @@ from wardlake.plans.cleansing import (
     SILVER,
     cleanse,
     complete_rows,
-    standardized,
+    standardize,
     version_order,
 )
 from wardlake.plans.star import DIM_PATIENT, FACTS
@@ -62,8 +62,8 @@ def merge_versions(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: D
     A latest version with an unknown patient takes the id out of the table.
     """
     copies = _raw_copies(feed)
-    raw = [F.col(origin).alias(copy) for origin, copy in copies.items()]
-    arrived = complete_rows(feed, bronze).select(*standardized(feed), "_batch_id", *raw)
+    rows = complete_rows(feed, bronze).withColumns({copy: F.col(origin) for origin, copy in copies.items()})
+    arrived = standardize(feed, rows, [*RULES[feed].columns, "_batch_id", *copies.values()])
     stored_as = {origin: name for name, origin in RULES[feed].columns.items()} | copies
     pairs = _pair_versions(log, arrived, [stored_as.get(name, name) for name in version_order(feed)])
 
@@ -77,7 +77,7 @@ def merge_rows(
     feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame, newcomers: DataFrame
 ) -> DataFrame:
     """Add the rows of a feed without versions, and release the held rows of the `newcomers` among the patients."""
-    rows = complete_rows(feed, bronze).select(*standardized(feed), "_batch_id")
+    rows = cleanse(feed, bronze, [*RULES[feed].columns, "_batch_id"])
     arrived = with_match_flag(rows, patient_ids, "patient_id", "known")
     released = lookup(log.entries(HELD), newcomers.withColumn("known", F.lit(True)), "patient_id")
     return union_all([arrived, released]).withColumn(CHANGE, F.when(F.col("known"), ADDED).otherwise(HELD))
@@ -110,7 +110,7 @@ def _pair_versions(log: ChangeLog, arrived: DataFrame, order: Sequence[str]) ->
     """For each arrived or held id: its last entry (`old`, `old_change`) and its greatest version (`new`)."""
     (key,) = log.table.key
     touched = arrived.select(key).union(log.entries(HELD).select(key)).distinct()
-    stored = rows_with_keys(log.entries(ADDED, HELD), touched, key)
+    stored = keep_few(log.entries(ADDED, HELD), touched, key)
     version = f"struct({', '.join(dict.fromkeys([*order, *arrived.columns]))})"
     return (
         arrived.unionByName(stored, allowMissingColumns=True)

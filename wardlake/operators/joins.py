@@ -1,8 +1,11 @@
-"""Joining many rows to a table that has one row per key."""
+"""Joining many rows to a table that has one row per key.
+
+Nothing here is broadcast unless its size is within `spark.sql.autoBroadcastJoinThreshold`.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.skew import find_hot_keys, salt, salt_count
@@ -17,11 +20,11 @@ def lookup(
     *,
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to `table`, whose key `on` is unique: inner, left, left_semi or left_anti.
+    """Join `rows`, whose keys may be hot, to `table`, whose keys are not: inner, left, left_semi or left_anti.
 
-    A table within the session's broadcast threshold is broadcast, and `rows` stay where they are.
-    Beyond it both sides are shuffled, and hot keys are salted: their rows are spread over all
-    partitions and their one table row is copied to each.
+    A small table is broadcast, and `rows` stay where they are. Otherwise both sides are shuffled,
+    and hot keys are salted: their rows are spread over all partitions and their table row is copied
+    to each.
 
     Hot keys are found by sampling `rows`. Where `rows` are costly to compute, or a stream, pass
     as `sample` a cheaper table with about the same keys. It affects speed, never the result.
@@ -48,19 +51,36 @@ def with_match_flag(
     return flagged.withColumn(flag, F.isnotnull(flag))
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large, wide table whose `key` is among the distinct `wanted` ones, as few are.
+def keep_most(rows: DataFrame, wanted: DataFrame, key: str, occurring: DataFrame) -> DataFrame:
+    """The wide rows whose `key` is among the distinct `wanted` ones, as nearly all are.
+
+    If the wanted keys are too many to broadcast, the unwanted ones seldom are. Finding them
+    shuffles only distinct keys, and then the rows can stay where they are. `occurring` is a table
+    that is cheap to read and has every key of `rows`.
+    """
+    if fits_broadcast(wanted) or _broadcast_threshold(rows.sparkSession) < 0:
+        return lookup(rows, wanted, key, "left_semi", sample=occurring)
+    unwanted = materialize(occurring.select(key).distinct().join(wanted, key, "left_anti"), "unwanted")
+    return lookup(rows.where(F.isnotnull(key)), unwanted, key, "left_anti", sample=occurring)
+
+
+def keep_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The wide rows whose `key` is among the distinct `wanted` ones, as few are. No key of `rows` is hot.
 
     If the wanted keys are too many to broadcast, they are first narrowed to those that occur,
-    which shuffles only the table's key column. Spark then plans by the real size of what is left.
+    which shuffles only the key column. Spark then plans by the real size of what is left.
     """
     if fits_broadcast(wanted):
-        return table.join(F.broadcast(wanted), key, "left_semi")
-    occurring = materialize(wanted.join(table.select(key), key, "left_semi"), "keys")
-    return table.join(occurring, key, "left_semi")
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    occurring = materialize(wanted.join(rows.select(key), key, "left_semi"), "keys")
+    return rows.join(occurring, key, "left_semi")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`. Runs no job."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether Spark's estimate of the size is within the threshold. Runs no job."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _broadcast_threshold(table.sparkSession)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

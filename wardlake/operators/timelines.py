@@ -47,7 +47,7 @@ def with_events(
     """
     at = [*keys, instant]
     marks = rows.select(*at).unionByName(events.select(*at, *values), allowMissingColumns=True)
-    instants = marks.groupBy(*at).agg(*[running.aggregate(name).alias(name) for name, running in values.items()])
+    instants = marks.groupBy(*at).agg(*_aggregates(values))
     position = -F.unix_micros(instant) if later else F.unix_micros(instant)
     return lookup(rows, _over_earlier_rows(instants, keys, position, values, is_hot), at, "left")
 
@@ -74,6 +74,10 @@ def merge_periods(
     )
 
 
+def _aggregates(values: Mapping[str, Running]) -> list[Column]:
+    return [running.aggregate(name).alias(name) for name, running in values.items()]
+
+
 def _over_earlier_rows(
     rows: DataFrame, keys: Sequence[str], position: Column, values: Mapping[str, Running], is_hot: Column | None
 ) -> DataFrame:

@@ -24,8 +24,8 @@ def latest(
     if not keep:
         return rows.select(*keys).distinct()
     deciding = order[: max(order.index(name) for name in keep) + 1]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*deciding)).alias("_winner"))
-    return winners.select(*keys, *[f"_winner.{name}" for name in keep])
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(deciding)})) AS _winner"))
+    return winners.selectExpr(*keys, *[f"_winner.{name}" for name in keep])
 
 
 def mark_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""What cleansing does to each feed, and the one procedure that applies it.
+"""What cleansing does to each feed.
 
-In this order: drop incomplete rows; keep the latest version of each id; drop rows whose patient is
-unknown; rename columns and standardize text. Choosing the version before checking the patient
-means that an old version never comes back because a correction names an unknown patient.
+In this order: drop incomplete rows; keep the latest version of each id; rename columns and
+standardize text; drop rows whose patient is unknown. Choosing the version before checking the
+patient means that an old version never comes back because a correction names an unknown patient.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,8 +13,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.hashing import FINGERPRINT, fingerprint
 from wardlake.functions.text import is_filled, lower_trimmed, upper_trimmed
-from wardlake.operators.joins import lookup, with_match_flag
+from wardlake.operators.joins import keep_most, lookup, with_match_flag
 from wardlake.operators.versions import latest, mark_latest
 from wardlake.plans.bronze import BRONZE
 from wardlake.sources.feeds import (
@@ -29,6 +30,7 @@ from wardlake.sources.feeds import (
     PROCEDURES,
     Feed,
 )
+from wardlake.storage.scratch import materialize
 from wardlake.storage.tables import Table
 
 
@@ -49,7 +51,7 @@ class Rules:
     versioned: bool = False
     not_null: tuple[str, ...] = ()
     not_blank: tuple[str, ...] = ()
-    text: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
+    text: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
 
 
 LINEAGE = ("_batch_id", "_source_file", "_ingest_timestamp")
@@ -236,43 +238,44 @@ def version_order(feed: Feed) -> list[str]:
     return ["_batch_id", *[name for name in feed.columns if name != "id"]]
 
 
-def cleanse(
-    feed: Feed, bronze: DataFrame, patient_ids: DataFrame | None = None, columns: Sequence[str] = ()
-) -> DataFrame:
-    """The silver rows of a feed, with the given silver columns or all of them.
-
-    Without `patient_ids`, patients are not checked. That is for the patients themselves, and for
-    callers that go on to join with the patients anyway.
-    """
+def cleanse(feed: Feed, bronze: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Apply every rule but the check of the patient. Gives the silver `columns`, by default all of them."""
     rules = RULES[feed]
-    columns = list(columns or rules.columns)
-    rows = complete = complete_rows(feed, bronze)
+    columns = columns or list(rules.columns)
+    rows = complete_rows(feed, bronze)
     if rules.versioned:
-        needed = [rules.columns[name] for name in columns] + ([] if patient_ids is None else ["patient"])
-        rows = latest(rows, ["id"], [*version_order(feed), "_ingest_timestamp", "_source_file"], needed)
-    if patient_ids is not None:
-        rows = of_known_patients(rows, patient_ids, sample=complete)
-    return rows.select(*standardized(feed, columns))
+        order = [*version_order(feed), "_ingest_timestamp", "_source_file"]
+        rows = latest(rows, ["id"], order, keep=[rules.columns[name] for name in columns])
+    return standardize(feed, rows, columns)
 
 
 def complete_rows(feed: Feed, bronze: DataFrame) -> DataFrame:
     return bronze.where(reduce(and_, _requirements(feed).values()))
 
 
-def of_known_patients(rows: DataFrame, patient_ids: DataFrame, sample: DataFrame | None = None) -> DataFrame:
-    """The bronze rows whose `patient` is one of the distinct `patient_ids`."""
-    return lookup(rows, patient_ids.toDF("patient"), "patient", "left_semi", sample=sample)
+def standardize(feed: Feed, bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given silver columns of bronze rows. Any other name is a column that passes unchanged."""
+    rules = RULES[feed]
+    renamed = bronze.selectExpr(*[f"{rules.columns.get(name, name)} AS {name}" for name in columns])
+    return renamed.withColumns({name: rule(name) for name, rule in rules.text.items() if name in columns})
+
 
+def drop_orphans(cleansed: DataFrame, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """Those of the rows `cleansed` from `bronze` whose patient is among the distinct `patient_ids`."""
+    return keep_most(cleansed, patient_ids, "patient_id", occurring=bronze.selectExpr("patient AS patient_id"))
 
-def standardized(feed: Feed, columns: Sequence[str] = ()) -> list[Column]:
-    """Silver columns as expressions over bronze columns."""
-    rules = RULES[feed]
 
-    def expression(name: str) -> Column:
-        value = F.col(rules.columns[name])
-        return (rules.text[name](value) if name in rules.text else value).alias(name)
+def first_deliveries(feed: Feed, bronze: DataFrame) -> DataFrame:
+    """Drop rows that an earlier delivery already brought. Repeats within one delivery stay.
 
-    return [expression(name) for name in columns or rules.columns]
+    Finding the records that were sent again shuffles fingerprints only. They are few, so their
+    stored list is usually small enough to broadcast.
+    """
+    rows = bronze.withColumns(fingerprint(feed.columns))
+    spans = rows.groupBy(*FINGERPRINT).agg(F.min("_batch_id").alias("_first"), F.max("_batch_id").alias("_last"))
+    resent = materialize(spans.where(F.col("_first") < F.col("_last")).drop("_last"), "resent")
+    marked = lookup(rows, resent, FINGERPRINT, "left")
+    return marked.where(F.isnull("_first") | (F.col("_batch_id") == F.col("_first"))).select(*bronze.columns)
 
 
 def rejected_rows(feed: Feed, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def reconcile_facts(lake: Lakehouse) -> DataFrame:
     judged = facts.groupBy("table_name", *key).agg(F.count("*").alias("records")).join(dimension, key, "left")
     counts = [
         judged.withColumn("wrong_keys", F.when(F.isnull("right"), F.col("records"))),
-        row_counts({table.name: silver.clean(feed) for feed, table in FACTS.items()}, "silver_records"),
+        row_counts({table.name: silver.clean(feed, "patient_id") for feed, table in FACTS.items()}, "silver_records"),
     ]
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "silver_records", "wrong_keys")]
     return union_all(counts).groupBy("table_name").agg(*sums)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.operators.versions import latest
-from wardlake.plans.cleansing import RULES, complete_rows, standardized, version_order
+from wardlake.plans.cleansing import RULES, complete_rows, standardize, version_order
 from wardlake.plans.records import Readable, open_records
 from wardlake.sources.feeds import PATIENTS
 from wardlake.storage.lakehouse import Lakehouse, Target
@@ -54,7 +54,7 @@ def detect_changes(spark: SparkSession, source: Readable) -> DataFrame:
 def build_patient_history(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Store a type 2 dimension: a new version whenever a patient's residence or marital status changes."""
     delivered = _per_delivery(spark, source, [RULES[PATIENTS].columns[name] for name in TRACKED])
-    states = delivered.select(*standardized(PATIENTS, ["patient_id", *TRACKED, "_batch_id"]))
+    states = standardize(PATIENTS, delivered, ["patient_id", *TRACKED, "_batch_id"])
     in_order = Window.partitionBy("patient_id").orderBy("_batch_id")
     tracked = F.struct(*TRACKED)
     starts = states.withColumn("same", tracked.eqNullSafe(F.lag(tracked).over(in_order))).where("NOT same")

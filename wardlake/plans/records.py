@@ -29,13 +29,16 @@ class Records(ABC):
     def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         """The bronze rows of one delivery, or of all, with their lineage."""
 
-    @abstractmethod
     def clean(self, feed: Feed, *columns: str) -> DataFrame:
-        """The feed's cleansed rows, with the given silver columns or all of them."""
+        """The given silver columns of the feed's cleansed rows."""
+        if feed == PATIENTS:
+            return self.unchecked(feed, *columns)
+        rows = self.unchecked(feed, *dict.fromkeys(["patient_id", *columns]))
+        return self.of_known_patients(feed, rows).selectExpr(*columns)
 
     @abstractmethod
     def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
-        """Like `clean`, but rows of unknown patients may still be among them.
+        """Like `clean`, but rows of unknown patients may still be among them. By default with all columns.
 
         Aggregate or narrow these rows, and pass what is left to `of_known_patients` or
         `with_attributes`. That makes the join with the patients much smaller.
@@ -78,11 +81,8 @@ class DerivedRecords(Records):
     def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         return self._source.read(feed, batch_id).withColumn("_ingest_timestamp", F.current_timestamp())
 
-    def clean(self, feed: Feed, *columns: str) -> DataFrame:
-        return cleanse(feed, self.raw(feed), None if feed == PATIENTS else self.patient_ids, columns)
-
     def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
-        return cleanse(feed, self.raw(feed), None, columns)
+        return cleanse(feed, self.raw(feed), columns)
 
     def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.patient_ids, "patient_id", "left_semi", sample=self.patient_mentions(feed))
@@ -118,18 +118,15 @@ class StoredRecords(Records):
         table = BRONZE[feed]
         return self._lake.read(table) if batch_id is None else self._lake.read_partition(table, batch_id)
 
-    def clean(self, feed: Feed, *columns: str) -> DataFrame:
-        rows = current_rows(self._lake, self._tables[feed])
-        return rows.select(*columns) if columns else rows
-
     def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
-        return self.clean(feed, *columns)
+        rows = current_rows(self._lake, self._tables[feed])
+        return rows.selectExpr(*columns) if columns else rows
 
     def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
         return rows
 
     def patient_mentions(self, feed: Feed) -> DataFrame:
-        return self.clean(feed, "patient_id")
+        return self.unchecked(feed, "patient_id")
 
     def calendar(self) -> Calendar:
         return Calendar(*self.dim_date().agg(F.min("full_date"), F.max("full_date")).first())

@@ -9,11 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions.hashing import FINGERPRINT, fingerprint
-from wardlake.operators.joins import lookup
 from wardlake.operators.summaries import labelled
 from wardlake.plans.checks import integrity_checks, verify
-from wardlake.plans.cleansing import PROCESSED_AT, RULES, SILVER, cleanse, of_known_patients, standardized
+from wardlake.plans.cleansing import PROCESSED_AT, RULES, SILVER, cleanse, drop_orphans, first_deliveries
 from wardlake.plans.records import Readable, Records, StoredRecords, open_silver
 from wardlake.session import run_for_each, run_together
 from wardlake.sources.feeds import (
@@ -31,7 +29,6 @@ from wardlake.sources.feeds import (
     Feed,
 )
 from wardlake.storage.lakehouse import Lakehouse, Target
-from wardlake.storage.scratch import materialize
 from wardlake.storage.tables import Table
 
 QUALITY_SUMMARY = Table(
@@ -63,42 +60,27 @@ def store_silver_tables(
 ) -> None:
     """Overwrite the patients, and then the child tables, which are validated against them."""
     lake.create_namespaces("silver")
-    patient_ids = _store(lake, PATIENTS, bronze.raw(PATIENTS)).select("patient_id")
+    patient_ids = _store_patients(lake, bronze.raw(PATIENTS)).select("patient_id")
 
-    def store_child(feed: Feed) -> None:
-        rows = bronze.raw(feed)
-        if drop_resent and not RULES[feed].versioned:
-            rows = first_deliveries(feed, rows)
-        _store(lake, feed, rows, patient_ids)
+    def store(feed: Feed) -> None:
+        _store_child(lake, feed, bronze.raw(feed), patient_ids, drop_resent)
 
-    run_for_each(lake.spark, store_child, children)
+    run_for_each(lake.spark, store, children)
 
 
 def quality_summary(silver: Records) -> DataFrame:
     """Per table, how many rows have the id or code that says what they are about, and how many lack it."""
 
     def completeness(feed: Feed) -> DataFrame:
-        total, valid = F.count("*"), F.count(RULES[feed].identifier)
-        return silver.clean(feed).agg(
+        identifier = RULES[feed].identifier
+        total, valid = F.count("*"), F.count(identifier)
+        return silver.clean(feed, identifier).agg(
             total.alias("total_records"), valid.alias("valid_records"), (total - valid).alias("null_records")
         )
 
     return labelled({feed.name: completeness(feed) for feed in FEEDS})
 
 
-def first_deliveries(feed: Feed, bronze: DataFrame) -> DataFrame:
-    """Drop rows that an earlier delivery already brought. Repeats within one delivery stay.
-
-    Finding the records that were sent again shuffles fingerprints only. They are few, so their
-    stored list is usually small enough to broadcast.
-    """
-    rows = bronze.withColumns(fingerprint(feed.columns))
-    spans = rows.groupBy(*FINGERPRINT).agg(F.min("_batch_id").alias("_first"), F.max("_batch_id").alias("_last"))
-    resent = materialize(spans.where(F.col("_first") < F.col("_last")).drop("_last"), "resent")
-    marked = lookup(rows, resent, FINGERPRINT, "left")
-    return marked.where(F.isnull("_first") | (F.col("_batch_id") == F.col("_first"))).select(*bronze.columns)
-
-
 def silver_layer(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Build and check all nine tables. Returns the quality summary."""
     return build_silver(Lakehouse.at(spark, target), open_silver(spark, source))
@@ -113,7 +95,7 @@ def silver_integrity(spark: SparkSession, source: Readable, target: Target = Non
 
 def silver_patients(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """One standardized row per non-blank id. The clock and file columns are stored but not returned."""
-    stored = _store(Lakehouse.at(spark, target), PATIENTS, open_silver(spark, source).raw(PATIENTS))
+    stored = _store_patients(Lakehouse.at(spark, target), open_silver(spark, source).raw(PATIENTS))
     return stored.drop(PROCESSED_AT, "_source_file", "_ingest_timestamp")
 
 
@@ -160,17 +142,22 @@ def silver_careplans(spark: SparkSession, source: Readable, target: Target = Non
 def reload_safe_observations(spark: SparkSession, source: Readable, target: Target = None) -> DataFrame:
     """Silver observations in which a row sent again later counts once, with the delivery of each."""
     records, lake = open_silver(spark, source), Lakehouse.at(spark, target)
-    bronze = records.raw(OBSERVATIONS)
-    rows = of_known_patients(first_deliveries(OBSERVATIONS, bronze), records.patient_ids, sample=bronze)
-    table = SILVER[OBSERVATIONS].extended({"_batch_id": "string"})
-    return lake.overwrite(table, rows.select(*standardized(OBSERVATIONS), "_batch_id"))
+    bronze, table = records.raw(OBSERVATIONS), SILVER[OBSERVATIONS].extended({"_batch_id": "string"})
+    rows = cleanse(OBSERVATIONS, first_deliveries(OBSERVATIONS, bronze), list(table.columns))
+    return lake.overwrite(table, drop_orphans(rows, bronze, records.patient_ids))
 
 
 def _child_table(spark: SparkSession, source: Readable, target: Target, feed: Feed) -> DataFrame:
     records = open_silver(spark, source)
-    return _store(Lakehouse.at(spark, target), feed, records.raw(feed), records.patient_ids)
+    return _store_child(Lakehouse.at(spark, target), feed, records.raw(feed), records.patient_ids)
+
+
+def _store_patients(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+    return lake.overwrite(SILVER[PATIENTS], cleanse(PATIENTS, bronze).withColumn(PROCESSED_AT, F.current_timestamp()))
 
 
-def _store(lake: Lakehouse, feed: Feed, bronze: DataFrame, patient_ids: DataFrame | None = None) -> DataFrame:
-    rows = cleanse(feed, bronze, patient_ids)
-    return lake.overwrite(SILVER[feed], rows.withColumn(PROCESSED_AT, F.current_timestamp()))
+def _store_child(
+    lake: Lakehouse, feed: Feed, bronze: DataFrame, patient_ids: DataFrame, drop_resent: bool = False
+) -> DataFrame:
+    rows = first_deliveries(feed, bronze) if drop_resent and not RULES[feed].versioned else bronze
+    return lake.overwrite(SILVER[feed], drop_orphans(cleanse(feed, rows), bronze, patient_ids))

@@ -47,19 +47,19 @@ def cost_by_type(spark: SparkSession, source: Readable) -> DataFrame:
 
 def top_conditions(spark: SparkSession, source: Readable, top: int = 10) -> DataFrame:
     """The most frequent conditions. Codes that share a description count together."""
-    conditions = open_records(spark, source).clean(CONDITIONS)
+    conditions = open_records(spark, source).clean(CONDITIONS, "condition_description")
     return count_by(conditions, "condition_description", name="condition_count").limit(top)
 
 
 def top_medications(spark: SparkSession, source: Readable, top: int = 10) -> DataFrame:
     """The most often prescribed medications, by description."""
-    medications = open_records(spark, source).clean(MEDICATIONS)
+    medications = open_records(spark, source).clean(MEDICATIONS, "medication_description")
     return count_by(medications, "medication_description", name="prescription_count").limit(top)
 
 
 def top_procedures(spark: SparkSession, source: Readable, top: int = 10) -> DataFrame:
     """The most frequent procedures, by description."""
-    procedures = open_records(spark, source).clean(PROCEDURES)
+    procedures = open_records(spark, source).clean(PROCEDURES, "procedure_description")
     return count_by(procedures, "procedure_description", name="procedure_count").limit(top)
 
 

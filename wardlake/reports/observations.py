@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_year
 from wardlake.functions.parsing import parse
-from wardlake.plans.cleansing import of_known_patients, standardized
+from wardlake.operators.joins import lookup
+from wardlake.plans.cleansing import standardize
 from wardlake.plans.records import Readable, open_records
 from wardlake.sources.feeds import OBSERVATIONS
 
@@ -47,9 +48,9 @@ def latest_results(spark: SparkSession, source: Readable) -> DataFrame:
     newest = results.groupBy("patient", "code").agg(
         F.max(F.struct("date_ts", "_batch_id", "value_text", "units")).alias("result"), F.count("*").alias("records")
     )
-    known = of_known_patients(newest.select("*", "result.*"), records.patient_ids, sample=results)
-    shown = ["patient_id", "observation_code", "observation_datetime", "observation_value", "units"]
-    return known.select(*standardized(OBSERVATIONS, shown), "records")
+    known = lookup(newest, records.patient_ids.toDF("patient"), "patient", "left_semi", sample=results)
+    shown = ["patient_id", "observation_code", "observation_datetime", "observation_value", "units", "records"]
+    return standardize(OBSERVATIONS, known.select("*", "result.*"), shown)
 
 
 def patients_per_observation(spark: SparkSession, source: Readable) -> DataFrame:

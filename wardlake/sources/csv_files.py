@@ -3,9 +3,10 @@
 A source folder holds each feed in one of two ways:
 
     <feed>/batch_id=<id>/*.csv    any number of deliveries, each in any number of files
-    <feed>.csv                    one delivery, whose batch id the caller gives
+    <feed>.csv or <feed>/*.csv    one delivery, whose batch id the caller gives
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +31,12 @@ _LOSSLESS = {
 class CsvFiles:
     """Reads fields by position into the declared types; an empty or unparsable field is null.
 
-    check_header: a file whose header differs from the declared one fails the load, instead of
-                  filling the wrong columns
-    line_breaks:  whether values may hold line breaks, in which case a file cannot be shared among
-                  tasks. If None, a batch read finds out whenever a file exceeds `split_bytes`,
-                  and a stream assumes that they may.
+    check_header:      a file whose header differs from the declared one fails the load, instead of
+                       filling the wrong columns
+    line_breaks:       whether values may hold line breaks, in which case a file cannot be shared
+                       among tasks. If None, a batch read finds out whenever a file exceeds
+                       `split_bytes`, and a stream assumes that they may.
+    bytes_per_trigger: how much a stream takes into one micro-batch; by default all that is new
     """
 
     spark: SparkSession
@@ -42,28 +44,22 @@ class CsvFiles:
     check_header: bool = True
     line_breaks: bool | None = None
     split_bytes: int = 256 * 2**20
-    bytes_per_trigger: int = 64 * 2**30
+    bytes_per_trigger: int = sys.maxsize
 
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
-        path = f"{self.folder}/{feed.name}"
-        if Folder(self.spark, path).exists():
-            rows = self._scan(feed, path, batch_id, partitioned=True)
-        elif not Folder(self.spark, f"{path}.csv").exists():
-            raise FileNotFoundError(f"Neither {path} nor {path}.csv exists")
-        elif batch_id is None:
-            raise ValueError(f"{path}.csv is a single delivery, so it needs a batch id")
-        else:
-            rows = self._scan(feed, f"{path}.csv", None, partitioned=False)
-        return _with_origin(feed, rows, F.col("batch_id") if batch_id is None else F.lit(batch_id))
+        if batch_id and self._is_single_delivery(feed):
+            return _with_origin(feed, self._scan(feed, self._path(feed), None, partitioned=False), F.lit(batch_id))
+        rows = self._scan(feed, self._deliveries_path(feed), batch_id, partitioned=True)
+        return _with_origin(feed, rows, F.col("batch_id"))
 
     def stream(self, feed: Feed) -> DataFrame:
         reader = self.spark.readStream.schema(_schema(feed, partitioned=True))
         reader = reader.options(**self._options(), maxBytesPerTrigger=self.bytes_per_trigger)
-        rows = reader.csv(f"{self.folder}/{feed.name}", multiLine=self.line_breaks is not False)
+        rows = reader.csv(self._deliveries_path(feed), multiLine=self.line_breaks is not False)
         return _with_origin(feed, rows, F.col("batch_id"))
 
     def deliveries(self, *feeds: Feed) -> list[str]:
-        folders = [Folder(self.spark, f"{self.folder}/{feed.name}") for feed in feeds]
+        folders = [Folder(self.spark, self._deliveries_path(feed)) for feed in feeds]
         return sorted({batch_id for folder in folders for batch_id in folder.partitions("batch_id")})
 
     def write(self, feed: Feed, rows: DataFrame, rows_per_file: int = 1_000_000) -> None:
@@ -75,6 +71,21 @@ class CsvFiles:
         writer = named.write.mode("append").partitionBy("batch_id").options(**DIALECT, **_LOSSLESS)
         writer.option("maxRecordsPerFile", rows_per_file).csv(f"{self.folder}/{feed.name}", header=True)
 
+    def _path(self, feed: Feed) -> str:
+        for path in (f"{self.folder}/{feed.name}", f"{self.folder}/{feed.name}.csv"):
+            if Folder(self.spark, path).exists():
+                return path
+        raise FileNotFoundError(f"{self.folder} holds neither {feed.name}/ nor {feed.name}.csv")
+
+    def _deliveries_path(self, feed: Feed) -> str:
+        if self._is_single_delivery(feed):
+            raise ValueError(f"{self._path(feed)} is a single delivery, so it needs a batch id")
+        return self._path(feed)
+
+    def _is_single_delivery(self, feed: Feed) -> bool:
+        names = [name for name in Folder(self.spark, self._path(feed)).names() if not name.startswith(("_", "."))]
+        return bool(names) and not any(name.startswith("batch_id=") for name in names)
+
     def _options(self) -> dict:
         return {**DIALECT, "header": True, "enforceSchema": not self.check_header}
 

@@ -4,6 +4,7 @@ Each holds the feed's columns and the `batch_id` of the delivery that brought th
 can be loaded into bronze, or stand for bronze when a later step runs on its own.
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,11 @@ from wardlake.storage.tables import schema_text
 
 @dataclass(frozen=True)
 class Extract:
+    """`bytes_per_trigger` is how much a stream takes into one micro-batch; by default all that is new."""
+
     spark: SparkSession
     folder: str
-    bytes_per_trigger: int = 64 * 2**30
+    bytes_per_trigger: int = sys.maxsize
 
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         rows = self._scan(feed)
