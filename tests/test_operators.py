@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows_of
 from tests.made_up import at
+from wardlake.operators import sparse_joins
 from wardlake.operators.components import connected_components, with_smallest_peer
 from wardlake.operators.cooccurrence import count_together
-from wardlake.operators.joins import fits_broadcast, keep_few, keep_most, lookup
+from wardlake.operators.joins import fits_broadcast, lookup
 from wardlake.operators.keys import LARGEST_KEY, with_dense_keys
 from wardlake.operators.skew import find_hot_keys
+from wardlake.operators.sparse_joins import flag_missing, keep_few, sparse_lookup
 from wardlake.operators.timelines import LEAST, SUM, merge_periods, with_events
 from wardlake.operators.versions import latest, mark_latest
 
@@ -38,11 +40,14 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, at_any_size, chance, how):
+@pytest.mark.parametrize("join", [lookup, sparse_lookup])
+def test_lookups_equal_a_plain_join(spark, at_any_size, chance, monkeypatch, join, how):
+    # A filter this crowded lets many wrong keys through.
+    monkeypatch.setattr(sparse_joins, "FILTER_WORDS", 1)
     keys = [*skewed_keys(chance, 200), *[None] * 30, *["unknown"] * 30]
     rows = spark.createDataFrame(list(zip(keys, range(len(keys)))), "key string, number int")
     table = spark.range(30).selectExpr("if(id = 0, 'hot', concat('k', id)) AS key", "id AS value")
-    assert_same_table(lookup(rows, table, "key", how), rows.join(table, "key", how))
+    assert_same_table(join(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
 def test_lookup_spreads_exact_copies_of_a_hot_row(spark, configure):
@@ -64,17 +69,14 @@ def test_no_key_is_hot_in_an_even_table(spark):
 
 def test_keeping_the_rows_of_some_keys(spark, at_any_size):
     rows, wanted = spark.range(20).selectExpr("nullif(id % 10, 0) AS key", "id"), spark.range(9, 30).toDF("key")
-    assert rows_of(keep_few(rows, wanted, "key")) == rows_of(keep_most(rows, wanted, "key", rows)) == [(9, 9), (9, 19)]
+    assert rows_of(keep_few(rows, wanted, "key")) == [(9, 9), (9, 19)]
+    flagged = flag_missing(rows, wanted, "key", "missing", rows)
+    assert_same_table(flagged, rows.withColumn("missing", F.expr("id NOT IN (9, 19)")))
 
 
-@pytest.mark.parametrize(("first_wanted", "shuffled"), [(3, False), (40_000, True)])
-def test_rows_stay_in_place_while_the_unwanted_keys_are_few(spark, configure, capsys, first_wanted, shuffled):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
-    rows, wanted = spark.range(50_000).selectExpr("nullif(id, 0) AS key"), spark.range(first_wanted, 60_000).toDF("key")
-    kept = keep_most(rows, wanted, "key", rows)
-    kept.explain()
-    assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
-    assert rows_of(kept) == [(key,) for key in range(first_wanted, 50_000)]
+def test_a_sparse_lookup_shuffles_hardly_more_rows_than_match(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(sparse_joins, "lookup", lambda shuffled, *arguments, **options: shuffled)
+    assert 2_000 <= sparse_lookup(spark.range(200_000), spark.range(0, 10**7, 100), ["id"]).count() <= 2_050
 
 
 def test_the_latest_version_is_the_greatest_with_nulls_lowest(spark, at_any_size, chance):

@@ -26,7 +26,7 @@ def test_no_step_grows_faster_than_the_data_or_runs_in_one_task(spark, odd_rows,
     for step_before in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "Aggregate(keys=[], functions=[partial_" in step_before
     for join in re.findall("BroadcastHashJoin.*", plan):
-        assert "full_date" in join
+        assert re.search(r"\[(full_date|_word)#", join), "only the calendar and Bloom filters have a fixed size"
 
 
 def test_a_ranking_reads_only_its_columns_and_does_not_sort_everything(spark, small_sample, plan_of):

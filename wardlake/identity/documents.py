@@ -1,5 +1,7 @@
 """Ids that are one person for certain, because document numbers connect them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from wardlake.operators.joins import lookup
 from wardlake.plans.cleansing import complete_rows
 from wardlake.plans.records import Readable, Records, open_silver
 from wardlake.sources.feeds import PATIENTS
+from wardlake.storage.scratch import materialize
 
 DOCUMENTS = ("ssn", "drivers", "passport")
+NUMBER = ("document", "number")
 
 
 def identity_groups(spark: SparkSession, source: Readable) -> DataFrame:
@@ -19,7 +23,7 @@ def identity_groups(spark: SparkSession, source: Readable) -> DataFrame:
     Two ids are in one group if they share a document number, directly or through other ids.
     """
     records = open_silver(spark, source)
-    members = linked_ids(document_numbers(records))
+    members = linked_ids(shared_numbers(records))
     groups = members.groupBy("component").agg(F.min("patient_id").alias("master_id"), F.count("*").alias("group_size"))
     return records.patient_ids.join(lookup(members, groups, "component"), "patient_id", "left").select(
         "patient_id",
@@ -28,13 +32,35 @@ def identity_groups(spark: SparkSession, source: Readable) -> DataFrame:
     )
 
 
-def document_numbers(records: Records) -> DataFrame:
-    """`patient_id`, `document` and `number`, for each number in each delivered row."""
+def shared_numbers(records: Records) -> DataFrame:
+    """`patient_id`, `document` and `number` wherever several ids have that number, with the `smallest` of them."""
     patients = complete_rows(PATIENTS, records.raw(PATIENTS)).withColumnRenamed("id", "patient_id")
-    return patients.unpivot("patient_id", DOCUMENTS, "document", "number").where(is_filled("number"))
+    numbers = patients.unpivot("patient_id", DOCUMENTS, *NUMBER).where(is_filled("number"))
+    return with_smallest_peer(numbers, NUMBER, "patient_id")
+
+
+def linked_ids(shared: DataFrame) -> DataFrame:
+    """Each `patient_id` of `shared_numbers`, and the `component` that it forms with others."""
+    return connected_components(shared.select("patient_id", "smallest")).toDF("patient_id", "component")
+
 
+def with_document_links(pairs: DataFrame, ids: Sequence[str], shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """Tell for distinct pairs of `ids` whether the two `share_a_number`, and whether they are `in_one_group`.
 
-def linked_ids(numbers: DataFrame) -> DataFrame:
-    """Each `patient_id` that shares a number with another, and the `component` that they form."""
-    links = with_smallest_peer(numbers, ["document", "number"], "patient_id").select("patient_id", "smallest")
-    return connected_components(links).toDF("patient_id", "component")
+    `shared` and `linked` come from `shared_numbers` and `linked_ids`. A pair tries the numbers of
+    whichever id has fewer, so an id with countless numbers costs nothing more for being in many pairs.
+    """
+    numbers = shared.selectExpr("patient_id AS holder", *NUMBER).distinct()
+    holders = numbers.groupBy("holder").count().join(linked.toDF("holder", "component"), "holder")
+    ends = lookup(pairs.withColumn("holder", F.explode(F.array(*ids))), holders, "holder", "left")
+    end = F.struct("count", "holder", "component")
+    sides = materialize(ends.groupBy(*pairs.columns).agg(F.min(end).alias("fewer"), F.max(end).alias("more")), "sides")
+
+    tried = lookup(sides.withColumn("holder", F.col("fewer.holder")), numbers, "holder")
+    found = lookup(tried.withColumn("holder", F.col("more.holder")), numbers, numbers.columns, "left_semi")
+    sharing = found.select(*ids).distinct().withColumn("shares", F.lit(True))
+    return sides.join(sharing, list(ids), "left").select(
+        *pairs.columns,
+        F.isnotnull("shares").alias("share_a_number"),
+        F.coalesce(F.col("fewer.component") == F.col("more.component"), F.lit(False)).alias("in_one_group"),
+    )

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import folded
-from wardlake.identity.documents import document_numbers, linked_ids
+from wardlake.identity.documents import linked_ids, shared_numbers, with_document_links
 from wardlake.operators.components import with_smallest_peer
-from wardlake.operators.joins import lookup
 from wardlake.plans.cleansing import complete_rows
 from wardlake.plans.records import Readable, open_silver
 from wardlake.session import run_together
@@ -32,20 +31,12 @@ def propose_matches(spark: SparkSession, source: Readable) -> DataFrame:
     similarity connects the two.
     """
     records = open_silver(spark, source)
-    numbers = document_numbers(records)
-    pairs, members = run_together(
-        spark, lambda: materialize(similar_ids(records.raw(PATIENTS)), "pairs"), lambda: linked_ids(numbers)
+    shared = shared_numbers(records)
+    pairs, linked = run_together(
+        spark, lambda: materialize(similar_ids(records.raw(PATIENTS)), "pairs"), lambda: linked_ids(shared)
     )
-
-    offered = lookup(numbers, pairs.select(*PAIR), "patient_id")
-    held = numbers.distinct().withColumnRenamed("patient_id", "matched_id")
-    documented = lookup(offered, held, held.columns, "left_semi").select(*PAIR).distinct()
-    proposals = pairs.join(documented, PAIR, "left_anti")
-
-    with_own = proposals.join(members, "patient_id", "left")
-    with_both = lookup(with_own, members.toDF("matched_id", "matched_component"), "matched_id", "left", sample=pairs)
-    chained = F.coalesce(F.col("component") == F.col("matched_component"), F.lit(False))
-    return with_both.select(*pairs.columns, chained.alias("linked_through_others"))
+    proposals = with_document_links(pairs, PAIR, shared, linked).where(~F.col("share_a_number"))
+    return proposals.select(*pairs.columns, F.col("in_one_group").alias("linked_through_others"))
 
 
 def similar_ids(bronze: DataFrame) -> DataFrame:

@@ -80,10 +80,9 @@ class Increments:
             if feed == PATIENTS:
                 return merging.merge_patients(log, rows)
             known = merging.new_patients(self.silver[PATIENTS], range(delivery.step + 1))
-            if RULES[feed].versioned:
-                return merging.merge_versions(feed, log, rows, known)
             newcomers = merging.new_patients(self.silver[PATIENTS], [delivery.step])
-            return merging.merge_rows(feed, log, rows, known, newcomers)
+            merge = merging.merge_versions if RULES[feed].versioned else merging.merge_rows
+            return merge(feed, log, rows, known, newcomers)
 
         log.apply(delivery.step, changes)
 

@@ -2,7 +2,8 @@
 
 Each function returns the entries for the next step of a `ChangeLog`. Only the new rows and the
 stored versions of their ids are shuffled whole. A row whose patient is unknown is held in the log,
-and enters the table in the step in which the patient arrives.
+and enters the table in the step in which the patient arrives: `patient_ids` are all known patients,
+and `newcomers` those of them that the step before did not know.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,8 +11,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import keep_few, lookup, with_match_flag
+from wardlake.operators.joins import with_match_flag
 from wardlake.operators.keys import with_dense_keys
+from wardlake.operators.sparse_joins import keep_few, sparse_lookup
 from wardlake.operators.summaries import union_all
 from wardlake.plans.cleansing import (
     LINEAGE,
@@ -48,7 +50,8 @@ def gold_log(lake: Lakehouse, feed: Feed) -> ChangeLog:
 def merge_patients(log: ChangeLog, bronze: DataFrame) -> DataFrame:
     """Insert new patients and update known ones. `bronze` holds whole deliveries."""
     arrived = cleanse(PATIENTS, bronze).withColumn(PROCESSED_AT, F.current_timestamp())
-    return _version_changes(PATIENTS, _pair_versions(log, arrived, ["_batch_id"]), F.lit(ADDED))
+    pairs = _pair_versions(log, arrived, touched=arrived, order=["_batch_id"])
+    return _version_changes(PATIENTS, pairs, F.lit(ADDED))
 
 
 def new_patients(log: ChangeLog, steps: Iterable[int]) -> DataFrame:
@@ -56,7 +59,9 @@ def new_patients(log: ChangeLog, steps: Iterable[int]) -> DataFrame:
     return log.entries(ADDED, steps=steps).where(F.col(EFFECT) == INSERTED).select("patient_id")
 
 
-def merge_versions(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:
+def merge_versions(
+    feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame, newcomers: DataFrame
+) -> DataFrame:
     """Keep the latest version of each id, in whatever order and portions the rows arrive.
 
     A latest version with an unknown patient takes the id out of the table.
@@ -65,21 +70,21 @@ def merge_versions(feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: D
     rows = complete_rows(feed, bronze).withColumns({copy: F.col(origin) for origin, copy in copies.items()})
     arrived = standardize(feed, rows, [*RULES[feed].columns, "_batch_id", *copies.values()])
     stored_as = {origin: name for name, origin in RULES[feed].columns.items()} | copies
-    pairs = _pair_versions(log, arrived, [stored_as.get(name, name) for name in version_order(feed)])
+    order = [stored_as.get(name, name) for name in version_order(feed)]
 
-    mentions = arrived.select("patient_id").union(log.entries(HELD).select("patient_id"))
-    pairs = pairs.withColumn("patient_id", F.col("new.patient_id"))
-    judged = with_match_flag(pairs, patient_ids, "patient_id", "known", sample=mentions)
+    touched = union_all([arrived, _waiting_for(newcomers, log)])
+    pairs = _pair_versions(log, arrived, touched, order).withColumn("patient_id", F.col("new.patient_id"))
+    judged = with_match_flag(pairs, patient_ids, "patient_id", "known", sample=touched)
     return _version_changes(feed, judged, F.when(F.col("known"), ADDED).otherwise(HELD))
 
 
 def merge_rows(
     feed: Feed, log: ChangeLog, bronze: DataFrame, patient_ids: DataFrame, newcomers: DataFrame
 ) -> DataFrame:
-    """Add the rows of a feed without versions, and release the held rows of the `newcomers` among the patients."""
+    """Add the rows of a feed without versions."""
     rows = cleanse(feed, bronze, [*RULES[feed].columns, "_batch_id"])
     arrived = with_match_flag(rows, patient_ids, "patient_id", "known")
-    released = lookup(log.entries(HELD), newcomers.withColumn("known", F.lit(True)), "patient_id")
+    released = _waiting_for(newcomers, log).withColumn("known", F.lit(True))
     return union_all([arrived, released]).withColumn(CHANGE, F.when(F.col("known"), ADDED).otherwise(HELD))
 
 
@@ -106,11 +111,14 @@ def _raw_copies(feed: Feed) -> dict[str, str]:
     return {} if feed == PATIENTS else {rules.columns[name]: f"_raw_{name}" for name in rules.text}
 
 
-def _pair_versions(log: ChangeLog, arrived: DataFrame, order: Sequence[str]) -> DataFrame:
-    """For each arrived or held id: its last entry (`old`, `old_change`) and its greatest version (`new`)."""
+def _waiting_for(newcomers: DataFrame, log: ChangeLog) -> DataFrame:
+    return sparse_lookup(log.entries(HELD), newcomers, ["patient_id"], "left_semi")
+
+
+def _pair_versions(log: ChangeLog, arrived: DataFrame, touched: DataFrame, order: Sequence[str]) -> DataFrame:
+    """For each id in `touched`: its last entry (`old`, `old_change`), if any, and its greatest version (`new`)."""
     (key,) = log.table.key
-    touched = arrived.select(key).union(log.entries(HELD).select(key)).distinct()
-    stored = keep_few(log.entries(ADDED, HELD), touched, key)
+    stored = keep_few(log.entries(ADDED, HELD), touched.select(key).distinct(), key)
     version = f"struct({', '.join(dict.fromkeys([*order, *arrived.columns]))})"
     return (
         arrived.unionByName(stored, allowMissingColumns=True)

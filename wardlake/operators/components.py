@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
+from wardlake.operators.sparse_joins import sparse_lookup
 from wardlake.storage.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def with_smallest_peer(rows: DataFrame, keys: Sequence[str], node: str) -> DataF
     """
     groups = rows.groupBy(*keys).agg(F.min(node).alias("smallest"), F.max(node).alias("greatest"))
     shared = materialize(groups.where(F.col("smallest") < F.col("greatest")).drop("greatest"), "shared")
-    return lookup(rows, shared, keys)
+    return sparse_lookup(rows, shared, keys)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

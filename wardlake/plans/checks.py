@@ -1,6 +1,6 @@
 """Integrity checks of the silver tables. Each gives `check`, `table_name` and the number of `violations`."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ def repeated_id_check(silver: Records) -> DataFrame:
 
 def orphan_check(silver: Records) -> DataFrame:
     """Child rows whose patient is not among the silver patients."""
-    counts = count_orphans({feed.name: silver.clean(feed, "patient_id") for feed in CHILD_FEEDS}, silver.patient_ids)
+    per_patient = silver.of_known_patients(count_per_patient(lambda feed: silver.unchecked(feed, "patient_id")))
+    counts = count_orphans(per_patient, silver.patient_ids)
     return labelled({"orphans": counts.select("table_name", F.col("orphans").alias("violations"))}, "check")
 
 
@@ -47,15 +48,17 @@ def verify(checks: DataFrame) -> None:
         raise IntegrityError("; ".join(found))
 
 
-def count_orphans(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> DataFrame:
-    """Per table: its `records`, the `orphans` among them, and the `null_patients` among those.
+def count_per_patient(patients_of: Callable[[Feed], DataFrame]) -> DataFrame:
+    """`rows` per child feed and `patient_id`. After this a hot patient costs one row, and all feeds share one join."""
+    children = labelled({feed.name: patients_of(feed) for feed in CHILD_FEEDS})
+    return children.groupBy("table_name", "patient_id").agg(F.count("*").alias("rows"))
 
-    Each table has the one column `patient_id`. Rows are counted per patient before the join, so a
-    hot patient costs one row, and all tables share one join.
-    """
-    per_patient = labelled(tables).groupBy("table_name", "patient_id").agg(F.count("*").alias("rows"))
+
+def count_orphans(per_patient: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """Per child feed: its `records`, the `orphans` among them, and the `null_patients` among those."""
     matched = per_patient.join(patient_ids.withColumn("known", F.lit(True)), "patient_id", "left")
-    with_empty_tables = union_all([matched, listed(matched.sparkSession, tables).withColumn("rows", F.lit(0))])
+    every_table = listed(matched.sparkSession, [feed.name for feed in CHILD_FEEDS])
+    with_empty_tables = union_all([matched, every_table.withColumn("rows", F.lit(0))])
     return with_empty_tables.groupBy("table_name").agg(
         F.sum("rows").alias("records"),
         F.sum(F.when(F.isnull("known"), F.col("rows")).otherwise(0)).alias("orphans"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.hashing import FINGERPRINT, fingerprint
 from wardlake.functions.text import is_filled, lower_trimmed, upper_trimmed
-from wardlake.operators.joins import keep_most, lookup, with_match_flag
+from wardlake.operators.sparse_joins import flag_missing, sparse_lookup
 from wardlake.operators.versions import latest, mark_latest
 from wardlake.plans.bronze import BRONZE
 from wardlake.sources.feeds import (
@@ -262,19 +262,20 @@ def standardize(feed: Feed, bronze: DataFrame, columns: Sequence[str]) -> DataFr
 
 def drop_orphans(cleansed: DataFrame, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:
     """Those of the rows `cleansed` from `bronze` whose patient is among the distinct `patient_ids`."""
-    return keep_most(cleansed, patient_ids, "patient_id", occurring=bronze.selectExpr("patient AS patient_id"))
+    mentions = bronze.selectExpr("patient AS patient_id")
+    flagged = flag_missing(cleansed, patient_ids, "patient_id", "_unknown", occurring=mentions)
+    return flagged.where(~F.col("_unknown")).drop("_unknown")
 
 
 def first_deliveries(feed: Feed, bronze: DataFrame) -> DataFrame:
     """Drop rows that an earlier delivery already brought. Repeats within one delivery stay.
 
-    Finding the records that were sent again shuffles fingerprints only. They are few, so their
-    stored list is usually small enough to broadcast.
+    Finding the records that were sent again shuffles fingerprints only.
     """
     rows = bronze.withColumns(fingerprint(feed.columns))
     spans = rows.groupBy(*FINGERPRINT).agg(F.min("_batch_id").alias("_first"), F.max("_batch_id").alias("_last"))
     resent = materialize(spans.where(F.col("_first") < F.col("_last")).drop("_last"), "resent")
-    marked = lookup(rows, resent, FINGERPRINT, "left")
+    marked = sparse_lookup(rows, resent, FINGERPRINT, "left")
     return marked.where(F.isnull("_first") | (F.col("_batch_id") == F.col("_first"))).select(*bronze.columns)
 
 
@@ -286,8 +287,8 @@ def rejected_rows(feed: Feed, bronze: DataFrame, patient_ids: DataFrame) -> Data
         rows = mark_latest(rows, ["id", "_defect"], version_order(feed), "_is_latest")
         reasons.append(F.when(~F.col("_is_latest"), "superseded"))
     if feed != PATIENTS:
-        rows = with_match_flag(rows, patient_ids, "patient", "_known", sample=bronze)
-        reasons.append(F.when(~F.col("_known"), "unknown_patient"))
+        rows = flag_missing(rows, patient_ids.toDF("patient"), "patient", "_unknown", occurring=bronze)
+        reasons.append(F.when(F.col("_unknown"), "unknown_patient"))
     return rows.select(*bronze.columns, F.coalesce(*reasons).alias("reason")).where(F.isnotnull("reason"))
 
 

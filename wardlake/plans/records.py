@@ -34,7 +34,7 @@ class Records(ABC):
         if feed == PATIENTS:
             return self.unchecked(feed, *columns)
         rows = self.unchecked(feed, *dict.fromkeys(["patient_id", *columns]))
-        return self.of_known_patients(feed, rows).selectExpr(*columns)
+        return self.of_known_patients(rows, feed).selectExpr(*columns)
 
     @abstractmethod
     def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
@@ -45,8 +45,11 @@ class Records(ABC):
         """
 
     @abstractmethod
-    def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Those of `rows`, which come from the `unchecked` feed, whose `patient_id` is known."""
+    def of_known_patients(self, rows: DataFrame, skewed_like: Feed | None = None) -> DataFrame:
+        """Those of `rows`, which come from `unchecked` ones, whose `patient_id` is known.
+
+        Name the feed whose hot patients may still be hot in `rows`; none if each patient has only a few.
+        """
 
     @abstractmethod
     def patient_mentions(self, feed: Feed) -> DataFrame:
@@ -84,8 +87,10 @@ class DerivedRecords(Records):
     def unchecked(self, feed: Feed, *columns: str) -> DataFrame:
         return cleanse(feed, self.raw(feed), columns)
 
-    def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.patient_ids, "patient_id", "left_semi", sample=self.patient_mentions(feed))
+    def of_known_patients(self, rows: DataFrame, skewed_like: Feed | None = None) -> DataFrame:
+        if skewed_like is None:
+            return rows.join(self.patient_ids, "patient_id")
+        return lookup(rows, self.patient_ids, "patient_id", "left_semi", sample=self.patient_mentions(skewed_like))
 
     def patient_mentions(self, feed: Feed) -> DataFrame:
         return self._source.read(feed).selectExpr("patient AS patient_id")
@@ -122,7 +127,7 @@ class StoredRecords(Records):
         rows = current_rows(self._lake, self._tables[feed])
         return rows.selectExpr(*columns) if columns else rows
 
-    def of_known_patients(self, feed: Feed, rows: DataFrame) -> DataFrame:
+    def of_known_patients(self, rows: DataFrame, skewed_like: Feed | None = None) -> DataFrame:
         return rows
 
     def patient_mentions(self, feed: Feed) -> DataFrame:

@@ -24,7 +24,7 @@ def value_statistics(spark: SparkSession, source: Readable) -> DataFrame:
     number = parse(F.trim("observation_value"), "double").alias("number")
     numbers = records.unchecked(OBSERVATIONS).select("patient_id", "observation_code", "units", number)
     return (
-        records.of_known_patients(OBSERVATIONS, numbers)
+        records.of_known_patients(numbers, OBSERVATIONS)
         .groupBy("observation_code", "units")
         .agg(
             F.count("*").alias("records"),
@@ -63,7 +63,7 @@ def patients_per_observation(spark: SparkSession, source: Readable) -> DataFrame
     dated = records.unchecked(OBSERVATIONS).where(records.calendar().covers("observation_datetime"))
     sightings = dated.select("patient_id", "observation_code", utc_year("observation_datetime").alias("year"))
     return (
-        records.of_known_patients(OBSERVATIONS, sightings)
+        records.of_known_patients(sightings, OBSERVATIONS)
         .groupBy("observation_code", "year")
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("patient_id", SKETCH_BITS).alias("patients"))
         .groupingSets([("observation_code", "year"), ("observation_code",)], "observation_code", "year")

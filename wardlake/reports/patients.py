@@ -56,7 +56,7 @@ def medication_episodes(spark: SparkSession, source: Readable) -> DataFrame:
     )
     is_hot = find_hot_keys(periods, keys)
     episodes = merge_periods(periods, keys, "episode_start", "episode_end", ["prescriptions", "total_cost"], is_hot)
-    return records.of_known_patients(MEDICATIONS, episodes).withColumn("total_cost", money.cents("total_cost"))
+    return records.of_known_patients(episodes, MEDICATIONS).withColumn("total_cost", money.cents("total_cost"))
 
 
 def _marked_rows(records: Records, feeds: Sequence[Feed], *encounter_columns: str) -> DataFrame:

@@ -36,7 +36,7 @@ def condition_pairs(spark: SparkSession, source: Readable) -> DataFrame:
     The lift is 1 if the two occur together as often as chance would have it.
     """
     records = open_records(spark, source)
-    diagnosed = records.of_known_patients(CONDITIONS, records.unchecked(CONDITIONS, "patient_id", "condition_code"))
+    diagnosed = records.of_known_patients(records.unchecked(CONDITIONS, "patient_id", "condition_code"), CONDITIONS)
     counts = count_together(diagnosed, "patient_id", "condition_code").toDF("code_a", "code_b", "patients")
     counts, population = run_together(spark, lambda: materialize(counts, "pairs"), records.patient_ids.count)
 

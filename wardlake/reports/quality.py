@@ -10,7 +10,7 @@ from wardlake.functions.dates import utc_date
 from wardlake.functions.hashing import FINGERPRINT, fingerprint
 from wardlake.operators.joins import lookup
 from wardlake.operators.summaries import labelled
-from wardlake.plans.checks import count_orphans, findings, orphan_check, repeated_id_check
+from wardlake.plans.checks import count_orphans, count_per_patient, findings, orphan_check, repeated_id_check
 from wardlake.plans.cleansing import VERSIONED_FEEDS, complete_rows
 from wardlake.plans.records import Readable, open_records, open_silver
 from wardlake.plans.star import FACTS
@@ -48,8 +48,8 @@ def orphan_counts(spark: SparkSession, source: Readable) -> DataFrame:
     """
     records = open_silver(spark, source)
     _warn_about(orphan_check(records))
-    patients = {feed.name: records.raw(feed).select(F.col("patient").alias("patient_id")) for feed in CHILD_FEEDS}
-    return count_orphans(patients, records.patient_ids)
+    counts = count_per_patient(lambda feed: records.raw(feed).selectExpr("patient AS patient_id"))
+    return count_orphans(counts, records.patient_ids)
 
 
 def early_rows(spark: SparkSession, source: Readable) -> DataFrame:
@@ -123,7 +123,7 @@ def encounter_links(spark: SparkSession, source: Readable) -> DataFrame:
         .groupBy("table_name", status.alias("status"), "patient_id")
         .agg(F.sum("records").alias("records"))
     )
-    known = per_patient.join(records.patient_ids, "patient_id")
+    known = records.of_known_patients(per_patient)
     return known.groupBy("table_name", "status").agg(F.sum("records").alias("records"))
 
 

@@ -77,4 +77,4 @@ def with_readmission(stays: DataFrame, is_hot: Column | None) -> DataFrame:
 
 def _stays(records: Records) -> DataFrame:
     encounters = records.unchecked(ENCOUNTERS, *STAY_COLUMNS, "encounter_class")
-    return records.of_known_patients(ENCOUNTERS, encounters.where(is_stay()).select(*STAY_COLUMNS))
+    return records.of_known_patients(encounters.where(is_stay()).select(*STAY_COLUMNS), ENCOUNTERS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import parse
 from wardlake.functions.text import is_filled
-from wardlake.operators.joins import lookup
+from wardlake.operators.sparse_joins import sparse_lookup
 from wardlake.sources.csv_files import DIALECT
 from wardlake.sources.feeds import Feed
 from wardlake.storage.tables import schema_text
@@ -51,7 +51,7 @@ def malformed_lines(feed: Feed, lines: DataFrame) -> DataFrame:
 def _data_lines(feed: Feed, lines: DataFrame) -> DataFrame:
     filled = lines.where((F.col("feed") == feed.name) & is_filled("line_text"))
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return lookup(filled, headers, ["file_name", "line_no"], "left_anti")
+    return sparse_lookup(filled, headers, ["file_name", "line_no"], "left_anti")
 
 
 def _with_fields(feed: Feed, lines: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def _merge_stream(
     patient_ids = materialize(open_silver(spark, patients or source).patient_ids, "patients")
 
     def merge(rows: DataFrame, step: int) -> None:
-        silver.apply(step, lambda: merge_versions(ENCOUNTERS, silver, rows, patient_ids))
+        # Any patient may be new since the last run. For a versioned feed, naming too many does no harm.
+        silver.apply(step, lambda: merge_versions(ENCOUNTERS, silver, rows, patient_ids, newcomers=patient_ids))
         after_batch()
 
     follow(open_source(spark, source).stream(ENCOUNTERS), silver, merge, every)
