@@ -1,12 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.made_up import write_extract, write_odd_extract
-from wardlake.operators import skew
+from tests.settings import changed_settings, large_table_paths
 from wardlake.session import create_session
 from wardlake.storage.lakehouse import Lakehouse
 
@@ -32,34 +33,14 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change settings of the session for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch) -> None:
-    """Send small tables down the paths of large ones: no broadcasts, several partitions, and hot keys.
-
-    The time zone is not UTC either, which must make no difference.
-    """
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        }
-    )
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
+def as_if_large(spark) -> Iterator[None]:
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

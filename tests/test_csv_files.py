@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table, rows_of
+from tests.comparing import assert_as_specified, assert_same_table, rows_of
 from tests.made_up import BATCH_IDS, at
+from tests.specified import JOBS
 from wardlake.sources.csv_files import CsvFiles
 from wardlake.sources.deliveries import open_source
 from wardlake.sources.extracts import Extract
-from wardlake.sources.feeds import ALLERGIES, FEEDS, IMMUNIZATIONS
+from wardlake.sources.feeds import ALLERGIES, CONDITIONS, ENCOUNTERS, FEEDS, IMMUNIZATIONS, PATIENTS
 
 HEADER = "START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION"
 
@@ -87,6 +88,13 @@ def test_one_delivery_may_be_a_folder_of_files(spark, tmp_path):
     assert rows_of(rows.select("patient", "_batch_id")) == [("p1", "b1"), ("p2", "b1")]
 
 
+@pytest.mark.parametrize("name", ["cost_by_type", "most_frequent_conditions", "slv_patients", "encounter_upserts"])
+def test_jobs_and_reports_run_straight_from_csv_deliveries(spark, small_sample, tmp_path, name):
+    for feed in (PATIENTS, ENCOUNTERS, CONDITIONS):
+        CsvFiles(spark, str(tmp_path)).write(feed, Extract(spark, small_sample).read(feed))
+    assert_as_specified(JOBS[name](spark, str(tmp_path)), name, small_sample)
+
+
 def test_a_folder_is_opened_by_what_it_holds(spark, odd_rows, tmp_path):
     assert isinstance(open_source(spark, odd_rows), Extract)
     assert isinstance(open_source(spark, str(tmp_path)), CsvFiles)

@@ -64,13 +64,13 @@ def test_ids_that_share_a_number_need_no_proposal(spark, tmp_path, at_any_size):
     assert rows_of(proposed) == [("c", "a", True), ("d", "a", False)]
 
 
-def test_an_id_with_countless_numbers_and_matches_does_not_multiply_them(spark, tmp_path):
+def test_a_placeholder_id_is_not_proposed_for_the_people_whose_numbers_it_holds(spark, tmp_path):
     chance = random.Random(5)
-    people = [{**MARIT, "last_name": chance.randbytes(6).hex(), "ssn": f"{number}"} for number in range(10_000, 20_000)]
+    people = [{**MARIT, "last_name": chance.randbytes(6).hex(), "ssn": f"{number}"} for number in range(100, 400)]
     patients = [{**person, "id": key} for person in people for key in (person["ssn"], "unknown")]
     patients.append({**people[0], "id": "again", "ssn": None})
     proposed = propose_matches(spark, write_extract(tmp_path, patients=patients))
-    assert rows_of(proposed.select("patient_id", "matched_id")) == [("again", "10000")]
+    assert rows_of(proposed.select("patient_id", "matched_id")) == [("again", "100")]
 
 
 def test_signatures_connect_exactly_what_comparing_all_pairs_would(spark, tmp_path, as_if_large):

@@ -1,5 +1,8 @@
 """The odd rows lie shuffled in three files, so a stream that takes one at a time sees versions out of order."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_as_specified, assert_same_table, rows_of
@@ -85,6 +88,26 @@ def test_a_held_encounter_enters_once_its_patient_is_known(spark, lake, tmp_path
     assert rows_of(keep_silver_encounters(spark, folder, lake).select("encounter_id")) == [("early",), ("next",)]
 
 
+def test_a_stream_that_keeps_running_takes_files_as_they_land(spark, lake, tmp_path):
+    folder = write_extract(tmp_path / "source", patients=[{"id": "p1"}], encounters=[{"id": "e1", "patient": "p1"}])
+    write_extract(tmp_path / "later", encounters=[{"id": "e2", "patient": "p1"}])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(keep_silver_encounters, spark, folder, lake, every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                landed = tmp_path / "source/raw_encounters.parquet/landed.parquet"
+                landed.hardlink_to(tmp_path / "later/raw_encounters.parquet/part-0.parquet")
+                query.processAllAvailable()
+                # The call before may have been answered by a look at the folder that was already under way.
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(job.result().select("encounter_id")) == [("e1",), ("e2",)]
+
+
 def test_a_table_is_not_continued_without_its_checkpoint(spark, lake, odd_rows):
     log = silver_log(lake, ENCOUNTERS, Keeper.STREAMS)
     log.apply(0, lambda: log.entries(ADDED))
