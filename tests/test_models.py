@@ -1,6 +1,8 @@
 """Accuracy on held-out encounters, no use of the future, and behaviour with little or odd data."""
 
 import math
+import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,8 @@ from wardlake.specifications import specification, with_dependencies
 
 RECENT = at("2024-01-01")
 
+CLASSES = "inpatient ambulatory wellness outpatient urgentcare emergency virtual home snf hospice".split()
+
 
 def as_pandas(rows, index: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().set_index(index).sort_index()
@@ -28,6 +32,37 @@ def with_other_encounters(folder: str, copy: Path, change) -> str:
     return write_extract(copy, patients=patients, encounters=change(encounters))
 
 
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory) -> str:
+    """Cost follows class and length, only the old are readmitted, and some rows have absurd values."""
+    chance = random.Random(1)
+    patients, encounters = [], []
+    for number in range(1_200):
+        is_old, start = number % 2 == 0, at("2019-01-01") + timedelta(days=2 * number)
+        patients.append({"id": f"p{number}", "birthdate": date(1940 if is_old else 1995, 1, 1)})
+        for visit, kind in enumerate([chance.choice(CLASSES[1:]), *["inpatient"] * (1 + is_old)]):
+            begun, hours = start + timedelta(days=10 * visit), chance.randrange(1, 100)
+            cost = 50.0 * 2 ** CLASSES.index(kind) * math.sqrt(1 + hours)
+            times = {"start_ts": begun, "stop_ts": begun + timedelta(hours=hours)}
+            keys = {"id": f"{number}/{visit}", "patient": f"p{number}"}
+            encounters.append({**keys, **times, "encounterclass": kind, "total_claim_cost": cost})
+    for row in chance.sample(encounters, 12):
+        row |= chance.choice([{"stop_ts": None}, {"stop_ts": at("2099-12-31")}, {"total_claim_cost": 2e7}])
+    patients[0]["birthdate"], patients[-1]["birthdate"] = None, date(1, 1, 1)
+    return write_extract(tmp_path_factory.mktemp("planted"), patients=patients, encounters=encounters)
+
+
+def test_a_planted_price_list_is_recovered_for_every_class(spark, planted):
+    scored = as_pandas(expected_costs(spark, planted), "encounter_id")
+    assert (scored.predicted_cost / scored.total_claim_cost).between(0.8, 1.25).mean() >= 0.95
+
+
+def test_a_planted_risk_of_age_is_recovered(spark, planted):
+    first_stays = as_pandas(readmission_risks(spark, planted).where("encounter_id LIKE '%/1'"), "encounter_id")
+    risks = first_stays.groupby("readmitted").risk
+    assert risks.quantile(0.05)[True] > risks.quantile(0.95)[False]
+
+
 def test_expected_costs_beat_the_median_of_the_class(spark, sample):
     claims = run_sql(specification("slv_encounters"), sample).to_pandas().query("total_claim_cost > 0")
     claims = claims.fillna({"encounter_class": "none"}).set_index("encounter_id")
@@ -127,6 +162,13 @@ def test_segments_are_tight_and_numbered_by_use_of_care(spark, sample):
     assert (np.diff(means.sum(axis=1)) > 0).all()
 
 
+def test_odd_patients_all_get_a_segment(spark, odd_rows, as_if_large):
+    segmented = usage_segments(spark, odd_rows)
+    counts = run_sql(specification("patient_summary"), odd_rows).select(["patient_id", *USAGE])
+    assert_same_table(segmented.drop("segment"), counts)
+    assert rows_of(segmented.select("segment").distinct()) == [(segment,) for segment in range(5)]
+
+
 def test_patients_who_hardly_differ_fall_into_fewer_segments(spark, tmp_path):
     conditions = [{"patient": "c", "code": "flu"}, {"patient": "b"}, {"patient": "nobody", "code": "flu"}]
     folder = write_extract(tmp_path, patients=[{"id": key} for key in "aabc "], conditions=conditions)

@@ -50,7 +50,7 @@ def with_document_links(pairs: DataFrame, ids: Sequence[str], shared: DataFrame,
     `shared` and `linked` come from `shared_numbers` and `linked_ids`. A pair tries the numbers of
     whichever id has fewer, so an id with countless numbers costs nothing more for being in many pairs.
     """
-    numbers = shared.selectExpr("patient_id AS holder", *NUMBER).distinct()
+    numbers = materialize(shared.selectExpr("patient_id AS holder", *NUMBER).distinct(), "numbers")
     holders = numbers.groupBy("holder").count().join(linked.toDF("holder", "component"), "holder")
     ends = lookup(pairs.withColumn("holder", F.explode(F.array(*ids))), holders, "holder", "left")
     end = F.struct("count", "holder", "component")

@@ -6,6 +6,7 @@ continues with the first delivery that it lacks.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -19,7 +20,7 @@ from wardlake.plans.cleansing import RULES
 from wardlake.plans.marts import HEALTHCARE_KPIS, KPI_FEEDS, ROLLUPS, Rollup
 from wardlake.plans.records import Records
 from wardlake.plans.star import GOLD, with_patient_key
-from wardlake.session import run_for_each
+from wardlake.session import run_together
 from wardlake.sources.feeds import FEEDS, PATIENTS, Feed, FeedSource
 from wardlake.storage.change_log import STEP, ChangeLog
 from wardlake.storage.folders import Folder
@@ -38,12 +39,13 @@ Stage = Sequence[Callable[[Delivery], None]]
 class Increments:
     """The change logs of a lakehouse, and how a delivery updates each of them.
 
-    `offered` are the batch ids that the source holds now, and `bronze` is where their rows are read.
+    `offered` are the batch ids that the source holds now. Their rows, and the date dimension, are
+    read from `records`.
     """
 
-    def __init__(self, lake: Lakehouse, bronze: Records, offered: Sequence[str]):
+    def __init__(self, lake: Lakehouse, records: Records, offered: Sequence[str]):
         self._lake = lake
-        self._bronze = bronze
+        self._records = records
         self._offered = offered
         self.deliveries = _number_deliveries(lake, offered)
         self.silver = {feed: merging.silver_log(lake, feed) for feed in FEEDS}
@@ -59,12 +61,12 @@ class Increments:
         """
         for turn in range(len(self.deliveries) + len(stages) - 1):
             due = [
-                (update, self.deliveries[turn - lag])
+                partial(update, self.deliveries[turn - lag])
                 for lag, stage in enumerate(stages)
                 if 0 <= turn - lag < len(self.deliveries)
                 for update in stage
             ]
-            run_for_each(self._lake.spark, lambda work: work[0](work[1]), due)
+            run_together(self._lake.spark, *due)
 
     def load_bronze(self, source: FeedSource, feed: Feed, delivery: Delivery) -> None:
         """Once silver has the delivery, its files are no longer needed."""
@@ -76,7 +78,7 @@ class Increments:
         log = self.silver[feed]
 
         def changes() -> DataFrame:
-            rows = self._bronze.raw(feed, self._on_offer(delivery))
+            rows = self._records.raw(feed, self._on_offer(delivery))
             if feed == PATIENTS:
                 return merging.merge_patients(log, rows)
             known = merging.new_patients(self.silver[PATIENTS], range(delivery.step + 1))
@@ -102,7 +104,7 @@ class Increments:
 
     def update_mart(self, mart: Rollup, facts: ChangeLog, delivery: Delivery) -> None:
         log = self.marts[mart]
-        log.apply(delivery.step, lambda: restate_rollup(mart, log, facts.changes(delivery.step), self._bronze))
+        log.apply(delivery.step, lambda: restate_rollup(mart, log, facts.changes(delivery.step), self._records))
 
     def update_kpis(self, delivery: Delivery) -> None:
         """Needs gold to be updated first. Adds to the history of the figures and replaces the mart."""

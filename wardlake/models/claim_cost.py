@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, Interaction, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_date
@@ -15,35 +15,44 @@ from wardlake.plans.records import Readable, Records, open_records
 from wardlake.sources.feeds import ENCOUNTERS
 from wardlake.storage.scratch import materialize
 
-CLASS_SLOTS = 128
+# These fix the size of the model: rarer classes share their coefficients, and codes are hashed.
+NAMED_CLASSES = 24
 CODE_SLOTS = 256
 
+# A claim further than this from the median of its class teaches the model no more than one this far.
+FURTHEST_FROM_MEDIAN = math.log(20)
+
 
 def expected_costs(spark: SparkSession, source: Readable, score_from: date = date(2024, 1, 1)) -> DataFrame:
     """Learn from encounters that start before `score_from`, and give each later one its `predicted_cost`.
 
-    Only encounters with a start and a positive claim count. The prediction is null if there is
-    nothing to learn from, and otherwise lies within the range of the costs that were seen.
+    Only encounters with a start and a positive claim count. The model sees their class, code and
+    length, and the patient's age and gender. The prediction is null if there is nothing to learn from.
     """
     examples = materialize(_examples(open_records(spark, source)), "examples")
-    training = examples.where((F.col("day") < score_from) & (F.col("log_cost") < math.inf))
-    recent = examples.where(F.col("day") >= score_from)
+    is_training = (F.col("day") < score_from) & (F.col("log_cost") < math.inf)
+    is_recent = F.col("day") >= score_from
+    shown = ("encounter_id", "total_claim_cost")
+
+    medians = _class_medians(examples.where(is_training))
+    if not medians:
+        return examples.where(is_recent).select(*shown, F.lit(None).cast("double").alias("predicted_cost"))
 
-    lowest, highest = training.agg(F.min("log_cost"), F.max("log_cost")).first()
-    if lowest == highest:
-        scored = recent.withColumn("prediction", F.lit(lowest).cast("double"))
-    else:
-        scored = _regression().fit(training).transform(recent)
-    log_cost = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return scored.select("encounter_id", "total_claim_cost", F.exp(log_cost).alias("predicted_cost"))
+    flags = {f"class_{number}": F.col("encounter_class").eqNullSafe(name) for number, name in enumerate(medians)}
+    own_median = F.coalesce(*map(F.when, flags.values(), medians.values()), "log_cost")
+    examples = examples.withColumns({**flags, "label": _near("log_cost", own_median, own_median)})
+
+    scored = _regression(list(flags)).fit(examples.where(is_training)).transform(examples.where(is_recent))
+    log_cost = _near("prediction", F.lit(min(medians.values())), F.lit(max(medians.values())))
+    return scored.select(*shown, F.exp(log_cost).alias("predicted_cost"))
 
 
 def _examples(records: Records) -> DataFrame:
-    shown = ("encounter_id", "encounter_class", "encounter_code", "total_claim_cost")
-    encounters = records.unchecked(ENCOUNTERS, "patient_id", "start_datetime", "end_datetime", *shown)
+    kept = ("encounter_id", "encounter_class", "encounter_code", "total_claim_cost")
+    encounters = records.unchecked(ENCOUNTERS, "patient_id", "start_datetime", "end_datetime", *kept)
     claims = encounters.where(F.isnotnull("start_datetime") & (F.col("total_claim_cost") > 0))
     return records.with_attributes(ENCOUNTERS, claims, "birth_date", "gender").select(
-        *shown,
+        *kept,
         "gender",
         utc_date("start_datetime").alias("day"),
         age_in_decades().alias("age"),
@@ -54,21 +63,29 @@ def _examples(records: Records) -> DataFrame:
     )
 
 
-def _regression() -> Pipeline:
-    """Ridge regression on the logarithm of the cost, which keeps huge claims from pulling it along.
+def _class_medians(training: DataFrame) -> dict[str | None, float]:
+    """The median `log_cost` of each of the most frequent classes."""
+    classes = training.groupBy("encounter_class").agg(F.percentile_approx("log_cost", 0.5), F.count("*").alias("rows"))
+    return {name: median for name, median, _ in classes.orderBy(F.desc("rows"), "encounter_class").take(NAMED_CLASSES)}
+
+
+def _near(log_cost: str, lowest_median: Column, highest_median: Column) -> Column:
+    return F.least(F.greatest(log_cost, lowest_median - FURTHEST_FROM_MEDIAN), highest_median + FURTHEST_FROM_MEDIAN)
+
+
+def _regression(class_flags: list[str]) -> Pipeline:
+    """Ridge regression on the logarithm of the cost, solved after one pass over the rows.
 
-    An hour in hospital costs less than an hour of surgery, so each class has its own level and its
-    own price of time. Hashing fixes the size of the model, however many classes and codes there
-    are, and lets the normal equations be solved after one pass over the rows.
+    An hour in a hospice costs less than an hour of surgery, so each class has its own level and
+    its own price of time.
     """
     return Pipeline(
         stages=[
-            FeatureHasher(inputCols=["encounter_class"], outputCol="class_slot", numFeatures=CLASS_SLOTS),
-            VectorAssembler(inputCols=["class_slot"], outputCol="class"),
+            VectorAssembler(inputCols=class_flags, outputCol="class"),
             VectorAssembler(inputCols=["has_length", "lacks_length", "log_hours"], outputCol="length"),
             Interaction(inputCols=["class", "length"], outputCol="length_by_class"),
-            FeatureHasher(inputCols=["encounter_code", "gender"], outputCol="labels", numFeatures=CODE_SLOTS),
-            VectorAssembler(inputCols=["length_by_class", "labels", "age"], outputCol="features"),
-            LinearRegression(labelCol="log_cost", solver="normal", regParam=0.001),
+            FeatureHasher(inputCols=["encounter_code", "gender"], outputCol="hashed", numFeatures=CODE_SLOTS),
+            VectorAssembler(inputCols=["length", "length_by_class", "hashed", "age"], outputCol="features"),
+            LinearRegression(solver="normal", regParam=0.001),
         ]
     )
