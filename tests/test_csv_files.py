@@ -30,6 +30,7 @@ def test_odd_rows_read_back_as_written_except_that_empty_text_is_null(spark, con
     assert files.deliveries(feed) == BATCH_IDS
     assert_same_table(files.read(feed).drop("_source_file"), rows.replace("", None))
     assert files.read(feed, "007").count() == rows.where("_batch_id = '007'").count()
+    assert_same_table(files.read(feed, "never sent"), files.read(feed).where("false"))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

@@ -117,9 +117,12 @@ def test_events_strictly_before_or_after_each_row(spark, at_any_size, chance, la
         expected.append((key, instant, sum(sizes) if sizes else None, min(sizes, default=None)))
 
     rows = spark.createDataFrame(marks, "key string, instant timestamp")
-    happened = spark.createDataFrame(events, "key string, instant timestamp, total bigint, least bigint")
+    happened = spark.createDataFrame(events, "key string, seen timestamp, total bigint, least bigint")
     values, is_hot = {"total": SUM, "least": LEAST}, find_hot_keys(rows, ["key"])
-    assert rows_of(with_events(rows, happened, ["key"], "instant", values, is_hot, later=later)) == sorted(expected)
+    found = with_events(
+        rows, happened, ["key"], row_time="instant", event_time="seen", values=values, is_hot=is_hot, later=later
+    )
+    assert rows_of(found) == sorted(expected)
 
 
 def test_periods_merge_where_they_overlap_or_touch(spark, at_any_size, chance):

@@ -48,8 +48,10 @@ def similar_ids(bronze: DataFrame) -> DataFrame:
     # Few records agree with another id in two parts, and only those need signatures.
     agreeing = with_smallest_peer(_split_into_parts(bronze), ["agreed"], "id")
     candidates = materialize(agreeing.drop("smallest").distinct(), "candidates")
+    # Spark sizes tasks by the stored bytes, but each candidate grows into dozens of signatures.
+    spread = candidates.repartition(bronze.sparkSession.sparkContext.defaultParallelism, "id", "profile")
     record = F.struct("id", "profile").alias("record")
-    signatures = candidates.select(record, F.explode(_signatures()).alias("signature"))
+    signatures = spread.select(record, F.explode(_signatures()).alias("signature"))
     links = with_smallest_peer(signatures, ["signature"], "record").selectExpr(
         "record.id AS patient_id", "smallest.id AS matched_id", "record.profile", "smallest.profile AS matched_profile"
     )

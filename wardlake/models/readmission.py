@@ -46,13 +46,21 @@ def _examples(records: Records) -> DataFrame:
     encounters = materialize(begun, "encounters")
     events = encounters.select(
         "patient_id",
-        F.col("start_datetime").alias("end_datetime"),
+        "start_datetime",
         F.lit(1).alias("visits"),
         (F.col("encounter_class") == "inpatient").cast("int").alias("admissions"),
         (F.col("encounter_class") == "emergency").cast("int").alias("emergencies"),
     )
     stays, is_hot = encounters.where(is_stay()), find_hot_keys(encounters, ["patient_id"])
-    histories = with_events(stays, events, ["patient_id"], "end_datetime", dict.fromkeys(HISTORY, SUM), is_hot)
+    histories = with_events(
+        stays,
+        events,
+        ["patient_id"],
+        row_time="end_datetime",
+        event_time="start_datetime",
+        values=dict.fromkeys(HISTORY, SUM),
+        is_hot=is_hot,
+    )
     outcomes = with_readmission(stays, is_hot).select("encounter_id", "readmitted")
     return records.with_attributes(ENCOUNTERS, histories.join(outcomes, "encounter_id"), "birth_date").select(
         "encounter_id",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import MICROSECONDS_PER_DAY
 from wardlake.operators.joins import lookup
+from wardlake.operators.summaries import union_all
 
 NEVER = 2**63 - 1
 
@@ -33,22 +34,23 @@ def with_events(
     rows: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
-    instant: str,
+    *,
+    row_time: str,
+    event_time: str,
     values: Mapping[str, Running],
     is_hot: Column | None,
-    *,
     later: bool = False,
 ) -> DataFrame:
-    """Give each row the `values`, aggregated over its key's events strictly before its instant.
+    """Give each row the `values`, aggregated over its key's events strictly before its time.
 
-    With `later`, over those strictly after it. Both tables have the keys and `instant`, none of
-    them null; the events also have the `values`. A value is null if there is no such event.
-    `rows` are read more than once, so they should be a stored table.
+    With `later`, over those strictly after it. Keys and times are not null. The `values` are columns
+    of the events, and null for a row without such an event. Both tables are read more than once,
+    so they should be stored.
     """
-    at = [*keys, instant]
-    marks = rows.select(*at).unionByName(events.select(*at, *values), allowMissingColumns=True)
+    at = [*keys, row_time]
+    marks = union_all([rows.select(*at), events.select(*keys, F.col(event_time).alias(row_time), *values)])
     instants = marks.groupBy(*at).agg(*_aggregates(values))
-    position = -F.unix_micros(instant) if later else F.unix_micros(instant)
+    position = -F.unix_micros(row_time) if later else F.unix_micros(row_time)
     return lookup(rows, _over_earlier_rows(instants, keys, position, values, is_hot), at, "left")
 
 

@@ -66,10 +66,15 @@ def with_readmission(stays: DataFrame, is_hot: Column | None) -> DataFrame:
     The next admission is the patient's first one strictly after the discharge, so a transfer that
     overlaps the stay is not a readmission.
     """
-    start = F.col("start_datetime")
-    admissions = stays.select("patient_id", start.alias("end_datetime"), start.alias("next_admission"))
     followed = with_events(
-        stays, admissions, ["patient_id"], "end_datetime", {"next_admission": LEAST}, is_hot, later=True
+        stays,
+        stays.withColumn("next_admission", F.col("start_datetime")),
+        ["patient_id"],
+        row_time="end_datetime",
+        event_time="start_datetime",
+        values={"next_admission": LEAST},
+        is_hot=is_hot,
+        later=True,
     )
     gap = F.unix_micros("next_admission") - F.unix_micros("end_datetime")
     return followed.withColumn("readmitted", F.coalesce(gap <= READMISSION_DAYS * MICROSECONDS_PER_DAY, F.lit(False)))

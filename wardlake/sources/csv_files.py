@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlake.sources.feeds import Feed
 from wardlake.storage.folders import Folder
-from wardlake.storage.tables import schema_text
+from wardlake.storage.tables import no_rows, schema_text
 
 # Quotes inside a quoted field are doubled, as in RFC 4180. A time without a zone is in UTC.
 DIALECT = {"escape": '"', "timeZone": "UTC"}
@@ -34,8 +34,8 @@ class CsvFiles:
     check_header:      a file whose header differs from the declared one fails the load, instead of
                        filling the wrong columns
     line_breaks:       whether values may hold line breaks, in which case a file cannot be shared
-                       among tasks. If None, a batch read finds out whenever a file exceeds
-                       `split_bytes`, and a stream assumes that they may.
+                       among tasks. If None, a batch read finds out whenever a file of more than
+                       `split_bytes` would hold it up, and a stream assumes that they may.
     bytes_per_trigger: how much a stream takes into one micro-batch; by default all that is new
     """
 
@@ -43,14 +43,19 @@ class CsvFiles:
     folder: str
     check_header: bool = True
     line_breaks: bool | None = None
-    split_bytes: int = 256 * 2**20
+    split_bytes: int = 64 * 2**20
     bytes_per_trigger: int = sys.maxsize
 
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
-        if batch_id and self._is_single_delivery(feed):
-            return _with_origin(feed, self._scan(feed, self._path(feed), None, partitioned=False), F.lit(batch_id))
-        rows = self._scan(feed, self._deliveries_path(feed), batch_id, partitioned=True)
-        return _with_origin(feed, rows, F.col("batch_id"))
+        if not batch_id:
+            rows = self._scan(feed, self._deliveries_path(feed), partitioned=True)
+            return _with_origin(feed, rows, F.col("batch_id"))
+        path = self._path(feed)
+        if not self._is_single_delivery(feed):
+            path = Folder(self.spark, path).partitions("batch_id").get(batch_id)
+        if path is None:
+            return no_rows(self.spark, {**feed.columns, "_batch_id": "string", "_source_file": "string"})
+        return _with_origin(feed, self._scan(feed, path, partitioned=False), F.lit(batch_id))
 
     def stream(self, feed: Feed) -> DataFrame:
         reader = self.spark.readStream.schema(_schema(feed, partitioned=True))
@@ -89,23 +94,22 @@ class CsvFiles:
     def _options(self) -> dict:
         return {**DIALECT, "header": True, "enforceSchema": not self.check_header}
 
-    def _scan(self, feed: Feed, path: str, batch_id: str | None, partitioned: bool) -> DataFrame:
-        def delivered(rows: DataFrame) -> DataFrame:
-            return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
-
-        multi_line = self.line_breaks is not False
-        if self.line_breaks is None and Folder(self.spark, path).total_bytes() > self.split_bytes:
-            line_columns = "value string, batch_id string" if partitioned else "value string"
-            multi_line = not self._worth_splitting(delivered(self.spark.read.schema(line_columns).text(path)))
+    def _scan(self, feed: Feed, path: str, partitioned: bool) -> DataFrame:
+        multi_line = not self._worth_splitting(path) if self.line_breaks is None else self.line_breaks
         reader = self.spark.read.schema(_schema(feed, partitioned)).options(**self._options())
-        return delivered(reader.csv(path, multiLine=multi_line))
+        return reader.csv(path, multiLine=multi_line)
 
-    def _worth_splitting(self, lines: DataFrame) -> bool:
-        """Whether some file is large, and cutting at line ends is safe.
+    def _worth_splitting(self, path: str) -> bool:
+        """Whether some file is more than one core's share of the work, and cutting at line ends is safe.
 
         Only a line with an odd number of quotes can end inside a value.
         """
-        if lines.where(F.col("_metadata.file_size") > self.split_bytes).isEmpty():
+        total = Folder(self.spark, path).total_bytes()
+        if total <= self.split_bytes:
+            return False
+        share = max(self.split_bytes, total // self.spark.sparkContext.defaultParallelism)
+        lines = self.spark.read.text(path, recursiveFileLookup=True)
+        if lines.where(F.col("_metadata.file_size") > share).isEmpty():
             return False
         quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
         return lines.where(quotes % 2 == 1).isEmpty()

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlake.storage.folders import Folder
 from wardlake.storage.scratch import scratch_path
-from wardlake.storage.tables import LAYERS, Table, schema_text
+from wardlake.storage.tables import LAYERS, Table, no_rows, schema_text
 
 FILE_FORMATS = ("parquet", "orc")
 
@@ -82,8 +82,7 @@ class Lakehouse:
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's partition folders. No others are listed."""
         if not folders:
-            nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in table.columns.items()]
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+            return no_rows(self.spark, table.columns)
         reader = self.spark.read.format(self.file_format).schema(schema_text(table.columns))
         rows = reader.option("basePath", self.path(table)).load(list(folders))
         return rows.selectExpr(*table.columns) if table.partition_by else rows

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame, SparkSession
+
 LAYERS = ("bronze", "silver", "gold", "analytics")
 
 
@@ -23,3 +25,9 @@ class Table:
 
 def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+
+
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it disappear from the plan."""
+    nulls = [f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items()]
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
