@@ -10,8 +10,13 @@ from wardlake.catalog import register_tables
 from wardlake.identity import documents, similarity
 from wardlake.incremental.jobs import run_incremental
 from wardlake.models import claim_cost, readmission, segments
-from wardlake.plans import bronze, gold, landing, marts, patient_history, quarantine, silver
+from wardlake.plans import landing, patient_history
+from wardlake.plans.bronze import BRONZE, load_bronze, records_per_file
 from wardlake.plans.full_run import run_full, table_counts
+from wardlake.plans.gold import build_gold, reconcile_facts
+from wardlake.plans.marts import build_marts
+from wardlake.plans.quarantine import quarantine_rejected_rows
+from wardlake.plans.silver import build_silver
 from wardlake.plans.star import Calendar
 from wardlake.reports import costs, kpis, observations, patients, population, quality, stays
 from wardlake.session import create_session
@@ -19,7 +24,8 @@ from wardlake.sources.csv_files import CsvFiles
 from wardlake.sources.deliveries import open_source
 from wardlake.sources.feeds import FEEDS, FeedSource
 from wardlake.storage.lakehouse import FILE_FORMATS, Lakehouse
-from wardlake.streaming import encounters, ingest, monitoring
+from wardlake.streaming import encounters, monitoring
+from wardlake.streaming.ingest import ingest_feed
 
 REPORTS = {
     "headline-totals": kpis.headline_totals,
@@ -118,23 +124,23 @@ class Commands:
 
     def bronze(self) -> DataFrame:
         """Load deliveries into bronze."""
-        return bronze.load_bronze(self._lake(), self._source(), self.given.batch_id)
+        return load_bronze(self._lake(), self._source(), self.given.batch_id)
 
     def silver(self) -> DataFrame:
         """Rebuild and check silver from bronze."""
-        return silver.build_silver(self._lake(), drop_resent=self.given.drop_resent)
+        return build_silver(self._lake(), drop_resent=self.given.drop_resent)
 
     def gold(self) -> DataFrame:
         """Rebuild the star schema from silver."""
-        return gold.build_gold(self._lake(), self._calendar())
+        return build_gold(self._lake(), self._calendar())
 
     def marts(self) -> DataFrame:
         """Rebuild the marts from gold."""
-        return marts.build_marts(self._lake())
+        return build_marts(self._lake())
 
     def quarantine(self) -> DataFrame:
         """Store the bronze rows that cleansing drops, with their reasons."""
-        return quarantine.quarantine_rejected_rows(self.spark, self._lake(), self._lake())
+        return quarantine_rejected_rows(self.spark, self._lake(), self._lake())
 
     def history(self) -> DataFrame:
         """Rebuild the versioned patient dimension from bronze."""
@@ -147,7 +153,7 @@ class Commands:
     def ingest(self) -> DataFrame:
         """Stream one feed's files into bronze."""
         feed = FEED_NAMES[self.given.feed]
-        return ingest.ingest_feed(self.spark, self._source(), self._lake(), self.given.every, feed)
+        return ingest_feed(self.spark, self._source(), self._lake(), self.given.every, feed)
 
     def stream(self) -> DataFrame:
         """Keep a silver table or a mart current from arriving files."""
@@ -159,11 +165,11 @@ class Commands:
 
     def loads(self) -> DataFrame:
         """Count a feed's bronze rows per batch, day and source file."""
-        return bronze.records_per_file(self._lake().read(bronze.BRONZE[FEED_NAMES[self.given.feed]]))
+        return records_per_file(self._lake().read(BRONZE[FEED_NAMES[self.given.feed]]))
 
     def reconcile(self) -> DataFrame:
         """Compare the facts with silver and with the patient dimension."""
-        return gold.reconcile_facts(self._lake())
+        return reconcile_facts(self._lake())
 
     def report(self) -> DataFrame:
         """Run a report or a model."""
@@ -188,6 +194,7 @@ class Commands:
         return Calendar(self.given.first_day, self.given.last_day)
 
 
+# Each command and the arguments that it takes.
 COMMANDS: dict[Callable[[Commands], DataFrame], tuple[str, ...]] = {
     Commands.run: (*_SOURCE_TO_LAKE, "--batch-id", "--drop-resent", *_CALENDAR),
     Commands.increment: (*_SOURCE_TO_LAKE, "--batch-id", *_CALENDAR),

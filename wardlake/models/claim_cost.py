@@ -51,7 +51,7 @@ def _examples(records: Records) -> DataFrame:
     kept = ("encounter_id", "encounter_class", "encounter_code", "total_claim_cost")
     encounters = records.unchecked(ENCOUNTERS, "patient_id", "start_datetime", "end_datetime", *kept)
     claims = encounters.where(F.isnotnull("start_datetime") & (F.col("total_claim_cost") > 0))
-    return records.with_attributes(ENCOUNTERS, claims, "birth_date", "gender").select(
+    return records.with_attributes(claims, ENCOUNTERS, "birth_date", "gender").select(
         *kept,
         "gender",
         utc_date("start_datetime").alias("day"),

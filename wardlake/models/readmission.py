@@ -62,7 +62,7 @@ def _examples(records: Records) -> DataFrame:
         is_hot=is_hot,
     )
     outcomes = with_readmission(stays, is_hot).select("encounter_id", "readmitted")
-    return records.with_attributes(ENCOUNTERS, histories.join(outcomes, "encounter_id"), "birth_date").select(
+    return records.with_attributes(histories.join(outcomes, "encounter_id"), ENCOUNTERS, "birth_date").select(
         "encounter_id",
         "readmitted",
         utc_date("end_datetime").alias("day"),

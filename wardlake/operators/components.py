@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         followed = lookup(merged, components.toDF("component", "final"), "component", "left")
-        components = followed.select("node", F.coalesce("final", "component").alias("component"))
+        components = materialize(followed.selectExpr("node", "coalesce(final, component) AS component"), "components")
     return components
 
 

@@ -37,9 +37,9 @@ def with_audit_columns(feed: Feed, delivered: DataFrame) -> DataFrame:
 def load_feed(lake: Lakehouse, feed: Feed, delivered: DataFrame, *, add_to_delivery: bool = False) -> DataFrame:
     """Add deliveries to the feed's bronze table, and return the whole table.
 
-    Other deliveries stay untouched. A delivery that is already there, whole or in part, is
-    replaced, so a load can simply be started again. With `add_to_delivery` the rows are added to
-    it instead, for files that come after the rest of their delivery.
+    A delivery that is already there, whole or in part, is replaced, so a load can simply be started
+    again. Deliveries without a row in `delivered` stay untouched. With `add_to_delivery` nothing is
+    replaced, for files that come after the rest of their delivery.
     """
     table = BRONZE[feed]
     write = lake.append if add_to_delivery else lake.replace_partitions

@@ -67,10 +67,10 @@ class Records(ABC):
     def patient_ids(self) -> DataFrame:
         return self.clean(PATIENTS, "patient_id")
 
-    def with_attributes(self, feed: Feed, rows: DataFrame, *attributes: str) -> DataFrame:
+    def with_attributes(self, rows: DataFrame, skewed_like: Feed, *attributes: str) -> DataFrame:
         """Like `of_known_patients`, and each row gets the given columns of its patient."""
         patients = self.clean(PATIENTS, "patient_id", *attributes)
-        return lookup(rows, patients, "patient_id", sample=self.patient_mentions(feed))
+        return lookup(rows, patients, "patient_id", sample=self.patient_mentions(skewed_like))
 
 
 class DerivedRecords(Records):

@@ -60,7 +60,7 @@ def cost_cube(spark: SparkSession, source: Readable) -> DataFrame:
     # A patient has one gender, so patients can be added up across genders without counting anyone twice.
     cell = ("level", "year", "encounter_class")
     return (
-        records.with_attributes(ENCOUNTERS, per_patient, "gender")
+        records.with_attributes(per_patient, ENCOUNTERS, "gender")
         .groupingSets([(*cell, "gender"), cell], *cell, "gender")
         .agg(
             F.grouping("gender").alias("all_genders"),

@@ -21,7 +21,7 @@ def condition_prevalence(spark: SparkSession, source: Readable) -> DataFrame:
 
     diagnosed = records.unchecked(CONDITIONS, "patient_id", "condition_code").distinct()
     cases = (
-        records.with_attributes(CONDITIONS, diagnosed, "gender", "birth_date")
+        records.with_attributes(diagnosed, CONDITIONS, "gender", "birth_date")
         .groupBy("condition_code", cohort)
         .agg(F.count("*").alias("patients"))
     )
@@ -67,7 +67,7 @@ def immunization_coverage(spark: SparkSession, source: Readable) -> DataFrame:
         .agg(F.count("*").alias("doses"))
     )
     given = (
-        records.with_attributes(IMMUNIZATIONS, per_patient, "birth_date", "death_date")
+        records.with_attributes(per_patient, IMMUNIZATIONS, "birth_date", "death_date")
         .where(has_lived & F.col("year").between(first_year, last_year))
         .groupBy("year", "immunization_code")
         .agg(F.sum("doses").alias("doses"), F.count("*").alias("vaccinated"))

@@ -158,7 +158,7 @@ def implausible_encounters(spark: SparkSession, source: Readable) -> DataFrame:
         F.when(day > F.col("death_date"), "after_death"),
     )
     return (
-        records.with_attributes(ENCOUNTERS, encounters, "birth_date", "death_date")
+        records.with_attributes(encounters, ENCOUNTERS, "birth_date", "death_date")
         .select("encounter_id", F.explode(problems).alias("problem"), "patient_id")
         .where(F.isnotnull("problem"))
     )

@@ -14,6 +14,5 @@ Source = FeedSource | str
 def open_source(spark: SparkSession, source: Source) -> FeedSource:
     if not isinstance(source, str):
         return source
-    names = Folder(spark, source).names()
-    is_extract = any(name.startswith("raw_") and name.endswith(".parquet") for name in names)
+    is_extract = Folder(spark, f"{source}/raw_*.parquet").matches()
     return Extract(spark, source) if is_extract else CsvFiles(spark, source)

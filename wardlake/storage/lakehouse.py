@@ -57,7 +57,7 @@ class Lakehouse:
         return target if isinstance(target, Lakehouse) else cls(spark, target)
 
     def has_layers(self) -> bool:
-        return not set(LAYERS).isdisjoint(Folder(self.spark, self.root).names())
+        return any(Folder(self.spark, f"{self.root}/{layer}").exists() for layer in LAYERS)
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
