@@ -1,4 +1,4 @@
-"""Ids that are one person for certain, because document numbers connect them."""
+"""Ids that count as one person, because document numbers connect them."""
 
 from collections.abc import Sequence
 

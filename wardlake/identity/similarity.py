@@ -1,8 +1,8 @@
 """Ids that probably are one person, because name, birth date and birthplace nearly agree.
 
-Two records are similar if two of the three parts are the same and the third differs by one slip: a
-character dropped, added, replaced or moved, first and last name swapped, or day and month swapped.
-Case, accents and punctuation do not count.
+Two records are similar if two of the three parts are the same and the third differs by one slip:
+first and last name are swapped, day and month are swapped, or the two spellings agree once at most
+one character is taken from each. Case, accents and punctuation do not count.
 
 Records are never compared pair by pair. Each gets a signature for every slip that it could have,
 similar records share one, and grouping by signature finds all of them.

@@ -1 +1,12 @@
-"""The jobs that build and maintain the bronze, silver, gold and analytics layers."""
+"""The jobs that build the four layers, in the order in which data flows.
+
+landing:         screening files that have landed as a table of lines
+bronze:          loading deliveries, with audit columns
+cleansing:       the rules of each feed; `silver` stores what they keep and `quarantine` what they drop
+checks:          what must hold in silver
+star:            the dimensions and facts; `gold` stores them
+patient_history: how patients change between deliveries
+marts:           the tables that dashboards read
+full_run:        all layers from one entry point
+records:         how jobs and reports read the layers, stored or not
+"""
