@@ -17,8 +17,8 @@ from wardlake.storage.scratch import materialize
 
 SYMBOL_PATTERN = r"[#*$%&|<>]"
 
-# Small or caseless letters, white space, prose punctuation, capitals and digits. Whatever remains is a sixth class.
-CHARACTER_CLASSES = (r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\s", r"[.,;:'\"()\-]", r"[\p{Lu}\p{Lt}]", r"\p{N}")
+# Prose punctuation, capitals, digits, and symbols. White space is a fifth class, and all other letters a sixth.
+CHARACTER_CLASSES = (r"""[.,;:'"()-]""", r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[^\p{L}\p{M}\p{N}\s.,;:'"()-]""")
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -80,7 +80,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each `lang`, as `common`, the words of letters alone that occur in most of its documents."""
-    occurrences = docs.where(F.isnotnull("lang")).select("lang", F.explode(F.array_distinct(_words())).alias("word"))
+    occurrences = docs.where(F.isnotnull("lang")).select("lang", F.explode(F.array_distinct(_pieces())).alias("word"))
     counts = occurrences.groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     # Spark keeps only the best words of each task for a ranking that is cut off, so no language meets in full.
@@ -100,43 +100,42 @@ def jensen_shannon(counts: Column, total: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_sum(F.zip_with(counts, reference, divergence))))
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+def _pieces() -> Column:
+    """The text, cut at every white-space character. Those pieces that are not empty are its words."""
+    return F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
 
 
 def _sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns as a generator's output, which the optimizer cannot inline into the lambdas that read them."""
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def _profiles(texts: DataFrame) -> DataFrame:
-    """The counts and both histograms of each text."""
-    words, windows, slots = F.col("words"), F.col("windows"), F.col("slots")
-    split = _once(texts, words=_words(), lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
-    slot_of_each = F.transform(words, lambda word: F.array_position("common", word))
-    rows = _once(split, windows=_sorted_windows(words), slots=F.array_remove(slot_of_each, F.lit(0).cast("long")))
+    """The counts and both histograms of each text.
 
-    # Each class is counted by what its removal takes away, so later classes search a much shorter text.
-    remains = ["text"]
-    for pattern in CHARACTER_CLASSES:
-        remains.append(f"remains_{len(remains)}")
-        rows = rows.withColumn(remains[-1], F.regexp_replace(remains[-2], f"{pattern}+", ""))
-    lengths = [*map(F.length, remains), F.lit(0)]
-    characters = F.array(*[before - after for before, after in zip(lengths, lengths[1:])])
+    Every array that a lambda reads is a column with several uses, which the optimizer does not inline.
+    """
+    words, slots = F.col("words"), F.col("slots")
+    slot_of_each = F.transform(words, lambda word: F.array_position("common", word))
+    rows = (
+        texts.withColumn("pieces", _pieces())
+        .withColumns({"words": F.array_remove("pieces", ""), "n_spaces": F.size("pieces") - 1})
+        .transform(_with_repeat_words)
+        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
+        .withColumn("slots", F.array_remove(slot_of_each, F.lit(0).cast("long")))
+        .withColumns({"n_characters": F.length("text"), "marks": F.regexp_replace("text", r"[a-z ]+", "")})
+    )
 
+    # Only a few percent of the characters are left as `marks`, so searching them once per class costs little.
+    in_classes = [F.regexp_count("marks", F.lit(pattern)) for pattern in CHARACTER_CLASSES]
+    characters = F.array(F.col("n_characters") - F.col("n_spaces") - sum(in_classes), "n_spaces", *in_classes)
     per_word = F.transform("common", lambda _, i: F.size(slots) - F.size(F.array_remove(slots, (i + 1).cast("long"))))
     counts = {
         "n_words": F.size(words),
-        "n_characters": lengths[0],
-        "word_chars": lengths[0] - (lengths[1] - lengths[2]),
-        "n_symbols": F.regexp_count(remains[-1], F.lit(SYMBOL_PATTERN)),
+        "n_characters": F.col("n_characters"),
+        "word_chars": F.col("n_characters") - F.col("n_spaces"),
+        "n_symbols": F.regexp_count("marks", F.lit(SYMBOL_PATTERN)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeats(windows),
+        "n_repeat_words": F.col("n_repeat_words"),
     }
     return rows.select(
         "doc_id",
@@ -147,22 +146,22 @@ def _profiles(texts: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """The 64-bit hash and the start of each three-word window, with equal windows next to each other."""
-    starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
-
-    def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(words[start], words[start + 1], words[start + 2]).alias("hash"), start.alias("start"))
-
-    return F.sort_array(F.transform(starts, window))
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add `n_repeat_words`. Windows are compared by 64-bit hashes, and sorted only if some of them are equal."""
+    words, hashes, in_order = F.col("words"), F.col("hashes"), F.col("in_order")
+    starting_here = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
+    numbered = F.arrays_zip(hashes, F.sequence(F.lit(1), F.size(hashes)).alias("start"))
 
+    def is_repeated(_: Column, index: Column) -> Column:
+        return (in_order[index] == F.get(in_order, index - 1)) | (in_order[index] == F.get(in_order, index + 1))
 
-def _words_in_repeats(windows: Column) -> Column:
-    def is_repeated(window: Column, index: Column) -> Column:
-        return window["hash"].isin(F.get(windows, index - 1)["hash"], F.get(windows, index + 1)["hash"])
-
-    covered = F.transform(F.filter(windows, is_repeated)["start"], lambda start: F.array(start, start + 1, start + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    covered = F.transform(F.filter("windows.start", is_repeated), lambda start: F.array(start, start + 1, start + 2))
+    return (
+        rows.withColumn("hashes", F.slice(starting_here, 1, F.greatest(F.size(words) - 2, F.lit(0))))
+        .withColumn("windows", F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(numbered)))
+        .withColumn("in_order", F.coalesce("windows.hashes", F.array()))
+        .withColumn("n_repeat_words", F.coalesce(F.array_size(F.array_distinct(F.flatten(covered))), F.lit(0)))
+    )
 
 
 def _is_long_enough(histogram: str, rules: QualityRules) -> Column:
