@@ -24,7 +24,8 @@ def allergies(spark, folder, *lines: str, line_end: str = "\n", **settings):
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_odd_rows_read_back_as_written_except_that_empty_text_is_null(spark, configure, odd_rows, tmp_path, feed):
     configure({"spark.sql.session.timeZone": "America/Denver"})
-    rows, files = Extract(spark, odd_rows).read(feed).drop("_source_file"), CsvFiles(spark, str(tmp_path))
+    rows = Extract(spark, odd_rows).read(feed).drop("_source_file")
+    files = CsvFiles(spark, str(tmp_path), line_breaks=True)
     files.write(feed, rows, rows_per_file=40)
 
     assert files.deliveries(feed) == BATCH_IDS
@@ -65,11 +66,55 @@ def test_swapped_columns_fail_the_load_unless_headers_are_ignored(spark, tmp_pat
 def test_a_large_file_is_shared_among_tasks_if_no_value_spans_lines(spark, configure, tmp_path, description, shared):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     lines = [f',,p{number},,c1,"{description}"' for number in range(500)]
-    rows = allergies(spark, tmp_path, HEADER, *lines, split_bytes=2000)
+    rows = allergies(spark, tmp_path, HEADER, *lines, line_breaks=not shared)
     assert rows_of(rows.groupBy("description").agg(F.count_distinct("patient"))) == [(description, 500)]
     assert (rows.rdd.getNumPartitions() > 1) == shared
 
 
+PLAIN = [f",,p{number},,c,d" for number in range(100)]
+
+# Each file, and whether it can still be read where values may hold line breaks.
+DAMAGED = {
+    "CRLF after the header only": ([f"{HEADER}\r", *PLAIN], False),
+    "CRLF after the rows only": ([HEADER, *[f"{line}\r" for line in PLAIN]], True),
+    "lines of spaces": ([HEADER, "  ", *PLAIN, " "], True),
+    "a quote left open": ([HEADER, ',,cut,"', *PLAIN], False),
+    "a quote left open in the last field": ([HEADER, ',,cut,,c,"d', *PLAIN], False),
+    "a quote that the next one closes": ([HEADER, ',,cut,,c,"d', *PLAIN, ',,cut,,c,"a,b"'], False),
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGED)
+def test_damage_costs_no_other_row_at_any_size_or_else_fails_the_load(spark, configure, tmp_path, damage):
+    lines, is_unambiguous = DAMAGED[damage]
+
+    def undamaged(**settings) -> list[tuple]:
+        rows = rows_of(allergies(spark, tmp_path, *lines, **settings).select("patient", "description"))
+        return [row for row in rows if row[0] != "cut"]
+
+    wanted = sorted((f"p{number}", "d") for number in range(100))
+    for task_bytes in ("1000000", "300"):
+        configure({"spark.sql.files.maxPartitionBytes": task_bytes})
+        assert undamaged() == wanted
+    if is_unambiguous:
+        assert undamaged(line_breaks=True) == wanted
+    else:
+        with pytest.raises(Exception, match="allergies.csv"):
+            undamaged(line_breaks=True)
+
+
+def test_loads_parse_numbers_strictly(spark, tmp_path):
+    lines = [",".join(IMMUNIZATIONS.header), *[f",,,,,{cost}" for cost in ("12d", "7f", "1.25E7")]]
+    (tmp_path / "immunizations.csv").write_text("\n".join(lines))
+    doses = CsvFiles(spark, str(tmp_path)).read(IMMUNIZATIONS, "b1")
+    assert rows_of(doses.select("base_cost")) == [(None,), (None,), (1.25e7,)]
+
+
+def test_line_breaks_are_not_written_unless_they_are_declared(spark, odd_rows, tmp_path):
+    with pytest.raises(Exception, match="declare line_breaks"):
+        CsvFiles(spark, str(tmp_path)).write(ALLERGIES, Extract(spark, odd_rows).read(ALLERGIES))
+
+
 def test_a_missing_feed_or_batch_id_is_an_error(spark, tmp_path):
     files = CsvFiles(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -3,16 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted spellings. A cast alone would also take "12d", "NaN" or a date followed by anything.
+PLAIN_DECIMAL = r"[+-]?\d+(\.\d+)?"
+
+# The accepted spellings. A cast alone would also take "12d" or a date followed by anything.
 SPELLINGS = {
     "date": r"\d{4}-\d\d-\d\d",
-    "timestamp": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)",
-    "double": r"[+-]?\d+(\.\d+)?",
+    "timestamp": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?",
+    "double": rf"{PLAIN_DECIMAL}([eE][+-]?\d+)?|NaN|-?Infinity",
     "int": r"[+-]?\d+",
 }
 
 
-def parse(text: Column, data_type: str) -> Column:
+def parse(text: Column, data_type: str, spelling: str | None = None) -> Column:
+    """A time without a zone is in UTC. `spelling` narrows what is accepted."""
     if data_type == "string":
         return text
-    return F.when(text.rlike(rf"\A{SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+    is_accepted = text.rlike(rf"\A(?:{spelling or SPELLINGS[data_type]})\z")
+    if data_type == "timestamp":
+        has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+        text = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(is_accepted, text.try_cast(data_type))

@@ -10,8 +10,9 @@ WITH data_lines AS (
 )
 SELECT *,
        [if(f SIMILAR TO '\d{4}-\d\d-\d\d', TRY_CAST(f AS DATE), NULL) FOR f IN texts] AS dates,
-       [if(f SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)', TRY_CAST(f AS TIMESTAMPTZ), NULL)
+       [if(f SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?', TRY_CAST(f AS TIMESTAMPTZ), NULL)
         FOR f IN texts] AS times,
-       [if(f SIMILAR TO '[+-]?\d+(\.\d+)?', TRY_CAST(f AS DOUBLE), NULL) FOR f IN texts] AS doubles,
+       [if(f SIMILAR TO '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?|NaN|-?Infinity', TRY_CAST(f AS DOUBLE), NULL)
+        FOR f IN texts] AS doubles,
        [if(f SIMILAR TO '[+-]?\d+', TRY_CAST(f AS INTEGER), NULL) FOR f IN texts] AS integers
 FROM split

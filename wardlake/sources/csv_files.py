@@ -7,12 +7,15 @@ A source folder holds each feed in one of two ways:
 """
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from wardlake.sources.feeds import Feed
+from wardlake.functions.parsing import parse
+from wardlake.sources.feeds import ANY_FILE_AGE, Feed
 from wardlake.storage.folders import Folder
 from wardlake.storage.tables import no_rows, schema_text
 
@@ -26,6 +29,9 @@ _LOSSLESS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Where Spark puts a record that has too few or too many fields.
+_MISCOUNTED = "_miscounted"
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -33,45 +39,61 @@ class CsvFiles:
 
     check_header:      a file whose header differs from the declared one fails the load, instead of
                        filling the wrong columns
-    line_breaks:       whether values may hold line breaks, in which case a file cannot be shared
-                       among tasks. If None, a batch read finds out whenever a file of more than
-                       `split_bytes` would hold it up, and a stream assumes that they may.
+    line_breaks:       whether quoted values may hold line breaks.
+                       If not, every line with more than white space is one row however it ends, a
+                       large file is shared among tasks, and damage harms only its own line. A value
+                       that is nothing but a quote counts as cut off.
+                       If so, each file is one task, and damage that could swallow other rows fails
+                       the load: a record with too few or too many fields, or a quote that is not
+                       closed. A carriage return that ends a record is dropped.
     bytes_per_trigger: how much a stream takes into one micro-batch; by default all that is new
     """
 
     spark: SparkSession
     folder: str
     check_header: bool = True
-    line_breaks: bool | None = None
-    split_bytes: int = 64 * 2**20
+    line_breaks: bool = False
     bytes_per_trigger: int = sys.maxsize
 
     def read(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         if not batch_id:
-            rows = self._scan(feed, self._deliveries_path(feed), partitioned=True)
-            return _with_origin(feed, rows, F.col("batch_id"))
+            return self._scan(self.spark.read, feed, self._deliveries_path(feed))
         path = self._path(feed)
         if not self._is_single_delivery(feed):
             path = Folder(self.spark, path).partitions("batch_id").get(batch_id)
         if path is None:
             return no_rows(self.spark, {**feed.columns, "_batch_id": "string", "_source_file": "string"})
-        return _with_origin(feed, self._scan(feed, path, partitioned=False), F.lit(batch_id))
+        return self._scan(self.spark.read, feed, path, batch_id)
 
     def stream(self, feed: Feed) -> DataFrame:
-        reader = self.spark.readStream.schema(_schema(feed, partitioned=True))
-        reader = reader.options(**self._options(), maxBytesPerTrigger=self.bytes_per_trigger)
-        rows = reader.csv(self._deliveries_path(feed), multiLine=self.line_breaks is not False)
-        return _with_origin(feed, rows, F.col("batch_id"))
+        reader = self.spark.readStream.options(maxBytesPerTrigger=self.bytes_per_trigger, maxFileAge=ANY_FILE_AGE)
+        return self._scan(reader, feed, self._deliveries_path(feed))
 
     def deliveries(self, *feeds: Feed) -> list[str]:
         folders = [Folder(self.spark, self._deliveries_path(feed)) for feed in feeds]
         return sorted({batch_id for folder in folders for batch_id in folder.partitions("batch_id")})
 
+    def sizes(self, feeds: Sequence[Feed], batch_id: str | None = None) -> dict[tuple[str, str], int]:
+        def folders(feed: Feed) -> dict[str, str]:
+            if batch_id and self._is_single_delivery(feed):
+                return {batch_id: self._path(feed)}
+            return Folder(self.spark, self._deliveries_path(feed)).partitions("batch_id")
+
+        return {
+            (feed.name, delivery): Folder(self.spark, path).total_bytes()
+            for feed in feeds
+            for delivery, path in folders(feed).items()
+            if batch_id in (None, delivery)
+        }
+
     def write(self, feed: Feed, rows: DataFrame, rows_per_file: int = 1_000_000) -> None:
         """Add rows that have a `_batch_id` as new files, in a form that reads back unchanged.
 
         This exports deliveries from bronze, or sends repaired rows from quarantine in again.
         """
+        if not self.line_breaks:
+            is_one_line = ~F.concat_ws("", *feed.columns).rlike(r"[\r\n]")
+            rows = rows.where(F.isnull(F.assert_true(is_one_line, "A value holds a line break; declare line_breaks")))
         named = rows.select(*feed.columns, "_batch_id").toDF(*feed.header, "batch_id")
         writer = named.write.mode("append").partitionBy("batch_id").options(**DIALECT, **_LOSSLESS)
         writer.option("maxRecordsPerFile", rows_per_file).csv(f"{self.folder}/{feed.name}", header=True)
@@ -91,35 +113,41 @@ class CsvFiles:
         names = [name for name in Folder(self.spark, self._path(feed)).names() if not name.startswith(("_", "."))]
         return bool(names) and not any(name.startswith("batch_id=") for name in names)
 
-    def _options(self) -> dict:
-        return {**DIALECT, "header": True, "enforceSchema": not self.check_header}
-
-    def _scan(self, feed: Feed, path: str, partitioned: bool) -> DataFrame:
-        multi_line = not self._worth_splitting(path) if self.line_breaks is None else self.line_breaks
-        reader = self.spark.read.schema(_schema(feed, partitioned)).options(**self._options())
-        return reader.csv(path, multiLine=multi_line)
-
-    def _worth_splitting(self, path: str) -> bool:
-        """Whether some file is more than one core's share of the work, and cutting at line ends is safe.
-
-        Only a line with an odd number of quotes can end inside a value.
-        """
-        total = Folder(self.spark, path).total_bytes()
-        if total <= self.split_bytes:
-            return False
-        share = max(self.split_bytes, total // self.spark.sparkContext.defaultParallelism)
-        lines = self.spark.read.text(path, recursiveFileLookup=True)
-        if lines.where(F.col("_metadata.file_size") > share).isEmpty():
-            return False
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-        return lines.where(quotes % 2 == 1).isEmpty()
-
-
-def _schema(feed: Feed, partitioned: bool) -> str:
-    fields = dict(zip(feed.header, feed.columns.values()))
-    return schema_text({**fields, "batch_id": "string"} if partitioned else fields)
-
-
-def _with_origin(feed: Feed, rows: DataFrame, batch_id: Column) -> DataFrame:
-    origin = rows.withColumns({"_batch_id": batch_id, "_source_file": F.col("_metadata.file_path")})
-    return origin.drop("batch_id").toDF(*feed.columns, "_batch_id", "_source_file")
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, feed: Feed, path: str, batch_id: str | None = None
+    ) -> DataFrame:
+        """Without a `batch_id`, that of each row comes from the name of its folder."""
+        names = [*feed.header, *([_MISCOUNTED] if self.line_breaks else []), *([] if batch_id else ["batch_id"])]
+        reader = reader.schema(schema_text(dict.fromkeys(names, "string")))
+        reader = reader.options(**DIALECT, header=True, enforceSchema=not self.check_header)
+        if self.line_breaks:
+            strict = {"unescapedQuoteHandling": "RAISE_ERROR", "columnNameOfCorruptRecord": _MISCOUNTED}
+            rows = _whole_records(feed, reader.csv(path, multiLine=True, **strict))
+        else:
+            # A line that is cut just after an opening quote leaves that quote as the value.
+            rows = reader.csv(path).withColumns({field: F.nullif(field, F.lit('"')) for field in feed.header})
+
+        typed = zip(feed.header, feed.columns.items(), strict=True)
+        return rows.select(
+            *[parse(F.col(field), data_type).alias(name) for field, (name, data_type) in typed],
+            (F.lit(batch_id) if batch_id else F.col("batch_id")).alias("_batch_id"),
+            F.col("_metadata.file_path").alias("_source_file"),
+        )
+
+
+def _whole_records(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Skip blank lines, and fail on a record that may have swallowed others.
+
+    A quote that stays open in the last field leaves the count of fields right. It shows in a value
+    whose last line has the commas of a whole record.
+    """
+    last = feed.header[-1]
+    is_miscounted = F.isnotnull(_MISCOUNTED)
+    is_blank = is_miscounted & F.concat_ws("", *feed.header).rlike(r"\A\s*\z") & ~F.col(_MISCOUNTED).contains(",")
+    record = rf"\n[^,\n]*(,[^,\n]*){{{len(feed.header) - 1}}}\s*\z"
+    is_unclosed = F.col(last).contains("\n") & F.col(last).rlike(record)
+    complaint = F.concat(F.lit("A damaged record, or mixed line ends, in "), "_metadata.file_path")
+    is_kept = F.when(is_blank, False).when(is_miscounted | is_unclosed, F.raise_error(complaint)).otherwise(True)
+    without_return = F.nullif(F.left(last, F.length(last) - 1), F.lit(""))
+    value = F.when(F.col(last).endswith("\r"), without_return).otherwise(F.col(last))
+    return rows.where(is_kept).withColumn(last, value)

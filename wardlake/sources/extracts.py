@@ -5,13 +5,14 @@ can be loaded into bronze, or stand for bronze when a later step runs on its own
 """
 
 import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators.summaries import union_all
-from wardlake.sources.feeds import Feed
+from wardlake.operators.summaries import labelled, union_all
+from wardlake.sources.feeds import ANY_FILE_AGE, Feed
 from wardlake.storage.tables import schema_text
 
 
@@ -28,14 +29,18 @@ class Extract:
         return _with_origin(rows if batch_id is None else rows.where(F.col("batch_id") == batch_id))
 
     def stream(self, feed: Feed) -> DataFrame:
-        reader = self.spark.readStream.schema(_schema(feed)).option("maxBytesPerTrigger", self.bytes_per_trigger)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=self.bytes_per_trigger, maxFileAge=ANY_FILE_AGE)
         # A stream accepts a pattern, but not the path of a single file.
-        return _with_origin(reader.parquet(f"{self.folder}/raw_{feed.name}.{{parquet}}"))
+        return _with_origin(reader.schema(_schema(feed)).parquet(f"{self.folder}/raw_{feed.name}.{{parquet}}"))
 
     def deliveries(self, *feeds: Feed) -> list[str]:
         batch_ids = union_all(self._scan(feed).select("batch_id") for feed in feeds).distinct()
         return sorted(batch_id for (batch_id,) in batch_ids.collect())
 
+    def sizes(self, feeds: Sequence[Feed], batch_id: str | None = None) -> dict[tuple[str, str], int]:
+        rows = labelled({feed.name: self.read(feed, batch_id).select("_batch_id") for feed in feeds})
+        return {(name, delivery): count for name, delivery, count in rows.groupBy(*rows.columns).count().collect()}
+
     def _scan(self, feed: Feed) -> DataFrame:
         return self.spark.read.schema(_schema(feed)).parquet(f"{self.folder}/raw_{feed.name}.parquet")
 

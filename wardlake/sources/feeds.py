@@ -1,12 +1,15 @@
 """The nine feeds and their declared schemas. Every field may be null."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a stream ignores a file whose timestamp is a week older than the newest that it has seen.
+ANY_FILE_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -39,6 +42,9 @@ class FeedSource(Protocol):
     def deliveries(self, *feeds: Feed) -> list[str]:
         """The batch ids that occur in any of the feeds, in ascending order."""
 
+    def sizes(self, feeds: Sequence[Feed], batch_id: str | None = None) -> dict[tuple[str, str], int]:
+        """By feed name and batch id, a number that grows whenever more of that delivery lands."""
+
 
 PATIENTS = Feed(
     "patients",
