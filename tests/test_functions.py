@@ -54,6 +54,7 @@ def test_record_hash_joins_the_values_that_are_there(spark, configure):
 def test_record_hash_spells_doubles_in_their_shortest_form(spark):
     spellings = {12.0: "12.0", 0.001: "0.001", 0.0002: "2.0E-4", 9999999.5: "9999999.5", 1.25e7: "1.25E7"}
     spellings |= {2e23: "2.0E23", -2.82879384806159e17: "-2.82879384806159E17", float("inf"): "Infinity"}
+    spellings |= {2.0**-24: "5.960464477539063E-8", 2.0**-44: "5.684341886080802E-14", 1e-10: "1.0E-10", 0.0: "0.0"}
     hashes = applied(spark, record_hash({"value": "double"}), spellings, "double")
     assert hashes == [sha256(text) for text in spellings.values()]
 

@@ -31,12 +31,13 @@ def _as_text(name: str, data_type: str) -> str:
     if data_type == "timestamp":
         return f"string(timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01 00:00:00'))"
     if data_type == "double":
-        return f"if(abs({name}) >= 1e15 AND abs({name}) < double('inf'), {_shortest_digits(name)}, string({name}))"
+        has_exponent = f"abs({name}) >= 1e7 AND abs({name}) < double('inf') OR abs({name}) < 1e-3 AND {name} != 0"
+        return f"if({has_exponent}, {_shortest_digits(name)}, string({name}))"
     return f"string({name})"
 
 
 def _shortest_digits(name: str) -> str:
-    """Java before 19 prints some large doubles with surplus digits. Take the first spelling that reads back."""
+    """Java before 19 gives some doubles with an exponent surplus digits. Take the first spelling that reads back."""
     spellings = [f"format_string('%.{decimals}E', {name})" for decimals in (14, 15, 16)]
     cases = " ".join(f"WHEN double({spelling}) = {name} THEN {spelling}" for spelling in spellings)
-    return f"regexp_replace(CASE {cases} END, '([.][0-9]+?)0*E[+]', '$1E')"
+    return f"regexp_replace(CASE {cases} END, '([.][0-9]+?)0*E[+]?(-?)0*', '$1E$2')"
