@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from wardlake.session import run_together
+from wardlake.storage import change_log
 from wardlake.storage.change_log import ADDED, CHANGE, HELD, REMOVED, STEP, ChangeLog, current_rows
 from wardlake.storage.lakehouse import Keeper, Lakehouse
 from wardlake.storage.scratch import materialize, shared_folder
@@ -35,12 +36,11 @@ def test_an_overwrite_replaces_the_rows_also_for_sql(spark, lake, file_format):
     assert rows_of(lake.read(BEDS)) == rows_of(spark.table(lake.catalog_name(BEDS))) == [("south", 2)]
 
 
-def test_a_table_whose_overwrite_stopped_cannot_be_read_until_it_is_built_again(spark, lake):
+def test_a_table_whose_overwrite_stopped_keeps_its_last_good_rows(spark, lake):
     lake.overwrite(BEDS, beds(spark, ("north", 1)))
     with pytest.raises(Exception, match="stopped at"):
         lake.overwrite(BEDS, failing(beds(spark, ("south", 2))))
-    with pytest.raises(FileNotFoundError, match="did not finish"):
-        lake.read(BEDS)
+    assert rows_of(lake.read(BEDS)) == rows_of(spark.table(lake.catalog_name(BEDS))) == [("north", 1)]
     assert rows_of(lake.overwrite(BEDS, beds(spark, ("south", 2)))) == [("south", 2)]
 
 
@@ -90,6 +90,20 @@ def test_a_finished_step_is_skipped_and_an_unfinished_one_is_replaced(spark, lak
         log.apply(3, changes(spark))
 
 
+def test_the_folders_read_and_the_scratch_space_stop_growing(spark, lake, monkeypatch):
+    monkeypatch.setattr(change_log, "FOLD_STEPS", 4)
+    log, shared = ChangeLog(lake, BEDS, Keeper.INCREMENTS), Path(spark.conf.get("spark.checkpoint.dir"))
+    for step in range(50):
+        entries = f"VALUES ('ward {step % 3}', {step}, '{ADDED}'), ('ward {step % 3}', 0, '{REMOVED}')"
+        log.apply(step, lambda: materialize(spark.sql(entries).toDF(*BEDS.columns, CHANGE).coalesce(1), "beds"))
+
+    assert len({name.rpartition("/")[0] for name in log.rows().inputFiles()}) <= 2 * 4 + 1
+    assert log.live(ADDED, REMOVED, HELD).count() <= 2 * 4 + 3
+    assert not list(shared.glob("*/beds-*"))
+    wanted = [("ward 0", 48), ("ward 1", 49), ("ward 2", 47)]
+    assert rows_of(current_rows(lake, BEDS)) == rows_of(spark.table(lake.catalog_name(BEDS))) == wanted
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert rows_of(stored) == [(0,), (1,), (2,)]

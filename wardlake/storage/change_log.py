@@ -6,6 +6,10 @@ is a removal and an addition. The catalog shows the current rows as the view `<t
 
 A step counts only once it is marked as finished. Until then readers ignore its partition, and
 running it again replaces whatever a stopped attempt left there.
+
+Every `FOLD_STEPS` steps, the entries that still stand are stored as a snapshot. Readers and later
+steps read that and the steps since, so their cost does not grow with the history. Two snapshot
+folders take turns. The steps themselves stay, as the record of what each one did.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -16,11 +20,16 @@ from pyspark.sql import functions as F
 
 from wardlake.storage.folders import Folder
 from wardlake.storage.lakehouse import Keeper, Lakehouse
+from wardlake.storage.scratch import scratch_scope
 from wardlake.storage.tables import Table
 
 STEP, CHANGE = "_step", "_change"
 ADDED, REMOVED, HELD = "added", "removed", "held"
 
+FOLD_STEPS = 16
+
+_TURN = "_turn"
+
 
 class ChangeLog:
     """The changes of `table`, in steps numbered from 0. Rows can be removed only if it has a key.
@@ -35,21 +44,35 @@ class ChangeLog:
         self._keeper = keeper
         entry = {**self.columns, STEP: "int", CHANGE: "string"}
         self._stored = Table(table.layer, f"{table.name}_changes", entry, partition_by=(STEP, CHANGE))
-        self._finished = f"{lake.path(self._stored)}/_finished"
+        self._finished = Folder(lake.spark, f"{lake.path(self._stored)}/_finished")
+        self._snapshots = Table(table.layer, f"{table.name}_snapshots", {**entry, _TURN: "int"}, (), (_TURN, CHANGE))
+        # Without a key no added row is ever superseded, so copying them would gain nothing.
+        self._folded_kinds = {ADDED, REMOVED, HELD} if table.key else {HELD}
 
     @cached_property
     def steps(self) -> int:
         """How many steps are finished."""
-        return len(Folder(self.lake.spark, self._finished).names())
-
-    def apply(self, step: int, changes: Callable[[], DataFrame]) -> None:
-        """Store the changes of a step, unless it is already finished."""
+        return self._finished.counted()
+
+    def apply(
+        self,
+        step: int,
+        changes: Callable[[], DataFrame],
+        still_needed: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+    ) -> None:
+        """Store the changes of a step, unless it is already finished.
+
+        A table without a key cannot tell which held rows have been released; `still_needed` picks the others.
+        """
         if step > self.steps:
             raise ValueError(f"{self.table.name} needs step {self.steps} before step {step}")
         self.lake.claim(self.table, self._keeper)
         if step == self.steps:
-            self.lake.write_partition(self._stored, step, changes())
-            Folder(self.lake.spark, f"{self._finished}/{step}").create()
+            with scratch_scope(self.lake.spark):
+                if step and step % FOLD_STEPS == 0:
+                    self._fold(still_needed)
+                self.lake.write_partition(self._stored, step, changes())
+            self._finished.count_up()
             self.steps += 1
         if step == self.steps - 1:
             self.publish()
@@ -60,6 +83,26 @@ class ChangeLog:
         pattern = f"{self.lake.path(self._stored)}/{STEP}={{{numbers}}}/{CHANGE}={{{','.join(kinds)}}}"
         return self.lake.read_folders(self._stored, Folder(self.lake.spark, pattern).matches() if numbers else [])
 
+    def live(self, *kinds: str, before: int | None = None) -> DataFrame:
+        """The `entries` of all steps, or of those `before` one, without those that a snapshot has left behind."""
+        before = self.steps if before is None else before
+        folded = self._folded(kinds, before)
+        recent = self.entries(*kinds, steps=range(folded, before))
+        if not folded:
+            return recent
+        pattern = f"{self._snapshot_path(folded)}/{CHANGE}={{{','.join(kinds)}}}"
+        snapshot = self.lake.read_folders(self._snapshots, Folder(self.lake.spark, pattern).matches())
+        return recent.unionByName(snapshot.drop(_TURN))
+
+    def standing(self, *kinds: str) -> DataFrame:
+        """Those of the entries whose key has had no entry since."""
+        later = self.live(ADDED, REMOVED, HELD).alias(REMOVED)
+        return self.live(*kinds).alias(ADDED).join(later, F.expr(self._removed_later()), "left_anti")
+
+    def one_per_key(self, is_first: Column, before: int) -> DataFrame:
+        """One entry for each key added `before` a step, without a join, in a table that no key ever leaves."""
+        return self.live(ADDED, before=before).where(is_first | (F.col(STEP) < self._folded([ADDED], before)))
+
     def changes(self, step: int) -> DataFrame:
         """The rows that entered or left the table in one step."""
         return self.entries(ADDED, REMOVED, steps=[step])
@@ -69,9 +112,9 @@ class ChangeLog:
         return self.rows_with_notes().selectExpr(*self.table.columns)
 
     def rows_with_notes(self) -> DataFrame:
-        rows = self.entries(ADDED).alias(ADDED)
+        rows = self.live(ADDED).alias(ADDED)
         if self.table.key:
-            rows = rows.join(self.entries(REMOVED).alias(REMOVED), F.expr(self._removed_later()), "left_anti")
+            rows = rows.join(self.live(REMOVED).alias(REMOVED), F.expr(self._removed_later()), "left_anti")
         return rows.drop(STEP, CHANGE)
 
     def states(self) -> DataFrame:
@@ -85,19 +128,49 @@ class ChangeLog:
 
     def publish(self) -> None:
         """Let the catalog's view show the finished steps."""
-        self.lake.register(self._stored)
-        finished = f"SELECT * FROM {self.lake.catalog_name(self._stored)} WHERE {STEP} < {self.steps}"
-        rows = f"({finished} AND {CHANGE} = '{ADDED}') AS {ADDED}"
+        self.lake.register_partition(self._stored, self.steps - 1)
+        folded, select = self._folded([ADDED], self.steps), f"SELECT {', '.join(self._stored.columns)} FROM"
+        live = f"{select} {self.lake.catalog_name(self._stored)} WHERE {STEP} >= {folded} AND {STEP} < {self.steps}"
+        if folded:
+            self.lake.register(self._snapshots)
+            live += f" UNION ALL {select} {self.lake.catalog_name(self._snapshots)} WHERE {_TURN} = {_turn(folded)}"
+        finished = f"SELECT * FROM ({live})"
+        rows = f"({finished} WHERE {CHANGE} = '{ADDED}') AS {ADDED}"
         if self.table.key:
-            rows += f" ANTI JOIN ({finished} AND {CHANGE} = '{REMOVED}') AS {REMOVED} ON {self._removed_later()}"
+            rows += f" ANTI JOIN ({finished} WHERE {CHANGE} = '{REMOVED}') AS {REMOVED} ON {self._removed_later()}"
         view = self.lake.catalog_name(self.table)
         self.lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(self.table.columns)} FROM {rows}")
 
+    def _fold(self, still_needed: Callable[[DataFrame], DataFrame]) -> None:
+        if key := self.table.key:
+            entries = self.standing(ADDED, HELD).repartitionByRange(*key).sortWithinPartitions(CHANGE, *key)
+        else:
+            entries = still_needed(self.live(HELD))
+        self.lake.write_partition(self._snapshots, _turn(self.steps), entries)
+
+    def _folded(self, kinds: Iterable[str], before: int) -> int:
+        """How many steps the snapshot covers that serves a reader of these kinds; 0 if none does.
+
+        A snapshot is whole once the step after it has finished, and until its folder has its next turn.
+        """
+        number = min(before, self.steps - 1) // FOLD_STEPS
+        if number < max(self.steps // FOLD_STEPS - 1, 1) or not self._folded_kinds.issuperset(kinds):
+            return 0
+        folded = number * FOLD_STEPS
+        return folded if Folder(self.lake.spark, f"{self._snapshot_path(folded)}/_SUCCESS").exists() else 0
+
+    def _snapshot_path(self, folded: int) -> str:
+        return f"{self.lake.path(self._snapshots)}/{_TURN}={_turn(folded)}"
+
     def _removed_later(self) -> str:
         same_key = [f"{ADDED}.{name} <=> {REMOVED}.{name}" for name in self.table.key]
         return " AND ".join([*same_key, f"{ADDED}.{STEP} < {REMOVED}.{STEP}"])
 
 
+def _turn(folded: int) -> int:
+    return folded // FOLD_STEPS % 2
+
+
 def replacements(pairs: DataFrame, old: Column, new: Column, change: Column | str = ADDED) -> DataFrame:
     """The changes that replace the struct `old` by the struct `new`. Either may be null."""
     entries = F.array(
@@ -107,10 +180,10 @@ def replacements(pairs: DataFrame, old: Column, new: Column, change: Column | st
     return pairs.select(F.inline(entries)).where(F.isnotnull("row")).select("row.*", CHANGE)
 
 
-def current_rows(lake: Lakehouse, table: Table) -> DataFrame:
-    """The rows of a table, whether it is stored whole or as changes."""
+def current_rows(lake: Lakehouse, table: Table, years: range | None = None) -> DataFrame:
+    """The rows of a table, whether it is stored whole or as changes. Those outside `years` may be left out."""
     log = ChangeLog(lake, table, Keeper.INCREMENTS)
-    return log.rows() if log.steps else lake.read(table)
+    return log.rows() if log.steps else lake.read(table, years)
 
 
 def is_built(lake: Lakehouse, table: Table) -> bool:

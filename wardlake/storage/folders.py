@@ -26,6 +26,22 @@ class Folder:
         made._files.deleteOnExit(made._path)
         return made.uri()
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def counted(self) -> int:
+        """How often `count_up` has been called on this folder."""
+        return max(map(int, self.names()), default=-1) + 1
+
+    def count_up(self) -> None:
+        """Raise the count, which is the name of one empty folder, in a single step."""
+        count = self.counted()
+        old, new = (Folder(self._spark, f"{self.uri()}/{number}") for number in (count - 1, count))
+        if not count:
+            new.create()
+        elif not self._files.rename(old._path, new._path):
+            raise OSError(f"Cannot rename {old.uri()}")
+
     def uri(self) -> str:
         """The path with its scheme, so that two spellings of one folder compare equal."""
         return self._files.makeQualified(self._path).toString()

@@ -2,6 +2,9 @@
 
 Jobs read and write the folders, so any of them can start in a new session with an empty catalog.
 Every table written is also entered in the catalog as `<layer>.<table>`, for SQL.
+
+A rebuilt table has two folders that take turns. A rebuild writes the one that is not in use, and
+readers switch to it only once it is complete.
 """
 
 from collections.abc import Sequence
@@ -11,11 +14,13 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardlake.functions.dates import utc_year
 from wardlake.storage.folders import Folder
 from wardlake.storage.scratch import scratch_path
-from wardlake.storage.tables import LAYERS, Table, no_rows, schema_text
+from wardlake.storage.tables import LAYERS, YEAR, Table, no_rows, schema_text
 
 FILE_FORMATS = ("parquet", "orc")
 
@@ -65,14 +70,25 @@ class Lakehouse:
     def catalog_name(self, table: Table) -> str:
         return f"`{self.namespace_prefix}{table.layer}`.`{table.name}`"
 
+    def location(self, table: Table) -> str:
+        """The folder with the table's current rows."""
+        builds = self._builds(table).counted()
+        return self._turn(table, builds - 1) if builds else self.path(table)
+
     def exists(self, table: Table) -> bool:
-        """False also for a table whose last overwrite stopped halfway."""
-        return Folder(self.spark, self.path(table) if table.partition_by else f"{self.path(table)}/_SUCCESS").exists()
+        """False also for a table whose first build stopped halfway."""
+        location = self.location(table)
+        return Folder(self.spark, location if table.partition_by else f"{location}/_SUCCESS").exists()
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, years: range | None = None) -> DataFrame:
+        """With `years`, a table that is stored by year gives only those."""
         if not self.exists(table):
-            raise FileNotFoundError(f"{self.path(table)} has not been built, or its last build did not finish")
-        return self.read_folders(table, [self.path(table)])
+            raise FileNotFoundError(f"{self.path(table)} has not been built, or its first build did not finish")
+        location = self.location(table)
+        rows = self._scan(table.as_stored(), location, [location])
+        if not table.dated_by:
+            return rows
+        return (rows if years is None else rows.where(F.col(YEAR).between(years.start, years.stop - 1))).drop(YEAR)
 
     def read_partition(self, table: Table, value: str) -> DataFrame:
         """The rows, if any, with this value in the first partition column."""
@@ -81,16 +97,17 @@ class Lakehouse:
 
     def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's partition folders. No others are listed."""
-        if not folders:
-            return no_rows(self.spark, table.columns)
-        reader = self.spark.read.format(self.file_format).schema(schema_text(table.columns))
-        rows = reader.option("basePath", self.path(table)).load(list(folders))
-        return rows.selectExpr(*table.columns) if table.partition_by else rows
+        return self._scan(table, self.path(table), folders) if folders else no_rows(self.spark, table.columns)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Create or replace the table, and return it as stored."""
+        """Create or replace the table, and return it as stored. If the write fails, the table keeps its rows."""
         self.claim(table, Keeper.REBUILDS)
-        self._writer(table, rows).save(self.path(table), mode="overwrite", **_WHOLE_FOLDER)
+        if table.dated_by:
+            rows = rows.withColumn(YEAR, utc_year(table.dated_by))
+        builds = self._builds(table)
+        writer = self._writer(table.as_stored(), rows)
+        writer.save(self._turn(table, builds.counted()), mode="overwrite", **_WHOLE_FOLDER)
+        builds.count_up()
         self.register(table)
         return self.read(table)
 
@@ -151,7 +168,10 @@ class Lakehouse:
     def register(self, table: Table) -> None:
         """Enter the table in the catalog, or bring its entry up to date with the folder."""
         self.create_namespaces(table.layer)
-        name, path = self.catalog_name(table), self.path(table)
+        table, name, path = table.as_stored(), self.catalog_name(table), self.location(table)
+        if path != self.path(table):
+            # The entry may point to the other folder. Dropping it leaves the files alone.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         # A stream's own record of its files names the partitions too.
         partitioned = table.partition_by and not Folder(self.spark, f"{path}/_spark_metadata").exists()
         partitions = f"PARTITIONED BY ({', '.join(table.partition_by)})" if partitioned else ""
@@ -161,6 +181,27 @@ class Lakehouse:
         )
         self.spark.sql(f"MSCK REPAIR TABLE {name}" if partitioned else f"REFRESH TABLE {name}")
 
+    def register_partition(self, table: Table, value: int) -> None:
+        """Enter what `write_partition` wrote, of a table with two partition columns, without listing the rest."""
+        name, (first, second) = self.catalog_name(table), table.partition_by
+        self.create_namespaces(table.layer)
+        if not self.spark.catalog.tableExists(name):
+            self.register(table)
+        elif inner := Folder(self.spark, f"{self.path(table)}/{first}={value}").partitions(second):
+            partitions = " ".join(f"PARTITION ({first} = {value}, {second} = {_quoted(part)})" for part in inner)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+
+    def _builds(self, table: Table) -> Folder:
+        return Folder(self.spark, f"{self.path(table)}/_builds")
+
+    def _turn(self, table: Table, build: int) -> str:
+        return f"{self.path(table)}/{'odd' if build % 2 else 'even'}"
+
+    def _scan(self, table: Table, base: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(schema_text(table.columns))
+        rows = reader.option("basePath", base).load(list(folders))
+        return rows.selectExpr(*table.columns) if table.partition_by else rows
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         return _conformed(table, rows).write.format(self.file_format).partitionBy(*table.partition_by)
 

@@ -1,5 +1,8 @@
 """Intermediate tables in the folder that all executors share. They last until the application ends."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from tempfile import gettempdir
 from uuid import uuid4
@@ -11,6 +14,9 @@ from wardlake.storage.folders import Folder
 # The folder that each application made for itself, by its id and the shared folder.
 _own_folders: dict[tuple[str, str], str] = {}
 
+# The paths handed out within the innermost `scratch_scope` of a thread.
+_scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under `spark.checkpoint.dir`."""
@@ -18,7 +24,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _own_folders:
         _own_folders[owner] = Folder(spark, shared).create_temporary("wardlake")
-    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
+    path = f"{_own_folders[owner]}/{label}-{uuid4().hex}"
+    _scoped_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread makes within the block, so that an endless job leaves none."""
+    paths: list[str] = []
+    outer = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(outer)
+        for path in paths:
+            Folder(spark, path).remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

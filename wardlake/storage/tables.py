@@ -7,16 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold", "analytics")
 
+YEAR = "event_year"
+
 
 @dataclass(frozen=True)
 class Table:
-    """`columns` maps each name to its type, partition columns included. `key`, if any, is unique."""
+    """`columns` maps each name to its type, partition columns included. `key`, if any, is unique.
+
+    With `dated_by`, a rebuild stores one folder per UTC year of that column, which SQL sees as the column `YEAR`.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str] = field(compare=False, repr=False)
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
+
+    def as_stored(self) -> "Table":
+        """The same table with its `YEAR`, if it has one, as an ordinary partition column."""
+        return replace(self.extended({YEAR: "int"}), partition_by=(YEAR,), dated_by=None) if self.dated_by else self
 
     def extended(self, columns: Mapping[str, str]) -> "Table":
         """The same table with further columns."""
