@@ -1,12 +1,13 @@
 """The odd rows lie shuffled in three files, so a stream that takes one at a time sees versions out of order."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_as_specified, assert_same_table, rows_of
-from tests.made_up import BATCH_IDS, write_extract
+from tests.made_up import BATCH_IDS, at, write_extract
 from tests.stopping import run_with_stops
 from wardlake.incremental.merging import silver_log
 from wardlake.plans.bronze import BRONZE, with_audit_columns
@@ -20,13 +21,19 @@ from wardlake.streaming.ingest import ingest_feed
 from wardlake.streaming.monitoring import keep_daily_observation_counts
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    monkeypatch.setattr("wardlake.storage.change_log.FOLD_STEPS", 2)
+
+
 @pytest.fixture
 def file_by_file(spark, odd_rows) -> Extract:
     return Extract(spark, odd_rows, bytes_per_trigger=1)
 
 
 def test_each_file_is_ingested_once_across_restarts_and_a_failure(spark, lake, odd_rows, tmp_path):
-    source, files = Extract(spark, odd_rows), CsvFiles(spark, str(tmp_path / "files"), bytes_per_trigger=60_000)
+    source = Extract(spark, odd_rows)
+    files = CsvFiles(spark, str(tmp_path / "files"), line_breaks=True, bytes_per_trigger=60_000)
     files.write(OBSERVATIONS, source.read(OBSERVATIONS, BATCH_IDS[-1]))
     ingest_feed(spark, files, lake)
 
@@ -84,8 +91,8 @@ def test_a_micro_batch_that_was_stored_but_not_acknowledged_counts_once(
 def test_a_held_encounter_enters_once_its_patient_is_known(spark, lake, tmp_path):
     folder = write_extract(tmp_path, encounters=[{"id": "early", "patient": "p1"}])
     assert keep_silver_encounters(spark, folder, lake).isEmpty()
-    write_extract(tmp_path, patients=[{"id": "p1"}], encounters=[{"id": "next", "patient": "p1"}])
-    assert rows_of(keep_silver_encounters(spark, folder, lake).select("encounter_id")) == [("early",), ("next",)]
+    patients = write_extract(tmp_path / "elsewhere", patients=[{"id": "p1"}])
+    assert rows_of(keep_silver_encounters(spark, folder, lake, patients=patients).select("encounter_id")) == [("early",)]
 
 
 def test_a_stream_that_keeps_running_takes_files_as_they_land(spark, lake, tmp_path):
@@ -113,3 +120,26 @@ def test_a_table_is_not_continued_without_its_checkpoint(spark, lake, odd_rows):
     log.apply(0, lambda: log.entries(ADDED))
     with pytest.raises(FileNotFoundError, match="no stream can continue it"):
         keep_silver_encounters(spark, odd_rows, lake)
+
+
+@pytest.mark.parametrize(
+    ("job", "count"),
+    [
+        (ingest_feed, "count(*)"),
+        (keep_silver_encounters, "count(*)"),
+        (keep_monthly_cost, "sum(total_encounters)"),
+        (keep_daily_observation_counts, "sum(records)"),
+    ],
+)
+def test_a_file_that_lands_with_a_timestamp_of_last_year_counts_once(spark, lake, tmp_path, job, count):
+    def land(name: str) -> str:
+        visit, result = {"id": name, "start_ts": at("2020-01-01")}, {"date_ts": at("2020-01-01")}
+        rows = {"encounters": [{**visit, "patient": "p1"}], "observations": [{**result, "patient": "p1"}]}
+        return write_extract(tmp_path / "source", patients=[{"id": "p1"}], **rows)
+
+    job(spark, land("first"), lake)
+    folder, last_year = land("late"), time.time() - 365 * 86_400
+    for path in (tmp_path / "source").glob("*/part-1.parquet"):
+        os.utime(path, (last_year, last_year))
+    for _ in range(2):
+        assert rows_of(job(spark, folder, lake).selectExpr(count)) == [(2,)]

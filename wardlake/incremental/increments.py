@@ -5,7 +5,7 @@ step of every table's `ChangeLog`. Each table knows which steps it has finished,
 continues with the first delivery that it lacks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardlake.incremental import merging
 from wardlake.incremental.restating import KPI_HISTORY, mart_log, restate_kpis, restate_rollup
+from wardlake.operators.joins import lookup
 from wardlake.plans.bronze import load_feed
 from wardlake.plans.cleansing import RULES
 from wardlake.plans.marts import HEALTHCARE_KPIS, KPI_FEEDS, ROLLUPS, Rollup
@@ -39,19 +40,20 @@ Stage = Sequence[Callable[[Delivery], None]]
 class Increments:
     """The change logs of a lakehouse, and how a delivery updates each of them.
 
-    `offered` are the batch ids that the source holds now. Their rows, and the date dimension, are
-    read from `records`.
+    `sizes` are those of the deliveries that the source holds now. Their rows, and the date
+    dimension, are read from `records`.
     """
 
-    def __init__(self, lake: Lakehouse, records: Records, offered: Sequence[str]):
+    def __init__(self, lake: Lakehouse, records: Records, sizes: Mapping[tuple[str, str], int]):
         self._lake = lake
         self._records = records
-        self._offered = offered
-        self.deliveries = _number_deliveries(lake, offered)
+        self._offered = sorted({batch_id for _, batch_id in sizes})
+        self.deliveries = _number_deliveries(lake, self._offered)
         self.silver = {feed: merging.silver_log(lake, feed) for feed in FEEDS}
         self.gold = {feed: merging.gold_log(lake, feed) for feed in GOLD}
         self.marts = {mart: mart_log(lake, mart.table) for mart in ROLLUPS}
         self.kpis = mart_log(lake, KPI_HISTORY)
+        self._refuse_late_rows(sizes)
 
     def run(self, *stages: Stage) -> None:
         """Take every delivery through the stages, both in order.
@@ -81,12 +83,16 @@ class Increments:
             rows = self._records.raw(feed, self._on_offer(delivery))
             if feed == PATIENTS:
                 return merging.merge_patients(log, rows)
-            known = merging.new_patients(self.silver[PATIENTS], range(delivery.step + 1))
-            newcomers = merging.new_patients(self.silver[PATIENTS], [delivery.step])
+            known = merging.known_patients(self.silver[PATIENTS], delivery.step)
+            newcomers = merging.new_patients(self.silver[PATIENTS], delivery.step)
             merge = merging.merge_versions if RULES[feed].versioned else merging.merge_rows
             return merge(feed, log, rows, known, newcomers)
 
-        log.apply(delivery.step, changes)
+        def still_held(held: DataFrame) -> DataFrame:
+            known = merging.known_patients(self.silver[PATIENTS], delivery.step - 1)
+            return lookup(held, known, "patient_id", "left_anti")
+
+        log.apply(delivery.step, changes, still_held)
 
     def update_dimension(self, delivery: Delivery) -> None:
         """Needs the silver patients to be updated first."""
@@ -122,6 +128,17 @@ class Increments:
         batch_ids = F.lit([delivery.batch_id for delivery in self.deliveries]).cast("array<string>")
         return rows.select(F.get(batch_ids, F.col(STEP)).alias("batch_id"), *columns)
 
+    def _refuse_late_rows(self, sizes: Mapping[tuple[str, str], int]) -> None:
+        """Note how much of each delivery is about to be read, and fail if one that was taken has grown since."""
+        spark, steps = self._lake.spark, {batch_id: step for step, batch_id in self.deliveries}
+        finished = {feed.name: log.steps for feed, log in self.silver.items()}
+        for (name, batch_id), size in sizes.items():
+            noted = f"{self._lake.root}/_delivery_sizes/{steps[batch_id]}/{name}"
+            if steps[batch_id] >= finished[name]:
+                Folder(spark, f"{noted}/{size}").create()
+            elif size > max(map(int, Folder(spark, noted).names()), default=0):
+                raise ValueError(f"More {name} of {batch_id} landed after it was taken; give them a new batch id")
+
     def _on_offer(self, delivery: Delivery) -> str:
         """Reading a delivery that the source no longer holds would record it as empty."""
         if delivery.batch_id not in self._offered:

@@ -6,7 +6,7 @@ and enters the table in the step in which the patient arrives: `patient_ids` are
 and `newcomers` those of them that the step before did not know.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,9 +54,14 @@ def merge_patients(log: ChangeLog, bronze: DataFrame) -> DataFrame:
     return _version_changes(PATIENTS, pairs, F.lit(ADDED))
 
 
-def new_patients(log: ChangeLog, steps: Iterable[int]) -> DataFrame:
-    """Each `patient_id` that first came in one of the steps."""
-    return log.entries(ADDED, steps=steps).where(F.col(EFFECT) == INSERTED).select("patient_id")
+def new_patients(log: ChangeLog, step: int) -> DataFrame:
+    """Each `patient_id` that first came in the step."""
+    return log.entries(ADDED, steps=[step]).where(F.col(EFFECT) == INSERTED).select("patient_id")
+
+
+def known_patients(log: ChangeLog, step: int) -> DataFrame:
+    """Each `patient_id` that had come by the end of the step, once."""
+    return log.one_per_key(F.col(EFFECT) == INSERTED, before=step + 1).select("patient_id")
 
 
 def merge_versions(
@@ -100,9 +105,9 @@ def merge_dimension(log: ChangeLog, changes: DataFrame) -> DataFrame:
 
 
 def patient_keys(log: ChangeLog, step: int) -> DataFrame:
-    """Each patient of the dimension after the step, once. Keys never change, so their first entries do."""
-    first_entries = log.entries(ADDED, steps=range(step + 1)).where("first_batch_id = last_batch_id")
-    return first_entries.select("patient_id", "patient_key", "first_batch_id")
+    """Each patient of the dimension after the step, once. Keys never change, so any one entry will do."""
+    entries = log.one_per_key(F.expr("first_batch_id = last_batch_id"), before=step + 1)
+    return entries.select("patient_id", "patient_key", "first_batch_id")
 
 
 def _raw_copies(feed: Feed) -> dict[str, str]:
@@ -112,13 +117,13 @@ def _raw_copies(feed: Feed) -> dict[str, str]:
 
 
 def _waiting_for(newcomers: DataFrame, log: ChangeLog) -> DataFrame:
-    return sparse_lookup(log.entries(HELD), newcomers, ["patient_id"], "left_semi")
+    return sparse_lookup(log.live(HELD), newcomers, ["patient_id"], "left_semi")
 
 
 def _pair_versions(log: ChangeLog, arrived: DataFrame, touched: DataFrame, order: Sequence[str]) -> DataFrame:
     """For each id in `touched`: its last entry (`old`, `old_change`), if any, and its greatest version (`new`)."""
     (key,) = log.table.key
-    stored = keep_few(log.entries(ADDED, HELD), touched.select(key).distinct(), key)
+    stored = keep_few(log.live(ADDED, HELD), touched.select(key).distinct(), key)
     version = f"struct({', '.join(dict.fromkeys([*order, *arrived.columns]))})"
     return (
         arrived.unionByName(stored, allowMissingColumns=True)

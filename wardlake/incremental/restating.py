@@ -1,11 +1,11 @@
 """Keeping marts current from the changes of their facts, without reading the facts again.
 
 Beside its figures, a mart row stores running sums. An added fact raises them and a removed one
-lowers them. Amounts are summed as decimals, so taking one back leaves no residue. An amount that
-no decimal holds (NaN, infinite, or 10^18 and more) makes its group's cost NaN while it stands.
+lowers them. Amounts are summed as decimals, so taking one back leaves no residue. Those that no
+decimal holds are summed apart, in units of their own scale: a power of ten, an infinity or NaN.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardlake.functions.money import cents
@@ -17,7 +17,9 @@ from wardlake.storage.change_log import ADDED, CHANGE, ChangeLog, replacements
 from wardlake.storage.lakehouse import Keeper, Lakehouse
 from wardlake.storage.tables import Table
 
-RUNNING_SUMS = {"_rows": "bigint", "_amounts": "bigint", "_exact_amounts": "bigint", "_exact_sum": "decimal(38,10)"}
+_PLAIN_SUMS = {"_rows": "bigint", "_amounts": "bigint", "_exact_sum": "decimal(38,10)"}
+
+RUNNING_SUMS = {**_PLAIN_SUMS, "_outsized": "array<struct<scale: string, units: decimal(38,0)>>"}
 
 KPI_HISTORY = Table("analytics", "healthcare_kpis_history", {"batch_id": "string", **HEALTHCARE_KPIS.columns})
 
@@ -29,8 +31,11 @@ def mart_log(lake: Lakehouse, table: Table, keeper: Keeper = Keeper.INCREMENTS)
 def restate_rollup(mart: Rollup, log: ChangeLog, changes: DataFrame, records: Records) -> DataFrame:
     """Replace the groups that the fact's `changes` touch. A group left without rows disappears."""
     terms = changes.selectExpr("*", *_signed_terms(mart.amount))
-    pairs = with_stored_row(mart.grouped(terms, records).agg(*_sums()), log)
-    sums = pairs.withColumns({name: F.expr(f"coalesce({name}, 0) + coalesce(old.{name}, 0)") for name in RUNNING_SUMS})
+    per_scale = _per_scale(mart.grouped(terms, records, "_scale"))
+    pairs = with_stored_row(per_scale.groupBy(*mart.groups).agg(*_sums()), log)
+    added = {name: F.expr(f"coalesce({name}, 0) + coalesce(old.{name}, 0)") for name in _PLAIN_SUMS}
+    outsized = _merged(F.concat("_outsized", F.coalesce("old._outsized", F.array())))
+    sums = pairs.withColumns({**added, "_outsized": outsized})
     figures = {
         mart.count: F.col("_rows"),
         mart.total: cents(_running_total()),
@@ -46,7 +51,8 @@ def restate_kpis(log: ChangeLog, changes: dict[Feed, DataFrame], batch_id: str)
     terms = {name: changes[feed].selectExpr(*_signed_terms(None)) for name, feed in COUNT_KPIS.items()}
     terms[COST_KPI] = changes[ENCOUNTERS].selectExpr(*_signed_terms("total_claim_cost"))
     before = log.changes(log.steps - 1) if log.steps else listed(log.lake.spark, terms, "kpi_name")
-    sums = union_all([before, labelled(terms, "kpi_name")]).groupBy("kpi_name").agg(*_sums())
+    per_scale = _per_scale(labelled(terms, "kpi_name").groupBy("kpi_name", "_scale"))
+    sums = union_all([before, per_scale]).groupBy("kpi_name").agg(*_sums())
     value = F.when(F.col("kpi_name") == COST_KPI, cents(_running_total())).otherwise(F.col("_rows"))
     return sums.withColumns({"batch_id": F.lit(batch_id), "kpi_value": F.zeroifnull(value), CHANGE: F.lit(ADDED)})
 
@@ -61,20 +67,44 @@ def _signed_terms(amount: str | None) -> list[str]:
     """What a changed fact adds to each running sum."""
     amount = amount or "double(NULL)"
     exact = f"try_cast({amount} AS decimal(28,10))"
+    is_finite = f"abs({amount}) < double('inf')"
+    scale = f"if({is_finite}, concat('1e', floor(log10(abs({amount}))) - 17), string({amount}))"
     terms = {
         "_rows": "1",
         "_amounts": f"int({amount} IS NOT NULL)",
-        "_exact_amounts": f"int({exact} IS NOT NULL)",
         "_exact_sum": exact,
+        "_units": f"if({exact} IS NULL AND {is_finite}, bigint({amount} / double({scale})), 1)",
     }
-    return [f"if({CHANGE} = '{ADDED}', {term}, -{term}) AS {name}" for name, term in terms.items()]
+    signed = [f"if({CHANGE} = '{ADDED}', {term}, -{term}) AS {name}" for name, term in terms.items()]
+    return [*signed, f"if({exact} IS NULL, {scale}, NULL) AS _scale"]
+
+
+def _per_scale(terms: GroupedData) -> DataFrame:
+    """The running sums of terms that are also grouped by `_scale`, of which there are some 300 at most."""
+    part = F.struct(F.col("_scale").alias("scale"), F.sum(F.col("_units").cast("decimal(28,0)")).alias("units"))
+    outsized = F.when(F.isnotnull("_scale"), F.array(part)).alias("_outsized")
+    return terms.agg(*[F.sum(name).alias(name) for name in _PLAIN_SUMS], outsized)
 
 
 def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in RUNNING_SUMS]
+    outsized = _merged(F.flatten(F.collect_list("_outsized"))).alias("_outsized")
+    return [*[F.sum(name).alias(name) for name in _PLAIN_SUMS], outsized]
+
+
+def _merged(parts: Column) -> Column:
+    """One part for each scale whose units do not cancel."""
+
+    def of_scale(scale: Column) -> Column:
+        units = F.filter(parts, lambda part: part["scale"] == scale)["units"]
+        total = F.aggregate(units, F.lit(0).cast("decimal(38,0)"), lambda so_far, more: so_far + more)
+        return F.struct(scale.alias("scale"), total.alias("units"))
+
+    totals = F.transform(F.sort_array(F.array_distinct(parts["scale"])), of_scale)
+    return F.filter(totals, lambda part: part["units"] != 0)
 
 
 def _running_total() -> Column:
     """Null if the group has no amount."""
-    total = F.when(F.col("_exact_amounts") == F.col("_amounts"), F.col("_exact_sum").cast("double"))
-    return F.when(F.col("_amounts") > 0, total.otherwise(float("nan")))
+    exact = F.zeroifnull("_exact_sum").cast("double")
+    total = F.aggregate("_outsized", exact, lambda so_far, part: so_far + part["scale"].cast("double") * part["units"])
+    return F.when(F.col("_amounts") > 0, total)

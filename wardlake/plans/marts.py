@@ -42,11 +42,11 @@ class Rollup:
         measures = {self.count: "bigint"} | {name: "double" for name in (self.total, self.average) if name}
         return Table("analytics", self.name, {name: types[name] for name in self.groups} | measures, key=self.groups)
 
-    def grouped(self, facts: DataFrame, records: Records) -> GroupedData:
+    def grouped(self, facts: DataFrame, records: Records, *also_by: str) -> GroupedData:
         periods = [name for name in self.groups if name in DIM_DATE.columns]
         if periods:
             facts = on_start_day(facts, records.dim_date().select("full_date", *periods))
-        return facts.groupBy(*self.groups)
+        return facts.groupBy(*self.groups, *also_by)
 
     def build(self, gold: Records) -> DataFrame:
         inputs = ["start_datetime" if name in DIM_DATE.columns else name for name in (*self.groups, self.amount)]

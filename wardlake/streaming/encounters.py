@@ -3,8 +3,9 @@
 A correction may come at any time, so no version can ever be forgotten. The stream therefore keeps
 no state of its own: each micro-batch is merged with the stored table.
 
-`patients` says where the patients are, if not in `source`. They are read when the job starts.
-An encounter of a patient who is unknown then is held, and checked again with every micro-batch.
+`patients` says where the patients are, if not in `source`. An encounter of an unknown patient is
+held. The patients are read anew whenever the job starts and for every micro-batch, and the held
+encounters of those who have come are released.
 """
 
 from collections.abc import Callable
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.incremental.merging import merge_versions, silver_log
 from wardlake.incremental.restating import mart_log, restate_rollup
+from wardlake.operators.joins import lookup
 from wardlake.plans.marts import Rollup
 from wardlake.plans.records import Readable, open_records, open_silver
 from wardlake.sources.deliveries import Source, open_source
-from wardlake.sources.feeds import ENCOUNTERS
-from wardlake.storage.change_log import ChangeLog
+from wardlake.sources.feeds import ENCOUNTERS, PATIENTS
+from wardlake.storage.change_log import HELD, ChangeLog
 from wardlake.storage.lakehouse import Keeper, Lakehouse, Target
 from wardlake.storage.scratch import materialize
+from wardlake.storage.tables import no_rows
 from wardlake.streaming.micro_batches import follow
 
 MONTHLY_COST_BY_TYPE = Rollup(
@@ -73,11 +76,23 @@ def _merge_stream(
     silver: ChangeLog, source: Source, patients: Readable | None, every: str | None, after_batch: Callable[[], None]
 ) -> None:
     spark = silver.lake.spark
-    patient_ids = materialize(open_silver(spark, patients or source).patient_ids, "patients")
+    arriving = open_source(spark, source).stream(ENCOUNTERS)
 
-    def merge(rows: DataFrame, step: int) -> None:
-        # Any patient may be new since the last run. For a versioned feed, naming too many does no harm.
-        silver.apply(step, lambda: merge_versions(ENCOUNTERS, silver, rows, patient_ids, newcomers=patient_ids))
+    def patient_ids() -> DataFrame:
+        return open_silver(spark, patients or source).clean(PATIENTS, "patient_id")
+
+    def merge(rows: DataFrame) -> None:
+        def changes() -> DataFrame:
+            known = materialize(patient_ids(), "patients")
+            # Any patient may be new since the last step. For a versioned feed, naming too many does no harm.
+            return merge_versions(ENCOUNTERS, silver, rows, known, newcomers=known)
+
+        # Merging the same rows again changes nothing, so a repeated micro-batch is simply the next step.
+        silver.apply(silver.steps, changes)
         after_batch()
 
-    follow(open_source(spark, source).stream(ENCOUNTERS), silver, merge, every)
+    if silver.steps:
+        silver.publish()
+        if not lookup(silver.standing(HELD), patient_ids(), "patient_id", "left_semi").isEmpty():
+            merge(no_rows(spark, dict(arriving.dtypes)))
+    follow(arriving, silver, lambda rows, _: merge(rows), every)
