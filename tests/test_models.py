@@ -57,6 +57,23 @@ def test_a_planted_price_list_is_recovered_for_every_class(spark, planted):
     assert (scored.predicted_cost / scored.total_claim_cost).between(0.8, 1.25).mean() >= 0.95
 
 
+def test_prices_are_learnt_for_any_number_of_classes_and_codes(spark, tmp_path):
+    chance = random.Random(2)
+    classes, codes = ([math.exp(chance.gauss(3, 0.8)) for _ in range(count)] for count in (90, 1_200))
+    encounters = []
+    for number in range(20_000):
+        kind, code = chance.randrange(len(classes)), chance.randrange(len(codes))
+        keys = {"id": str(number), "patient": "p1", "encounterclass": str(kind), "code": str(code)}
+        start = RECENT + timedelta(days=1 if number % 10 == 0 else -1)
+        encounters.append({**keys, "start_ts": start, "total_claim_cost": classes[kind] * codes[code]})
+
+    claims = pd.DataFrame(encounters)
+    medians = claims[claims.start_ts < RECENT].groupby("encounterclass").total_claim_cost.median()
+    plain_error = (claims.encounterclass.map(medians) - claims.total_claim_cost).abs().median()
+    scored = expected_costs(spark, write_extract(tmp_path, patients=[{"id": "p1"}], encounters=encounters)).toPandas()
+    assert (scored.predicted_cost - scored.total_claim_cost).abs().median() <= 0.3 * plain_error
+
+
 def test_a_planted_risk_of_age_is_recovered(spark, planted):
     first_stays = as_pandas(readmission_risks(spark, planted).where("encounter_id LIKE '%/1'"), "encounter_id")
     risks = first_stays.groupby("readmitted").risk

@@ -1,27 +1,52 @@
-"""The claim cost to expect of an encounter, so that unusual claims stand out."""
+"""The claim cost to expect of an encounter, so that unusual claims stand out.
+
+The logarithm of the cost is a sum of terms. Each term is a table with one row per class, code or
+other group, fitted to what the terms before it leave unexplained, and joined to the encounters.
+So the model grows with the code lists, however long they are.
+"""
 
 import math
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, Interaction, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_date
 from wardlake.models.features import age_in_decades, has_length, log_hours
+from wardlake.operators.joins import lookup
 from wardlake.plans.records import Readable, Records, open_records
 from wardlake.sources.feeds import ENCOUNTERS
 from wardlake.storage.scratch import materialize
 
-# These fix the size of the model: rarer classes share their coefficients, and codes are hashed.
-NAMED_CLASSES = 24
-CODE_SLOTS = 256
-
 # A claim further than this from the median of its class teaches the model no more than one this far.
 FURTHEST_FROM_MEDIAN = math.log(20)
 
+# Beyond this, a cost would not be a finite positive double.
+_LARGEST_LOG = 700.0
+
+
+class Term(NamedTuple):
+    """A level for each group, and a slope along a feature. `prior_rows` pulls the level of a small group to 0."""
+
+    group: tuple[str, ...]
+    feature: str | None = None
+    prior_rows: int = 0
+
+
+# An hour in a hospice costs less than an hour of surgery, so each class has its own price of time.
+# That is fitted twice, because the first fit is blurred by the prices of the codes.
+# All examples are dated, so the first term is the one that every encounter has.
+TERMS = (
+    Term(("is_dated",), "log_hours"),
+    Term(("encounter_class",)),
+    Term(("encounter_class", "has_length"), "log_hours", prior_rows=1),
+    Term(("encounter_code",), prior_rows=3),
+    Term(("encounter_class", "encounter_code"), prior_rows=3),
+    Term(("encounter_class", "has_length"), "log_hours", prior_rows=3),
+    Term(("gender",), "age", prior_rows=30),
+)
+
 
 def expected_costs(spark: SparkSession, source: Readable, score_from: date = date(2024, 1, 1)) -> DataFrame:
     """Learn from encounters that start before `score_from`, and give each later one its `predicted_cost`.
@@ -34,16 +59,15 @@ def expected_costs(spark: SparkSession, source: Readable, score_from: date = dat
     is_recent = F.col("day") >= score_from
     shown = ("encounter_id", "total_claim_cost")
 
-    medians = _class_medians(examples.where(is_training))
-    if not medians:
-        return examples.where(is_recent).select(*shown, F.lit(None).cast("double").alias("predicted_cost"))
-
-    flags = {f"class_{number}": F.col("encounter_class").eqNullSafe(name) for number, name in enumerate(medians)}
-    own_median = F.coalesce(*map(F.when, flags.values(), medians.values()), "log_cost")
-    examples = examples.withColumns({**flags, "label": _near("log_cost", own_median, own_median)})
+    training, scored = examples.where(is_training), examples.where(is_recent).withColumn("fitted", F.lit(0.0))
+    if training.isEmpty():
+        return scored.select(*shown, F.lit(None).cast("double").alias("predicted_cost"))
 
-    scored = _regression(list(flags)).fit(examples.where(is_training)).transform(examples.where(is_recent))
-    log_cost = _near("prediction", F.lit(min(medians.values())), F.lit(max(medians.values())))
+    training = _with_label(training).withColumn("fitted", F.lit(0.0))
+    for term in TERMS:
+        fitted = _fit(term, training)
+        training, scored = _add(term, fitted, training, examples), _add(term, fitted, scored, examples)
+    log_cost = F.least(F.greatest("fitted", F.lit(-_LARGEST_LOG)), F.lit(_LARGEST_LOG))
     return scored.select(*shown, F.exp(log_cost).alias("predicted_cost"))
 
 
@@ -55,37 +79,39 @@ def _examples(records: Records) -> DataFrame:
         *kept,
         "gender",
         utc_date("start_datetime").alias("day"),
+        F.isnotnull("start_datetime").alias("is_dated"),
         age_in_decades().alias("age"),
         has_length().alias("has_length"),
-        (~has_length()).alias("lacks_length"),
         log_hours().alias("log_hours"),
         F.log("total_claim_cost").alias("log_cost"),
     )
 
 
-def _class_medians(training: DataFrame) -> dict[str | None, float]:
-    """The median `log_cost` of each of the most frequent classes."""
-    classes = training.groupBy("encounter_class").agg(F.percentile_approx("log_cost", 0.5), F.count("*").alias("rows"))
-    return {name: median for name, median, _ in classes.orderBy(F.desc("rows"), "encounter_class").take(NAMED_CLASSES)}
+def _with_label(training: DataFrame) -> DataFrame:
+    """Add the `label` to learn: the `log_cost`, kept near the median of its class."""
+    rows = _grouped(Term(("encounter_class",)), training)
+    medians = materialize(rows.groupBy("group").agg(F.median(F.round("log_cost", 2)).alias("median")), "medians")
+    lowest, highest = F.col("median") - FURTHEST_FROM_MEDIAN, F.col("median") + FURTHEST_FROM_MEDIAN
+    return lookup(rows, medians, "group").withColumn("label", F.least(F.greatest("log_cost", lowest), highest))
 
 
-def _near(log_cost: str, lowest_median: Column, highest_median: Column) -> Column:
-    return F.least(F.greatest(log_cost, lowest_median - FURTHEST_FROM_MEDIAN), highest_median + FURTHEST_FROM_MEDIAN)
+def _grouped(term: Term, rows: DataFrame) -> DataFrame:
+    """As one struct, a group matches itself in a join also where a part of it is null."""
+    feature = F.col(term.feature) if term.feature else F.lit(0.0)
+    return rows.withColumns({"group": F.struct(*term.group), "feature": feature})
 
 
-def _regression(class_flags: list[str]) -> Pipeline:
-    """Ridge regression on the logarithm of the cost, solved after one pass over the rows.
+def _fit(term: Term, training: DataFrame) -> DataFrame:
+    """One ridge regression of the residual for each group."""
+    residual, rows = F.col("label") - F.col("fitted"), F.count("*")
+    level = (F.sum(residual) / (rows + term.prior_rows)).alias("level")
+    slope = (rows * F.covar_pop("feature", residual) / (rows * F.var_pop("feature") + 1)).alias("slope")
+    groups = _grouped(term, training).groupBy("group")
+    return materialize(groups.agg(level, slope, F.avg("feature").alias("centre")), "term")
 
-    An hour in a hospice costs less than an hour of surgery, so each class has its own level and
-    its own price of time.
-    """
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=class_flags, outputCol="class"),
-            VectorAssembler(inputCols=["has_length", "lacks_length", "log_hours"], outputCol="length"),
-            Interaction(inputCols=["class", "length"], outputCol="length_by_class"),
-            FeatureHasher(inputCols=["encounter_code", "gender"], outputCol="hashed", numFeatures=CODE_SLOTS),
-            VectorAssembler(inputCols=["length", "length_by_class", "hashed", "age"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=0.001),
-        ]
-    )
+
+def _add(term: Term, fitted: DataFrame, rows: DataFrame, sample: DataFrame) -> DataFrame:
+    """A group that training did not see adds nothing."""
+    joined = lookup(_grouped(term, rows), fitted, "group", "left", sample=_grouped(term, sample))
+    total = F.expr("fitted + coalesce(level + slope * (feature - centre), 0)")
+    return joined.withColumn("fitted", total).drop("level", "slope", "centre")
