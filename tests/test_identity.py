@@ -7,7 +7,7 @@ from itertools import combinations
 from tests.comparing import rows_of, run_sql
 from tests.made_up import write_extract
 from wardlake.identity.documents import identity_groups
-from wardlake.identity.similarity import propose_matches, similar_ids
+from wardlake.identity.similarity import propose_matches, propose_walk_in_matches, similar_ids
 from wardlake.sources.extracts import Extract
 from wardlake.sources.feeds import PATIENTS
 from wardlake.specifications import specification
@@ -60,7 +60,8 @@ def test_one_slip_is_a_match_and_more_are_not(spark, tmp_path, at_any_size):
 def test_ids_that_share_a_number_need_no_proposal(spark, tmp_path, at_any_size):
     numbers = {"a": {"ssn": "1"}, "b": {"ssn": "1", "passport": "2"}, "c": {"passport": "2"}, "d": {"passport": "1"}}
     folder = write_extract(tmp_path, patients=[{**MARIT, **held, "id": name} for name, held in numbers.items()])
-    proposed = propose_matches(spark, folder).select("patient_id", "matched_id", "linked_through_others")
+    assert rows_of(propose_matches(spark, folder).select("patient_id", "matched_id")) == [("d", "a")]
+    proposed = propose_matches(spark, folder, chained=True).select("patient_id", "matched_id", "linked_through_others")
     assert rows_of(proposed) == [("c", "a", True), ("d", "a", False)]
 
 
@@ -106,3 +107,9 @@ def test_people_known_by_their_numbers_are_found_again_without_them(spark, large
 
 def test_no_patients_give_no_proposals(spark, no_rows):
     assert propose_matches(spark, no_rows).isEmpty()
+
+
+def test_walk_in_patients_are_proposed_for_the_people_they_register_again(spark, sample):
+    walk_ins = {key for (key,) in rows_of(spark.read.parquet(f"{sample}/walkin_patients.parquet").select("id"))}
+    pairs = rows_of(propose_walk_in_matches(spark, sample).select("patient_id", "matched_id"))
+    assert len({key for pair in pairs for key in pair} & walk_ins) >= 0.2 * len(walk_ins)

@@ -9,7 +9,7 @@ from wardlake.functions.text import is_filled
 from wardlake.operators.components import connected_components, with_smallest_peer
 from wardlake.operators.joins import lookup
 from wardlake.plans.cleansing import complete_rows
-from wardlake.plans.records import Readable, Records, open_silver
+from wardlake.plans.records import Readable, open_silver
 from wardlake.sources.feeds import PATIENTS
 from wardlake.storage.scratch import materialize
 
@@ -23,7 +23,7 @@ def identity_groups(spark: SparkSession, source: Readable) -> DataFrame:
     Two ids are in one group if they share a document number, directly or through other ids.
     """
     records = open_silver(spark, source)
-    members = linked_ids(shared_numbers(records))
+    members = linked_ids(shared_numbers(records.raw(PATIENTS)))
     groups = members.groupBy("component").agg(F.min("patient_id").alias("master_id"), F.count("*").alias("group_size"))
     return records.patient_ids.join(lookup(members, groups, "component"), "patient_id", "left").select(
         "patient_id",
@@ -32,9 +32,9 @@ def identity_groups(spark: SparkSession, source: Readable) -> DataFrame:
     )
 
 
-def shared_numbers(records: Records) -> DataFrame:
+def shared_numbers(bronze: DataFrame) -> DataFrame:
     """`patient_id`, `document` and `number` wherever several ids have that number, with the `smallest` of them."""
-    patients = complete_rows(PATIENTS, records.raw(PATIENTS)).withColumnRenamed("id", "patient_id")
+    patients = complete_rows(PATIENTS, bronze).withColumnRenamed("id", "patient_id")
     numbers = patients.unpivot("patient_id", DOCUMENTS, *NUMBER).where(is_filled("number"))
     return with_smallest_peer(numbers, NUMBER, "patient_id")
 
@@ -44,6 +44,14 @@ def linked_ids(shared: DataFrame) -> DataFrame:
     return connected_components(shared.select("patient_id", "smallest")).toDF("patient_id", "component")
 
 
+def unlinked_pairs(pairs: DataFrame, ids: Sequence[str], linked: DataFrame) -> DataFrame:
+    """The pairs of `ids` that no chain of numbers connects. `linked` comes from `linked_ids`."""
+    one, other = ids
+    half = lookup(pairs, linked.toDF(one, "_one"), one, "left")
+    both = lookup(half, linked.toDF(other, "_other"), other, "left", sample=pairs)
+    return both.where("(_one = _other) IS NOT TRUE").select(*pairs.columns)
+
+
 def with_document_links(pairs: DataFrame, ids: Sequence[str], shared: DataFrame, linked: DataFrame) -> DataFrame:
     """Tell for distinct pairs of `ids` whether the two `share_a_number`, and whether they are `in_one_group`.
 

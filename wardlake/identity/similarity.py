@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import folded
-from wardlake.identity.documents import linked_ids, shared_numbers, with_document_links
+from wardlake.identity.documents import linked_ids, shared_numbers, unlinked_pairs, with_document_links
 from wardlake.operators.components import with_smallest_peer
 from wardlake.plans.cleansing import complete_rows
 from wardlake.plans.records import Readable, open_silver
@@ -23,18 +23,28 @@ from wardlake.storage.scratch import materialize
 PAIR = ["patient_id", "matched_id"]
 
 
-def propose_matches(spark: SparkSession, source: Readable) -> DataFrame:
-    """Similar ids that have no document number in common, for a person to confirm.
+def propose_matches(spark: SparkSession, source: Readable, *, chained: bool = False) -> DataFrame:
+    """Similar ids that document numbers do not already make one person, for someone to confirm.
 
-    The columns are those of `similar_ids`, and `linked_through_others`: whether a chain of shared
-    numbers through further ids supports the proposal. Where it is false, nothing but the
-    similarity connects the two.
+    The columns are those of `similar_ids`. With `chained`, pairs that share no number themselves
+    but are connected through further ids come too, marked as `linked_through_others`.
     """
-    records = open_silver(spark, source)
-    shared = shared_numbers(records)
+    return _proposals(open_silver(spark, source).raw(PATIENTS), chained)
+
+
+def propose_walk_in_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """`propose_matches` over the patients and the folder's `walkin_patients.parquet`, who often have no numbers."""
+    walk_ins = spark.read.parquet(f"{folder}/walkin_patients.parquet").select(*PATIENTS.columns)
+    return _proposals(walk_ins.union(open_silver(spark, folder).raw(PATIENTS).select(*PATIENTS.columns)), chained=False)
+
+
+def _proposals(bronze: DataFrame, chained: bool) -> DataFrame:
+    shared = shared_numbers(bronze)
     pairs, linked = run_together(
-        spark, lambda: materialize(similar_ids(records.raw(PATIENTS)), "pairs"), lambda: linked_ids(shared)
+        bronze.sparkSession, lambda: materialize(similar_ids(bronze), "pairs"), lambda: linked_ids(shared)
     )
+    if not chained:
+        return unlinked_pairs(pairs, PAIR, linked)
     proposals = with_document_links(pairs, PAIR, shared, linked).where(~F.col("share_a_number"))
     return proposals.select(*pairs.columns, F.col("in_one_group").alias("linked_through_others"))
 
@@ -51,7 +61,8 @@ def similar_ids(bronze: DataFrame) -> DataFrame:
     # Spark sizes tasks by the stored bytes, but each candidate grows into dozens of signatures.
     spread = candidates.repartition(bronze.sparkSession.sparkContext.defaultParallelism, "id", "profile")
     record = F.struct("id", "profile").alias("record")
-    signatures = spread.select(record, F.explode(_signatures()).alias("signature"))
+    positions = spread.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("part") + 1)))
+    signatures = positions.select(record, _signature(F.col("position")).alias("signature"))
     links = with_smallest_peer(signatures, ["signature"], "record").selectExpr(
         "record.id AS patient_id", "smallest.id AS matched_id", "record.profile", "smallest.profile AS matched_profile"
     )
@@ -98,12 +109,10 @@ def _split_into_parts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _signatures() -> Column:
-    """Digests of what is `agreed` with the `part` as it is, in order, and without each of its characters."""
-    positions = F.sequence(F.lit(1), F.length("part") + 1)
-    shortened = F.transform(positions, lambda position: F.overlay("part", F.lit(""), position, 1))
-    spellings = F.array_union(shortened, F.array("in_order"))
-    return F.transform(spellings, lambda spelling: F.unhex(F.md5(F.concat_ws("=", "agreed", spelling))))
+def _signature(position: Column) -> Column:
+    """A digest of what is `agreed` and the `part`: in order at position 0, else without the character there, if any."""
+    spelling = F.when(position == 0, F.col("in_order")).otherwise(F.overlay("part", F.lit(""), position, 1))
+    return F.unhex(F.md5(F.concat_ws("=", "agreed", spelling)))
 
 
 def _date_text(year: Column, month: Column, day: Column) -> Column:
