@@ -2,6 +2,7 @@
 
 from wardlake.incremental.merging import gold_log, silver_log
 from wardlake.incremental.restating import KPI_HISTORY, mart_log
+from wardlake.plans.encounter_context import ENCOUNTER_CONTEXT
 from wardlake.plans.full_run import TABLES
 from wardlake.plans.landing import MALFORMED_LINES
 from wardlake.plans.marts import ROLLUPS
@@ -20,7 +21,7 @@ def register_tables(lake: Lakehouse) -> None:
 
     Jobs do this for the tables that they write, so it is needed only without a lasting metastore.
     """
-    for table in (*TABLES, *QUARANTINE.values(), MALFORMED_LINES, DIM_PATIENT_HISTORY):
+    for table in (*TABLES, *QUARANTINE.values(), MALFORMED_LINES, DIM_PATIENT_HISTORY, ENCOUNTER_CONTEXT):
         if lake.exists(table):
             lake.register(table)
 
