@@ -1,5 +1,6 @@
 """From deliveries to the marts, and the reports over the stored tables."""
 
+import re
 from datetime import date
 
 import pytest
@@ -15,10 +16,12 @@ from wardlake.plans.gold import build_gold, dim_patient, reconcile_facts
 from wardlake.plans.marts import MARTS, MONTHLY_ENCOUNTERS, build_marts
 from wardlake.plans.silver import QUALITY_SUMMARY, build_silver
 from wardlake.plans.star import DIM_DATE, GOLD, Calendar
-from wardlake.reports.quality import date_coverage
+from wardlake.reports.observations import patients_per_observation
+from wardlake.reports.quality import date_coverage, relationship_preview
 from wardlake.reports.stays import daily_census
 from wardlake.sources.extracts import Extract
 from wardlake.storage.lakehouse import Lakehouse
+from wardlake.storage.tables import YEAR
 
 CHANGING = (PROCESSED_AT, "_source_file", "_ingest_timestamp", "_ingest_date")
 
@@ -34,7 +37,7 @@ def built(spark, odd_rows) -> Lakehouse:
     "table", [*SILVER.values(), QUALITY_SUMMARY, *GOLD.values(), *MARTS], ids=lambda table: table.name
 )
 def test_each_stored_table_is_as_specified(spark, built, odd_rows, table):
-    assert_as_specified(spark.table(built.catalog_name(table)).drop(*CHANGING), table.name, odd_rows)
+    assert_as_specified(spark.table(built.catalog_name(table)).drop(*CHANGING, YEAR), table.name, odd_rows)
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -92,3 +95,22 @@ def test_facts_left_behind_by_a_renumbered_dimension_are_found(spark, lake, tmp_
     run_full(spark, folder, lake)
     dim_patient(spark, write_extract(tmp_path, patients=[{"id": "b"}]), lake)
     assert rows_of(reconcile_facts(lake))[:2] == [("fact_condition", 3, 3, 2), ("fact_encounter", 0, 0, 0)]
+
+
+def test_with_a_calendar_of_all_years_the_months_add_up_to_all_dated_encounters(spark, lake, tmp_path):
+    starts = [at("1970-01-01"), at("2020-05-05"), at("2044-12-31 23:59"), None]
+    encounters = [{"id": str(number), "patient": "p1", "start_ts": start} for number, start in enumerate(starts)]
+    source = write_extract(tmp_path / "source", patients=[{"id": "p1"}], encounters=encounters)
+    run_full(spark, source, lake, calendar=None)
+    assert rows_of(lake.read(MONTHLY_ENCOUNTERS.table).selectExpr("sum(total_encounters)")) == [(3,)]
+
+
+def test_years_outside_the_calendar_are_not_read_from_gold(spark, built, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    patients_per_observation(spark, built).explain()
+    assert re.search(rf"PartitionFilters: .*{YEAR}#\d+ >= 2010.*{YEAR}#\d+ <= 2030", capsys.readouterr().out)
+
+
+def test_the_preview_is_in_the_order_of_its_encounters(spark, built):
+    ids = [row.encounter_id for row in relationship_preview(spark, built).drop("start_datetime").collect()]
+    assert ids == sorted(ids)

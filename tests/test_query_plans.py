@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tests.specified import REPORTS
+from wardlake.operators.cooccurrence import BLOCK_ITEMS, block_pairs, count_together
+from wardlake.plans.silver import reload_safe_observations
 from wardlake.reports import kpis, observations
+from wardlake.storage.lakehouse import Lakehouse
 
 
 @pytest.fixture
@@ -22,11 +25,11 @@ def plan_of(capsys, configure):
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_step_grows_faster_than_the_data_or_runs_in_one_task(spark, odd_rows, as_if_large, plan_of, name):
     plan = plan_of(REPORTS[name](spark, odd_rows))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|InArrow", plan)
     for step_before in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "Aggregate(keys=[], functions=[partial_" in step_before
     for join in re.findall("BroadcastHashJoin.*", plan):
-        assert re.search(r"\[(full_date|_word)#", join), "only the calendar and Bloom filters have a fixed size"
+        assert re.search(r"\[_word#", join), "only Bloom filters have a fixed size"
 
 
 def test_a_ranking_reads_only_its_columns_and_does_not_sort_everything(spark, small_sample, plan_of):
@@ -46,3 +49,20 @@ def test_the_range_of_the_calendar_reaches_the_scan(spark, small_sample, at_any_
     plan = plan_of(observations.patients_per_observation(spark, small_sample))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_ts.*LessThan\(date_ts", plan)
     assert "ReadSchema: struct<date_ts:timestamp,patient:string,code:string>" in plan
+
+
+def test_the_reload_safe_write_scans_the_observations_twice(spark, odd_rows, as_if_large, plan_of, monkeypatch):
+    monkeypatch.setattr(Lakehouse, "overwrite", lambda lake, table, rows: rows)
+    assert len(re.findall("FileScan.*raw_observations", plan_of(reload_safe_observations(spark, odd_rows)))) == 2
+
+
+@pytest.mark.parametrize("report", [observations.value_statistics, observations.patients_per_observation])
+def test_only_suspected_orphans_are_shuffled_by_patient(spark, odd_rows, as_if_large, plan_of, report):
+    shuffles = re.findall(r"(?s)Exchange hashpartitioning\(patient_id.*?FileScan[^\n]*", plan_of(report(spark, odd_rows)))
+    assert all("_bits" in below for below in shuffles if "raw_observations" in below)
+
+
+def test_the_pairs_of_one_wide_basket_are_shared_among_tasks(spark):
+    rows = spark.range(5 * BLOCK_ITEMS).selectExpr("'wide' AS basket", "id AS item")
+    assert block_pairs(rows, "basket", "item").selectExpr("spark_partition_id()").distinct().count() > 4
+    assert count_together(rows, "basket", "item").count() == 5 * BLOCK_ITEMS * (5 * BLOCK_ITEMS + 1) // 2

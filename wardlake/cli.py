@@ -10,7 +10,7 @@ from wardlake.catalog import register_tables
 from wardlake.identity import documents, similarity
 from wardlake.incremental.jobs import run_incremental
 from wardlake.models import claim_cost, readmission, segments
-from wardlake.plans import landing, patient_history
+from wardlake.plans import encounter_context, landing, patient_history
 from wardlake.plans.bronze import BRONZE, load_bronze, records_per_file
 from wardlake.plans.full_run import run_full, table_counts
 from wardlake.plans.gold import build_gold, reconcile_facts
@@ -89,9 +89,11 @@ ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "--batch-id": {"help": "load only this delivery; needed for plain <feed>.csv files"},
     "--ignore-headers": {"action": "store_true", "help": "bind CSV fields by position, whatever the header says"},
+    "--line-breaks": {"action": "store_true", "help": "CSV values may hold line breaks; a file is then one task"},
     "--drop-resent": {"action": "store_true", "help": "count a row once if later deliveries bring it again"},
     "--first-day": {"type": date.fromisoformat, "default": Calendar.first_day, "help": "of the date dimension"},
     "--last-day": {"type": date.fromisoformat, "default": Calendar.last_day, "help": "of the date dimension"},
+    "--all-years": {"action": "store_true", "help": "let the date dimension span the years of all encounters instead"},
     "--every": {"help": "keep running and look for new files this often, such as '5 minutes'"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "--namespace-prefix": {"default": "", "help": "put before the layer names in the catalog"},
@@ -100,7 +102,7 @@ ARGUMENTS = {
     "--rows": {"type": int, "default": 50, "help": "how many rows of the result to show"},
 }
 
-_SOURCE_TO_LAKE = ("source", "lake", "--ignore-headers")
+_SOURCE_TO_LAKE = ("source", "lake", "--ignore-headers", "--line-breaks")
 _CALENDAR = ("--first-day", "--last-day")
 _EVERYWHERE = ("--master", "--namespace-prefix", "--file-format", "--output", "--rows")
 
@@ -146,6 +148,10 @@ class Commands:
         """Rebuild the versioned patient dimension from bronze."""
         return patient_history.build_patient_history(self.spark, self._lake(), self._lake())
 
+    def context(self) -> DataFrame:
+        """Store each patient's clinical state at the start of each encounter."""
+        return encounter_context.build_encounter_context(self.spark, self._lake(), self._lake())
+
     def screen(self) -> DataFrame:
         """Store the landed lines that do not fit their feed."""
         return landing.quarantine_malformed_lines(self.spark, self.given.lines, self._lake())
@@ -182,28 +188,29 @@ class Commands:
         return self.spark.sql(self.given.statement)
 
     def _source(self) -> FeedSource:
-        if self.given.ignore_headers:
-            return CsvFiles(self.spark, self.given.source, check_header=False)
+        if self.given.ignore_headers or self.given.line_breaks:
+            return CsvFiles(self.spark, self.given.source, not self.given.ignore_headers, self.given.line_breaks)
         return open_source(self.spark, self.given.source)
 
     def _lake(self, root: str | None = None) -> Lakehouse:
         prefix, file_format = self.given.namespace_prefix, self.given.file_format
         return Lakehouse(self.spark, root or self.given.lake, namespace_prefix=prefix, file_format=file_format)
 
-    def _calendar(self) -> Calendar:
-        return Calendar(self.given.first_day, self.given.last_day)
+    def _calendar(self) -> Calendar | None:
+        return None if getattr(self.given, "all_years", False) else Calendar(self.given.first_day, self.given.last_day)
 
 
 # Each command and the arguments that it takes.
 COMMANDS: dict[Callable[[Commands], DataFrame], tuple[str, ...]] = {
-    Commands.run: (*_SOURCE_TO_LAKE, "--batch-id", "--drop-resent", *_CALENDAR),
+    Commands.run: (*_SOURCE_TO_LAKE, "--batch-id", "--drop-resent", *_CALENDAR, "--all-years"),
     Commands.increment: (*_SOURCE_TO_LAKE, "--batch-id", *_CALENDAR),
     Commands.bronze: (*_SOURCE_TO_LAKE, "--batch-id"),
     Commands.silver: ("lake", "--drop-resent"),
-    Commands.gold: ("lake", *_CALENDAR),
+    Commands.gold: ("lake", *_CALENDAR, "--all-years"),
     Commands.marts: ("lake",),
     Commands.quarantine: ("lake",),
     Commands.history: ("lake",),
+    Commands.context: ("lake",),
     Commands.screen: ("lines", "lake"),
     Commands.ingest: ("feed", *_SOURCE_TO_LAKE, "--every"),
     Commands.stream: ("stream", *_SOURCE_TO_LAKE, "--every"),

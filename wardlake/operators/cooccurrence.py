@@ -1,42 +1,26 @@
-"""Counting how many baskets hold two items, without listing the pairs of any basket."""
+"""Counting how many baskets hold two items."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_ITEMS = 128
+
 
 def count_together(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """`item_a`, `item_b` and the number of `baskets` that hold both, with `item_a` <= `item_b`.
 
-    Items are text. An item paired with itself gives the baskets that hold it.
-
-    For a batch of baskets, a task keeps one bit per item and basket, and counts the bits that two
-    items share. It emits each pair once per batch, however many baskets hold it. Repeated rows
-    collapse before the shuffle, so a basket is never larger than the list of distinct items.
+    An item paired with itself gives the baskets that hold it. Pairs are counted within each task
+    as they are made, so only distinct ones are shuffled.
     """
-
-    # Defined here so that Spark ships it by value and executors need not have this package.
-    def shared_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            items = batch["items"].flatten().dictionary_encode()
-            word, bit = np.divmod(batch["items"].value_parent_indices().to_numpy(), 64)
-            holders = np.zeros((len(items.dictionary), word.max() + 1), np.uint64)
-            np.bitwise_or.at(holders, (items.indices.to_numpy(), word), np.uint64(1) << bit.astype(np.uint64))
-
-            found = []
-            for first, words in enumerate(holders):
-                used = np.flatnonzero(words)
-                shared = np.bitwise_count(holders[first:, used] & words[used]).sum(axis=1, dtype=np.int64)
-                partners = np.flatnonzero(shared)
-                found.append((np.full_like(partners, first), first + partners, shared[partners]))
-            one, other, baskets = map(np.concatenate, zip(*found))
-            names = items.dictionary
-            yield pa.record_batch({"one": names.take(one), "other": names.take(other), "baskets": baskets})
-
-    item_sets = rows.where(F.isnotnull(item)).groupBy(basket).agg(F.collect_set(item).alias("items"))
-    per_batch = item_sets.select("items").mapInArrow(shared_bits, "one string, other string, baskets bigint")
-    pair = F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
-    return per_batch.groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
+    ones = block_pairs(rows, basket, item).select(F.explode("ones").alias("item_a"), "others")
+    pairs = ones.select("item_a", F.explode("others").alias("item_b")).where("item_a <= item_b")
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+
+
+def block_pairs(rows: DataFrame, basket: str, item: str) -> DataFrame:
+    """Every two blocks of a basket's sorted distinct items as `ones` and `others`, dealt evenly to the tasks."""
+    sets = rows.where(F.isnotnull(item)).groupBy(basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    firsts = sets.select("items", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(BLOCK_ITEMS))).alias("first"))
+    both = firsts.withColumn("second", F.explode(F.sequence("first", F.size("items"), F.lit(BLOCK_ITEMS))))
+    blocks = both.select(*[F.slice("items", F.col(start), BLOCK_ITEMS) for start in ("first", "second")])
+    return blocks.toDF("ones", "others").repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -2,8 +2,8 @@
 
 Corrections, orphans and repeats are a small share of a table, yet soon too many to broadcast. A
 Bloom filter of their keys always can be: it has `FILTER_WORDS` rows at most, whatever the data.
-Rows that it rules out stay where they are, and the rest are joined exactly. With ten million keys
-it lets about one row in twenty through needlessly; far beyond that the join is an ordinary one.
+Rows that it rules out stay where they are, and the rest are joined exactly. With `MAX_SCREENED_KEYS`
+it lets about one row in twenty through needlessly; beyond that the join is an ordinary one.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from wardlake.operators.summaries import union_all
 from wardlake.storage.scratch import materialize
 
 FILTER_WORDS = 2**20
+MAX_SCREENED_KEYS = 10_000_000
 
 
 def sparse_lookup(
@@ -24,6 +25,8 @@ def sparse_lookup(
     """The result of `lookup`, for when few of `rows` have a match. Both sides may be read twice."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if table.count() > MAX_SCREENED_KEYS:
+        return lookup(rows, table, keys, how, sample=sample)
 
     key_hash = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"pmod({key_hash}, {FILTER_WORDS})")
@@ -40,7 +43,8 @@ def sparse_lookup(
 def keep_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` is among the distinct `wanted` ones, most of which do not occur at all."""
     if not fits_broadcast(wanted):
-        wanted = materialize(wanted.join(rows.select(key).distinct(), key, "left_semi"), "wanted")
+        occurring = sparse_lookup(rows.select(key), materialize(wanted, "wanted"), [key], "left_semi")
+        wanted = materialize(occurring.distinct(), "occurring")
     return sparse_lookup(rows, wanted, [key], "left_semi")
 
 

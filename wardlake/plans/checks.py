@@ -32,7 +32,7 @@ def repeated_id_check(silver: Records) -> DataFrame:
 
 def orphan_check(silver: Records) -> DataFrame:
     """Child rows whose patient is not among the silver patients."""
-    per_patient = silver.of_known_patients(count_per_patient(lambda feed: silver.unchecked(feed, "patient_id")))
+    per_patient = count_per_patient(lambda feed: silver.clean(feed, "patient_id"))
     counts = count_orphans(per_patient, silver.patient_ids)
     return labelled({"orphans": counts.select("table_name", F.col("orphans").alias("violations"))}, "check")
 

@@ -267,16 +267,19 @@ def drop_orphans(cleansed: DataFrame, bronze: DataFrame, patient_ids: DataFrame)
     return flagged.where(~F.col("_unknown")).drop("_unknown")
 
 
-def first_deliveries(feed: Feed, bronze: DataFrame) -> DataFrame:
-    """Drop rows that an earlier delivery already brought. Repeats within one delivery stay.
+def first_deliveries(feed: Feed, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """Drop rows that an earlier delivery already brought, and orphans. Repeats within one delivery stay.
 
-    Finding the records that were sent again shuffles fingerprints only.
+    Finding both kinds of record shuffles fingerprints only, and one join then takes them out.
     """
     rows = bronze.withColumns(fingerprint(feed.columns))
-    spans = rows.groupBy(*FINGERPRINT).agg(F.min("_batch_id").alias("_first"), F.max("_batch_id").alias("_last"))
-    resent = materialize(spans.where(F.col("_first") < F.col("_last")).drop("_last"), "resent")
-    marked = sparse_lookup(rows, resent, FINGERPRINT, "left")
-    return marked.where(F.isnull("_first") | (F.col("_batch_id") == F.col("_first"))).select(*bronze.columns)
+    judged = flag_missing(rows, patient_ids.toDF("patient"), "patient", "_unknown", occurring=bronze)
+    spans = judged.groupBy(*FINGERPRINT, "_unknown").agg(
+        F.min("_batch_id").alias("_first"), F.max("_batch_id").alias("_last")
+    )
+    affected = materialize(spans.where("_unknown OR _first < _last").drop("_last"), "affected")
+    marked = sparse_lookup(rows, affected, FINGERPRINT, "left")
+    return marked.where("_first IS NULL OR NOT _unknown AND _batch_id = _first").select(*bronze.columns)
 
 
 def rejected_rows(feed: Feed, bronze: DataFrame, patient_ids: DataFrame) -> DataFrame:

@@ -22,13 +22,14 @@ def run_full(
     source: Source,
     target: Target = None,
     batch_id: str | None = None,
-    calendar: Calendar = Calendar(),
+    calendar: Calendar | None = Calendar(),
     drop_resent: bool = False,
 ) -> DataFrame:
     """Load one delivery, or all in `source`, and rebuild every later layer. Returns `table_counts`.
 
     Each layer reads only the stored layer before it. After a stop, run this again or start the
-    remaining layers one by one; either way the tables end up the same.
+    remaining layers one by one; either way the tables end up the same. With None for the
+    `calendar`, it spans the years of all encounters, so that the monthly figures leave none out.
     """
     lake = Lakehouse.at(spark, target)
     lake.create_namespaces()

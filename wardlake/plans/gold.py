@@ -42,9 +42,13 @@ from wardlake.storage.lakehouse import Lakehouse, Target
 GOLD_TABLES = (DIM_PATIENT, DIM_DATE, *FACTS.values())
 
 
-def build_gold(lake: Lakehouse, calendar: Calendar = Calendar()) -> DataFrame:
-    """Rebuild both dimensions and all facts from the stored silver tables. Returns their row counts."""
-    store_gold_tables(lake, StoredRecords.silver(lake), FACTS, calendar)
+def build_gold(lake: Lakehouse, calendar: Calendar | None = Calendar()) -> DataFrame:
+    """Rebuild both dimensions and all facts from the stored silver tables. Returns their row counts.
+
+    With None for the `calendar`, it spans the years of all encounters.
+    """
+    silver = StoredRecords.silver(lake)
+    store_gold_tables(lake, silver, FACTS, calendar or calendar_for(silver))
     return row_counts({table.name: lake.read(table) for table in GOLD_TABLES})
 
 

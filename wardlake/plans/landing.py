@@ -56,9 +56,15 @@ def quarantine_malformed_lines(spark: SparkSession, folder: str, target: Target
 
 
 def load_patient_files(
-    spark: SparkSession, folder: str, target: Target = None, batch_id: str = "batch_001"
+    spark: SparkSession, folder: str, target: Target = None, batch_id: str | None = None
 ) -> DataFrame:
-    """Load the patient files into bronze as one delivery, and report the stored records of each file."""
+    """Load the patient files into bronze as one delivery, and report the stored records of each file.
+
+    The load replaces any delivery with that `batch_id`, so only a trial without a target may leave it out.
+    """
+    if target is not None and batch_id is None:
+        raise ValueError("A load into a lakehouse needs a batch id")
+    batch_id = batch_id or "batch_001"
     origin = f"{lines_path(folder)}#{PATIENTS.name}/"
     delivered = read_patients(spark, folder).withColumns(
         {"_batch_id": F.lit(batch_id), "_source_file": F.concat(F.lit(origin), "file_name")}

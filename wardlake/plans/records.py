@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
 from wardlake.plans.bronze import BRONZE
-from wardlake.plans.cleansing import SILVER, cleanse
+from wardlake.plans.cleansing import RULES, SILVER, cleanse, drop_orphans
 from wardlake.plans.star import DIM_DATE, GOLD, Calendar, date_dimension
 from wardlake.sources.deliveries import Source, open_source
 from wardlake.sources.feeds import PATIENTS, Feed, FeedSource
@@ -63,6 +63,10 @@ class Records(ABC):
     def dim_date(self) -> DataFrame:
         """The date dimension."""
 
+    def dated(self, feed: Feed, instant: str) -> DataFrame:
+        """The `unchecked` rows whose `instant` lies within the calendar."""
+        return self.unchecked(feed).where(self.calendar().covers(instant))
+
     @cached_property
     def patient_ids(self) -> DataFrame:
         return self.clean(PATIENTS, "patient_id")
@@ -90,6 +94,9 @@ class DerivedRecords(Records):
     def of_known_patients(self, rows: DataFrame, skewed_like: Feed | None = None) -> DataFrame:
         if skewed_like is None:
             return rows.join(self.patient_ids, "patient_id")
+        if not RULES[skewed_like].versioned:
+            return drop_orphans(rows, self.raw(skewed_like), self.patient_ids)
+        # Screening reads its rows twice, which would cost more than it saves where versions are chosen first.
         return lookup(rows, self.patient_ids, "patient_id", "left_semi", sample=self.patient_mentions(skewed_like))
 
     def patient_mentions(self, feed: Feed) -> DataFrame:
@@ -127,6 +134,11 @@ class StoredRecords(Records):
         rows = current_rows(self._lake, self._tables[feed])
         return rows.selectExpr(*columns) if columns else rows
 
+    def dated(self, feed: Feed, instant: str) -> DataFrame:
+        table, calendar = self._tables[feed], self.calendar()
+        years = range(calendar.first_day.year, calendar.last_day.year + 1) if table.dated_by == instant else None
+        return current_rows(self._lake, table, years).where(calendar.covers(instant))
+
     def of_known_patients(self, rows: DataFrame, skewed_like: Feed | None = None) -> DataFrame:
         return rows
 

@@ -68,6 +68,15 @@ def store_silver_tables(
     run_for_each(lake.spark, store, children)
 
 
+def stored_silver(records: Records, children: Sequence[Feed]) -> Records:
+    """Silver as it is stored. Deliveries that no job has loaded are first built into a scratch lakehouse."""
+    if isinstance(records, StoredRecords):
+        return records
+    lake = Lakehouse.scratch(records.spark)
+    store_silver_tables(lake, records, children)
+    return StoredRecords.silver(lake)
+
+
 def quality_summary(silver: Records) -> DataFrame:
     """Per table, how many rows have the id or code that says what they are about, and how many lack it."""
 
@@ -143,8 +152,8 @@ def reload_safe_observations(spark: SparkSession, source: Readable, target: Targ
     """Silver observations in which a row sent again later counts once, with the delivery of each."""
     records, lake = open_silver(spark, source), Lakehouse.at(spark, target)
     bronze, table = records.raw(OBSERVATIONS), SILVER[OBSERVATIONS].extended({"_batch_id": "string"})
-    rows = cleanse(OBSERVATIONS, first_deliveries(OBSERVATIONS, bronze), list(table.columns))
-    return lake.overwrite(table, drop_orphans(rows, bronze, records.patient_ids))
+    rows = first_deliveries(OBSERVATIONS, bronze, records.patient_ids)
+    return lake.overwrite(table, cleanse(OBSERVATIONS, rows, list(table.columns)))
 
 
 def _child_table(spark: SparkSession, source: Readable, target: Target, feed: Feed) -> DataFrame:
@@ -159,5 +168,6 @@ def _store_patients(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 def _store_child(
     lake: Lakehouse, feed: Feed, bronze: DataFrame, patient_ids: DataFrame, drop_resent: bool = False
 ) -> DataFrame:
-    rows = first_deliveries(feed, bronze) if drop_resent and not RULES[feed].versioned else bronze
-    return lake.overwrite(SILVER[feed], drop_orphans(cleanse(feed, rows), bronze, patient_ids))
+    if drop_resent and not RULES[feed].versioned:
+        return lake.overwrite(SILVER[feed], cleanse(feed, first_deliveries(feed, bronze, patient_ids)))
+    return lake.overwrite(SILVER[feed], drop_orphans(cleanse(feed, bronze), bronze, patient_ids))

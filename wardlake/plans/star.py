@@ -22,12 +22,16 @@ from wardlake.sources.feeds import (
 )
 from wardlake.storage.tables import Table
 
+# The two largest facts, and the instants by whose year they are stored.
+_STORED_BY_YEAR = {ENCOUNTERS: "start_datetime", OBSERVATIONS: "observation_datetime"}
+
 
 def _gold_table(name: str, feed: Feed, *leading: str) -> Table:
     """The silver columns and the patient key, with the `leading` ones first and without lineage."""
     types = {"patient_key": "int", **SILVER[feed].columns}
     attributes = [column for column in types if not column.startswith(("_", "silver_"))]
-    return Table("gold", name, {column: types[column] for column in [*leading, *attributes]}, key=SILVER[feed].key)
+    columns = {column: types[column] for column in [*leading, *attributes]}
+    return Table("gold", name, columns, key=SILVER[feed].key, dated_by=_STORED_BY_YEAR.get(feed))
 
 
 DIM_PATIENT = _gold_table(
@@ -104,11 +108,8 @@ def date_dimension(spark: SparkSession, calendar: Calendar = Calendar()) -> Data
 
 
 def on_start_day(encounters: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Encounters with the calendar columns of their UTC start day; those outside the calendar drop out.
-
-    The dimension has one row per day however many encounters there are, so it is safe to broadcast.
-    """
-    return encounters.withColumn("full_date", utc_date("start_datetime")).join(F.broadcast(dim_date), "full_date")
+    """Encounters with the calendar columns of their UTC start day; those outside the calendar drop out."""
+    return encounters.withColumn("full_date", utc_date("start_datetime")).join(dim_date, "full_date")
 
 
 def patient_dimension(patients: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_year
-from wardlake.functions.parsing import parse
+from wardlake.functions.parsing import PLAIN_DECIMAL, parse
 from wardlake.operators.joins import lookup
 from wardlake.plans.cleansing import standardize
 from wardlake.plans.records import Readable, open_records
@@ -21,7 +21,7 @@ def value_statistics(spark: SparkSession, source: Readable) -> DataFrame:
     '<0.5', '12,5' and 'NaN' are not.
     """
     records = open_records(spark, source)
-    number = parse(F.trim("observation_value"), "double").alias("number")
+    number = parse(F.trim("observation_value"), "double", PLAIN_DECIMAL).alias("number")
     numbers = records.unchecked(OBSERVATIONS).select("patient_id", "observation_code", "units", number)
     return (
         records.of_known_patients(numbers, OBSERVATIONS)
@@ -60,7 +60,7 @@ def patients_per_observation(spark: SparkSession, source: Readable) -> DataFrame
     the observations are read once.
     """
     records = open_records(spark, source)
-    dated = records.unchecked(OBSERVATIONS).where(records.calendar().covers("observation_datetime"))
+    dated = records.dated(OBSERVATIONS, "observation_datetime")
     sightings = dated.select("patient_id", "observation_code", utc_year("observation_datetime").alias("year"))
     return (
         records.of_known_patients(sightings, OBSERVATIONS)

@@ -13,6 +13,7 @@ from wardlake.operators.summaries import labelled
 from wardlake.plans.checks import count_orphans, count_per_patient, findings, orphan_check, repeated_id_check
 from wardlake.plans.cleansing import VERSIONED_FEEDS, complete_rows
 from wardlake.plans.records import Readable, open_records, open_silver
+from wardlake.plans.silver import stored_silver
 from wardlake.plans.star import FACTS
 from wardlake.sources.feeds import CHILD_FEEDS, ENCOUNTERS, FEEDS, PATIENTS, Feed
 
@@ -22,11 +23,11 @@ logger = logging.getLogger(__name__)
 def duplicate_ids(spark: SparkSession, source: Readable) -> DataFrame:
     """Patient, encounter and care plan ids with several bronze rows, and how many of those rows differ.
 
-    One version means that a record was merely sent again. Null ids count as one id. Silver is
-    checked too, and any id that repeats there is logged as a warning.
+    One version means that a record was merely sent again. Null ids count as one id. Stored
+    silver is checked too, and any id that repeats there is logged as a warning.
     """
     records = open_silver(spark, source)
-    _warn_about(repeated_id_check(records))
+    _warn_about(repeated_id_check(stored_silver(records, [feed for feed in VERSIONED_FEEDS if feed != PATIENTS])))
 
     def contents(feed: Feed) -> DataFrame:
         return records.raw(feed).withColumns(fingerprint(feed.columns)).selectExpr("id AS record_id", *FINGERPRINT)
@@ -44,10 +45,10 @@ def duplicate_ids(spark: SparkSession, source: Readable) -> DataFrame:
 def orphan_counts(spark: SparkSession, source: Readable) -> DataFrame:
     """Per child feed: its bronze rows, those without a valid patient, and those without any patient.
 
-    Silver is checked too, and any orphan there is logged as a warning.
+    Stored silver is checked too, and any orphan there is logged as a warning.
     """
     records = open_silver(spark, source)
-    _warn_about(orphan_check(records))
+    _warn_about(orphan_check(stored_silver(records, CHILD_FEEDS)))
     counts = count_per_patient(lambda feed: records.raw(feed).selectExpr("patient AS patient_id"))
     return count_orphans(counts, records.patient_ids)
 
@@ -169,7 +170,8 @@ def relationship_preview(spark: SparkSession, source: Readable, rows: int = 20)
     silver = open_silver(spark, source)
     shown = ("encounter_id", "encounter_class", "start_datetime", "encounter_description")
     first = silver.clean(ENCOUNTERS, "patient_id", *shown).orderBy("encounter_id").limit(rows)
-    return silver.clean(PATIENTS, "patient_id", "first_name", "last_name").join(first, "patient_id")
+    names = silver.clean(PATIENTS, "patient_id", "first_name", "last_name")
+    return names.join(first, "patient_id").orderBy("encounter_id").limit(rows)
 
 
 def _warn_about(checks: DataFrame) -> None:
