@@ -8,7 +8,7 @@ from tests.comparing import rows_of
 from tests.made_up import at
 from wardlake.functions.dates import utc_date, utc_midnight
 from wardlake.functions.hashing import FINGERPRINT, fingerprint, record_hash
-from wardlake.functions.parsing import parse
+from wardlake.functions.parsing import PLAIN_DECIMAL, parse
 from wardlake.functions.text import folded, is_filled, upper_trimmed
 
 
@@ -71,10 +71,16 @@ def test_fingerprint_tells_apart_what_the_record_hash_cannot(spark):
     [
         ("date", {"2020-02-29": date(2020, 2, 29)}, ["1980-02-30", "2020", "2020-02-29 or so", ""]),
         ("timestamp", {"2020-03-01T01:30:00+02:00": at("2020-02-29 23:30")}, ["2020-03-01T25:00:00Z", "now"]),
-        ("double", {"-12.50": -12.5, "+3": 3.0}, ["$120.50", "1,200.50", "12d", "NaN", "7\n"]),
+        ("double", {"-12.50": -12.5, "+3": 3.0, "1.25E7": 1.25e7}, ["$120.50", "1,200.50", "12d", "nan", "7\n"]),
         ("int", {"-2147483648": -(2**31)}, ["3.7", "2147483648", "٣"]),
     ],
 )
 def test_parsing_is_strict_and_never_fails(spark, data_type, accepted, refused):
     parsed = applied(spark, parse(F.col("value"), data_type), [*accepted, *refused])
     assert parsed == [*accepted.values(), *[None] * len(refused)]
+
+
+def test_doubles_read_back_as_spark_writes_them_unless_a_plain_decimal_is_asked_for(spark):
+    spellings = ["NaN", "-Infinity", "2.0E-4"]
+    assert applied(spark, parse(F.col("value"), "double").cast("string"), spellings) == spellings
+    assert applied(spark, parse(F.col("value"), "double", PLAIN_DECIMAL), spellings) == [None] * 3
