@@ -82,10 +82,11 @@ def common_words(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     """For each `lang`, as `common`, the words of letters alone that occur in most of its documents."""
     occurrences = docs.where(F.isnotnull("lang")).select("lang", F.explode(F.array_distinct(_pieces())).alias("word"))
     counts = occurrences.groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    # As a filter here, the pattern would be moved before the counting and run on every occurrence.
+    is_word = F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(is_word.desc(), F.desc("count"), "word"))
     # Spark keeps only the best words of each task for a ranking that is cut off, so no language meets in full.
-    top = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z")).withColumn("rank", rank)
-    chosen = top.where(F.col("rank") <= rules.common_words).groupBy("lang")
+    chosen = counts.withColumn("rank", rank).where((F.col("rank") <= rules.common_words) & is_word).groupBy("lang")
     return materialize(chosen.agg(F.sort_array(F.collect_list("word")).alias("common")), "common_words")
 
 
