@@ -81,7 +81,7 @@ def neighbourhoods(pivots: DataFrame) -> DataFrame:
     share a neighbourhood. Following only that one step keeps chance overlaps from chaining.
     """
     pivots = materialize(pivots.select("doc_id", "pivot").distinct(), "pivots")
-    leaders = pivots.groupBy("doc_id").agg(F.min("pivot")).toDF("pivot", "leader")
+    leaders = materialize(pivots.groupBy("doc_id").agg(F.min("pivot")).toDF("pivot", "leader"), "leaders")
     pooled = lookup(pivots, leaders, "pivot", "left").select(F.least("pivot", "leader").alias("hood"), "doc_id")
     return materialize(pooled.distinct(), "hoods")
 
