@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from tempfile import gettempdir
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ _own_folders: dict[tuple[str, str], str] = {}
 # The paths handed out within the innermost `scratch_scope` of a thread.
 _scoped_paths: ContextVar[list[str]] = ContextVar("scoped_paths")
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_cleanup = Lock()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, under `spark.checkpoint.dir`."""
@@ -49,7 +53,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size of the rows for planning later joins.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -61,3 +66,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can read and write")
     return Path(gettempdir()).as_uri()
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, and not whenever Java next collects garbage."""
+    if not _changing_cleanup.acquire(blocking=False):
+        yield
+        return
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    try:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        _changing_cleanup.release()
