@@ -39,9 +39,8 @@ _BYTE_KINDS = {
     "exclamations": b"!?",
     "symbols": b"",
 }
-_KIND_OF_BYTE = np.array(
-    [next((i for i, kind in enumerate(_BYTE_KINDS.values()) if byte in kind), len(_BYTE_KINDS) - 1) for byte in range(256)]
-)
+_LISTED_BYTES = {byte: number for number, kind in enumerate(_BYTE_KINDS.values()) for byte in kind}
+_KIND_OF_BYTE = np.array([_LISTED_BYTES.get(byte, len(_BYTE_KINDS) - 1) for byte in range(256)])
 _CHARACTER_SHARES = ("line_breaks", "capitals", "digits", "punctuation", "exclamations", "symbols")
 
 FEATURES = (*_CHARACTER_SHARES, "doubled_words", "repeated_phrases", "word_length", "length")

@@ -71,7 +71,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, and whether its label was `held_out` of the fit."""
     docs = read_table(spark, folder, "documents")
-    return with_quality(docs, quality_model(spark, folder, docs)).select(*_prediction("quality", PASS_SCORE), "strength")
+    scored = with_quality(docs, quality_model(spark, folder, docs))
+    return scored.select(*_prediction("quality", PASS_SCORE), "strength")
 
 
 def mixture_draws(spark: SparkSession, folder: str) -> DataFrame:

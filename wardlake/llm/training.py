@@ -108,7 +108,8 @@ class Calibration:
         low, high = np.median(scores[~is_positive]), np.median(scores[is_positive])
         centre, scale = (low + high) / 2, abs(high - low) / 2 or scores.std() or 1.0
 
-        rows = np.column_stack([(scores - centre) / scale, np.ones(len(scores))]) * np.where(is_positive, 1, -1)[:, None]
+        rows = np.column_stack([(scores - centre) / scale, np.ones(len(scores))])
+        rows *= np.where(is_positive, 1, -1)[:, None]
         weights = len(labels) * np.where(is_positive, share / positives, (1 - share) / (len(labels) - positives))
         slope, intercept = minimize_logistic_loss(rows, weights, ridge=0.01)
         return cls(float(slope / scale), float(intercept - slope * centre / scale))
