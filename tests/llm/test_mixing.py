@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows_of
 from tests.llm.made_up import ODD_TEXTS, runs_python, table
-from wardlake.llm.mixing import Mixture, Tempered, draw_mixture, mix, rake
+from wardlake.llm.mixing import CELLS_PER_TASK, Mixture, Tempered, draw_mixture, mix, rake
 from wardlake.llm.queries import mixture_draws
 
 TARGETS = {
@@ -16,6 +16,11 @@ TARGETS = {
 }
 
 
+@pytest.fixture(params=[CELLS_PER_TASK, 0], ids=["few_cells", "many_cells"])
+def with_any_number_of_cells(request, monkeypatch) -> None:
+    monkeypatch.setattr("wardlake.llm.mixing.CELLS_PER_TASK", request.param)
+
+
 def skewed_documents(spark):
     """One source holds most documents, and the languages differ by source."""
     draw, rows = random.Random(0), []
@@ -26,7 +31,7 @@ def skewed_documents(spark):
     return table(spark, "documents", rows)
 
 
-def test_all_targets_hold_together_in_expectation_and_in_the_sample(spark, as_if_large):
+def test_all_targets_hold_together_in_expectation_and_in_the_sample(spark, as_if_large, with_any_number_of_cells):
     drawn = draw_mixture(skewed_documents(spark), Mixture(TARGETS, fraction=0.33))
     assert not runs_python(drawn)
     rows = drawn.toPandas().fillna({"lang": "none"})
@@ -40,7 +45,7 @@ def test_all_targets_hold_together_in_expectation_and_in_the_sample(spark, as_if
             assert part.n_tokens @ part.copies == pytest.approx(wanted, rel=0.06)
 
 
-def test_raking_equals_the_textbook_method_on_a_matrix(spark):
+def test_raking_equals_the_textbook_method_on_a_matrix(spark, with_any_number_of_cells):
     tokens, by_row, by_column = np.array([[50, 10], [5, 35]]), np.array([0.3, 0.7]), np.array([0.5, 0.5])
     fitted = tokens.astype(float)
     for _ in range(200):

@@ -10,7 +10,7 @@ cells fit a broadcast.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.words import WORD_PATTERN
@@ -26,6 +26,9 @@ TOPIC_PHRASES = {
     "contact": ("@",),
 }
 
+# Up to this many cells are fitted without shuffling them. It changes the plan, never the rates.
+CELLS_PER_TASK = 100_000
+
 # Keeps the weight of a cell finite when its target is out of reach.
 _LARGEST_WEIGHT = 1e12
 
@@ -104,23 +107,38 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture(), **derived: Column) -> Dat
 def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """`cells` (cell: a struct of the dimensions, tokens) with the fitted `probability` of each."""
     cells = materialize(cells.withColumn("weight", F.lit(float(mixture.fraction))), "cells")
+    are_few = cells.count() <= CELLS_PER_TASK
+    if are_few:
+        cells = materialize(cells.coalesce(1), "cells")
     rate = F.least("weight", F.lit(float(mixture.max_copies)))
     goals = {name: _goal(cells, name, target, mixture.fraction) for name, target in mixture.targets.items()}
+    with_margins = _with_windowed_margins if are_few else _with_joined_margins
 
     for _ in range(mixture.max_sweeps):
         fitted = cells.withColumn("before", rate)
         for name, goal in goals.items():
-            margins = _margins(fitted, name, F.sum(rate * F.col("tokens")).alias("reached"))
-            factors = margins.select("value", F.coalesce(F.try_divide(goal, "reached"), F.lit(1.0)).alias("factor"))
-            scaled = F.least(F.col("weight") * F.col("factor"), F.lit(_LARGEST_WEIGHT))
-            joined = fitted.join(factors, F.col("cell")[name].eqNullSafe(F.col("value")), "left")
-            fitted = joined.withColumn("weight", scaled).drop("value", "factor")
+            factor = F.coalesce(F.try_divide(goal, "reached"), F.lit(1.0))
+            scaled = F.least(F.col("weight") * factor, F.lit(_LARGEST_WEIGHT)).alias("weight")
+            fitted = with_margins(fitted, name, rate * F.col("tokens")).select("cell", "tokens", "before", scaled)
         cells = materialize(fitted, "cells")
         if cells.where(F.abs(rate - F.col("before")) >= mixture.tolerance).isEmpty():
             break
     return cells.select("cell", "tokens", rate.alias("probability"))
 
 
+def _with_joined_margins(cells: DataFrame, dimension: str, drawn: Column) -> DataFrame:
+    """Each cell with its `value` of the dimension, and that value's tokens: those `present`, and those `reached`."""
+    margins = _margins(cells, dimension, F.sum(drawn).alias("reached"))
+    return cells.join(margins, F.col("cell")[dimension].eqNullSafe(F.col("value")), "left")
+
+
+def _with_windowed_margins(cells: DataFrame, dimension: str, drawn: Column) -> DataFrame:
+    """The same for at most `CELLS_PER_TASK` cells, whose whole sweep then is one task."""
+    margin = Window.partitionBy("value")
+    valued = cells.coalesce(1).withColumn("value", F.col("cell")[dimension])
+    return valued.withColumns({"present": F.sum("tokens").over(margin), "reached": F.sum(drawn).over(margin)})
+
+
 def _margins(cells: DataFrame, dimension: str, *more: Column) -> DataFrame:
     return cells.groupBy(F.col("cell")[dimension].alias("value")).agg(F.sum("tokens").alias("present"), *more)
 
