@@ -10,6 +10,7 @@ from tests.comparing import assert_as_specified, assert_same_table, rows_of
 from tests.made_up import BATCH_IDS, at, write_extract
 from tests.stopping import run_with_stops
 from wardlake.incremental.merging import silver_log
+from wardlake.operators.skew import find_hot_keys
 from wardlake.plans.bronze import BRONZE, with_audit_columns
 from wardlake.sources.csv_files import CsvFiles
 from wardlake.sources.extracts import Extract
@@ -71,6 +72,24 @@ def test_daily_counts_survive_stops(spark, lake, odd_rows, file_by_file, at_any_
     assert_as_specified(counts, "daily_observation_counts", odd_rows)
 
 
+def test_a_patient_who_turns_hot_in_a_later_micro_batch_is_spread(spark, lake, tmp_path, as_if_large, monkeypatch):
+    for patient, rows in [("p1", 1), ("unknown", 20)]:
+        observations = [{"date_ts": at("2020-01-01"), "patient": patient}] * rows
+        folder = write_extract(tmp_path / "source", patients=[{"id": "p1"}], observations=observations)
+    found_hot = []
+
+    def watch(rows, keys):
+        is_hot = find_hot_keys(rows, keys)
+        if keys == ["patient"]:
+            found_hot.append(is_hot is not None)
+        return is_hot
+
+    monkeypatch.setattr("wardlake.operators.joins.find_hot_keys", watch)
+    counts = keep_daily_observation_counts(spark, Extract(spark, folder, bytes_per_trigger=1), lake)
+    assert rows_of(counts.select("records", "orphans")) == [(21, 20)]
+    assert sorted(found_hot) == [False, True]
+
+
 @pytest.mark.parametrize(
     ("job", "name"),
     [(keep_silver_encounters, "slv_encounters"), (keep_daily_observation_counts, "daily_observation_counts")],

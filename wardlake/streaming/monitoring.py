@@ -38,16 +38,25 @@ def keep_daily_observation_counts(
 ) -> DataFrame:
     """Dated observations per day and category, and how many lack a known patient or a code.
 
-    Spark's state holds one row per day and category, so it needs no watermark. `patients` says
-    where the patients are, if not in `source`; a row is judged by those known when the job starts.
+    Each micro-batch adds its counts to the stored ones, so no row is too late, and its hot patients
+    are found anew. `patients` says where the patients are, if not in `source`; a row is judged by
+    those known when the job starts.
     """
     source = open_source(spark, source)
     log = ChangeLog(Lakehouse.at(spark, target), DAILY_OBSERVATION_COUNTS, Keeper.STREAMS)
     patient_ids = materialize(open_silver(spark, patients or source).patient_ids, "patients")
 
+    def add(observations: DataFrame, step: int) -> None:
+        log.apply(step, lambda: _added_to_stored(_daily_counts(observations, patient_ids), log))
+
     dated = source.stream(OBSERVATIONS).where(F.isnotnull("date_ts"))
-    counts = (
-        with_match_flag(dated, patient_ids, "patient", "known", sample=source.read(OBSERVATIONS))
+    follow(dated.select("date_ts", "category", "patient", "code"), log, add, every)
+    return log.rows()
+
+
+def _daily_counts(observations: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    return (
+        with_match_flag(observations, patient_ids, "patient", "known")
         .groupBy(utc_date("date_ts").alias("observation_date"), F.trim("category").alias("category"))
         .agg(
             F.count("*").alias("records"),
@@ -56,11 +65,8 @@ def keep_daily_observation_counts(
         )
     )
 
-    def upsert(updated: DataFrame, step: int) -> None:
-        if step < log.steps:
-            # The table has this micro-batch already, but Spark's state gets it only by running it.
-            updated.write.format("noop").mode("append").save()
-        log.apply(step, lambda: replacements(with_stored_row(updated, log), F.col("old"), F.struct(*updated.columns)))
 
-    follow(counts, log, upsert, every)
-    return log.rows()
+def _added_to_stored(counts: DataFrame, log: ChangeLog) -> DataFrame:
+    key = log.table.key
+    totals = [(F.col(name) + F.zeroifnull(f"old.{name}")).alias(name) for name in counts.columns if name not in key]
+    return replacements(with_stored_row(counts, log), F.col("old"), F.struct(*key, *totals))
