@@ -12,7 +12,8 @@ from wardlake.llm.queries import rule_verdicts
 
 @pytest.mark.parametrize("corpus", ["sample", "odd", "empty"])
 def test_the_counts_are_as_specified(spark, small_sample, tmp_path, corpus):
-    texts = [*ODD_TEXTS, prose(1, 49), prose(1, 50), prose(2, 40_000) * 2, f"{prose(3, 15)} {prose(4, 30)} {prose(3, 15)}"]
+    half_repeated = f"{prose(3, 15)} {prose(4, 30)} {prose(3, 15)}"
+    texts = [*ODD_TEXTS, prose(1, 49), prose(1, 50), prose(2, 40_000) * 2, half_repeated]
     odd = [(doc_id, text, [None, "en"][doc_id % 2]) for doc_id, text in enumerate(texts)]
     folder = small_sample if corpus == "sample" else write_corpus(tmp_path, documents=odd if corpus == "odd" else [])
     found = rule_verdicts(spark, folder).select("doc_id", *COUNTS, "base_failed")
@@ -36,6 +37,13 @@ def test_text_far_from_its_language_goes_and_the_rest_stays(spark, as_if_large,
     assert not any(map(runs_python, [*stored, verdicts]))
 
 
+def test_only_whole_words_count_as_common(spark):
+    usual = [(doc_id, "für die " * (30 + doc_id), "de") for doc_id in range(20)]
+    lookalikes = (100, "die,für für, ,die die. " * 20, "de")
+    verdicts = judge_documents(table(spark, "documents", [*usual, lookalikes]))
+    assert {(row.doc_id == 100, row.word_distance) for row in verdicts.collect()} == {(False, 0), (True, 1)}
+
+
 def test_jensen_shannon_distance(spark):
     def distance(counts: list[int], reference: list[float]) -> float:
         return spark.range(1).select(jensen_shannon(F.lit(counts), F.lit(sum(counts)), F.lit(reference))).first()[0]

@@ -61,7 +61,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     text is too short, or its language is null or has too few documents. Other columns are ignored.
     """
     texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    profiles = materialize(_profiles(lookup(texts, common_words(texts, rules), "lang", "left")), "profiles")
+    # Common words have no commas, and one string of them is searched much faster than an array.
+    common = common_words(texts, rules).withColumn("listed", F.array_join("common", ","))
+    profiles = materialize(_profiles(lookup(texts, common, "lang", "left")), "profiles")
     compared = lookup(profiles, _references(profiles, rules), "lang", "left")
 
     distances, too_far = [], F.lit(False)
@@ -116,20 +118,20 @@ def _profiles(texts: DataFrame) -> DataFrame:
     Every array that a lambda reads is a column with several uses, which the optimizer does not inline.
     """
     words, slots = F.col("words"), F.col("slots")
-    slot_of_each = F.transform(words, lambda word: F.array_position("common", word))
+    slot_of_each = F.transform(words, lambda word: F.find_in_set(word, F.col("listed")))
     rows = (
         texts.withColumn("pieces", _pieces())
         .withColumns({"words": F.array_remove("pieces", ""), "n_spaces": F.size("pieces") - 1})
         .transform(_with_repeat_words)
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN)))
-        .withColumn("slots", F.array_remove(slot_of_each, F.lit(0).cast("long")))
+        .withColumn("slots", F.array_remove(slot_of_each, 0))
         .withColumns({"n_characters": F.length("text"), "marks": F.regexp_replace("text", r"[a-z ]+", "")})
     )
 
     # Only a few percent of the characters are left as `marks`, so searching them once per class costs little.
     in_classes = [F.regexp_count("marks", F.lit(pattern)) for pattern in CHARACTER_CLASSES]
     characters = F.array(F.col("n_characters") - F.col("n_spaces") - sum(in_classes), "n_spaces", *in_classes)
-    per_word = F.transform("common", lambda _, i: F.size(slots) - F.size(F.array_remove(slots, (i + 1).cast("long"))))
+    per_word = F.transform("common", lambda _, i: F.size(slots) - F.size(F.array_remove(slots, i + 1)))
     counts = {
         "n_words": F.size(words),
         "n_characters": F.col("n_characters"),
