@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import random
+import string
 import struct
 
 import numpy as np
@@ -42,6 +44,11 @@ def test_any_texts_get_the_ids_of_the_library(encoding, library, texts):
     assert_encoded_alike(encoding, library, texts)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.digits, string.punctuation, "ACGT", "東京都の人"])
+def test_endless_words_get_the_ids_of_the_library(encoding, library, alphabet):
+    assert_encoded_alike(encoding, library, ["", "".join(random.Random(0).choices(alphabet, k=30_000)), "short"])
+
+
 def test_every_character_is_cut_from_its_neighbours_alike(encoding, library):
     characters = [chr(code) for code in [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 7)]]
     assert_encoded_alike(encoding, library, [f"{character}'s {character}" for character in characters])

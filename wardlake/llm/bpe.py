@@ -37,13 +37,17 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 @dataclass(frozen=True)
 class BytePairEncoding:
-    """`pair_keys` are the sorted pairs of ids that merge, `ranks` their priorities, and `merged` the id by rank."""
+    """`pair_keys` are the sorted pairs of ids that merge, `ranks` their priorities, and `merged` the id by rank.
+
+    `joinable` tells for two bytes whether any token has them side by side.
+    """
 
     byte_ids: np.ndarray
     pair_keys: np.ndarray
     ranks: np.ndarray
     merged: np.ndarray
     token_bytes: Ragged
+    joinable: np.ndarray
     special_ids: dict[str, int]
 
     @classmethod
@@ -61,7 +65,8 @@ class BytePairEncoding:
         spelled |= {id_: token.encode() for token, id_ in special_ids.items()}
         token_bytes = utf8_bytes(pa.array([spelled.get(id_, b"") for id_ in range(max(spelled) + 1)]))
         byte_ids = np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)], np.int32)
-        return cls(byte_ids, _pair_keys(left, right)[ranks], ranks, merged, token_bytes, special_ids)
+        pair_keys = _pair_keys(left, right)[ranks]
+        return cls(byte_ids, pair_keys, ranks, merged, token_bytes, _neighbouring_bytes(token_bytes), special_ids)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A special token in a text becomes its own id."""
@@ -73,22 +78,30 @@ class BytePairEncoding:
         ]
         words = pa.array(list(chain.from_iterable(cut)), pa.large_string()).dictionary_encode()
         occurrences = Ragged.of_sizes(words.indices.to_numpy(), np.array(list(map(len, cut))))
-        return occurrences.expand(self._merge(self._first_symbols(words.dictionary)))
+        return occurrences.expand(self._encode_words(words.dictionary))
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each list. Unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD."""
         encoded = ids.keep((ids.values >= 0) & (ids.values < len(self.token_bytes))).expand(self.token_bytes)
         return [encoded[index].tobytes().decode(errors="replace") for index in range(len(encoded))]
 
-    def _first_symbols(self, words: pa.Array) -> Ragged:
-        """One symbol for each byte of a word, and a single one for a special token."""
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of each word, from one symbol for each byte, or a single one for a special token.
+
+        A word takes one pass for each rank that it uses, which are thousands in an endless one. So
+        words are first cut between bytes that no token joins, and their pieces merge side by side.
+        """
         encoded = utf8_bytes(words)
         symbols, is_symbol = self.byte_ids[encoded.values], np.ones(len(encoded.values), bool)
         for token, id_ in self.special_ids.items():
             if (word := pc.index(words, token).as_py()) >= 0:
                 start, end = encoded.offsets[word : word + 2]
                 symbols[start], is_symbol[start + 1 : end] = id_, False
-        return encoded.with_values(symbols).keep(is_symbol)
+        first, spelled = encoded.with_values(symbols).keep(is_symbol), encoded.values[is_symbol]
+
+        cuts = np.union1d(first.offsets, np.flatnonzero(~self.joinable[spelled[:-1], spelled[1:]]) + 1)
+        pieces = self._merge(Ragged(first.values, cuts))
+        return Ragged(pieces.values, pieces.offsets[np.searchsorted(cuts, first.offsets)])
 
     def _merge(self, words: Ragged) -> Ragged:
         """In each pass, every word merges all occurrences of its lowest-ranked pair. Finished words drop out."""
@@ -154,6 +167,12 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
+def _neighbouring_bytes(tokens: Ragged) -> np.ndarray:
+    later, occurs = np.flatnonzero(tokens.positions()), np.zeros((256, 256), bool)
+    occurs[tokens.values[later - 1], tokens.values[later]] = True
+    return occurs
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of adjacent places, as in "aaaa", every other one from the left."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
