@@ -1,6 +1,7 @@
 """The parity-sketch join and MinHash, against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,9 @@ def test_classes_and_links_are_whole_when_groups_span_many_blocks(spark, as_if_l
     representatives = {doc_id for (doc_id,) in found.copies.select("representative").collect()}
     assert set(rows_of(found.links())) == all_links({doc_id: texts[doc_id] for doc_id in representatives})
 
+    n_links = Counter(doc_id for link in all_links(texts) for doc_id in link)
+    assert rows_of(found.link_counts()) == [(doc_id, n_links[doc_id]) for doc_id in sorted(texts)]
+
 
 @pytest.mark.parametrize("query", [jaccard_classes, minhash_classes])
 def test_the_sample_has_the_classes_that_all_pairs_give(spark, small_sample, query):
@@ -102,3 +106,11 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     for one, other, estimate in rows.select("*", likeness(fingerprint("one"), fingerprint("other"))).collect():
         one, other = shingle_set(one), shingle_set(other)
         assert estimate == (1 if one == other else pytest.approx(len(one & other) / len(one | other), abs=0.14))
+
+
+@pytest.mark.parametrize("present", [[], [1], [0, 2]])
+def test_a_missing_fingerprint_has_no_likeness(spark, present):
+    whole = fingerprint(F.lit(prose(1)))
+    partly = F.when(F.col("id").isin(present), F.col("whole"))
+    rows = spark.range(3, numPartitions=1).withColumn("whole", whole).select("id", likeness("whole", partly))
+    assert rows_of(rows) == [(number, 1.0 if number in present else None) for number in range(3)]

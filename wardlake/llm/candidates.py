@@ -123,6 +123,19 @@ class Candidates:
         members = self._sized_members()
         return self._per_tile(_across_blocks(members, members), list_links, "doc_id long, other_id long").distinct()
 
+    def link_counts(self) -> DataFrame:
+        """One row per document: doc_id, and as n_links how many others it links with, its own copies included.
+
+        Copies are counted and never paired, so this costs what `links` does.
+        """
+        sizes = materialize(self.copies.groupBy("representative").agg(F.count("*").alias("n_links")), "set_sizes")
+        links = materialize(self.links(), "links")
+        directed = links.union(links.select("other_id", "doc_id")).toDF("one", "representative")
+        to_others = lookup(directed, sizes, "representative").selectExpr("one AS representative", "n_links")
+        to_copies = sizes.withColumn("n_links", F.col("n_links") - 1)
+        totals = to_others.unionByName(to_copies).groupBy("representative").agg(F.sum("n_links").alias("n_links"))
+        return lookup(self.copies, totals, "representative").select("doc_id", "n_links")
+
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """Of the searched `docs`, one row for each class, that of its smallest id. Rows without an id all stay."""
         classes = self.classes().join(self.copies.select("doc_id", "n_rows", "text_hash"), "doc_id")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,11 +73,18 @@ def fingerprint(text: Column | str, minhash: MinHash = MinHash()) -> Column:
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of equal minima in two fingerprints of one `MinHash`, which estimates the Jaccard similarity."""
+    """The share of equal minima in two fingerprints of one `MinHash`, which estimates the Jaccard similarity.
+
+    It is null where a fingerprint is missing, as after an outer join.
+    """
 
     def share_equal(ones: pa.Array, others: pa.Array) -> pa.Array:
-        left, right = (utf8_bytes(side).values.view(np.uint32).reshape(len(side), -1) for side in (ones, others))
-        return pa.array((left == right).mean(axis=1))
+        has_both = pc.and_(ones.is_valid(), others.is_valid()).to_numpy(zero_copy_only=False)
+        left, right = (utf8_bytes(side.filter(has_both)).values.view(np.uint32) for side in (ones, others))
+        shares = np.zeros(len(ones))
+        if has_both.any():
+            shares[has_both] = (left == right).reshape(has_both.sum(), -1).mean(axis=1)
+        return pa.array(shares, mask=~has_both)
 
     return F.arrow_udf(share_equal, "double")(one, other)
 
