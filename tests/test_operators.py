@@ -125,6 +125,17 @@ def test_events_strictly_before_or_after_each_row(spark, at_any_size, chance, la
     assert rows_of(found) == sorted(expected)
 
 
+def test_a_timeline_crowded_into_a_minute_adds_up_across_both_kinds_of_span(spark, as_if_large):
+    # Both the short and the long spans have a border at the start of 1970.
+    instants = [at("1969-12-31 23:59:30") + timedelta(milliseconds=250 * step) for step in range(240)]
+    rows = spark.createDataFrame([("hot", instant) for instant in instants], "key string, instant timestamp")
+    events, is_hot = rows.withColumn("total", F.lit(1)), find_hot_keys(rows, ["key"])
+    found = with_events(
+        rows, events, ["key"], row_time="instant", event_time="instant", values={"total": SUM}, is_hot=is_hot
+    )
+    assert rows_of(found) == [("hot", instant, earlier or None) for earlier, instant in enumerate(instants)]
+
+
 def test_periods_merge_where_they_overlap_or_touch(spark, at_any_size, chance):
     periods = [("hot", at("2020-07-01"), None), ("k1", at("2020-01-20"), None)]
     for key in skewed_keys(chance, 240):

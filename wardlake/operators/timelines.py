@@ -1,8 +1,9 @@
 """Running values along the timeline of each key.
 
 A window sorts all rows of a key in one task. So rows are first combined per instant, and the
-timeline of a hot key is cut into days: each day is worked out on its own, and then completed by
-the running value over the days before it. `is_hot` comes from `find_hot_keys`, on any of the keys.
+timeline of a hot key is cut into spans: each is worked out on its own, and then completed by the
+running value over the spans before it, which is found in the same way. `is_hot` comes from
+`find_hot_keys`, on any of the keys.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,12 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import MICROSECONDS_PER_DAY
 from wardlake.operators.joins import lookup
 from wardlake.operators.summaries import union_all
 
 NEVER = 2**63 - 1
 
+# A span has 2^22 microseconds, about four seconds, and 2^20 of them form a longer one. That leaves
+# 22 bits of an instant, so no window of a hot key has over 2^22 rows, however its instants crowd.
+SPAN_BITS = (22, 20)
+
 
 class Running(NamedTuple):
     """An aggregate, and how to merge two of its results, either of which may be null."""
@@ -81,21 +85,29 @@ def _aggregates(values: Mapping[str, Running]) -> list[Column]:
 
 
 def _over_earlier_rows(
-    rows: DataFrame, keys: Sequence[str], position: Column, values: Mapping[str, Running], is_hot: Column | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    values: Mapping[str, Running],
+    is_hot: Column | None,
+    span_bits: Sequence[int] = SPAN_BITS,
 ) -> DataFrame:
     """Replace each of the `values` by its aggregate over the key's rows at smaller positions, which are unique."""
 
-    def earlier(group: Sequence[str], order: Column | str) -> dict[str, Column]:
-        window = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    def earlier(group: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
         return {name: running.aggregate(name).over(window) for name, running in values.items()}
 
-    if is_hot is None:
-        return rows.withColumns(earlier(keys, position))
+    if is_hot is None or not span_bits:
+        return rows.withColumns(earlier(keys))
 
-    day = [*keys, "_day"]
-    in_days = rows.withColumn("_day", F.when(is_hot, F.floor(position / MICROSECONDS_PER_DAY)).otherwise(0))
-    per_day = in_days.where(is_hot).groupBy(*day).agg(*_aggregates(values))
-    carried = per_day.select(*day, *[value.alias(f"_carried_{name}") for name, value in earlier(keys, "_day").items()])
+    bits, *coarser = span_bits
+    number = f"_span{len(coarser)}"
+    span = [*keys, number]
+    in_spans = rows.withColumn(number, F.when(is_hot, F.shiftright(position, bits)).otherwise(0))
+    per_span = in_spans.where(is_hot).groupBy(*span).agg(*_aggregates(values))
+    before = _over_earlier_rows(per_span, keys, F.col(number), values, is_hot, coarser)
+    carried = before.withColumnsRenamed({name: f"_carried_{name}" for name in values})
     completed = {name: running.merge(F.col(name), F.col(f"_carried_{name}")) for name, running in values.items()}
-    within_days = in_days.withColumns(earlier(day, position))
-    return within_days.join(carried, day, "left").withColumns(completed).select(*rows.columns)
+    within_spans = in_spans.withColumns(earlier(span))
+    return within_spans.join(carried, span, "left").withColumns(completed).select(*rows.columns)
