@@ -2,7 +2,7 @@
 
 from wardlake.identity import documents
 from wardlake.incremental import jobs
-from wardlake.plans import encounter_context, gold, landing, marts, patient_history, quarantine, silver
+from wardlake.plans import encounter_context, gold, landing, marts, patient_history, quarantine, retention, silver
 from wardlake.reports import costs, kpis, observations, patients, population, quality, stays
 from wardlake.streaming import encounters, monitoring
 
@@ -71,6 +71,7 @@ JOBS = {
     "first_delivered_observations": silver.reload_safe_observations,
     "silver_quality_summary": silver.silver_layer,
     "rejected_rows": quarantine.quarantine_rejected_rows,
+    "purged_counts": retention.purge_expired_patients,
     "dim_patient": gold.dim_patient,
     "encounter_context": encounter_context.build_encounter_context,
     "dim_patient_history": patient_history.build_patient_history,

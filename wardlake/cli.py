@@ -16,6 +16,7 @@ from wardlake.plans.full_run import run_full, table_counts
 from wardlake.plans.gold import build_gold, reconcile_facts
 from wardlake.plans.marts import build_marts
 from wardlake.plans.quarantine import quarantine_rejected_rows
+from wardlake.plans.retention import purge_expired_patients
 from wardlake.plans.silver import build_silver
 from wardlake.plans.star import Calendar
 from wardlake.reports import costs, kpis, observations, patients, population, quality, stays
@@ -81,6 +82,7 @@ FEED_NAMES = {feed.name: feed for feed in FEEDS}
 ARGUMENTS = {
     "source": {"help": "folder of CSV deliveries or Parquet extracts"},
     "lake": {"help": "root folder of the lakehouse"},
+    "successor": {"help": "root folder of the new lakehouse that takes its place"},
     "folder": {"help": "a lakehouse, or deliveries to cleanse on the fly"},
     "lines": {"help": "folder that holds landing_lines.parquet"},
     "statement": {"help": "Spark SQL over bronze.*, silver.*, gold.* and analytics.*"},
@@ -94,6 +96,7 @@ ARGUMENTS = {
     "--first-day": {"type": date.fromisoformat, "default": Calendar.first_day, "help": "of the date dimension"},
     "--last-day": {"type": date.fromisoformat, "default": Calendar.last_day, "help": "of the date dimension"},
     "--all-years": {"action": "store_true", "help": "let the date dimension span the years of all encounters instead"},
+    "--died-before": {"type": date.fromisoformat, "required": True, "help": "erase who died before this day"},
     "--every": {"help": "keep running and look for new files this often, such as '5 minutes'"},
     "--master": {"help": "Spark master, unless spark-submit sets it"},
     "--namespace-prefix": {"default": "", "help": "put before the layer names in the catalog"},
@@ -144,6 +147,13 @@ class Commands:
         """Store the bronze rows that cleansing drops, with their reasons."""
         return quarantine_rejected_rows(self.spark, self._lake(), self._lake())
 
+    def purge(self) -> DataFrame:
+        """Write a successor of the lakehouse without the patients whose retention period has ended."""
+        given, successor = self.given, self._lake(self.given.successor)
+        return purge_expired_patients(
+            self.spark, self._lake(), successor, given.died_before, self._calendar(), given.drop_resent
+        )
+
     def history(self) -> DataFrame:
         """Rebuild the versioned patient dimension from bronze."""
         return patient_history.build_patient_history(self.spark, self._lake(), self._lake())
@@ -209,6 +219,7 @@ COMMANDS: dict[Callable[[Commands], DataFrame], tuple[str, ...]] = {
     Commands.gold: ("lake", *_CALENDAR, "--all-years"),
     Commands.marts: ("lake",),
     Commands.quarantine: ("lake",),
+    Commands.purge: ("lake", "successor", "--died-before", "--drop-resent", *_CALENDAR, "--all-years"),
     Commands.history: ("lake",),
     Commands.context: ("lake",),
     Commands.screen: ("lines", "lake"),

@@ -126,6 +126,9 @@ class StoredRecords(Records):
         """Gold, and silver for the feeds that end there."""
         return cls(lake, {**SILVER, **GOLD})
 
+    def lie_in(self, lake: Lakehouse) -> bool:
+        return self._lake.root == lake.root
+
     def raw(self, feed: Feed, batch_id: str | None = None) -> DataFrame:
         table = BRONZE[feed]
         return self._lake.read(table) if batch_id is None else self._lake.read_partition(table, batch_id)
