@@ -1,13 +1,18 @@
 """The people and document numbers here are made up for the tests."""
 
 import random
-from datetime import date
+from contextlib import suppress
+from datetime import date, timedelta
 from itertools import combinations
 
+import pyarrow.parquet as pq
+
 from tests.comparing import rows_of, run_sql
 from tests.made_up import write_extract
+from wardlake.identity import similarity
 from wardlake.identity.documents import identity_groups
 from wardlake.identity.similarity import propose_matches, propose_walk_in_matches, similar_ids
+from wardlake.identity.slips import are_close, letter_masks, offered_keys, sought_keys
 from wardlake.sources.extracts import Extract
 from wardlake.sources.feeds import PATIENTS
 from wardlake.specifications import specification
@@ -113,3 +118,71 @@ def test_walk_in_patients_are_proposed_for_the_people_they_register_again(spark,
     walk_ins = {key for (key,) in rows_of(spark.read.parquet(f"{sample}/walkin_patients.parquet").select("id"))}
     pairs = rows_of(propose_walk_in_matches(spark, sample).select("patient_id", "matched_id"))
     assert len({key for pair in pairs for key in pair} & walk_ins) >= 0.2 * len(walk_ins)
+
+
+def with_walk_ins(folder, patients: list[dict], walk_ins: list[dict]) -> str:
+    desk = write_extract(folder / "desk", patients=walk_ins)
+    pq.write_table(pq.read_table(f"{desk}/raw_patients.parquet"), folder / "walkin_patients.parquet")
+    return write_extract(folder, patients=patients)
+
+
+def test_walk_ins_match_through_four_slips_but_not_five(spark, tmp_path, at_any_size, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_PROFILES", 2)
+    slips = {
+        "name and place": {"last_name": "Ødegåård", "birthplace": "Eton, North"},
+        "four in the name": {"first_name": "Amrti", "last_name": "Øedgråd"},
+        "four in the place": {"birthplace": "Taonn, Nrt"},
+        "four in the date": {"birthdate": date(1991, 7, 4)},
+        "in every part": {"first_name": "Mart", "birthdate": date(1979, 4, 7), "birthplace": "Aton, Norht"},
+        "names swapped": {"first_name": "Ødegård", "last_name": "Marit"},
+    }
+    others = {
+        "five": {"first_name": "Karin", "birthdate": date(1970, 3, 6), "birthplace": "Atom, North"},
+        "two digits": {"birthdate": date(1930, 3, 27)},
+        "linked": {"first_name": "Maritza", "birthplace": "Baton, Norths", "ssn": "1"},
+    }
+    defaults = {"birthdate": date(1900, 1, 1), "birthplace": "Unknown"}
+    names = {"x": ("Sunniva", "Bergholt"), "y": ("Suniva", "Bregholdt"), "z": ("Sunniva", "Lindqvist")}
+    walk_ins = [{**MARIT, **change, "id": name} for name, change in {**slips, **others}.items()]
+    walk_ins += [{**defaults, "id": key, "first_name": name[0], "last_name": name[1]} for key, name in names.items()]
+
+    folder = with_walk_ins(tmp_path, [{**MARIT, "id": "0", "ssn": "1"}], walk_ins)
+    pairs = rows_of(propose_walk_in_matches(spark, folder).select("patient_id", "matched_id"))
+    assert pairs == [*[(name, "0") for name in sorted(slips)], ("y", "x")]
+
+
+def test_no_walk_ins_and_no_patients_give_no_proposals(spark, tmp_path):
+    assert propose_walk_in_matches(spark, with_walk_ins(tmp_path, [], [])).isEmpty()
+
+
+def test_a_key_survives_any_four_slips():
+    chance = random.Random(7)
+
+    def slipped(part: str | date) -> str | date:
+        if isinstance(part, str):
+            cut, letter = chance.randrange(len(part) + 1), chance.choice("abcxyz")
+            rest = part[cut:]
+            return part[:cut] + chance.choice([rest[1:], letter + rest, letter + rest[1:], rest[:2][::-1] + rest[2:]])
+        step = chance.choice([-1, 1])
+        changes = [{"month": part.month + step}, {"year": part.year + step}, {"year": part.year + 10 * step}]
+        with suppress(ValueError):
+            return part.replace(**chance.choice([*changes, {"month": part.day, "day": part.month}]))
+        return part + timedelta(step)
+
+    for _ in range(3000):
+        name, place = ("".join(chance.choices("abcdefghijklmnop", k=chance.randrange(25))) for _ in range(2))
+        parts = [name, date(1979, 1, 1) + timedelta(chance.randrange(800)), place]
+        one = "|".join(map(str, parts))
+        for at in chance.choices(chance.sample(range(3), chance.randint(1, 3)), k=4):
+            parts[at] = slipped(parts[at])
+        earlier, later = sorted([one, "|".join(map(str, parts))], key=lambda profile: profile.split("|")[1])
+
+        assert are_close(earlier, later) and are_close(later, earlier)
+        assert set(offered_keys(earlier)) & set(sought_keys(later))
+        assert sum((a & ~b).bit_count() for a, b in zip(letter_masks(earlier), letter_masks(later))) <= 4
+
+
+def test_dates_slip_along_the_calendar():
+    for one, other in [("1999-12-31", "2000-01-01"), ("1980-01-31", "1980-02-29"), ("9999-12-31", "+10000-01-01")]:
+        assert are_close(f"ab|{one}|c", f"xy|{other}|z") and are_close(f"ab|{other}|c", f"xy|{one}|z")
+    assert not are_close("ab|1980-03-07|c", "xy|1980-03-09|z")

@@ -4,16 +4,23 @@ Two records are similar if two of the three parts are the same and the third dif
 first and last name are swapped, day and month are swapped, or the two spellings agree once at most
 one character is taken from each. Case, accents and punctuation do not count.
 
-Records are never compared pair by pair. Each gets a signature for every slip that it could have,
+These are never compared pair by pair. Each gets a signature for every slip that it could have,
 similar records share one, and grouping by signature finds all of them.
+
+Records from a walk-in desk are less exact, so there up to four `slips` in any of the parts are
+allowed as well. Such records meet by keys that survive the slips, and are then compared.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import folded
 from wardlake.identity.documents import linked_ids, shared_numbers, unlinked_pairs, with_document_links
+from wardlake.identity.slips import MAX_SLIPS, are_close, letter_masks, offered_keys, sought_keys
 from wardlake.operators.components import with_smallest_peer
+from wardlake.operators.joins import lookup
 from wardlake.plans.cleansing import complete_rows
 from wardlake.plans.records import Readable, open_silver
 from wardlake.session import run_together
@@ -22,6 +29,9 @@ from wardlake.storage.scratch import materialize
 
 PAIR = ["patient_id", "matched_id"]
 
+# The profiles that offer one key are split into tiles of about this many, which different tasks compare.
+TILE_PROFILES = 200
+
 
 def propose_matches(spark: SparkSession, source: Readable, *, chained: bool = False) -> DataFrame:
     """Similar ids that document numbers do not already make one person, for someone to confirm.
@@ -29,19 +39,20 @@ def propose_matches(spark: SparkSession, source: Readable, *, chained: bool = Fa
     The columns are those of `similar_ids`. With `chained`, pairs that share no number themselves
     but are connected through further ids come too, marked as `linked_through_others`.
     """
-    return _proposals(open_silver(spark, source).raw(PATIENTS), chained)
+    return _proposals(open_silver(spark, source).raw(PATIENTS), similar_ids, chained)
 
 
 def propose_walk_in_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """`propose_matches` over the patients and the folder's `walkin_patients.parquet`, who often have no numbers."""
+    """Like `propose_matches`, with the `close_ids` of the patients and the folder's `walkin_patients.parquet`."""
     walk_ins = spark.read.parquet(f"{folder}/walkin_patients.parquet").select(*PATIENTS.columns)
-    return _proposals(walk_ins.union(open_silver(spark, folder).raw(PATIENTS).select(*PATIENTS.columns)), chained=False)
+    patients = open_silver(spark, folder).raw(PATIENTS).select(*PATIENTS.columns)
+    return _proposals(walk_ins.union(patients), close_ids, chained=False)
 
 
-def _proposals(bronze: DataFrame, chained: bool) -> DataFrame:
+def _proposals(bronze: DataFrame, pair_ids: Callable[[DataFrame], DataFrame], chained: bool) -> DataFrame:
     shared = shared_numbers(bronze)
     pairs, linked = run_together(
-        bronze.sparkSession, lambda: materialize(similar_ids(bronze), "pairs"), lambda: linked_ids(shared)
+        bronze.sparkSession, lambda: materialize(pair_ids(bronze), "pairs"), lambda: linked_ids(shared)
     )
     if not chained:
         return unlinked_pairs(pairs, PAIR, linked)
@@ -55,6 +66,19 @@ def similar_ids(bronze: DataFrame) -> DataFrame:
     Ten registrations of one person give nine pairs, not forty-five. Each pair comes with its two
     closest records as they were compared, and their `similarity`, which is 1 if they are the same.
     """
+    return _with_closest_records(_one_slip_links(bronze))
+
+
+def close_ids(bronze: DataFrame) -> DataFrame:
+    """`similar_ids`, and each id paired with the smallest id of every profile within `MAX_SLIPS` of one of its own.
+
+    Any two ids that close are a pair, or connected through ids that have the very same profiles.
+    """
+    links = run_together(bronze.sparkSession, lambda: _one_slip_links(bronze), lambda: _several_slip_links(bronze))
+    return _with_closest_records(links[0].unionByName(links[1]))
+
+
+def _one_slip_links(bronze: DataFrame) -> DataFrame:
     # Few records agree with another id in two parts, and only those need signatures.
     agreeing = with_smallest_peer(_split_into_parts(bronze), ["agreed"], "id")
     candidates = materialize(agreeing.drop("smallest").distinct(), "candidates")
@@ -63,10 +87,61 @@ def similar_ids(bronze: DataFrame) -> DataFrame:
     record = F.struct("id", "profile").alias("record")
     positions = spread.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("part") + 1)))
     signatures = positions.select(record, _signature(F.col("position")).alias("signature"))
-    links = with_smallest_peer(signatures, ["signature"], "record").selectExpr(
+    return with_smallest_peer(signatures, ["signature"], "record").selectExpr(
         "record.id AS patient_id", "smallest.id AS matched_id", "record.profile", "smallest.profile AS matched_profile"
     )
 
+
+def _several_slip_links(bronze: DataFrame) -> DataFrame:
+    records = materialize(_split_into_parts(bronze).selectExpr("id AS patient_id", "profile").distinct(), "records")
+    distinct = records.groupBy("profile").agg(F.min("patient_id").alias("smallest"))
+    # Spark sizes tasks by the stored bytes, but each profile grows into more than a hundred keys.
+    spread = distinct.repartition(bronze.sparkSession.sparkContext.defaultParallelism, "smallest", "profile")
+    described = spread.select(
+        F.monotonically_increasing_id().alias("number"),
+        F.struct("profile", "smallest").alias("record"),
+        F.udf(letter_masks, "array<long>", useArrow=True)("profile").alias("letters"),
+        F.udf(offered_keys, "array<string>", useArrow=True)("profile").alias("offered"),
+        F.udf(sought_keys, "array<string>", useArrow=True)("profile").alias("sought"),
+    )
+    hashed = {name: F.transform(name, lambda key: F.xxhash64(key)) for name in ("offered", "sought")}
+    profiles = materialize(described.withColumns(hashed), "profiles")
+
+    candidates = pairs = materialize(_candidates(profiles), "candidates")
+    for end in ("one", "other"):
+        pairs = lookup(pairs, profiles.select("number", "record").toDF(end, f"{end}_record"), end, sample=candidates)
+    close = pairs.where(F.udf(are_close, "boolean", useArrow=True)("one_record.profile", "other_record.profile"))
+    ways = [
+        F.struct(F.col(own).alias("own"), F.col(matched).alias("matched"))
+        for own, matched in [("one_record", "other_record"), ("other_record", "one_record")]
+    ]
+    matches = close.select(F.inline(F.array(*ways))).selectExpr(
+        "own.profile", "matched.smallest AS matched_id", "matched.profile AS matched_profile"
+    )
+    return lookup(records, materialize(matches, "matches"), "profile").where("patient_id > matched_id")
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """The numbers of two profiles, `one` and `other`, where a key sought is offered and the letters are much alike."""
+    offers = profiles.selectExpr("number AS one", "letters AS one_letters", "explode(offered) AS key")
+    searches = profiles.selectExpr("number AS other", "letters AS other_letters", "explode(sought) AS key")
+    sizes = offers.groupBy("key").agg(F.ceil(F.count("*") / TILE_PROFILES).alias("tiles"))
+    crowded = materialize(sizes.where("tiles > 1"), "crowded")
+
+    tiles = F.coalesce("tiles", F.lit(1))
+    offers = lookup(offers, crowded, "key", "left").withColumn("tile", F.pmod(F.xxhash64("one"), tiles))
+    searches = lookup(searches, crowded, "key", "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    met = lookup(searches.drop("tiles"), offers.drop("tiles"), ["key", "tile"])
+
+    def lost(masks: str, other_masks: str) -> Column:
+        return sum(F.expr(f"bit_count({masks}[{part}] & ~{other_masks}[{part}])") for part in range(2))
+
+    fewest_slips = F.greatest(lost("one_letters", "other_letters"), lost("other_letters", "one_letters"))
+    alike = met.where((F.col("one") != F.col("other")) & (fewest_slips <= MAX_SLIPS))
+    return alike.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+
+
+def _with_closest_records(links: DataFrame) -> DataFrame:
     longer = F.greatest(F.length("profile"), F.length("matched_profile"))
     similarity = (1 - F.levenshtein("profile", "matched_profile") / longer).alias("similarity")
     return (
