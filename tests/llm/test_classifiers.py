@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows_of
 from tests.llm.made_up import ODD_TEXTS, RUDE, edited, junk, prose, table, write_corpus
+from wardlake.llm import queries
 from wardlake.llm.batches import Ragged
 from wardlake.llm.ngram_models import GramCounts, NgramModel
 from wardlake.llm.quality_ranking import drop_low_quality, fit_labels, fit_preferences, with_quality, with_threshold
@@ -117,6 +119,17 @@ def test_the_default_quantile_follows_the_corpus_and_not_the_labels(spark):
     assert drop_low_quality(odd, model).dtypes == odd.dtypes
 
 
+def test_a_bound_that_evens_out_the_labels_does_not_raise_the_threshold(spark, tmp_path, monkeypatch):
+    # Made up: a tenth of the prose is labelled bad, so the classes overlap and their shares decide the odds.
+    docs = [(seed, junk(seed) if seed < 40 else prose(seed)) for seed in range(1000)]
+    labels = [(seed, int(seed >= 40 and seed % 10 > 0), 0) for seed in range(1000)]
+    folder = write_corpus(tmp_path, documents=docs, labels=labels)
+
+    unbounded = quality_scores(spark, folder).where("predicted = 0").count()
+    monkeypatch.setattr(queries, "labelled_sample", partial(labelled_sample, bound=SampleBound(rows=80)))
+    assert quality_scores(spark, folder).where("predicted = 0").count() == pytest.approx(unbounded, rel=0.2)
+
+
 @pytest.mark.parametrize("texts", [[], [prose(0), prose(1)]])
 def test_without_both_labels_nothing_is_rejected(spark, texts):
     sample, docs = sample_of(spark, [], texts), table(spark, "documents", [(1, prose(5)), (2, junk(5))])

@@ -95,9 +95,10 @@ def fit_preferences(pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityMode
     return _bradley_terry(_matrix(drawn["preferred"]), _matrix(drawn["other"]))
 
 
-def fit_labels(sample: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityModel:
+def fit_labels(sample: DataFrame, max_pairs: int = MAX_PAIRS, *, good_share: float | None = None) -> QualityModel:
     """Fit on a `labelled_sample`, from up to `max_pairs` pairs that each prefer a text labelled 1 to one labelled 0.
 
+    `good_share` is the `label_share` of the corpus; leave it out only if the sample holds all labelled texts.
     A sample that lacks either label gives a model under which all texts with words pass.
     """
     described = sample.select("label", _features("text"), F.xxhash64("text").alias("draw")).toArrow().sort_by("draw")
@@ -108,7 +109,8 @@ def fit_labels(sample: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityModel:
     possible = len(good) * len(bad)
     pairs = np.random.default_rng(0).choice(possible, min(possible, max_pairs), replace=False)
     model = _bradley_terry(good[pairs // len(bad)], bad[pairs % len(bad)])
-    return replace(model, calibration=Calibration.fit(model.strengths(features), labels, labels.mean()))
+    share = labels.mean() if good_share is None else good_share
+    return replace(model, calibration=Calibration.fit(model.strengths(features), labels, share))
 
 
 def with_threshold(model: QualityModel, docs: DataFrame, quantile: float | None = None) -> QualityModel:

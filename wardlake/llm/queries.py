@@ -15,7 +15,7 @@ from wardlake.llm.quality_ranking import PASS_SCORE, QualityModel, fit_labels, w
 from wardlake.llm.quality_rules import judge_documents
 from wardlake.llm.tables import read_table
 from wardlake.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity, with_toxicity
-from wardlake.llm.training import in_fold, labelled_sample
+from wardlake.llm.training import in_fold, label_share, labelled_sample
 from wardlake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from wardlake.llm.warc import page_index, read_chunks, write_archives
 from wardlake.storage.scratch import scratch_path
@@ -98,17 +98,18 @@ def usual_encoding(tokenizer_dir: str | None = None) -> BytePairEncoding:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    return fit_toxicity(_training_sample(spark, folder, "toxic"))
+    return fit_toxicity(labelled_sample(*_training_tables(spark, folder, "toxic")))
 
 
 def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
     """Fitted on the folder's labels, with its threshold set on `docs`."""
-    return with_threshold(fit_labels(_training_sample(spark, folder, "quality")), docs)
+    training = _training_tables(spark, folder, "quality")
+    return with_threshold(fit_labels(labelled_sample(*training), good_share=label_share(*training)), docs)
 
 
-def _training_sample(spark: SparkSession, folder: str, label: str) -> DataFrame:
+def _training_tables(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, DataFrame]:
     labels = read_table(spark, folder, "labels").where(~_is_held_out(label))
-    return labelled_sample(read_table(spark, folder, "documents"), labels.select("doc_id", F.col(label).alias("label")))
+    return read_table(spark, folder, "documents"), labels.select("doc_id", F.col(label).alias("label"))
 
 
 def _is_held_out(label: str) -> Column:

@@ -35,11 +35,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sam
     Beyond the bound, documents are drawn by a hash of their id. Null labels and null texts teach
     nothing, and copies of a text count once for each label they have.
     """
-    known = labels.select("doc_id", F.col("label").cast("int")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = _first_of_each_label(known.distinct(), F.xxhash64("doc_id"), bound.rows)
+    drawn = _first_of_each_label(_known_labels(docs, labels), F.xxhash64("doc_id"), bound.rows)
     return bounded_sample(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), bound)
 
 
+def label_share(docs: DataFrame, labels: DataFrame) -> float | None:
+    """The share of label 1 among all `docs` that `labels` marks 0 or 1, or None if there are none.
+
+    A `labelled_sample` does not show it, because each label is bounded on its own.
+    """
+    return _known_labels(docs, labels).where(F.col("label").isin(*LABELS)).agg(F.avg("label")).first()[0]
+
+
 def bounded_sample(examples: DataFrame, bound: SampleBound = SampleBound()) -> DataFrame:
     """The distinct `label` and `text` of the examples, or as many as the bound allows, by a hash of the text."""
     distinct = examples.where(F.col("label").isin(*LABELS) & F.isnotnull("text")).select("label", "text").distinct()
@@ -57,6 +64,11 @@ def bounded_sample(examples: DataFrame, bound: SampleBound = SampleBound()) -> D
     return sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
 
 
+def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    known = labels.select("doc_id", F.col("label").cast("int")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    return known.distinct()
+
+
 def _first_of_each_label(rows: DataFrame, order: Column, count: int) -> DataFrame:
     one, other = (rows.where(F.col("label") == value).orderBy(order).limit(count) for value in LABELS)
     return one.unionByName(other)
