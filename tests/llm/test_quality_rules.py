@@ -37,6 +37,18 @@ def test_text_far_from_its_language_goes_and_the_rest_stays(spark, as_if_large,
     assert not any(map(runs_python, [*stored, verdicts]))
 
 
+def test_a_text_without_common_words_goes_from_the_minimum_length_on(spark):
+    # Made up: lists of keywords, and prose thinned with them until a sixth of its words are common.
+    def keywords(seed: int, count: int) -> str:
+        return " ".join([word for word in prose(seed, 600).split() if word.lower().strip(".") not in COMMON][:count])
+
+    clean = [(seed, f"{prose(seed, 60)} {keywords(100 + seed, 50)}", "en") for seed in range(40)]
+    lists = [(count, keywords(200 + count, count), "en") for count in (50, 60, 80)]
+    verdicts = judge_documents(table(spark, "documents", clean + lists)).collect()
+    assert not any(row.base_failed for row in verdicts)
+    assert {row.doc_id for row in verdicts if not row.kept} == {50, 60, 80}
+
+
 def test_only_whole_words_count_as_common(spark):
     usual = [(doc_id, "für die " * (30 + doc_id), "de") for doc_id in range(20)]
     lookalikes = (100, "die,für für, ,die die. " * 20, "de")

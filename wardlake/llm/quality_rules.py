@@ -33,7 +33,8 @@ class QualityRules:
     """The limits. A histogram with fewer entries than its minimum is too noisy to be judged or to enter a reference.
 
     A limit on the distance is that for a long text. For shorter ones it widens by `noise_allowance`
-    times the divergence that chance alone gives a sample of that length.
+    times the divergence that chance alone gives a sample of that length. That grows with the number
+    of bins, so the words are also judged in just two, common or not, which is sharp from `min_words` on.
     """
 
     min_words: int = 50
@@ -68,11 +69,11 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     distances, too_far = [], F.lit(False)
     for name, limit in zip(_HISTOGRAMS, (rules.max_character_distance, rules.max_word_distance), strict=True):
-        counts, total = F.col(name), F.col(f"n_{name}")
-        distance = F.when(_is_long_enough(name, rules), jensen_shannon(counts, total, F.col(f"usual_{name}")))
-        by_chance = (F.size(counts) - 1) / (8 * math.log(2) * F.greatest(total, F.lit(1)))
-        too_far |= F.coalesce(distance > F.sqrt(limit**2 + rules.noise_allowance * by_chance), F.lit(False))
+        distance, is_far = _compare(name, F.col(name), F.col(f"usual_{name}"), limit, rules)
+        too_far |= is_far
         distances.append(distance.alias(f"{name.removesuffix('s')}_distance"))
+    _, is_far = _compare("words", *map(_common_or_not, ("words", "usual_words")), rules.max_word_distance, rules)
+    too_far |= is_far
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -103,6 +104,19 @@ def jensen_shannon(counts: Column, total: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(_sum(F.zip_with(counts, reference, divergence))))
 
 
+def _compare(name: str, counts: Column, usual: Column, limit: float, rules: QualityRules) -> tuple[Column, Column]:
+    """The distance of a text's characters or words from the usual shares, and whether it exceeds the widened limit."""
+    total = F.col(f"n_{name}")
+    distance = F.when(_is_long_enough(name, rules), jensen_shannon(counts, total, usual))
+    by_chance = (F.size(counts) - 1) / (8 * math.log(2) * F.greatest(total, F.lit(1)))
+    return distance, F.coalesce(distance > F.sqrt(limit**2 + rules.noise_allowance * by_chance), F.lit(False))
+
+
+def _common_or_not(histogram: str) -> Column:
+    others = F.element_at(histogram, -1)
+    return F.array(_sum(F.col(histogram)) - others, others)
+
+
 def _pieces() -> Column:
     """The text, cut at every white-space character. Those pieces that are not empty are its words."""
     return F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
