@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -121,3 +122,14 @@ def test_a_failure_is_raised_only_after_the_other_jobs_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_jobs_that_run_together_do_not_share_their_properties(spark):
+    context, both_have_set_it = spark.sparkContext, Barrier(2, timeout=30)
+
+    def own_ward(name: str) -> str:
+        context.setLocalProperty("ward", name)
+        both_have_set_it.wait()
+        return context.getLocalProperty("ward")
+
+    assert run_together(spark, lambda: own_ward("north"), lambda: own_ward("south")) == ["north", "south"]
