@@ -6,6 +6,7 @@ import pytest
 
 from tests.specified import REPORTS
 from wardlake.operators.cooccurrence import BLOCK_ITEMS, block_pairs, count_together
+from wardlake.operators.timelines import SUM, with_events
 from wardlake.plans.silver import reload_safe_observations
 from wardlake.reports import kpis, observations
 from wardlake.storage.lakehouse import Lakehouse
@@ -66,3 +67,10 @@ def test_the_pairs_of_one_wide_basket_are_shared_among_tasks(spark):
     rows = spark.range(5 * BLOCK_ITEMS).selectExpr("'wide' AS basket", "id AS item")
     assert block_pairs(rows, "basket", "item").selectExpr("spark_partition_id()").distinct().count() > 4
     assert count_together(rows, "basket", "item").count() == 5 * BLOCK_ITEMS * (5 * BLOCK_ITEMS + 1) // 2
+
+
+def test_rows_and_events_of_ordinary_keys_are_shuffled_once(spark, as_if_large, plan_of):
+    rows = spark.range(100).selectExpr("id % 50 AS key", "timestamp_seconds(id) AS at")
+    events = rows.selectExpr("*", "1 AS total")
+    found = with_events(rows, events, ["key"], row_time="at", event_time="at", values={"total": SUM}, is_hot=None)
+    assert plan_of(found).count("Exchange") == 1

@@ -1,7 +1,7 @@
 """Running values along the timeline of each key.
 
-A window sorts all rows of a key in one task. So rows are first combined per instant, and the
-timeline of a hot key is cut into spans: each is worked out on its own, and then completed by the
+A window sorts all rows of a key in one task. So the rows of a hot key are first combined per instant,
+and its timeline is cut into spans: each is worked out on its own, and then completed by the
 running value over the spans before it, which is found in the same way. `is_hot` comes from
 `find_hot_keys`, on any of the keys.
 """
@@ -49,13 +49,23 @@ def with_events(
 
     With `later`, over those strictly after it. Keys and times are not null. The `values` are columns
     of the events, and null for a row without such an event. Both tables are read more than once,
-    so they should be stored.
+    so they should be stored. Rows and events of a key that is not hot are shuffled only once.
     """
     at = [*keys, row_time]
-    marks = union_all([rows.select(*at), events.select(*keys, F.col(event_time).alias(row_time), *values)])
-    instants = marks.groupBy(*at).agg(*_aggregates(values))
+    timed = events.select(*keys, F.col(event_time).alias(row_time), *values)
     position = -F.unix_micros(row_time) if later else F.unix_micros(row_time)
-    return lookup(rows, _over_earlier_rows(instants, keys, position, values, is_hot), at, "left")
+
+    marks = union_all([rows.withColumn("_is_row", F.lit(True)), timed])
+    window = Window.partitionBy(*keys).orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = {name: running.aggregate(name).over(window) for name, running in values.items()}
+    ordinary = (marks if is_hot is None else marks.where(~is_hot)).withColumns(earlier).where(F.col("_is_row"))
+    found = ordinary.select(*dict.fromkeys([*at, *rows.columns, *values]))
+    if is_hot is None:
+        return found
+
+    instants = marks.where(is_hot).groupBy(*at).agg(*_aggregates(values))
+    in_spans = _over_earlier_rows(instants, keys, position, values, is_hot)
+    return found.unionByName(lookup(rows.where(is_hot), in_spans, at, "left"))
 
 
 def merge_periods(

@@ -46,17 +46,20 @@ def build_encounter_context(spark: SparkSession, source: Readable, target: Targe
     encounters = materialize(records.clean(ENCOUNTERS, *_ENCOUNTER).dropna(), "encounters")
     visits = encounters.select("patient_id", F.col("start_datetime").alias("start"))
     observed = records.unchecked(OBSERVATIONS, "patient_id", "observation_datetime").toDF(*visits.columns).dropna()
-    recent = labelled({"recent_encounters": visits, "recent_observations": observed}, "figure")
+    per_instant = observed.groupBy(*observed.columns).agg(F.count("*").alias("records"))
+    recent = labelled({"recent_encounters": visits, "recent_observations": per_instant}, "figure")
     expiry = F.timestamp_micros(F.unix_micros("start") + RECENT_DAYS * MICROSECONDS_PER_DAY)
-    periods = union_all([_active_periods(records), recent.withColumn("stop", expiry)])
+    active = materialize(_active_periods(records), "active_periods")
+    periods = union_all([active, recent.withColumn("stop", expiry)]).fillna(1, ["records"])
 
-    steps = periods.selectExpr("patient_id", "figure", "stack(2, start, 1, stop, -1) AS (at, step)").dropna()
+    steps = periods.selectExpr("patient_id", "figure", "stack(2, start, records, stop, -records) AS (at, step)")
     figure, step = F.col("figure"), F.col("step")
-    totals = steps.groupBy("patient_id", "at").agg(
-        *[F.sum(F.when(figure == name, step)).alias(name) for name in _COUNTS],
-        F.max(F.when((figure == "recent_observations") & (step > 0), F.col("at"))).alias("last_observed"),
+    events = steps.dropna().select(
+        "patient_id",
+        "at",
+        *[F.when(figure == name, step).alias(name) for name in _COUNTS],
+        F.when((figure == "recent_observations") & (step > 0), F.col("at")).alias("last_observed"),
     )
-    events = materialize(totals, "events")
     context = with_events(
         encounters,
         events,
@@ -64,7 +67,7 @@ def build_encounter_context(spark: SparkSession, source: Readable, target: Targe
         row_time="start_datetime",
         event_time="at",
         values={**dict.fromkeys(_COUNTS, SUM), "last_observed": GREATEST},
-        is_hot=find_hot_keys(events, ["patient_id"]),
+        is_hot=find_hot_keys(union_all([active, visits, observed]), ["patient_id"]),
     )
     return Lakehouse.at(spark, target).overwrite(ENCOUNTER_CONTEXT, context.fillna(0, list(_COUNTS)))
 
