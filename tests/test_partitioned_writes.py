@@ -43,3 +43,19 @@ def test_a_load_holds_no_rows_back_and_leaves_the_session_as_it_was(spark, lake,
     stored = load_feed(lake, OBSERVATIONS, delivered)
     assert rows_of(records_per_delivery(stored)) == [("b1", RECORDS // 2, 1), ("b2", RECORDS // 2, 1)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.fixture
+def watched_fact(monkeypatch, tmp_path) -> None:
+    with_patient_key, folder = gold.with_patient_key, tmp_path / "lake/gold/fact_observation"
+
+    def watched(rows: DataFrame, *arguments, **options) -> DataFrame:
+        facts = with_patient_key(rows, *arguments, **options)
+        return ending_once_written(facts, folder) if "observation_code" in rows.columns else facts
+
+    monkeypatch.setattr(gold, "with_patient_key", watched)
+
+
+def test_a_fact_is_stored_by_year_without_holding_rows_back(spark, lake, observed, watched_fact):
+    assert gold.fact_observation(spark, observed, lake).count() == RECORDS
+    assert lake.read(gold.FACTS[OBSERVATIONS], range(2021, 2022)).count() == RECORDS // 2
