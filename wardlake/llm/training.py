@@ -12,6 +12,8 @@ LABELS = (0, 1)
 
 _NEWTON_STEPS = 100
 
+_SCORE_DECIMALS = 4
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -109,20 +111,26 @@ class Calibration:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, scores: np.ndarray, labels: np.ndarray, share: float = 0.5) -> "Calibration":
-        """Fit as if `share` of the examples had label 1. Without examples of both labels, all odds are even."""
-        positives = int(labels.sum())
-        if positives in (0, len(labels)):
+    def fit(
+        cls, scores: np.ndarray, labels: np.ndarray, share: float = 0.5, counts: np.ndarray | None = None
+    ) -> "Calibration":
+        """Fit as if `share` of the examples had label 1. Without examples of both labels, all odds are even.
+
+        `counts` says how many examples each score stands for; by default one.
+        """
+        counts = np.ones(len(labels), np.int64) if counts is None else counts
+        total, positives = int(counts.sum()), int(counts[labels == 1].sum())
+        if positives in (0, total):
             return cls()
         order = np.lexsort([labels, scores])
-        scores, is_positive = scores[order], labels[order] == 1
+        scores, counts, is_positive = scores[order], counts[order], labels[order] == 1
         # Medians, so that a few extreme scores do not set the scale on which the ridge acts.
-        low, high = np.median(scores[~is_positive]), np.median(scores[is_positive])
-        centre, scale = (low + high) / 2, abs(high - low) / 2 or scores.std() or 1.0
+        low, high = (_median(scores[side], counts[side]) for side in (~is_positive, is_positive))
+        centre, scale = (low + high) / 2, abs(high - low) / 2 or np.sqrt(np.cov(scores, fweights=counts, ddof=0)) or 1.0
 
         rows = np.column_stack([(scores - centre) / scale, np.ones(len(scores))])
         rows *= np.where(is_positive, 1, -1)[:, None]
-        weights = len(labels) * np.where(is_positive, share / positives, (1 - share) / (len(labels) - positives))
+        weights = counts * total * np.where(is_positive, share / positives, (1 - share) / (total - positives))
         slope, intercept = minimize_logistic_loss(rows, weights, ridge=0.01)
         return cls(float(slope / scale), float(intercept - slope * centre / scale))
 
@@ -134,3 +142,18 @@ def calibrate(sample: DataFrame, score: Column) -> Calibration:
     """Calibrate a score on a bounded sample, with both labels weighing the same."""
     scored = sample.select(score.alias("score"), "label").toArrow()
     return Calibration.fit(scored["score"].to_numpy(), scored["label"].to_numpy())
+
+
+def calibrate_on_all(examples: DataFrame, score: Column) -> Calibration:
+    """Like `calibrate`, on any number of examples, for a score of bounded range.
+
+    Spark counts the examples of each label per score, to `_SCORE_DECIMALS`, and only those counts are collected.
+    """
+    scored = examples.groupBy(F.round(score, _SCORE_DECIMALS).alias("score"), "label").count().toArrow()
+    scores, labels, counts = (column.to_numpy() for column in scored.columns)
+    return Calibration.fit(scores, labels, counts=counts)
+
+
+def _median(ascending: np.ndarray, counts: np.ndarray) -> float:
+    ends = np.cumsum(counts)
+    return ascending[np.searchsorted(ends, [(ends[-1] - 1) // 2, ends[-1] // 2], side="right")].mean()
