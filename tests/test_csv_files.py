@@ -144,3 +144,13 @@ def test_jobs_and_reports_run_straight_from_csv_deliveries(spark, small_sample,
 def test_a_folder_is_opened_by_what_it_holds(spark, odd_rows, tmp_path):
     assert isinstance(open_source(spark, odd_rows), Extract)
     assert isinstance(open_source(spark, str(tmp_path)), CsvFiles)
+
+
+def test_compressed_deliveries_are_smaller_and_read_back_the_same(spark, odd_rows, tmp_path):
+    rows, sizes = Extract(spark, odd_rows).read(ENCOUNTERS).drop("_source_file"), {}
+    for compression in ("none", "gzip"):
+        files = CsvFiles(spark, str(tmp_path / compression), line_breaks=True)
+        files.write(ENCOUNTERS, rows, compression=compression)
+        assert_same_table(files.read(ENCOUNTERS).drop("_source_file"), rows.replace("", None))
+        sizes[compression] = sum(files.sizes([ENCOUNTERS]).values())
+    assert sizes["gzip"] < sizes["none"] / 2
