@@ -57,3 +57,10 @@ def test_a_stopped_purge_is_finished_by_the_next_and_changes_no_other_row(spark,
 def test_a_lakehouse_is_not_purged_into_itself(spark, lake):
     with pytest.raises(ValueError, match="another target"):
         purge_expired_patients(spark, lake, lake.root)
+
+
+def test_the_remaining_rows_take_less_room_than_the_digits_of_their_hashes(spark, lake, tmp_path):
+    results = [{"patient": "corrected", "value_text": str(number)} for number in range(10_000)]
+    purge_expired_patients(spark, write_extract(tmp_path / "extract", patients=PATIENTS, observations=results), lake)
+    stored = sum(file.stat().st_size for file in (tmp_path / "lake/bronze/brz_observations").rglob("*.parquet"))
+    assert 32 * len(results) < stored < 48 * len(results)
