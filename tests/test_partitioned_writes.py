@@ -59,3 +59,7 @@ def watched_fact(monkeypatch, tmp_path) -> None:
 def test_a_fact_is_stored_by_year_without_holding_rows_back(spark, lake, observed, watched_fact):
     assert gold.fact_observation(spark, observed, lake).count() == RECORDS
     assert lake.read(gold.FACTS[OBSERVATIONS], range(2021, 2022)).count() == RECORDS // 2
+
+
+def test_facts_that_were_not_held_back_reconcile(spark, lake, observed, watched_fact):
+    assert ("fact_observation", RECORDS, RECORDS, 0) in rows_of(gold.gold_integrity(spark, observed, lake))
