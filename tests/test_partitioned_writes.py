@@ -63,3 +63,7 @@ def test_a_fact_is_stored_by_year_without_holding_rows_back(spark, lake, observe
 
 def test_facts_that_were_not_held_back_reconcile(spark, lake, observed, watched_fact):
     assert ("fact_observation", RECORDS, RECORDS, 0) in rows_of(gold.gold_integrity(spark, observed, lake))
+
+
+def test_a_build_of_the_whole_star_holds_no_facts_back(spark, lake, observed, watched_fact):
+    assert ("fact_observation", RECORDS) in rows_of(gold.gold_layer(spark, observed, lake))
