@@ -67,3 +67,9 @@ def test_facts_that_were_not_held_back_reconcile(spark, lake, observed, watched_
 
 def test_a_build_of_the_whole_star_holds_no_facts_back(spark, lake, observed, watched_fact):
     assert ("fact_observation", RECORDS) in rows_of(gold.gold_layer(spark, observed, lake))
+
+
+def test_an_export_of_several_deliveries_holds_no_rows_back(spark, tmp_path, observed):
+    files = CsvFiles(spark, str(tmp_path))
+    files.write(OBSERVATIONS, ending_once_written(Extract(spark, observed).read(OBSERVATIONS), tmp_path))
+    assert rows_of(records_per_delivery(files.read(OBSERVATIONS))) == [("b1", RECORDS // 2, 1), ("b2", RECORDS // 2, 1)]
