@@ -147,10 +147,11 @@ def calibrate(sample: DataFrame, score: Column) -> Calibration:
 def calibrate_on_all(examples: DataFrame, score: Column) -> Calibration:
     """Like `calibrate`, on any number of examples, for a score of bounded range.
 
-    Spark counts the examples of each label per score, to `_SCORE_DECIMALS`, and only those counts are collected.
+    Examples of one label whose scores agree to `_SCORE_DECIMALS` are collected as one: their count and mid-range.
     """
-    scored = examples.groupBy(F.round(score, _SCORE_DECIMALS).alias("score"), "label").count().toArrow()
-    scores, labels, counts = (column.to_numpy() for column in scored.columns)
+    alike = examples.groupBy(F.round(score, _SCORE_DECIMALS), "label")
+    scored = alike.agg((F.min(score) + F.max(score)) / 2, F.count("*")).toArrow()
+    _, labels, scores, counts = (column.to_numpy() for column in scored.columns)
     return Calibration.fit(scores, labels, counts=counts)
 
 
