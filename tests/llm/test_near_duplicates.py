@@ -114,3 +114,15 @@ def test_a_missing_fingerprint_has_no_likeness(spark, present):
     partly = F.when(F.col("id").isin(present), F.col("whole"))
     rows = spark.range(3, numPartitions=1).withColumn("whole", whole).select("id", likeness("whole", partly))
     assert rows_of(rows) == [(number, 1.0 if number in present else None) for number in range(3)]
+
+
+def test_fetched_texts_are_not_shuffled_again_after_their_join(spark, as_if_large, monkeypatch, capsys):
+    versions = [(1, prose(1)), (1, prose(1)), (1, "short"), (2, prose(2))]
+    docs = spark.createDataFrame(versions, "doc_id long, text string")
+    copies, store = candidates.exact_copies(docs, Similarity()), candidates.materialize
+    monkeypatch.setattr(candidates, "materialize", lambda rows, label: rows if label == "texts" else store(rows, label))
+    texts = candidates.fetch_texts(docs, copies)
+    texts.explain()
+    after_the_join, _ = capsys.readouterr().out.split("SortMergeJoin")
+    assert "Exchange" not in after_the_join
+    assert rows_of(texts.select("doc_id", "text")) == [(1, prose(1)), (2, prose(2))]

@@ -68,9 +68,11 @@ def representatives(copies: DataFrame) -> DataFrame:
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """doc_id, n_shingles and text for some rows of `exact_copies`. Other texts stay where they are."""
-    keys = materialize(wanted.select("doc_id", "text_hash", "n_shingles"), "wanted")
-    texts = sparse_lookup(docs.select(F.col("doc_id").cast("long"), "text"), keys, ["doc_id"])
-    standing = texts.where(F.xxhash64("text") == F.col("text_hash")).dropDuplicates(["doc_id"])
+    keys = ["doc_id", "text_hash"]
+    sizes = materialize(wanted.select(*keys, "n_shingles"), "wanted")
+    hashed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    # Repeats are dropped by the keys of the join, so that one shuffle of the texts serves both.
+    standing = sparse_lookup(hashed, sizes, keys, sample=sizes).dropDuplicates(keys)
     return materialize(standing.drop("text_hash"), "texts")
 
 
@@ -173,7 +175,7 @@ class Candidates:
         return _join_stars(materialize(self._per_tile(tiles, merge_labels, "node long, root long"), "stars"))
 
     def _per_tile(self, tiles: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        placed = tiles.join(self.texts.select("doc_id", "text"), "doc_id")
+        placed = sparse_lookup(self.texts.select("doc_id", "text"), tiles, ["doc_id"])
         rows = placed.select("hood", "doc_id", "label", "asks", "answers", "text", F.inline("tiles"))
         return rows.groupBy("hood", "row", "column").applyInArrow(compare, schema)
 
