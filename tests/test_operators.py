@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, rows_of
 from tests.made_up import at
-from wardlake.operators import sparse_joins
+from wardlake.operators import joins, sparse_joins
 from wardlake.operators.components import connected_components, with_smallest_peer
 from wardlake.operators.cooccurrence import count_together
 from wardlake.operators.joins import fits_broadcast, lookup
@@ -58,6 +58,17 @@ def test_lookup_spreads_exact_copies_of_a_hot_row(spark, configure):
     assert largest_share(lookup(rows, table, "key")) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_narrow_table_is_hashed_in_as_many_tasks_as_its_size_needs(spark, as_if_large, chance, monkeypatch, how):
+    monkeypatch.setattr(joins, "HASHED_ROWS_PER_TASK", 5)
+    keys = [*skewed_keys(chance, 200), *[None] * 30, *["unknown"] * 30]
+    rows = spark.createDataFrame(list(zip(keys, range(len(keys)))), "key string, number int")
+    table = spark.range(30).selectExpr("if(id = 0, 'hot', concat('k', id)) AS key", "id AS value")
+    found = lookup(rows, table, "key", how, narrow=True)
+    assert_same_table(found, rows.join(table, "key", how))
+    assert found.rdd.getNumPartitions() >= 6
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10**9))
