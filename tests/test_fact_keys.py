@@ -46,3 +46,9 @@ def test_observations_are_not_sorted_to_get_their_keys(spark, lake, records, as_
     keyed = gold.fact_observation(spark, records, lake).groupBy("patient_id", "patient_key").count()
     assert rows_of(keyed) == [("hot", 1, 6), ("rare", 2, 1)]
     assert streamed_facts() == {"fact_observation"}
+
+
+def test_facts_that_were_keyed_without_a_sort_reconcile(spark, lake, records, as_if_large, streamed_facts):
+    names = {table.name for table in gold.FACTS.values()}
+    assert rows_of(gold.gold_integrity(spark, records, lake)) == [(name, 7, 7, 0) for name in sorted(names)]
+    assert streamed_facts() == names
