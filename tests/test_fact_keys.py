@@ -52,3 +52,10 @@ def test_facts_that_were_keyed_without_a_sort_reconcile(spark, lake, records, as
     names = {table.name for table in gold.FACTS.values()}
     assert rows_of(gold.gold_integrity(spark, records, lake)) == [(name, 7, 7, 0) for name in sorted(names)]
     assert streamed_facts() == names
+
+
+def test_a_build_of_the_whole_star_sorts_no_fact(spark, lake, records, as_if_large, streamed_facts):
+    names = {table.name for table in gold.FACTS.values()}
+    counts = dict(rows_of(gold.gold_layer(spark, records, lake)))
+    assert counts == {"dim_patient": 2, "dim_date": 7670, **dict.fromkeys(names, 7)}
+    assert streamed_facts() == names
