@@ -65,3 +65,17 @@ def test_a_build_of_the_star_chooses_encounters_in_small_tasks(spark, lake, tmp_
     codes = lake.read(gold.FACTS[ENCOUNTERS]).groupBy("encounter_code").count()
     assert rows_of(codes) == [("corrected", 50), ("first", IDS - 50)]
     assert largest_part(lake.read(SILVER[ENCOUNTERS]), "input_file_name()") < 2 * ROWS_PER_TASK
+
+
+def test_encounters_chosen_in_small_tasks_reconcile_beside_a_hot_id(spark, lake, tmp_path):
+    visits = [{"id": f"e{number}", "patient": "p1"} for number in range(IDS)]
+    withdrawn = [{**visit, "patient": "unknown", "batch_id": "b2"} for visit in visits[:50]]
+    blank = [{"id": "", "patient": "p1", "code": f"{number:03}"} for number in range(500)]
+    records = write_extract(tmp_path / "records", patients=[{"id": "p1"}], encounters=[*withdrawn, *blank, *visits])
+
+    kept = IDS - len(withdrawn) + 1
+    reconciled = gold.gold_integrity(spark, records, lake)
+    assert rows_of(reconciled.where("records + silver_records > 0")) == [("fact_encounter", kept, kept, 0)]
+    silver = lake.read(SILVER[ENCOUNTERS])
+    assert rows_of(silver.where("encounter_id = ''").select("encounter_code")) == [("499",)]
+    assert largest_part(silver, "input_file_name()") < 2 * ROWS_PER_TASK
