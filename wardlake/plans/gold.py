@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_date
-from wardlake.operators.summaries import labelled, row_counts, union_all
+from wardlake.operators.summaries import row_counts, union_all
 from wardlake.plans.records import Readable, Records, StoredRecords, open_silver
 from wardlake.plans.silver import store_silver_tables
 from wardlake.plans.star import (
@@ -73,15 +73,24 @@ def reconcile_facts(lake: Lakehouse) -> DataFrame:
     """Per fact: its `records`, the `silver_records` it should have, and the rows with `wrong_keys`.
 
     A key is wrong if the dimension gives the patient another one. That happens when a rebuild
-    stops between the dimension and the facts, and no row count shows it.
+    stops between the dimension and the facts, and no row count shows it. A repeated row of the
+    dimension multiplies its patient's `records`, as it would in any report.
+
+    The facts and the dimension are counted together, in one shuffle. A task holds one row of counts
+    for each of its own patients, and can spill them; no task needs the whole dimension.
     """
     silver, gold = StoredRecords.silver(lake), StoredRecords.gold(lake)
-    key = ["patient_id", "patient_key"]
-    facts = labelled({table.name: gold.clean(feed, *key) for feed, table in FACTS.items()})
-    dimension = gold.clean(PATIENTS, *key).withColumn("right", F.lit(True))
-    judged = facts.groupBy("table_name", *key).agg(F.count("*").alias("records")).join(dimension, key, "left")
+    key, names = ["patient_id", "patient_key"], [table.name for table in FACTS.values()]
+    facts = [gold.clean(feed, *key).withColumn(table.name, F.lit(True)) for feed, table in FACTS.items()]
+    dimension = gold.clean(PATIENTS, *key).dropna().withColumn("matches", F.lit(True))
+    tallies = [F.count(name).alias(name) for name in ("matches", *names)]
+    per_patient = union_all([*facts, dimension]).groupBy(*key).agg(*tallies)
     counts = [
-        judged.withColumn("wrong_keys", F.when(F.isnull("right"), F.col("records"))),
+        per_patient.unpivot("matches", names, "table_name", "rows").select(
+            "table_name",
+            (F.col("rows") * F.greatest("matches", F.lit(1))).alias("records"),
+            F.when(F.col("matches") == 0, F.col("rows")).alias("wrong_keys"),
+        ),
         row_counts({table.name: silver.clean(feed, "patient_id") for feed, table in FACTS.items()}, "silver_records"),
     ]
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "silver_records", "wrong_keys")]
